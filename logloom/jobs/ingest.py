@@ -6,6 +6,7 @@ whole files visible, so a load that stopped anywhere is completed by running it
 join their day without disturbing it. One load runs at a time.
 """
 
+import secrets
 from os import fspath
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -81,4 +82,6 @@ def _append_missing(batch: DataFrame, warehouse: Location, extent: Row) -> None:
     known = stored.where(f"utc_day IN ({days}) AND line_id BETWEEN {extent.low} AND {extent.high}")
     missing = batch.where(f"target = '{extent.target}'").join(known, "line_id", "left_anti")
     writer = partitioned_writer(missing.selectExpr(*stored.columns), "utc_day")
+    # Under the usual attempt number, Hadoop would also commit the pending files of a killed load.
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
     writer.parquet(f"{fspath(warehouse)}/{extent.target}", mode="append")

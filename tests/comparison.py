@@ -24,8 +24,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     actual = result.toArrow()
     with duckdb_over(data_dir) as database:
         expected = database.sql(sql).to_arrow_table()
-    assert _columns(actual) == _columns(expected)
-    assert actual.num_rows == expected.num_rows
+    assert _columns(actual) == _columns(expected), f"{actual.schema} is not {expected.schema}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
 
