@@ -1,7 +1,9 @@
 """Models of client behaviour: a bot classifier and behaviour groups. MLlib does the fitting."""
 
 import logging
+import math
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from logloom.functions.numbers import CLIENT_ERROR
 from logloom.functions.sql import extend, named
 from logloom.functions.times import HOUR, period
-from logloom.functions.urls import request_path
+from logloom.functions.urls import ASSET_PREFIX, SERVICE_PREFIX, is_under, request_path
 from logloom.sources.scratch import materialize, materialize_and_measure
 
 logger = logging.getLogger(__name__)
@@ -21,8 +23,8 @@ logger = logging.getLogger(__name__)
 _GROUPING_TRAITS = {"error_share": CLIENT_ERROR, "direct_share": "referrer IS NULL"}
 _BOT_TRAITS = {
     **_GROUPING_TRAITS,
-    "asset_share": "startswith(uri, '/static/')",
-    "service_share": "startswith(uri, '/svc/')",
+    "asset_share": is_under("uri", ASSET_PREFIX),
+    "service_share": is_under("uri", SERVICE_PREFIX),
     "login_share": "remote_user NOT IN ('', '-')",
     "cached_share": "status = 304",
     "get_share": "method = 'GET'",
@@ -35,43 +37,44 @@ _LOG_COUNTS = [f"log1p({count})" for count in _COUNTS]
 _SCORE_DECIMALS = 6
 
 
-def client_measures(requests: DataFrame, traits: dict[str, str]) -> DataFrame:
-    """Per address: ``hits``, ``unique_paths``, ``active_hours`` and the share of each trait."""
-    flagged = requests.select(
-        "ip", *named(path=request_path("uri"), hour=period("ts", HOUR), **traits)
-    )
-    return flagged.groupBy("ip").agg(
-        *named(
-            hits="count(*)",
-            unique_paths="count(DISTINCT path)",
-            active_hours="count(DISTINCT hour)",
-            **{trait: f"count_if({trait}) / count(*)" for trait in traits},
-        )
-    )
+@dataclass(frozen=True)
+class BotModel:
+    """A logistic regression. ``weights`` are keyed by expressions over :func:`bot_measures`."""
+
+    intercept: float
+    weights: dict[str, float]
+
+
+def bot_measures(requests: DataFrame) -> DataFrame:
+    """One row per address with what the bot model knows about it: behaviour, and nothing else."""
+    return _client_measures(requests, _BOT_TRAITS)
 
 
-def score_bots(requests: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score every client from 0 (a person) to 1 (automated), learning from labelled addresses.
+def train_bot_model(measures: DataFrame, labels: DataFrame) -> BotModel:
+    """Learn to tell automated clients from people. Held-out and undecided labels are never seen.
 
-    The model is a logistic regression on behaviour alone; it never sees an address or a held-out
-    label. Without examples of both kinds, every client gets the smoothed share of bots among them.
+    Without examples of both kinds, the model gives every client the smoothed share of bots.
     """
-    measures = materialize(client_measures(requests, _BOT_TRAITS))
-    verdicts = labels.where("NOT held_out AND is_bot IS NOT NULL").select("ip", "is_bot")
+    features = [*_LOG_COUNTS, *_BOT_TRAITS]
+    verdicts = labels.where("NOT held_out AND is_bot IS NOT NULL")
     examples, seen = materialize_and_measure(
-        measures.join(verdicts, "ip"), all="count(*)", bots="count_if(is_bot)"
+        measures.join(verdicts.selectExpr("ip", "double(is_bot) AS label"), "ip"),
+        bots="count_if(label = 1)",
+        people="count_if(label = 0)",
     )
-    if 0 < seen["bots"] < seen["all"]:
-        features = [*_LOG_COUNTS, *_BOT_TRAITS]
-        training = extend(_with_features(examples, features), label="double(is_bot)")
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-        terms = (f"{weight!r}D * {x}" for weight, x in zip(model.coefficients.toArray().tolist(), features))
-        score = f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"
-    else:
-        logger.warning("Labels hold %(bots)d bots among %(all)d clients: nothing to learn", seen)
-        score = f"{seen['bots'] + 1} / {seen['all'] + 3}"
-    verdict = named(bot_score=f"round({score}, {_SCORE_DECIMALS})", predicted_bot="bot_score >= 0.5")
-    return measures.select("ip", "hits", *verdict)
+    if not (seen["bots"] and seen["people"]):
+        logger.warning("Nothing to learn from %(bots)d bots and %(people)d people", seen)
+        return BotModel(math.log((seen["bots"] + 1) / (seen["people"] + 2)), {})
+    fitted = LogisticRegression(regParam=0.01, tol=1e-4).fit(_with_features(examples, features))
+    weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
+    return BotModel(fitted.intercept, weights)
+
+
+def score_bots(measures: DataFrame, model: BotModel) -> DataFrame:
+    """Score every client from 0 (a person) to 1 (automated)."""
+    terms = [f"{model.intercept!r}D", *(f"{weight!r}D * {x}" for x, weight in model.weights.items())]
+    score = f"round(1 / (1 + exp(-({' + '.join(terms)}))), {_SCORE_DECIMALS})"
+    return measures.select("ip", "hits", *named(bot_score=score, predicted_bot="bot_score >= 0.5"))
 
 
 def held_out_quality(scores: DataFrame, labels: DataFrame) -> DataFrame:
@@ -104,7 +107,7 @@ def client_clusters(requests: DataFrame, groups: int = 5, seed: int = 42) -> Dat
     """
     axes = [*_LOG_COUNTS, *_GROUPING_TRAITS]
     measures, stats = materialize_and_measure(
-        client_measures(requests, _GROUPING_TRAITS),
+        _client_measures(requests, _GROUPING_TRAITS),
         **{f"spread_{at}": f"stddev_pop({axis})" for at, axis in enumerate(axes)},
     )
     spreads = (stats[f"spread_{at}"] or 0 for at in range(len(axes)))
@@ -116,5 +119,17 @@ def client_clusters(requests: DataFrame, groups: int = 5, seed: int = 42) -> Dat
     return model.transform(points).drop("features")
 
 
+def _client_measures(requests: DataFrame, traits: dict[str, str]) -> DataFrame:
+    flagged = requests.select("ip", *named(path=request_path("uri"), hour=period("ts", HOUR), **traits))
+    return flagged.groupBy("ip").agg(
+        *named(
+            hits="count(*)",
+            unique_paths="count(DISTINCT path)",
+            active_hours="count(DISTINCT hour)",
+            **{trait: f"count_if({trait}) / count(*)" for trait in traits},
+        )
+    )
+
+
 def _with_features(rows: DataFrame, features: Iterable[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(features)})")))

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from logloom.functions.numbers import ANY_ERROR
 from logloom.functions.sql import extend, named
 from logloom.functions.times import utc_date
-from logloom.functions.urls import referrer_host, referrer_path, request_path
+from logloom.functions.urls import (
+    ASSET_PREFIX,
+    DOWNLOAD_PREFIX,
+    is_under,
+    referrer_host,
+    referrer_path,
+    request_path,
+)
 from logloom.operators.frequencies import hits_by
 from logloom.operators.joins import join_on, with_share
 from logloom.operators.percentiles import exact_percentiles
@@ -99,3 +106,29 @@ def broken_links(requests: DataFrame) -> DataFrame:
         .groupBy("site", *link)
         .agg(*named(**_HITS_AND_CLIENTS, first_ts="min(ts)", last_ts="max(ts)"))
     )
+
+
+def hotlinking_hosts(requests: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The hosts outside the fleet whose pages embed a site's assets or downloads, and what that costs."""
+    files = extend(
+        requests.where(is_under("uri", ASSET_PREFIX, DOWNLOAD_PREFIX)),
+        referrer_host=referrer_host("referrer"),
+        path=request_path("uri"),
+    )
+    per_path = (
+        files.where("referrer_host IS NOT NULL")
+        .groupBy("site", "referrer_host", "path")
+        .agg(*named(hits="count(*)", bytes="coalesce(sum(resp_bytes), 0)"))
+    )
+    return (
+        per_path.join(hosts.selectExpr("site AS referrer_host"), "referrer_host", "left_anti")
+        .groupBy("site", "referrer_host")
+        .agg(
+            *named(
+                hits="sum(hits)",
+                total_bytes="sum(bytes)",
+                unique_paths="count(*)",
+                costliest_path="min(struct(-bytes, path)).path",
+            )
+        )
+    )

@@ -5,7 +5,10 @@ from pyspark.sql import DataFrame
 from logloom.functions.log_format import as_logged, log_line
 from logloom.functions.sql import extend, named
 from logloom.functions.times import HOUR
-from logloom.operators.parsing import REQUEST_COLUMNS, parse_lines
+from logloom.operators.joins import join_on
+from logloom.operators.parsing import REQUEST_COLUMNS, parse_lines, valid_requests
+from logloom.operators.percentiles import percentiles_of_counts
+from logloom.sources.scratch import materialize
 
 
 def parse_health(lines: DataFrame, log_files: DataFrame, late_after: int = HOUR) -> DataFrame:
@@ -44,6 +47,23 @@ def parse_health(lines: DataFrame, log_files: DataFrame, late_after: int = HOUR)
     )
 
 
+def shipping_delays(lines: DataFrame) -> DataFrame:
+    """Per server, the whole seconds from a request to its shipping: how long a live figure can change.
+
+    Percentiles are exact, and each valid line counts once. ``early_lines`` were shipped before the
+    time that they state, which means that the server's clock is ahead.
+    """
+    delays = valid_requests(lines).selectExpr(
+        "line_id", "host_id", "unix_seconds(shipped_at) - unix_seconds(ts) AS amount"
+    )
+    counts = materialize(delays.distinct().groupBy("host_id", "amount").agg(*named(copies="count(*)")))
+    totals = counts.groupBy("host_id").agg(
+        *named(line_count="sum(copies)", early_lines="sum(IF(amount < 0, copies, 0))", max_seconds="max(amount)")
+    )
+    typical = percentiles_of_counts(counts, ["host_id"], median_seconds=50, p95_seconds=95, p99_seconds=99)
+    return join_on(totals, typical, ["host_id"])
+
+
 def export_losses(requests: DataFrame) -> DataFrame:
     """The requests that would not come back the same if exported as lines and read again.
 
@@ -51,14 +71,21 @@ def export_losses(requests: DataFrame) -> DataFrame:
     ``rejected``, with the reason as ``detail``, or ``changed``, with the first altered column.
     """
     compared = [column for column in REQUEST_COLUMNS if column != "ts_local"]
-    exported = requests.select(
-        "request_id", *named(raw_line=log_line(), **{f"sent_{c}": as_logged(c) for c in compared})
-    )
-    first_change = " ".join(f"WHEN {column} != sent_{column} THEN '{column}'" for column in compared)
+    sent = ", ".join(f"{as_logged(column)} AS {column}" for column in compared)
+    exported = _sealed(requests.select("request_id", *named(raw_line=log_line(), sent=f"struct({sent})")))
+    first_change = " ".join(f"WHEN {column} != sent.{column} THEN '{column}'" for column in compared)
     verdicts = parse_lines(exported, clean=True).selectExpr(
         "request_id",
         "IF(reject_reason IS NULL, 'changed', 'rejected') AS outcome",
-        # Spark cannot push a filter through a generator; it would repeat the whole parse in it.
-        f"explode(array(coalesce(reject_reason, CASE {first_change} END))) AS detail",
+        f"coalesce(reject_reason, CASE {first_change} END) AS detail",
     )
-    return verdicts.where("detail IS NOT NULL")
+    return _sealed(verdicts).where("detail IS NOT NULL")
+
+
+def _sealed(rows: DataFrame) -> DataFrame:
+    """The same rows, passed through a generator.
+
+    Spark moves no filter below a generator, which would repeat the parse inside the filter. It also
+    starts a new Java method there; rendering and parsing in one are too long for the JVM to compile.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")

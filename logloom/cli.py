@@ -13,23 +13,30 @@ from logloom.functions.times import GRANULARITIES
 from logloom.jobs.export import export_logs
 from logloom.jobs.ingest import ingest_lines
 from logloom.jobs.reporting import analyze_logs
+from logloom.jobs.running_summary import current_report
 from logloom.jobs.summary_archive import HITS, TOTALS, summarize_files
 from logloom.jobs.synthesize import DEFAULT_LINES, write_sample_log
 from logloom.operators.reports import build_report
 from logloom.operators.summaries import merge_stored
+from logloom.plans.catalog import query_catalog
 from logloom.session import get_session
 from logloom.sources.filesystem import StoragePath
+from logloom.sources.log_files import watch_log_files
+from logloom.sources.outputs import replace_output
 from logloom.sources.report_files import write_report
 from logloom.sources.scratch import cached
 from logloom.sources.table_store import TableStore
 from logloom.sources.tables import load_table
+from logloom.streaming.logs import stream_report
+
+Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 0 on success, 1 if the job failed."""
     options = _parser().parse_args(arguments)
     try:
-        options.run(SparkSession.getActiveSession() or get_session(), options)
+        options.run(_session(), options)
     except (ValueError, OSError, PySparkException) as error:
         print(f"logloom: {error}", file=sys.stderr)
         return 1
@@ -92,6 +99,31 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     _present(build_report(merged, options.top, not options.asc), options)
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add a folder's new log files to a stored report, and show it."""
+    store = TableStore(spark, options.store)
+    lines = watch_log_files(spark, options.folder)
+    stream_report(lines, store, options.top, not options.asc).awaitTermination()
+    _present(current_report(store, options.top, not options.asc), options)
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made query over a folder of tables."""
+    result = query_catalog()[options.name](spark, options.data_dir)
+    if options.output:
+        replace_output(result, options.output, "parquet")
+    else:
+        result.show(options.rows, truncate=False)
+
+
+def _session() -> SparkSession:
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = get_session()
+        spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
 def _present(report: DataFrame, options: argparse.Namespace) -> None:
     with cached(report):
         print(format_report(report.first()))
@@ -103,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logloom", description="Access-log analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
+    def command(name: str, run: Command) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
@@ -126,7 +158,17 @@ def _parser() -> argparse.ArgumentParser:
     merge = command("merge", _merge)
     merge.add_argument("store", help="folder that summarize wrote to")
 
-    for reporting in (report, merge):
+    watch = command("watch", _watch)
+    watch.add_argument("folder", help="folder that rotated logs are moved into")
+    watch.add_argument("store", help="folder for the running summary")
+
+    query = command("query", _query)
+    query.add_argument("name", choices=query_catalog(), metavar="name", help="one of: %(choices)s")
+    query.add_argument("data_dir", help="folder of Parquet tables")
+    query.add_argument("-o", "--output", help="write the whole result to this folder as Parquet")
+    query.add_argument("--rows", type=int, default=50, help="rows to show without --output")
+
+    for reporting in (report, merge, watch):
         reporting.add_argument("--top", type=int, default=10, help="length of each list (default 10)")
         reporting.add_argument("-o", "--output", help="also save the report as this JSON file")
         direction = reporting.add_mutually_exclusive_group()

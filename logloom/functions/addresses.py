@@ -34,29 +34,28 @@ def is_ipv6(address: str) -> str:
 def address_parts(address: str) -> dict[str, str]:
     """Helper columns that take a valid address apart, in order; each may use those before it.
 
-    :func:`canonical_address` and :func:`subnet` read them. Naming the steps, instead of nesting
-    them, keeps the generated Java small enough for the JVM to compile.
+    They are null for IPv4. :func:`canonical_address` and :func:`subnet` read them.
     """
     tail = f"overlay(lpad(hex({ipv4_number('_tail')}), 8, '0'), ':', 5, 0)"
     in_hex = f"IF(contains(_tail, '.'), replace(_ipv6, _tail, {tail}), _ipv6)"
-    zeros = "repeat('0:', 8 - size(array_remove(split(_hex, ':'), '')))"
-    filled = f"concat(':', replace(_hex, '::', concat(':', {zeros})), ':')"
+    zeros = f"repeat('0:', 8 - size(array_remove(split({in_hex}, ':'), '')))"
+    filled = f"concat(':', replace({in_hex}, '::', concat(':', {zeros})), ':')"
     low_groups = "concat(split_part(_groups, ':', 8), lpad(split_part(_groups, ':', 9), 4, '0'))"
+    mapped = f"IF(startswith(_groups, '{_MAPPED}'), bigint(conv({low_groups}, 16, 10)), NULL)"
     return {
         "_ipv6": f"IF({is_ipv6(address)}, substring_index({address}, '%', 1), NULL)",
         "_tail": "substring_index(_ipv6, ':', -1)",
-        "_hex": in_hex,
         # All eight groups without leading zeros and between colons, as in :2001:db8:0:0:0:0:0:1:
         "_groups": ascii_lower(f"regexp_replace({filled}, '::+(?:0+(?=[^:]))?|:0+(?=[^:])', ':')"),
-        "_mapped": f"IF(startswith(_groups, '{_MAPPED}'), bigint(conv({low_groups}, 16, 10)), NULL)",
+        "_mapped_ipv4": ipv4_text(mapped),
     }
 
 
 def canonical_address(address: str) -> str:
     """The one spelling of a valid address, from its :func:`address_parts`."""
-    ipv6 = f"IF(_mapped IS NULL, {_compressed('_groups')}, '::ffff:' || {ipv4_text('_mapped')})"
+    ipv6 = f"coalesce('::ffff:' || _mapped_ipv4, {_compressed('_groups')})"
     zone = f"substr({address}, length(_ipv6) + 1)"
-    return f"IF(_ipv6 IS NULL, {address}, concat({ipv6}, {zone}))"
+    return f"coalesce({ipv6} || {zone}, {address})"
 
 
 def subnet(address: str) -> str:
@@ -77,7 +76,7 @@ def ipv4_number(address: str) -> str:
 def ipv4_text(number: str) -> str:
     """The dotted form of a 32-bit value."""
     octets = (f"string(shiftright({number}, {shift}) & 255)" for shift in (24, 16, 8, 0))
-    return "concat_ws('.', " + ", ".join(octets) + ")"
+    return "concat(" + ", '.', ".join(octets) + ")"
 
 
 def _compressed(groups: str) -> str:

@@ -8,24 +8,29 @@ later fields, and whatever follows the agent's first word plays no part in valid
 
 from logloom.functions.addresses import ADDRESS_PATTERN
 from logloom.functions.numbers import SIZE_BITS, STATUS_BITS, unsigned_pattern
-from logloom.functions.sql import literal
-from logloom.functions.times import LOG_TIME_PATTERN, log_time
-
-_TOKEN = "[^ ]+"
-
-# What a line must hold from left to right, each under the reason for rejecting a line without it.
-_GRAMMAR = {
-    "bad_ip": ADDRESS_PATTERN,
-    "missing_user": f"{_TOKEN} +{_TOKEN}",
-    "bad_date": LOG_TIME_PATTERN,
-    "missing_method": _TOKEN,
-    "missing_uri": _TOKEN,
-    "missing_protocol": _TOKEN,
-    "bad_status": unsigned_pattern(STATUS_BITS),
-    "bad_bytes": unsigned_pattern(SIZE_BITS),
-    "missing_referrer": _TOKEN,
-    "missing_user_agent": _TOKEN,
-}
+from logloom.functions.sql import literal, literals
+from logloom.functions.text import tokens
+from logloom.functions.times import CLOCK_TOKEN_PATTERN, OFFSET_TOKEN_PATTERN, log_time
+
+_ANY_TOKEN = "[^ ]+"
+_TOKEN_END = "(?![^ ])"
+
+# The tokens that a line must start with, each with the reason for rejecting a line without it.
+_GRAMMAR = (
+    (ADDRESS_PATTERN, "bad_ip"),
+    (_ANY_TOKEN, "missing_user"),
+    (_ANY_TOKEN, "missing_user"),
+    (CLOCK_TOKEN_PATTERN, "bad_date"),
+    (OFFSET_TOKEN_PATTERN, "bad_date"),
+    (_ANY_TOKEN, "missing_method"),
+    (_ANY_TOKEN, "missing_uri"),
+    (_ANY_TOKEN, "missing_protocol"),
+    (unsigned_pattern(STATUS_BITS), "bad_status"),
+    (unsigned_pattern(SIZE_BITS), "bad_bytes"),
+    (_ANY_TOKEN, "missing_referrer"),
+    (_ANY_TOKEN, "missing_user_agent"),
+)
+_PATTERNS, _REASONS = zip(*_GRAMMAR, strict=True)
 
 # What a line shows for a field that the request lacks.
 _PLACEHOLDERS = {"remote_user": "-", "resp_bytes": 0, "referrer": "-", "user_agent": "-"}
@@ -33,18 +38,17 @@ _PLACEHOLDERS = {"remote_user": "-", "resp_bytes": 0, "referrer": "-", "user_age
 
 def is_valid_line(line: str) -> str:
     """Whether the line is well formed, decided in one pass over its text."""
-    return _has_fields(line, len(_GRAMMAR))
+    all_tokens = rf"\A *{' +'.join(_PATTERNS)}"
+    return f"regexp_like({line}, {literal(all_tokens)})"
 
 
 def first_fault(line: str) -> str:
-    """The name of the first check that an invalid line fails."""
-    *reasons, last_reason = _GRAMMAR
-    branches = " ".join(
-        f"WHEN NOT {_has_fields(line, count)} THEN '{reason}'"
-        for count, reason in enumerate(reasons, start=1)
-    )
-    blank = f"coalesce(ltrim({line}), '') = ''"
-    return f"CASE WHEN {blank} THEN 'empty_line' {branches} ELSE '{last_reason}' END"
+    """The name of the first check that an invalid line fails, found by counting its good tokens."""
+    good_tokens = ""
+    for pattern in reversed(_PATTERNS):
+        good_tokens = f"(?: *{pattern}{_TOKEN_END}{good_tokens})?"
+    passed = f"size({tokens(f'regexp_extract({line}, {literal(good_tokens)}, 0)')})"
+    return f"IF(ltrim({line}) != '', get(array({literals(_REASONS)}), {passed}), 'empty_line')"
 
 
 def as_logged(column: str) -> str:
@@ -61,8 +65,3 @@ def log_line() -> str:
         ' "', method, ' ', uri, ' ', protocol, '" ',
         string(status), ' ', string({as_logged("resp_bytes")}),
         ' "', {as_logged("referrer")}, '" "', {as_logged("user_agent")}, '"')"""
-
-
-def _has_fields(line: str, count: int) -> str:
-    fields = " +".join(list(_GRAMMAR.values())[:count])
-    return f"regexp_like({line}, " + literal(rf"\A *{fields}(?![^ ])") + ")"

@@ -12,12 +12,13 @@ def named(**expressions: str) -> list[Column]:
 
 
 def extend(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add columns in order. An expression may use the columns before it.
+    """Add columns in order, dropping any of the same name. An expression may use those before it.
 
     Columns whose names start with an underscore are intermediate steps and do not stay.
     """
     added = (f"{sql} AS {quoted(name)}" for name, sql in expressions.items())
-    extended = rows.selectExpr("*", *added)
+    replaced = [name for name in expressions if name in rows.columns]
+    extended = (rows.drop(*replaced) if replaced else rows).selectExpr("*", *added)
     steps = [name for name in expressions if name.startswith("_")]
     return extended.drop(*steps) if steps else extended
 

@@ -24,7 +24,9 @@ _REAL_DATE = (
 )
 _CLOCK = r"(?:[01]\d|2[0-3]|\d):[0-5]\d:[0-5]\d"
 _OFFSET = r"[+-](?:0\d[0-5]\d|1[0-7][0-5]\d|1800)"
-LOG_TIME_PATTERN = rf"[\[\]]*{_REAL_DATE}:{_CLOCK} +{_OFFSET}[\[\]]*"
+CLOCK_TOKEN_PATTERN = rf"[\[\]]*{_REAL_DATE}:{_CLOCK}"
+OFFSET_TOKEN_PATTERN = rf"{_OFFSET}[\[\]]*"
+LOG_TIME_PATTERN = f"{CLOCK_TOKEN_PATTERN} +{OFFSET_TOKEN_PATTERN}"
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _RFC3339_PATTERN = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)"

@@ -1,9 +1,12 @@
 """Paths and referrers. Nothing is decoded or normalized, except the case of a host name."""
 
+from logloom.functions.sql import literal
 from logloom.functions.text import ascii_lower
 
 # Paths under these prefixes are assets, downloads and service calls rather than pages.
-NON_PAGE_PREFIXES = ("/static/", "/files/", "/svc/")
+ASSET_PREFIX = "/static/"
+DOWNLOAD_PREFIX = "/files/"
+SERVICE_PREFIX = "/svc/"
 
 
 def request_path(uri: str) -> str:
@@ -11,10 +14,14 @@ def request_path(uri: str) -> str:
     return f"substring_index(substring_index({uri}, '?', 1), '#', 1)"
 
 
+def is_under(uri: str, *prefixes: str) -> str:
+    """Whether a URI starts with any of the prefixes."""
+    return "(" + " OR ".join(f"startswith({uri}, {literal(prefix)})" for prefix in prefixes) + ")"
+
+
 def is_page(uri: str) -> str:
     """Whether a URI asks for a page."""
-    excluded = " OR ".join(f"startswith({uri}, '{prefix}')" for prefix in NON_PAGE_PREFIXES)
-    return f"(startswith({uri}, '/') AND NOT ({excluded}))"
+    return f"({is_under(uri, '/')} AND NOT {is_under(uri, ASSET_PREFIX, DOWNLOAD_PREFIX, SERVICE_PREFIX)})"
 
 
 def referrer_host(referrer: str) -> str:

@@ -1,59 +1,67 @@
 """Loading raw lines into a typed request table and a quarantine, each line exactly once.
 
-Both are plain Parquet tables with one folder per ``utc_day``: the day of the request, or for a
-quarantined line the day it was shipped. A load appends only the lines that a table lacks. Spark makes
-whole files visible, so a load that stopped anywhere is completed by running it again, and late lines
-join their day without disturbing it. One load runs at a time.
+Both are plain Parquet, written in one pass::
+
+    <warehouse>/table=requests/utc_day=<day of the request>/shipped_day=<day>/
+    <warehouse>/table=quarantine/utc_day=<day it was shipped>/shipped_day=<day>/
+
+A load appends only the lines that the tables lack. Spark makes whole files visible, so a load that
+stopped anywhere is completed by running it again, and late lines join their day without disturbing
+it. One load runs at a time.
 """
 
 import secrets
 from os import fspath
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from logloom.functions.sql import extend, named
-from logloom.functions.times import day_date, utc_date
-from logloom.operators.parsing import parse_lines
+from logloom.functions.sql import named
+from logloom.functions.times import utc_date
+from logloom.operators.parsing import REQUEST_COLUMNS, parse_lines
 from logloom.sources.filesystem import Location, StoragePath
 from logloom.sources.outputs import partitioned_writer
-from logloom.sources.scratch import cached
 from logloom.sources.tables import empty_table
 
 REQUESTS = "requests"
 QUARANTINE = "quarantine"
 
-_LINE_IDS = "line_id BIGINT, host_id BIGINT, file_id BIGINT"
+_ORIGIN = "line_id BIGINT, host_id BIGINT, file_id BIGINT, shipped_at TIMESTAMP"
+_DAYS = "utc_day DATE, shipped_day DATE"
 _SCHEMAS = {
-    REQUESTS: f"""{_LINE_IDS}, ip STRING, remote_user STRING, ts TIMESTAMP, ts_local TIMESTAMP_NTZ,
+    REQUESTS: f"""{_ORIGIN}, ip STRING, remote_user STRING, ts TIMESTAMP, ts_local TIMESTAMP_NTZ,
         utc_offset_min INT, method STRING, uri STRING, protocol STRING, status INT,
-        resp_bytes BIGINT, referrer STRING, user_agent STRING, utc_day DATE""",
-    QUARANTINE: f"""{_LINE_IDS}, shipped_at TIMESTAMP, raw_line STRING, reject_reason STRING,
-        utc_day DATE""",
+        resp_bytes BIGINT, referrer STRING, user_agent STRING, {_DAYS}""",
+    QUARANTINE: f"{_ORIGIN}, raw_line STRING, reject_reason STRING, {_DAYS}",
 }
 
 
 def ingest_lines(lines: DataFrame, warehouse: Location) -> None:
     """Add rows of ``access_lines`` to the tables in the folder ``warehouse``."""
-    parsed = extend(
-        parse_lines(lines.dropDuplicates(["line_id"])),
-        utc_day=utc_date("coalesce(ts, shipped_at)"),
-        target=f"IF(reject_reason IS NULL, '{REQUESTS}', '{QUARANTINE}')",
-        rejected_text="IF(reject_reason IS NULL, NULL, raw_line)",
+    missing = lines.dropDuplicates(["line_id"]).join(_stored_ids(lines, warehouse), "line_id", "left_anti")
+    rows = parse_lines(missing).selectExpr(
+        "line_id",
+        "host_id",
+        "file_id",
+        "shipped_at",
+        *REQUEST_COLUMNS,
+        "reject_reason",
+        "IF(reject_reason IS NULL, NULL, raw_line) AS raw_line",
+        f"IF(reject_reason IS NULL, '{REQUESTS}', '{QUARANTINE}') AS table",
+        f"{utc_date('coalesce(ts, shipped_at)')} AS utc_day",
+        f"{utc_date('shipped_at')} AS shipped_day",
     )
-    with cached(parsed.drop("raw_line").withColumnRenamed("rejected_text", "raw_line")) as batch:
-        extents = batch.groupBy("target").agg(
-            *named(days="collect_set(unix_date(utc_day))", low="min(line_id)", high="max(line_id)")
-        )
-        for extent in extents.collect():
-            _append_missing(batch, warehouse, extent)
+    writer = partitioned_writer(rows, "table", "utc_day", "shipped_day")
+    # Under the usual attempt number, Hadoop would also commit the pending files of a killed load.
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+    writer.parquet(fspath(warehouse), mode="append")
 
 
 def read_ingested(spark: SparkSession, warehouse: Location, table: str = REQUESTS) -> DataFrame:
     """The table :data:`REQUESTS` or :data:`QUARANTINE`. Filter on ``utc_day`` to read single days."""
-    path = f"{fspath(warehouse)}/{table}"
-    if not StoragePath(spark, path).exists():
+    folder = StoragePath(spark, warehouse) / f"table={table}"
+    if not folder.exists():
         return empty_table(spark, _SCHEMAS[table])
-    return spark.read.schema(_SCHEMAS[table]).parquet(path)
+    return spark.read.schema(_SCHEMAS[table]).parquet(str(folder))
 
 
 def ingest_overview(spark: SparkSession, warehouse: Location) -> DataFrame:
@@ -61,11 +69,7 @@ def ingest_overview(spark: SparkSession, warehouse: Location) -> DataFrame:
     loaded = (
         read_ingested(spark, warehouse, REQUESTS)
         .groupBy("host_id", *named(outcome="'loaded'"), "utc_day")
-        .agg(
-            *named(
-                line_count="count(*)", resp_bytes="sum(resp_bytes)", unique_ips="count(DISTINCT ip)"
-            )
-        )
+        .agg(*named(line_count="count(*)", resp_bytes="sum(resp_bytes)", unique_ips="count(DISTINCT ip)"))
     )
     rejected = (
         read_ingested(spark, warehouse, QUARANTINE)
@@ -75,13 +79,14 @@ def ingest_overview(spark: SparkSession, warehouse: Location) -> DataFrame:
     return loaded.unionByName(rejected, allowMissingColumns=True)
 
 
-def _append_missing(batch: DataFrame, warehouse: Location, extent: Row) -> None:
-    """Copies of a line share its day, so only the batch's days and range of ids are looked at."""
-    stored = read_ingested(batch.sparkSession, warehouse, extent.target)
-    days = ", ".join(day_date(str(day)) for day in extent.days)
-    known = stored.where(f"utc_day IN ({days}) AND line_id BETWEEN {extent.low} AND {extent.high}")
-    missing = batch.where(f"target = '{extent.target}'").join(known, "line_id", "left_anti")
-    writer = partitioned_writer(missing.selectExpr(*stored.columns), "utc_day")
-    # Under the usual attempt number, Hadoop would also commit the pending files of a killed load.
-    writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-    writer.parquet(f"{fspath(warehouse)}/{extent.target}", mode="append")
+def _stored_ids(lines: DataFrame, warehouse: Location) -> DataFrame:
+    """The stored ids that the lines could repeat: those shipped on the same days, in the same range."""
+    spark = lines.sparkSession
+    shipped_days = f"CAST(collect_set({utc_date('shipped_at')}) AS ARRAY<STRING>)"
+    days, lowest, highest = lines.selectExpr(shipped_days, "min(line_id)", "max(line_id)").first()
+    pattern = StoragePath(spark, warehouse) / f"table=*/utc_day=*/shipped_day={{{','.join(days)}}}"
+    folders = pattern.matches()
+    if not folders:
+        return empty_table(spark, "line_id BIGINT")
+    stored = spark.read.schema("line_id BIGINT").parquet(*folders)
+    return stored.where(f"line_id BETWEEN {lowest} AND {highest}")

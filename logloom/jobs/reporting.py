@@ -12,7 +12,7 @@ from logloom.operators.saved_reports import parse_saved_reports
 from logloom.operators.summaries import summarize_lines, totals_rows
 from logloom.sources.filesystem import Location, Locations
 from logloom.sources.log_files import log_file_sizes, read_log_lines
-from logloom.sources.outputs import replace_output
+from logloom.sources.outputs import store_table
 from logloom.sources.report_files import read_reports, write_report, write_reports
 from logloom.sources.scratch import cached
 
@@ -75,10 +75,5 @@ def load_saved_reports(saved: DataFrame, output: Location) -> tuple[DataFrame, D
     with cached(parse_saved_reports(saved)) as parsed:
         typed = parsed.where("readable").drop("readable", "report_text")
         unreadable = parsed.where("NOT readable").select(*saved.columns)
-        return _stored(typed, output, "reports"), _stored(unreadable, output, "quarantine")
-
-
-def _stored(rows: DataFrame, output: Location, name: str) -> DataFrame:
-    path = f"{fspath(output)}/{name}"
-    replace_output(rows, path, "parquet")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        folder = fspath(output)
+        return store_table(typed, f"{folder}/reports"), store_table(unreadable, f"{folder}/quarantine")

@@ -55,6 +55,22 @@ def rejected_lines(lines: DataFrame, column: str = "raw_line") -> DataFrame:
     return extend(invalid, reject_reason=log_format.first_fault(line))
 
 
+def archive_records(lines: DataFrame) -> DataFrame:
+    """The valid rows of ``access_lines``, each once, in the form of ``request_archive``.
+
+    This is the form that the analyses take: no quotes, whole agents, and null for what was not sent.
+    """
+    return valid_requests(lines.dropDuplicates(["line_id"]), clean=True).selectExpr(
+        "line_id AS request_id",
+        "host_id",
+        "ip",
+        "nullif(remote_user, '-') AS remote_user",
+        *("ts", "utc_offset_min", "method", "uri", "protocol", "status", "resp_bytes"),
+        "nullif(referrer, '-') AS referrer",
+        "nullif(user_agent, '-') AS user_agent",
+    )
+
+
 def with_address(rows: DataFrame, column: str) -> DataFrame:
     """Add ``ip``, the canonical form of a text column, and its ``family``; null for other text."""
     source = quoted(column)

@@ -13,17 +13,21 @@ _BAND_BITS = 16
 def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, **percents: int) -> DataFrame:
     """For each ``name=p``, the value at position ``ceil(p * n / 100)`` of a group's ``n`` values.
 
-    ``value`` is a 32-bit quantity; nulls are left out, and a group of nulls has no row. Spark's own
-    ``percentile`` holds all distinct values of a group in one task. This counts values in bands by
-    their upper half, finds the band of each position, and searches only that band, so no window
-    spans more than 65,536 rows.
+    Nulls are left out, and a group of nulls has no row.
+    """
+    known = rows.where(f"{value} IS NOT NULL")
+    counts = known.groupBy(*by, *named(amount=value)).agg(*named(copies="count(*)"))
+    return percentiles_of_counts(counts, by, **percents)
+
+
+def percentiles_of_counts(counts: DataFrame, by: Sequence[str], **percents: int) -> DataFrame:
+    """As :func:`exact_percentiles`, from each group's distinct integers ``amount`` and their ``copies``.
+
+    Spark's own ``percentile`` holds all distinct values of a group in one task. This adds them up in
+    bands by their upper bits, finds the band of each position, and searches only that band. For
+    32-bit amounts, no window spans more than 65,536 rows.
     """
     groups = ", ".join(by)
-    counts = (
-        rows.where(f"{value} IS NOT NULL")
-        .groupBy(*by, *named(amount=value))
-        .agg(*named(copies="count(*)"))
-    )
     counts = extend(counts, band=f"shiftright(amount, {_BAND_BITS})")
     bands = extend(
         counts.groupBy(*by, "band").agg(*named(size="sum(copies)")),

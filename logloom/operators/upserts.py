@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logloom.functions.sql import extend, named
 from logloom.functions.times import DAY, period
 from logloom.sources.scratch import cached
-from logloom.sources.table_store import Snapshot, Table, partition_numbers
+from logloom.sources.table_store import Snapshot, Table, partition_numbers, staged
 
 # Tables without a time in their key are spread over this many partitions by hash.
 HASH_BUCKETS = 16
@@ -51,8 +51,8 @@ def upsert(
     A caller who already knows the ``partitions`` of the rows saves a pass by naming them.
     """
     if partitions is None:
-        with cached(rows):
-            upsert(tables, table, rows, *partition_numbers(rows, table.partition))
+        with staged(rows, table.partition) as (changes, [touched]):
+            upsert(tables, table, changes, touched)
     elif partitions:
         stored = tables.read(table, partitions)
         keys = [column for column in stored.columns if column not in table.measures]
@@ -67,12 +67,13 @@ def upsert_once(tables: Snapshot, table: KeyedTable, events: DataFrame) -> set[i
 
     Besides the table's columns, events have an ``event_id`` and the time they were first
     ``sent_at``. Copies are equal in every column, so only the ids of the days in the batch are
-    looked at. Returns the partitions of the table that may have changed.
+    looked at, and copies cause no write. Returns the partitions of the table that changed.
     """
     with cached(extend(events, sent_day=period("sent_at", DAY)).drop("sent_at")) as batch:
-        days, partitions = partition_numbers(batch, SEEN_IDS.partition, table.partition)
+        seen = tables.read(SEEN_IDS, *partition_numbers(batch, SEEN_IDS.partition))
         is_seen = F.expr(f"id_block = {_ID_BLOCK} AND (id_bits & {_ID_BIT}) != 0")
-        unseen = batch.join(tables.read(SEEN_IDS, days), is_seen, "left_anti").distinct()
-        upsert(tables, table, unseen, partitions)
-        upsert(tables, SEEN_IDS, extend(batch, id_block=_ID_BLOCK, id_bits=_ID_BIT), days)
+        originals = batch.join(seen, is_seen, "left_anti").distinct()
+        with staged(originals, SEEN_IDS.partition, table.partition) as (unseen, [days, partitions]):
+            upsert(tables, table, unseen, partitions)
+            upsert(tables, SEEN_IDS, extend(unseen, id_block=_ID_BLOCK, id_bits=_ID_BIT), days)
     return partitions

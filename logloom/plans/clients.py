@@ -1,17 +1,15 @@
 """Clients, their visits and their behaviour, from the request archive."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.analytics import behaviour, clients
+from logloom.jobs.bot_scores import classify_clients
 from logloom.operators import sessions
 from logloom.operators.summaries import stored_hits
 from logloom.plans.inputs import SITE_REQUESTS_SQL, archived_requests
+from logloom.sources.scratch import scratch_folder
 from logloom.sources.tables import load_table
 
-logger = logging.getLogger(__name__)
-
 
 def client_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client address described in one row."""
@@ -133,24 +131,17 @@ FROM archive GROUP BY ALL HAVING missing_paths >= 10 AND client_errors >= hits /
 
 
 def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every client's bot score. The model's quality on the held-out labels goes to the log."""
-    scores, quality = _bot_scores(spark, data_dir)
-    logger.info("Bot classifier on held-out labels: %s", quality.first().asDict())
-    return scores
+    """Every client's bot score, stored together with the model and its held-out quality."""
+    labels = load_table(spark, data_dir, "client_labels")
+    return classify_clients(archived_requests(spark, data_dir), labels, scratch_folder(spark))
 
 
 def bot_classifier_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bot classifier's ROC area, precision and recall on the held-out labels."""
-    _, quality = _bot_scores(spark, data_dir)
-    return quality
+    labels = load_table(spark, data_dir, "client_labels")
+    return behaviour.held_out_quality(bot_classifier(spark, data_dir), labels)
 
 
 def client_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client with five measures of its behaviour, and the group of five that it falls into."""
     return behaviour.client_clusters(archived_requests(spark, data_dir))
-
-
-def _bot_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    labels = load_table(spark, data_dir, "client_labels")
-    scores = behaviour.score_bots(archived_requests(spark, data_dir), labels)
-    return scores, behaviour.held_out_quality(scores, labels)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.analytics import content, templates
 from logloom.plans.inputs import SITE_REQUESTS_SQL, archived_requests, site_requests
+from logloom.sources.tables import load_table
 
 
 def top_request_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +75,23 @@ SELECT site, path, referrer_page, coalesce(referrer_host = site, false) AS is_in
 FROM archive WHERE status IN (404, 410) AND referrer_page IS NOT NULL GROUP BY ALL"""
 
 
+def hotlinking_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside hosts that spend each site's bandwidth by embedding its assets and downloads."""
+    hosts = load_table(spark, data_dir, "web_hosts")
+    return content.hotlinking_hosts(site_requests(spark, data_dir), hosts)
+
+
+HOTLINKING_HOSTS_SQL = f"""{SITE_REQUESTS_SQL},
+embedded AS (
+    SELECT *, sum(coalesce(resp_bytes, 0)) OVER (PARTITION BY site, referrer_host, path) AS path_bytes
+    FROM archive
+    WHERE regexp_matches(path, '^/(static|files)/') AND referrer_host IS NOT NULL
+        AND referrer_host NOT IN (SELECT site FROM web_hosts WHERE site IS NOT NULL))
+SELECT site, referrer_host, count(*) AS hits, coalesce(sum(resp_bytes), 0)::BIGINT AS total_bytes,
+    count(DISTINCT path) AS unique_paths, first(path ORDER BY path_bytes DESC, path) AS costliest_path
+FROM embedded GROUP BY site, referrer_host"""
+
+
 def route_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's routes, learned from its paths, with their traffic and an example path."""
     return templates.route_templates(site_requests(spark, data_dir))

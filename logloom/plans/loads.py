@@ -6,7 +6,7 @@ from logloom.analytics import quality, templates
 from logloom.functions.sql import named
 from logloom.jobs import ingest
 from logloom.jobs.export import export_logs
-from logloom.operators.parsing import rejected_lines
+from logloom.operators.parsing import archive_records, rejected_lines
 from logloom.plans.inputs import (
     LOGGED_REQUESTS_SQL,
     SITE_REQUESTS_SQL,
@@ -37,6 +37,18 @@ SELECT host_id, reject_reason, timezone('UTC', shipped_at)::DATE, count(DISTINCT
 FROM judged WHERE reject_reason IS NOT NULL GROUP BY ALL"""
 
 
+def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid lines as records of the request archive, ready for every analysis of that table."""
+    return archive_records(load_table(spark, data_dir, "access_lines"))
+
+
+ARCHIVE_LINES_SQL = f"""{LOGGED_REQUESTS_SQL}
+SELECT DISTINCT line_id AS request_id, host_id, ip, nullif(remote_user, '-') AS remote_user, ts,
+    utc_offset_min, method, uri, protocol, status, resp_bytes, nullif(referrer, '-') AS referrer,
+    nullif(user_agent, '-') AS user_agent
+FROM clean_requests"""
+
+
 def log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived requests as lines, written to log files per server and read back."""
     output = scratch_folder(spark)
@@ -94,6 +106,21 @@ FROM (SELECT *, count(reject_reason) OVER (PARTITION BY file_id, reject_reason)
 FULL JOIN log_files USING (file_id) GROUP BY file_id, file_name"""
 
 
+def shipping_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each server's lines take to be shipped, and whether its clock runs ahead."""
+    return quality.shipping_delays(load_table(spark, data_dir, "access_lines"))
+
+
+SHIPPING_DELAYS_SQL = f"""{LOGGED_REQUESTS_SQL}
+SELECT host_id, count(*) AS line_count, count(*) FILTER (delay < 0) AS early_lines,
+    max(delay) AS max_seconds,
+    list_sort(list(delay))[ceil(50 * count(*) / 100)::BIGINT] AS median_seconds,
+    list_sort(list(delay))[ceil(95 * count(*) / 100)::BIGINT] AS p95_seconds,
+    list_sort(list(delay))[ceil(99 * count(*) / 100)::BIGINT] AS p99_seconds
+FROM (SELECT DISTINCT line_id, host_id, floor(epoch(shipped_at) - epoch(ts))::BIGINT AS delay FROM requests)
+GROUP BY host_id"""
+
+
 def reject_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring patterns among malformed lines, with counts and an example each."""
     return templates.reject_patterns(rejected_lines(load_table(spark, data_dir, "access_lines")))

@@ -6,7 +6,8 @@ from logloom.analytics import sketches
 from logloom.functions.sql import named
 from logloom.functions.urls import request_path
 from logloom.plans.inputs import archived_requests, logged_requests, site_requests
-from logloom.sources.scratch import materialize
+from logloom.sources.outputs import store_table
+from logloom.sources.scratch import scratch_folder
 
 
 def approx_unique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,8 +17,8 @@ def approx_unique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_unique_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and all-time clients per site, from stored daily sketches alone."""
-    stored = materialize(sketches.daily_client_sketches(site_requests(spark, data_dir)))
-    return sketches.merge_client_sketches(stored)
+    daily = sketches.daily_client_sketches(site_requests(spark, data_dir))
+    return sketches.merge_client_sketches(store_table(daily, scratch_folder(spark)))
 
 
 def approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_tally_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each archived path was requested, looked up in a stored count-min sketch."""
     paths = archived_requests(spark, data_dir).select(*named(path=request_path("uri")))
-    stored = materialize(sketches.tally_sketch(paths, "path"))
+    stored = store_table(sketches.tally_sketch(paths, "path"), scratch_folder(spark))
     return sketches.look_up_tally(stored, paths.distinct(), "path")
 
 

@@ -25,4 +25,7 @@ def get_session(
     if local_cores is not None:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.parallelism", local_cores)
+        # Logs compress well, so even a file of a few megabytes is worth splitting between cores.
+        builder = builder.config("spark.sql.files.openCostInBytes", "512k")
     return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

@@ -24,8 +24,9 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, location: Location) -> None:
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(fspath(location))
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(fspath(location))
+        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(path)
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -36,6 +37,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def matches(self) -> list[str]:
+        """The paths that this one matches, taken as a pattern."""
+        return [entry.getPath().toString() for entry in self._files.globStatus(self._path) or []]
+
     def names(self) -> list[str]:
         """The names of a folder's entries; none if it does not exist."""
         if not self.exists():

@@ -5,6 +5,8 @@ counts once, and a path that matches nothing is an error. Spark splits large pla
 tasks and decompresses ``.gz`` and ``.bz2`` files by their extension.
 """
 
+from os import fspath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,15 @@ def read_log_lines(spark: SparkSession, paths: Locations) -> DataFrame:
     return files.selectExpr("_metadata.file_path AS file_path", "value AS raw_line")
 
 
+def watch_log_files(spark: SparkSession, folder: Location) -> DataFrame:
+    """A stream of the ``raw_line`` of every log file that appears under a folder.
+
+    Each file is read once, so it must be complete when it is moved in, as a rotated log is.
+    """
+    files = spark.readStream.text(fspath(folder), lineSep="\n", recursiveFileLookup=True)
+    return files.withColumnRenamed("value", "raw_line")
+
+
 def log_file_sizes(spark: SparkSession, paths: Locations, include_empty: bool = True) -> DataFrame:
     """One row ``(file_path, size_bytes)`` per file, from the listing alone: no content is read."""
     files = spark.read.load(as_paths(paths), format="binaryFile", recursiveFileLookup=True)

@@ -1,6 +1,8 @@
 """Writing a job's output folder."""
 
 import re
+from datetime import UTC, datetime
+from os import fspath
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -9,21 +11,35 @@ from logloom.sources.filesystem import Location, StoragePath
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-\d+-|_SUCCESS|_temporary|spark-staging-)")
 
 
-def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
-    """A writer that makes one folder per value of ``column``, holding few files of a good size.
+def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer that makes one folder per value of some columns, holding few files of a good size.
 
     Rebalancing gathers the rows of a small value in one task and spreads a large one over many.
     """
-    return rows.hint("rebalance", column).write.partitionBy(column)
+    return rows.hint("rebalance", *columns).write.partitionBy(*columns)
 
 
 def replace_output(
     rows: DataFrame, output: Location, file_format: str, partition_by: str | None = None
 ) -> None:
-    """Write rows in place of earlier output. A folder that holds anything else is refused."""
+    """Write rows in place of earlier output. A folder that holds anything else is refused.
+
+    Earlier output is not deleted, since this run may yet fail: it stays beside the new output as
+    ``<output>.replaced-<time>``, for as long as its owner wants it.
+    """
     target = StoragePath(rows.sparkSession, output)
-    for name in target.names():
+    earlier = target.names()
+    for name in earlier:
         if not (_WRITTEN_BY_SPARK.match(name) or name.startswith(f"{partition_by}=")):
             raise FileExistsError(f"{target} holds {name!r}, which is not earlier output")
+    if earlier:
+        kept_as = f"{target}.replaced-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        target.move_to(StoragePath(rows.sparkSession, kept_as))
     writer = partitioned_writer(rows, partition_by) if partition_by else rows.write
-    writer.save(str(target), format=file_format, mode="overwrite")
+    writer.save(str(target), format=file_format, mode="append")
+
+
+def store_table(rows: DataFrame, output: Location) -> DataFrame:
+    """Write rows as a Parquet table in place of an earlier one, and return them as read back."""
+    replace_output(rows, output, "parquet")
+    return rows.sparkSession.read.schema(rows.schema).parquet(fspath(output))

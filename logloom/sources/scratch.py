@@ -16,27 +16,36 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from logloom.functions.sql import named
 from logloom.sources.filesystem import OwnFolder
 
+Measured = tuple[DataFrame, dict[str, Any]]
+
+_PREFIX = "logloom-"
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder that every executor can reach."""
-    folder = OwnFolder(spark, _shared_folder(spark), prefix="logloom-")
+    folder = OwnFolder(spark, _shared_folder(spark), _PREFIX)
     folder.remove_at_exit()
     return str(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return them with their lineage cut."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
 
 
-def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(rows: DataFrame, **aggregates: str) -> Measured:
     """:func:`materialize` rows, and compute some aggregates over them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *named(**aggregates)))
-    return stored, observation.get
+    return _write_and_measure(rows, scratch_folder(rows.sparkSession), aggregates)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, **aggregates: str) -> Iterator[Measured]:
+    """As :func:`materialize_and_measure`, but gone after the block: for jobs that never end."""
+    folder = OwnFolder(rows.sparkSession, _shared_folder(rows.sparkSession), _PREFIX)
+    try:
+        yield _write_and_measure(rows, str(folder), aggregates)
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -49,6 +58,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _write_and_measure(rows: DataFrame, folder: str, aggregates: dict[str, str]) -> Measured:
+    observation = Observation()
+    stored = _write_and_read(rows.observe(observation, *named(**aggregates)), folder)
+    return stored, observation.get
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

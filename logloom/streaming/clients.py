@@ -8,8 +8,7 @@ from logloom.functions.times import DAY, period, utc_date
 from logloom.operators.parsing import valid_requests
 from logloom.operators.sessions import VISIT_GAP_SECONDS, join_spans, request_spans
 from logloom.operators.upserts import KeyedTable, hash_bucket, upsert
-from logloom.sources.scratch import cached
-from logloom.sources.table_store import Snapshot, Table, TableStore, partition_numbers
+from logloom.sources.table_store import Snapshot, Table, TableStore, staged
 from logloom.streaming.deliveries import keep_current
 
 DAILY_CLIENTS = Table(name="daily_clients", schema="utc_day DATE, unique_ips BIGINT, new_ips BIGINT")
@@ -43,8 +42,8 @@ def stream_daily_clients(
     """
 
     def apply(tables: Snapshot, batch: DataFrame) -> None:
-        with cached(batch.distinct()) as seen:
-            days, buckets = partition_numbers(seen, _CLIENT_DAYS.partition, _FIRST_DAYS.partition)
+        rules = (_CLIENT_DAYS.partition, _FIRST_DAYS.partition)
+        with staged(batch.distinct(), *rules) as (seen, [days, buckets]):
             upsert(tables, _CLIENT_DAYS, seen, days)
             upsert(tables, _FIRST_DAYS, seen, buckets)
         counted = (
@@ -71,8 +70,8 @@ def stream_sessions(
     in_reach = [earliest_day, f"{earliest_day} + 1", latest_day, _LONG_VISITS]
 
     def apply(tables: Snapshot, batch: DataFrame) -> None:
-        with cached(request_spans(batch, gap)) as spans:
-            partitions = set().union(*partition_numbers(spans, *in_reach))
+        with staged(request_spans(batch, gap), *in_reach) as (spans, reached):
+            partitions = set().union(*reached)
             visits = join_spans(tables.read(SESSIONS, partitions).unionByName(spans), gap)
             tables.replace(SESSIONS, visits.drop("session_no"), partitions)
 

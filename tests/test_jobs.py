@@ -29,7 +29,7 @@ def test_overlapping_loads_store_each_line_once_under_its_own_day(spark, tmp_pat
     for batch in (first, first + late + [line_row(6, "junk")], late):
         ingest.ingest_lines(frame(spark, "access_lines", batch), tmp_path)
     assert stored_ids(spark, tmp_path, ingest.REQUESTS) == [1, 2, 4, 5]
-    assert spark.read.parquet(f"{tmp_path}/requests/utc_day=2024-03-04").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/table=requests/utc_day=2024-03-04").count() == 3
     quarantine = ingest.read_ingested(spark, tmp_path, ingest.QUARANTINE)
     assert tuples(quarantine.select("line_id", "raw_line", "reject_reason")) == [
         (3, None, "empty_line"),
@@ -40,8 +40,9 @@ def test_overlapping_loads_store_each_line_once_under_its_own_day(spark, tmp_pat
 def test_a_load_that_left_only_some_of_its_files_is_completed_by_a_second_run(spark, tmp_path):
     rows = [line_row(day, log_line(time=at(day * DAY))) for day in range(4)] + [line_row(9, "junk")]
     ingest.ingest_lines(frame(spark, "access_lines", rows), tmp_path)
-    for file in [*tmp_path.glob("requests/*-03-05/part-*"), *tmp_path.glob("quarantine/*/part-*")]:
+    for file in [*tmp_path.glob("*=requests/*-03-05/*/part-*"), *tmp_path.glob("*=quarantine/*/*/part-*")]:
         file.unlink()
+    assert stored_ids(spark, tmp_path, ingest.REQUESTS) == [0, 2, 3]
     ingest.ingest_lines(frame(spark, "access_lines", rows), tmp_path)
     assert stored_ids(spark, tmp_path, ingest.REQUESTS) == [0, 1, 2, 3]
     assert stored_ids(spark, tmp_path, ingest.QUARANTINE) == [9]
@@ -51,9 +52,9 @@ def test_uncommitted_files_of_a_killed_load_never_join_the_table(spark, tmp_path
     lines = frame(spark, "access_lines", [line_row(1, log_line())])
     ingest.ingest_lines(lines, tmp_path)
     # This is where Hadoop keeps the output of a finished task until its job commits.
-    pending = tmp_path / "requests/_temporary/0/task_202403040000000000_0001_m_000000"
+    pending = tmp_path / "_temporary/0/task_202403040000000000_0001_m_000000"
     pending.mkdir(parents=True)
-    (tmp_path / "requests/utc_day=2024-03-04").rename(pending / "utc_day=2024-03-04")
+    (tmp_path / "table=requests").rename(pending / "table=requests")
     ingest.ingest_lines(lines, tmp_path)
     assert stored_ids(spark, tmp_path, ingest.REQUESTS) == [1]
 

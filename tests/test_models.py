@@ -1,5 +1,6 @@
 """Learned results: accuracy on held-out data, and known structure found again."""
 
+import json
 from datetime import datetime
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom.analytics import behaviour, templates, traffic
+from logloom.jobs.bot_scores import classify_clients
 from logloom.operators.parsing import rejected_lines
 from logloom.plans import content, loads
 from logloom.plans.inputs import SITE_REQUESTS_SQL, archived_requests, site_requests
@@ -18,24 +20,26 @@ from tests.comparison import assert_matches_sql
 WEEK = 168
 
 
-def test_bot_scores_rank_held_out_bots_first_and_ignore_their_verdicts(spark, sample_dir):
+def test_bot_scores_rank_held_out_bots_first_and_ignore_their_verdicts(spark, sample_dir, tmp_path):
     requests, labels = archived_requests(spark, sample_dir), load_table(spark, sample_dir, "client_labels")
-    scores = behaviour.score_bots(requests, labels)
+    scores = classify_clients(requests, labels, tmp_path)
     assert tuples(scores.select("ip", "hits")) == tuples(requests.groupBy("ip").count())
     judged = scores.join(labels.where("held_out AND is_bot IS NOT NULL"), "ip").toPandas()
     lead = np.subtract.outer(*(judged.bot_score[judged.is_bot == kind].to_numpy() for kind in (True, False)))
     area = (np.sign(lead).mean() + 1) / 2
     assert area >= 0.85
-    assert behaviour.held_out_quality(scores, labels).first().roc_auc == pytest.approx(area)
+    record = json.loads((tmp_path / "model.json").read_text())
+    assert record["held_out_quality"]["roc_auc"] == pytest.approx(area)
 
     flipped = labels.withColumn("is_bot", F.expr("is_bot != held_out"))
-    assert tuples(behaviour.score_bots(requests, flipped)) == tuples(scores)
+    assert tuples(classify_clients(requests, flipped, tmp_path / "flipped")) == tuples(scores)
 
 
 @pytest.mark.parametrize("labels", [[], [("10.0.0.1", False, False), ("10.9.9.9", True, False)]])
 def test_without_examples_of_both_kinds_nobody_is_called_a_bot(spark, labels):
-    requests = frame(spark, "request_archive", [request_row(1)])
-    [(_, hits, score, predicted)] = tuples(behaviour.score_bots(requests, frame(spark, "client_labels", labels)))
+    measures = behaviour.bot_measures(frame(spark, "request_archive", [request_row(1)]))
+    model = behaviour.train_bot_model(measures, frame(spark, "client_labels", labels))
+    [(_, hits, score, predicted)] = tuples(behaviour.score_bots(measures, model))
     assert (hits, predicted) == (1, False)
     assert 0 < score < 0.5
 

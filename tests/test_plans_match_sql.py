@@ -1,26 +1,16 @@
 """Every ready-made query that has SQL gives just what DuckDB computes from that SQL."""
 
-import importlib
-import inspect
-import pkgutil
+from inspect import getmodule
 
 import pytest
 
-from logloom import plans
+from logloom.plans.catalog import query_catalog
 from tests.comparison import assert_matches_sql
 
+QUERIES = query_catalog()
+SQL = {name: getattr(getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 
-def queries_with_sql() -> list:
-    modules = (importlib.import_module(f"{plans.__name__}.{m.name}") for m in pkgutil.iter_modules(plans.__path__))
-    return [
-        pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-        for module in modules
-        if module.__name__ != "logloom.plans.inputs"
-        for name, query in inspect.getmembers(module, inspect.isfunction)
-        if query.__module__ == module.__name__ and hasattr(module, f"{name.upper()}_SQL")
-    ]
 
-
-@pytest.mark.parametrize(("query", "sql"), queries_with_sql())
-def test_query_matches_sql(spark, any_dir, query, sql):
-    assert_matches_sql(query(spark, any_dir), sql, any_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
+def test_query_matches_sql(spark, any_dir, name):
+    assert_matches_sql(QUERIES[name](spark, any_dir), SQL[name], any_dir)

@@ -173,3 +173,19 @@ def test_command_line_runs_the_table_jobs(spark, awkward_dir, tmp_path, capsys):
         assert any((tmp_path / job).rglob("part-*"))
     assert main(["merge", str(tmp_path / "summarize")]) == 0
     assert "10.0.0.1" in capsys.readouterr().out
+
+
+def test_command_line_adds_only_new_files_to_a_watched_report(spark, tmp_path):
+    logs, output = tmp_path / "logs", tmp_path / "report.json"
+    logs.mkdir()
+    for number in (1, 2):
+        (logs / f"access.log.{number}").write_text("\n".join(MORNING))
+        assert main(["watch", str(logs), str(tmp_path / "store"), "-o", str(output)]) == 0
+        assert json.loads(output.read_text())["totalRequests"] == 4 * number
+
+
+def test_command_line_runs_a_ready_made_query(spark, awkward_dir, tmp_path, capsys):
+    assert main(["query", "top_ips", awkward_dir]) == 0
+    assert "10.0.0.1" in capsys.readouterr().out
+    assert main(["query", "top_ips", awkward_dir, "-o", str(tmp_path)]) == 0
+    assert spark.read.parquet(str(tmp_path)).count() == 10

@@ -71,6 +71,12 @@ def test_a_store_clears_its_own_old_versions_and_leaves_those_of_earlier_runs(sp
     assert len(store.unused_folders()) == 2
 
 
+def test_earlier_output_is_replaced_and_kept_aside(spark, tmp_path):
+    for count in (5, 3):
+        replace_output(spark.range(count), tmp_path / "numbers", "parquet")
+    assert [spark.read.parquet(str(folder)).count() for folder in sorted(tmp_path.iterdir())] == [3, 5]
+
+
 def test_output_never_replaces_a_folder_that_holds_something_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
