@@ -58,7 +58,11 @@ def shipping_delays(lines: DataFrame) -> DataFrame:
     )
     counts = materialize(delays.distinct().groupBy("host_id", "amount").agg(*named(copies="count(*)")))
     totals = counts.groupBy("host_id").agg(
-        *named(line_count="sum(copies)", early_lines="sum(IF(amount < 0, copies, 0))", max_seconds="max(amount)")
+        *named(
+            line_count="sum(copies)",
+            early_lines="sum(IF(amount < 0, copies, 0))",
+            max_seconds="max(amount)",
+        )
     )
     typical = percentiles_of_counts(counts, ["host_id"], median_seconds=50, p95_seconds=95, p99_seconds=99)
     return join_on(totals, typical, ["host_id"])

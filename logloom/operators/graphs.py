@@ -101,7 +101,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node with an edge to another; a member names each component.
 
     In each pass every node takes the name with the least hash within a few hops, and nodes of equal
-    name contract into one. The hash changes with the pass, so whatever the shape of the graph, the
+    name merge into one. The hash changes with the pass, so whatever the shape of the graph, the
     expected number of passes is logarithmic in its size.
     """
     renamings = []
@@ -153,9 +153,11 @@ def find_roots(parents: DataFrame) -> DataFrame:
 
 
 def _hop(state: DataFrame, moves: DataFrame, condition: str = "true") -> GroupedData:
-    """Each node's row sent along its moves, grouped by the ``node`` that it arrives at."""
-    sent = join_on(moves, state.withColumnRenamed("node", "src"), ["src"])
-    return sent.where(condition).groupBy(*named(node="dst"))
+    """Each node's row sent along its moves, grouped by the ``node`` that it arrives at.
+
+    The join is null-safe so that Spark can split a hub, as in :func:`join_on`.
+    """
+    return moves.join(state, F.expr(f"src <=> node AND ({condition})")).groupBy(*named(node="dst"))
 
 
 def _term_weights(totals: list[float]) -> list[float]:

@@ -25,7 +25,9 @@ def fill_span(
     counts: DataFrame, by: Sequence[str], period: str, first: int | None, last: int | None
 ) -> DataFrame:
     """As :func:`fill_gaps`, for a span that the caller names. Rows outside of it stay."""
-    groups = counts.select(*by).distinct()
+    # The groups are few but grow into long series, so they must not be left to one task.
+    tasks = counts.sparkSession.sparkContext.defaultParallelism
+    groups = (counts.repartition(tasks, *by) if by else counts).select(*by).distinct()
     periods = f"explode(sequence(bigint({literal(first)}), bigint({literal(last)}))) AS {period}"
     sums = {c: f"coalesce(sum({c}), 0)" for c in counts.columns if c not in (*by, period)}
     filled = union_all([counts, groups.selectExpr(*by, periods)])

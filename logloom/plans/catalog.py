@@ -2,33 +2,33 @@
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.plans import (
-    clients,
-    content,
-    counts,
-    loads,
-    navigation,
-    networks,
-    parsing,
-    reports,
-    sampling,
-    sketches,
-    traffic,
+_TOPICS = (
+    "reports",
+    "counts",
+    "parsing",
+    "loads",
+    "sampling",
+    "traffic",
+    "content",
+    "clients",
+    "networks",
+    "navigation",
+    "sketches",
 )
 
-_TOPICS = (reports, counts, parsing, loads, sampling, traffic, content, clients, networks, navigation, sketches)
-
 
 def query_catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the topic modules that takes a ``data_dir``."""
+    modules = (import_module(f"{__package__}.{topic}") for topic in _TOPICS)
     return {
         name: function
-        for topic in _TOPICS
-        for name, function in inspect.getmembers(topic, inspect.isfunction)
-        if function.__module__ == topic.__name__
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
         and not name.startswith("_")
         and "data_dir" in inspect.signature(function).parameters
     }

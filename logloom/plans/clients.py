@@ -145,3 +145,10 @@ def bot_classifier_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client with five measures of its behaviour, and the group of five that it falls into."""
     return behaviour.client_clusters(archived_requests(spark, data_dir))
+
+
+CLIENT_MEASURES_SQL = f"""{SITE_REQUESTS_SQL}
+SELECT ip, count(*) AS hits, count(DISTINCT path) AS unique_paths,
+    count(DISTINCT date_trunc('hour', timezone('UTC', ts))) AS active_hours,
+    avg((status // 100 = 4)::INT) AS error_share, avg((referrer IS NULL)::INT) AS direct_share
+FROM archive GROUP BY ip"""

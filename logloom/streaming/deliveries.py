@@ -6,7 +6,7 @@ from os import fspath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logloom.sources.filesystem import Location
+from logloom.sources.filesystem import Location, StoragePath
 from logloom.sources.table_store import Snapshot, TableStore
 from logloom.sources.tables import SCHEMAS
 
@@ -33,7 +33,7 @@ def for_each_delivery(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{fspath(folder)}/checkpoint")
+    return writer.start(checkpointLocation=_checkpoint(folder))
 
 
 def keep_current(
@@ -43,13 +43,18 @@ def keep_current(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Apply every batch to a store in one transaction, and skip a batch that it already holds."""
+    checkpoint = StoragePath(stream.sparkSession, _checkpoint(store.root))
+    if store.latest().batch_id is not None and not checkpoint.exists():
+        raise FileNotFoundError(f"{checkpoint} is gone; starting anew would count deliveries twice")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with store.transaction() as tables:
-            if tables.batch_id is not None and batch_id < tables.batch_id:
-                raise RuntimeError(f"the checkpoint in {store.root} is older than its tables")
             if batch_id != tables.batch_id:
                 apply(tables, batch)
                 tables.batch_id = batch_id
 
     return for_each_delivery(stream, store.root, apply_once, interval)
+
+
+def _checkpoint(folder: Location) -> str:
+    return f"{fspath(folder)}/checkpoint"

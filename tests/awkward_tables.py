@@ -16,7 +16,8 @@ _TOKENS = [
         "10.0.0.1 10.0.0.1 10.0.0.2 10.0.1.9 0.0.0.0 255.255.255.255 :: ::1 1:: ::ffff:10.0.0.1 ::FFFF:a00:1"
         " 0:0:0:0:0:ffff:: ::10.0.0.1 2001:DB8::1 2001:0db8:0:0:0:0:0:1 fe80::1%Eth0 fe80::1%a%b:c.d"
         " 1:0:0:2:0:0:0:3 1:0:0:2:0:0:3:4 1:2:3:4:5:6:7:: 0:0:5::1 0:5::1 1:2:3:4:5:6:1.2.3.4",
-        "01.2.3.4 1.2.3 256.1.1.1 1.2.3.4%z ::% 1::2::3 1:2:3:4:5:6:7::8 ::: [::1] host.example ﻿1.2.3.4",
+        "01.2.3.4 1.2.3 256.1.1.1 1.2.3.4%z ::% 1::2::3 1:2:3:4:5:6:7::8 ::: [::1]"
+        " host.example \ufeff1.2.3.4",
     ),
     ("- id", ""),
     ('- ann "q" é', ""),
@@ -33,7 +34,7 @@ _TOKENS = [
     ("200 200 404 500 503 0 65535 0000000000000000000000099", "65536 +200 -1 2e2 ２００ 200\r"),
     ("0 17 4294967295 00042", "- 4294967296 99999999999999999999999 1.0"),
     ('"-" " "" "https://a.example/" x', ""),
-    ('"A/1" "A/1 "a/1" "-" "" " bare bare\r "A/1"\r "A\r "é  "\U0001f600" "￿"', ""),
+    ('"A/1" "A/1 "a/1" "-" "" " bare bare\r "A/1"\r "A\r "é  "\U0001f600" "\uffff"', ""),
 ]
 _ENDINGS = ["", "", "", ' (x;  y)"', ' more" extra', "  ", "\r", " tail\r"]
 
@@ -59,12 +60,14 @@ def _with_copies(random: Random, rows: list) -> list:
 
 
 def _line(random: Random, number: int) -> dict:
-    tokens = [random.choice((bad if bad and random.random() < 0.06 else good).split(" ")) for good, bad in _TOKENS]
+    choices = (bad if bad and random.random() < 0.06 else good for good, bad in _TOKENS)
+    tokens = [random.choice(among.split(" ")) for among in choices]
     if random.random() < 0.4:
         tokens[0] = ".".join(str(random.randrange(size)) for size in (3, 40, 40, 256))
     if random.random() < 0.1:
         del tokens[random.randrange(12) :]
-    text = random.choice(["", "", " "]) + random.choice([" ", " ", "  "]).join(tokens) + random.choice(_ENDINGS)
+    indent, separator = random.choice(["", "", " "]), random.choice([" ", " ", "  "])
+    text = indent + separator.join(tokens) + random.choice(_ENDINGS)
     return line_row(
         number,
         None if random.random() < 0.02 else text,
@@ -75,11 +78,12 @@ def _line(random: Random, number: int) -> dict:
 
 
 def _request(random: Random, number: int) -> dict:
-    paths = ["/", "/", "/a", "/A", "/é", "/￿", "/\U0001f600", f"/p/{random.randrange(40)}"]
+    paths = ["/", "/", "/a", "/A", "/é", "/\uffff", "/\U0001f600", f"/p/{random.randrange(40)}"]
     uris = [*paths, "/a?x#y", "/a#y?x", "?q", "", "*", "/a b", '/q"', "/static/s.css", "/svc/x", "/files"]
     host_id = random.choice(HOST_IDS)
     own = f"{random.choice(['https://', 'HTTP://'])}{(SITES.get(host_id) or 'x.example').upper()}"
-    others = [None, "", "-", "http://", "http:///a", "ftp://a.example/", "https://É.example?x", own, f"{own}#/a"]
+    others = [None, "", "-", "http://", "http:///a", "ftp://a.example/", "https://É.example?x"]
+    others += [own, f"{own}#/a"]
     burst = random.choice([0, 1_800, 3_600, DAY, 3 * DAY, 6 * DAY + 7 * 3_600, 15 * DAY, -20 * DAY])
     return request_row(
         number,
@@ -101,14 +105,16 @@ def _request(random: Random, number: int) -> dict:
 def _totals(random: Random, number: int) -> tuple:
     first, last = random.choice([(None, None), (at(0), at(50)), (at(0), at(90))])
     offsets = random.choices([None, 60, -210], k=2)
-    return number, 1, random.choice([0, 3]), number, first, offsets[0], last, offsets[1], random.choice([None, 9])
+    requests, size = random.choice([0, 3]), random.choice([None, 9])
+    return number, 1, requests, number, first, offsets[0], last, offsets[1], size
 
 
 def _summary_hits(random: Random) -> list[tuple]:
+    zones = ("Z", "+05:30", "-03:30", "-00:30")
     keys = {
         "ips": ["10.0.0.1", "::1", *(f"10.0.1.{host}" for host in range(12))],
         "codes": ["0", "99", "200", "1000", "65535"],
-        "dates": [f"2024-03-10T0{hour}:00:00{zone}" for hour in "123" for zone in ("Z", "+05:30", "-03:30", "-00:30")],
+        "dates": [f"2024-03-10T0{hour}:00:00{zone}" for hour in "123" for zone in zones],
         "agents": ['"A/1"', '"A/1"\r', '"old'],
     }
     return [
@@ -146,5 +152,5 @@ def _saved_report(random: Random, number: int) -> tuple:
 
 
 def _change(random: Random, number: int) -> tuple:
-    key = random.choice([None, "", "a", "A", "a ", "é", "é", "￿", "\U0001f600", f"k{number}"])
+    key = random.choice([None, "", "a", "A", "a ", "é", "e\u0301", "\uffff", "\U0001f600", f"k{number}"])
     return number, key, random.choice([None, 0, 0, 2**32 - 1]), at(random.randrange(-3, 3) * DAY)

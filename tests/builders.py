@@ -34,7 +34,8 @@ def log_line(
 
 def line_row(line_id: int, raw_line: str | None, **columns: object) -> dict:
     """A row of ``access_lines``."""
-    return {"line_id": line_id, "host_id": 1, "file_id": 1, "shipped_at": START, "raw_line": raw_line} | columns
+    usual = {"host_id": 1, "file_id": 1, "shipped_at": START}
+    return {"line_id": line_id, "raw_line": raw_line} | usual | columns
 
 
 def request_row(request_id: int, second: int = 0, **columns: object) -> dict:

@@ -37,7 +37,8 @@ def breadth_first(edges: list[tuple[int, int]], sources: set[int]) -> dict[int,
 def test_page_rank_equals_the_step_by_step_definition(spark, iterations):
     random = Random(1)
     nodes = range(30)
-    weights = {(src, dst): random.randint(1, 9) for src in range(20) for dst in random.sample(range(25), 3) if src != dst}
+    links = [(src, dst) for src in range(20) for dst in random.sample(range(25), 3) if src != dst]
+    weights = {link: random.randint(1, 9) for link in links}
     outgoing = Counter()
     for (src, _), weight in weights.items():
         outgoing[src] += weight
@@ -58,7 +59,8 @@ def test_hop_counts_are_exact_on_long_chains_in_few_passes(spark, passes):
     chain = random.sample(range(1, 801), 800)
     one_way, both_ways = list(pairwise([0, *chain[:400]])), list(pairwise([0, *chain[400:]]))
     skips = [(chain[at], chain[at + 7]) for at in (50, 54, 200, 600)]
-    edges = [*one_way, *both_ways, *((b, a) for a, b in both_ways), *skips, (5, 5), (900, 901), (901, 900), (900, 3)]
+    edges = [*one_way, *both_ways, *((b, a) for a, b in both_ways), *skips]
+    edges += [(5, 5), (900, 901), (901, 900), (900, 3)]
     result = graphs.hop_counts(frame(spark, EDGES, edges), frame(spark, "node BIGINT", [(0,), (999,)]))
     assert dict(tuples(result)) == breadth_first(edges, {0, 999})
     assert len(passes) <= 14

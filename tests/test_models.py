@@ -11,7 +11,8 @@ from logloom.analytics import behaviour, templates, traffic
 from logloom.jobs.bot_scores import classify_clients
 from logloom.operators.parsing import rejected_lines
 from logloom.plans import content, loads
-from logloom.plans.inputs import SITE_REQUESTS_SQL, archived_requests, site_requests
+from logloom.plans.clients import CLIENT_MEASURES_SQL, client_clusters
+from logloom.plans.inputs import archived_requests, site_requests
 from logloom.plans.traffic import FORECAST_CUTOFF
 from logloom.sources.tables import load_table
 from tests.builders import START, frame, lines_frame, log_line, request_row, tuples
@@ -58,12 +59,7 @@ def test_behaviour_groups_are_tight(spark, request, tables):
 
 
 def test_behaviour_measures_are_exact(spark, any_dir):
-    sql = f"""{SITE_REQUESTS_SQL}
-        SELECT ip, count(*) AS hits, count(DISTINCT path) AS unique_paths,
-            count(DISTINCT date_trunc('hour', ts)) AS active_hours,
-            avg((status // 100 = 4)::INT) AS error_share, avg((referrer IS NULL)::INT) AS direct_share
-        FROM archive GROUP BY ip"""
-    assert_matches_sql(behaviour.client_clusters(archived_requests(spark, any_dir)).drop("cluster"), sql, any_dir)
+    assert_matches_sql(client_clusters(spark, any_dir).drop("cluster"), CLIENT_MEASURES_SQL, any_dir)
 
 
 def test_clients_that_all_behave_alike_form_one_group(spark):
@@ -90,8 +86,8 @@ def test_the_forecast_beats_last_week_and_the_mean_without_seeing_the_future(spa
 
 
 def test_steady_traffic_is_forecast_as_steady_despite_a_reset_clock(spark):
-    start = int(START.timestamp())
-    steady = spark.range(-2 * WEEK * 3, 0).selectExpr("'a' AS site", f"timestamp_seconds({start} + id * 1200) AS ts")
+    thrice_an_hour = f"timestamp_seconds({int(START.timestamp())} + id * 1200) AS ts"
+    steady = spark.range(-2 * WEEK * 3, 0).selectExpr("'a' AS site", thrice_an_hour)
     others = frame(spark, "site STRING, ts TIMESTAMP", [("a", START.replace(year=1970)), ("new", START)])
     forecast = tuples(traffic.traffic_forecast(steady.union(others), START).drop("hour_start"))
     assert forecast == [("a", 0, pytest.approx(3))] * WEEK
@@ -127,7 +123,8 @@ def test_every_request_lies_in_one_route(spark, any_dir):
 
 def test_reject_patterns_keep_shared_words_and_mask_the_rest(spark):
     # A foreign log format and damaged lines, made up for this test.
-    foreign = [f"[note] pool {name} lost 10.0.0.{n} after {n}ms" for n, name in enumerate(["red", "blue", "green"])]
+    pools = enumerate(["red", "blue", "green"])
+    foreign = [f"[note] pool {name} lost 10.0.0.{n} after {n}ms" for n, name in pools]
     sizeless = [log_line(f"10.0.0.{n}", request=f"GET /{n} HTTP/1.1", size="-") for n in range(4)]
     lines = lines_frame(spark, [*foreign, *sizeless, "", None, "one of a kind", log_line()])
     patterns = templates.reject_patterns(rejected_lines(lines))

@@ -98,14 +98,18 @@ def test_previous_value_is_the_same_whether_or_not_a_group_is_sliced(spark, many
 def test_percentiles_are_exact_across_bands_and_ties(spark):
     random = Random(3)
     edges = [0, 65_535, 65_536, 2**32 - 1]
-    groups = {
-        key: sorted(random.choice([*edges, random.randrange(2**19), random.randrange(2**32)]) for _ in range(size))
-        for key, size in {None: 900, 1: 1, 2: 2, 3: 20, 4: 21, 5: 100}.items()
-    }
+
+    def draw() -> int:
+        return random.choice([*edges, random.randrange(2**19), random.randrange(2**32)])
+
+    sizes = {None: 900, 1: 1, 2: 2, 3: 20, 4: 21, 5: 100}
+    groups = {key: sorted(draw() for _ in range(size)) for key, size in sizes.items()}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [(6, None)]
-    result = exact_percentiles(frame(spark, "key INT, size BIGINT", rows), ["key"], "size", a=1, b=50, c=95, d=100)
+    percents = {"lowest": 1, "median": 50, "tail": 95, "highest": 100}
+    result = exact_percentiles(frame(spark, "key INT, size BIGINT", rows), ["key"], "size", **percents)
     assert {key: found for key, *found in tuples(result)} == {
-        key: [values[math.ceil(p * len(values) / 100) - 1] for p in (1, 50, 95, 100)] for key, values in groups.items()
+        key: [values[math.ceil(p * len(values) / 100) - 1] for p in percents.values()]
+        for key, values in groups.items()
     }
 
 

@@ -73,7 +73,8 @@ def test_clean_mode_drops_quotes_and_gives_the_whole_agent(spark):
     head = log_line().removesuffix('"Reader/1.0"')
     cleaned = valid_requests(lines_frame(spark, [head + tail for tail in agents]), clean=True)
     assert tuples(cleaned.select("line_id", "method", "protocol", "referrer", "user_agent")) == [
-        (number, "GET", "HTTP/1.1", "https://a.example/", agent) for number, agent in enumerate(agents.values())
+        (number, "GET", "HTTP/1.1", "https://a.example/", agent)
+        for number, agent in enumerate(agents.values())
     ]
 
 

@@ -72,7 +72,8 @@ def hot_rows(spark, configure) -> DataFrame:
     configure("spark.sql.shuffle.partitions", 32)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    return spark.range(90_000).selectExpr("IF(id % 3 = 0, 1, id) AS host_id", "xxhash64(id) div 1000000 AS hits")
+    numbers = spark.range(90_000)
+    return numbers.selectExpr("IF(id % 3 = 0, 1, id) AS host_id", "xxhash64(id) div 1000000 AS hits")
 
 
 def test_a_hot_key_is_split_when_joined_with_its_own_total(hot_rows):

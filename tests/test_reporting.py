@@ -54,7 +54,8 @@ def test_report_of_a_valid_log(report_of):
 
 def test_malformed_and_blank_lines_are_counted_and_feed_nothing_else(report_of):
     report = report_of([MORNING[0], "not a request", "", log_line("10.0.0.9", size="-"), MORNING[1]])
-    assert (report["totalRequests"], report["uniqueIps"], report["processingStats"]["parseErrors"]) == (2, 2, 3)
+    assert report["totalRequests"] == report["uniqueIps"] == 2
+    assert report["processingStats"]["parseErrors"] == 3
 
 
 @pytest.mark.parametrize("lines", [[], ["first nonsense", "second nonsense"]])
@@ -85,7 +86,7 @@ def test_ties_order_codes_as_numbers_and_times_by_offset(report_of):
 
 
 def test_the_report_does_not_depend_on_how_a_file_is_split(report_of, configure):
-    lines = [log_line(f"10.0.0.{number % 15}", at(number * 7), agent=f"é{number % 4}") for number in range(500)]
+    lines = [log_line(f"10.0.0.{n % 15}", at(n * 7), agent=f"é{n % 4}") for n in range(500)]
     whole = report_of(lines)
     configure("spark.sql.files.maxPartitionBytes", 1_000)
     assert report_of(lines) == whole

@@ -29,11 +29,13 @@ def per_site_and_day(spark, data_dir: str, column: str) -> dict[tuple, list]:
 
 def test_distinct_counts_per_host_and_overall(spark, any_dir):
     groups = defaultdict(list, {("all", None): []})
-    for host_id, *values in tuples(logged_requests(spark, any_dir).select("host_id", "ip", "user_agent", "uri")):
+    requests = logged_requests(spark, any_dir)
+    for host_id, *values in tuples(requests.select("host_id", "ip", "user_agent", "uri")):
         groups["host", host_id].append(values)
         groups["all", None].append(values)
     assert {row[:2]: row[2:] for row in tuples(plans.approx_unique_counts(spark, any_dir))} == {
-        key: (len(rows), *(near(len({row[at] for row in rows})) for at in range(3))) for key, rows in groups.items()
+        key: (len(rows), *(near(len({row[at] for row in rows})) for at in range(3)))
+        for key, rows in groups.items()
     }
 
 
@@ -41,10 +43,12 @@ def test_daily_sketches_merge_into_weekly_and_all_time_counts(spark, any_dir):
     clients = per_site_and_day(spark, any_dir, "ip")
 
     def distinct(site, day, days: int):
-        return near(len({ip for (s, d), ips in clients.items() if s == site and 0 <= (day - d).days < days for ip in ips}))
+        recent = (ips for (s, d), ips in clients.items() if s == site and 0 <= (day - d).days < days)
+        return near(len(set().union(*recent)))
 
     assert {row[:2]: row[2:] for row in tuples(plans.approx_unique_merge(spark, any_dir))} == {
-        key: (len(ips), distinct(*key, 1), distinct(*key, 7), distinct(*key, 9_999)) for key, ips in clients.items()
+        key: (len(ips), distinct(*key, 1), distinct(*key, 7), distinct(*key, 9_999))
+        for key, ips in clients.items()
     }
 
 
@@ -52,18 +56,24 @@ def test_site_overlap(spark, any_dir):
     clients = defaultdict(set)
     for site, ip in tuples(site_requests(spark, any_dir).where("site IS NOT NULL").select("site", "ip")):
         clients[site].add(ip)
-    assert {row[:2]: row[2:] for row in tuples(plans.approx_site_overlap(spark, any_dir))} == {
-        (a, b): (near(len(clients[a] | clients[b])), near(len(clients[a] & clients[b]), len(clients[a] | clients[b])))
-        for a, b in combinations(sorted(clients), 2)
-    }
+    expected = []
+    for a, b in combinations(sorted(clients), 2):
+        either, both = len(clients[a] | clients[b]), len(clients[a] & clients[b])
+        expected.append((a, b, near(either), near(both, of=either)))
+    assert tuples(plans.approx_site_overlap(spark, any_dir)) == expected
 
 
 def test_estimates_hold_far_beyond_the_size_of_the_sketches(spark):
     requests = spark.range(900_000).selectExpr(
-        "1L AS host_id", "IF(id < 500000, 'a', 'b') AS site", "string(id % 700000) AS ip", "'' AS user_agent", "ip AS uri"
+        "1L AS host_id",
+        "IF(id < 500000, 'a', 'b') AS site",
+        "string(id % 700000) AS ip",
+        "'' AS user_agent",
+        "ip AS uri",
     )
     assert tuples(sketches.site_overlap(requests)) == [("a", "b", near(700_000), near(200_000, of=700_000))]
-    assert tuples(sketches.unique_counts(requests))[0] == ("all", None, 900_000, near(700_000), 1, near(700_000))
+    overall, _ = tuples(sketches.unique_counts(requests))
+    assert overall == ("all", None, 900_000, near(700_000), 1, near(700_000))
 
 
 def assert_heavy_clients(found: list[tuple], counts: Counter) -> None:
@@ -110,7 +120,8 @@ def assert_tally(found: list[tuple], counts: Counter) -> None:
 
 def test_path_lookups(spark, any_dir):
     paths = archived_requests(spark, any_dir).select(*named(path=request_path("uri")))
-    assert_tally(tuples(plans.approx_tally_lookup(spark, any_dir)), Counter(path for (path,) in tuples(paths)))
+    counts = Counter(path for (path,) in tuples(paths))
+    assert_tally(tuples(plans.approx_tally_lookup(spark, any_dir)), counts)
 
 
 def test_lookups_hold_with_more_keys_than_cells(spark):
@@ -123,4 +134,5 @@ def test_lookups_hold_with_more_keys_than_cells(spark):
 
 def test_an_unseen_key_is_estimated_at_zero(spark):
     sketch = sketches.tally_sketch(frame(spark, "path STRING", [("/a",), ("/a",)]), "path")
-    assert tuples(sketches.look_up_tally(sketch, frame(spark, "path STRING", [("/b",)]), "path")) == [("/b", 0, 2)]
+    unseen = frame(spark, "path STRING", [("/b",)])
+    assert tuples(sketches.look_up_tally(sketch, unseen, "path")) == [("/b", 0, 2)]

@@ -13,7 +13,9 @@ from logloom.sources.scratch import materialize, scratch_folder
 from logloom.sources.table_store import TableStore
 from tests.builders import frame, tuples
 
-COUNTS = KeyedTable(name="counts", schema="key BIGINT, hits BIGINT", partition="key div 10", measures={"hits": "sum"})
+COUNTS = KeyedTable(
+    name="counts", schema="key BIGINT, hits BIGINT", partition="key div 10", measures={"hits": "sum"}
+)
 
 
 def add(spark, store: TableStore, *rows: tuple[int, int]) -> None:
