@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame
 from logloom.functions import times
 from logloom.functions.sql import named
 from logloom.operators.joins import union_all
-from logloom.operators.summaries import IS_TOTALS, MEASURES, summarize_lines, totals_rows
-from logloom.sources.scratch import materialize
-from logloom.sources.table_store import Table, TableStore, partition_numbers
+from logloom.operators.summaries import IS_TOTALS, summarize_lines, totals_rows
+from logloom.sources.table_store import Table, TableStore, staged
 from logloom.sources.tables import SCHEMAS
 
 # Neighbouring ids share a partition, so a run over new files leaves older summaries alone.
@@ -22,40 +21,12 @@ def summarize_files(lines: DataFrame, log_files: DataFrame, store: TableStore) -
     A file that was summarized before has its summary replaced, so ``log_files`` should list only the
     files of this run. Both tables change in one commit: no summary is ever left half saved.
     """
+    lines, log_files = (rows.withColumnRenamed("file_id", "summary_id") for rows in (lines, log_files))
     by = ["summary_id", "host_id"]
-    lines, log_files = (rows.withColumnRenamed("file_id", by[0]) for rows in (lines, log_files))
-    summaries = materialize(
-        union_all([summarize_lines(lines, "hour", by), totals_rows(log_files, by)])
-    )
-    first_ts, first_offset = times.unpack_time("first_time")
-    last_ts, last_offset = times.unpack_time("last_time")
-    totals = (
-        summaries.where(IS_TOTALS)
-        .groupBy("summary_id")
-        .agg(*named(host_id="min(host_id)", **{m: f"{how}({m})" for m, how in MEASURES.items()}))
-        .select(
-            *by,
-            *named(
-                total_requests="hits",
-                parse_errors="parse_errors",
-                first_ts=first_ts,
-                first_offset_min=first_offset,
-                last_ts=last_ts,
-                last_offset_min=last_offset,
-                file_size="file_size",
-            ),
-        )
-    )
-    # Lines of one file that name different servers still make one summary.
-    hits = (
-        summaries.where(f"NOT {IS_TOTALS}")
-        .groupBy("summary_id", "dimension", "hit_key")
-        .agg(*named(hits="sum(hits)"))
-    )
-    renewed = summaries.where(IS_TOTALS).select("summary_id")
-    [partitions] = partition_numbers(renewed, _BY_ID_RANGE)
-    with store.transaction() as tables:
-        for table, rows in ((TOTALS, totals), (HITS, hits)):
+    counted = union_all([summarize_lines(lines, "hour", by), totals_rows(log_files, by)])
+    with staged(counted, _BY_ID_RANGE) as (summaries, [partitions]), store.transaction() as tables:
+        renewed = summaries.where(IS_TOTALS).select("summary_id")
+        for table, rows in ((TOTALS, _totals(summaries)), (HITS, _hits(summaries))):
             others = tables.read(table, partitions).join(renewed, "summary_id", "left_anti")
             tables.replace(table, others.unionByName(rows), partitions)
 
@@ -76,3 +47,25 @@ def list_summaries(store: TableStore) -> DataFrame:
     )
     listed = store.read(HITS).unionByName(figures.where("hit_key IS NOT NULL"))
     return listed.withColumnRenamed("summary_id", "file_id")
+
+
+def _totals(summaries: DataFrame) -> DataFrame:
+    """Rows of :data:`TOTALS`. A file whose lines name several servers goes to the first of them."""
+    first_ts, first_offset = times.unpack_time("min(first_time)")
+    last_ts, last_offset = times.unpack_time("max(last_time)")
+    figures = named(
+        host_id="min(host_id)",
+        total_requests="sum(hits)",
+        parse_errors="sum(parse_errors)",
+        first_ts=first_ts,
+        first_offset_min=first_offset,
+        last_ts=last_ts,
+        last_offset_min=last_offset,
+        file_size="sum(file_size)",
+    )
+    return summaries.where(IS_TOTALS).groupBy("summary_id").agg(*figures)
+
+
+def _hits(summaries: DataFrame) -> DataFrame:
+    counts = summaries.where(f"NOT {IS_TOTALS}")
+    return counts.groupBy("summary_id", "dimension", "hit_key").agg(*named(hits="sum(hits)"))

@@ -142,7 +142,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
                 "node",
                 "coalesce(via_root, root) AS root",
                 "hops + coalesce(via_hops, 0) AS hops",
-                "coalesce(via_done, true) AS done",
+                "done OR coalesce(via_done, true) AS done",
             )
         state, progress = materialize_and_measure(state, open="count_if(NOT done)")
         finished.append(state.where("done"))

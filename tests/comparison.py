@@ -1,6 +1,7 @@
-"""Comparing a Spark result with DuckDB's, column types included."""
+"""Inspecting a Spark result: against DuckDB's, column types included, and by its plan."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -30,6 +31,15 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The plan that really ran, without the drafts that adaptive execution replaced."""
+    execution = result._jdf.queryExecution()
+    if "isFinalPlan=false" in execution.executedPlan().toString():
+        result.toArrow()
+    text = execution.executedPlan().toString()
+    return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(?:\1 .*\n)*", "", text)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         return "instant" if getattr(data_type, "tz", None) else str(data_type)

@@ -9,26 +9,13 @@ from logloom import analyze_logs
 from logloom.operators import graphs
 from logloom.operators.joins import with_share, with_site
 from logloom.plans import content, counts, loads, networks, parsing, reports, sketches
-from logloom.plans.catalog import query_catalog
 from tests.builders import frame, log_line
+from tests.comparison import executed_plan
 
 # HotSpot leaves longer methods to its interpreter.
 JIT_LIMIT_BYTES = 8_000
 
 
-def executed_plan(result: DataFrame) -> str:
-    """The plan that really ran, without the drafts that adaptive execution replaced."""
-    result.toArrow()
-    text = result._jdf.queryExecution().executedPlan().toString()
-    return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(?:\1 .*\n)*", "", text)
-
-
-@pytest.mark.parametrize("name", query_catalog())
-def test_no_query_pairs_all_rows_or_runs_python_on_them(spark, awkward_dir, name):
-    plan = executed_plan(query_catalog()[name](spark, awkward_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", plan)
-
-
 @pytest.mark.parametrize(
     "query",
     [

@@ -1,16 +1,28 @@
-"""Every ready-made query that has SQL gives just what DuckDB computes from that SQL."""
+"""Every ready-made query that has SQL gives just what DuckDB computes from that SQL.
 
+No query, with or without SQL, pairs all rows of two tables or runs Python on them.
+"""
+
+import re
 from inspect import getmodule
 
 import pytest
 
 from logloom.plans.catalog import query_catalog
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, executed_plan
 
 QUERIES = query_catalog()
 SQL = {name: getattr(getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
+ALL_PAIRS_OR_PYTHON = re.compile("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow")
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
 def test_query_matches_sql(spark, any_dir, name):
-    assert_matches_sql(QUERIES[name](spark, any_dir), SQL[name], any_dir)
+    result = QUERIES[name](spark, any_dir)
+    assert_matches_sql(result, SQL[name], any_dir)
+    assert not ALL_PAIRS_OR_PYTHON.search(executed_plan(result))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not SQL[name]])
+def test_query_without_sql_has_a_scalable_plan(spark, awkward_dir, name):
+    assert not ALL_PAIRS_OR_PYTHON.search(executed_plan(QUERIES[name](spark, awkward_dir)))

@@ -115,6 +115,19 @@ def test_lines_come_back_unchanged_and_once_from_overlapping_paths(spark, tmp_pa
     assert Counter(row.raw_line for row in read.collect()) == Counter([*lines, "zipped", ""])
 
 
+def test_only_a_byte_order_mark_that_opens_a_file_is_dropped(spark, tmp_path):
+    (tmp_path / "a.log").write_bytes("\ufefffirst\n\ufeffsecond\n".encode())
+    assert tuples(read_log_lines(spark, tmp_path).select("raw_line")) == [("first",), ("\ufeffsecond",)]
+
+
+def test_bytes_that_are_not_utf8_do_not_stop_a_report(spark, tmp_path):
+    # Deliberately corrupted: a Latin-1 URI, and the start of a binary handshake.
+    latin = log_line(request="GET /é HTTP/1.1").encode("latin-1")
+    (tmp_path / "a.log").write_bytes(latin + b"\n\x16\x03\xff")
+    report = analyze_logs(spark, tmp_path).first()
+    assert (report.totalRequests, report.processingStats.parseErrors) == (1, 1)
+
+
 def test_sizes_count_bytes_and_include_empty_and_equal_files(spark, tmp_path):
     for name, content in {"a.log": "é\n", "b é%.log": "xy\n", "empty one.log": ""}.items():
         (tmp_path / name).write_bytes(content.encode())
