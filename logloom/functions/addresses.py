@@ -17,6 +17,9 @@ _IPV6_SHORT = (
 ADDRESS_PATTERN = rf"(?:{_IPV4}|(?:{_IPV6_FULL}|{_IPV6_SHORT})(?:%[^ ]+)?)"
 
 _MAPPED = ":0:0:0:0:0:ffff:"
+_LEADING_ZEROS = "0+(?=[^:])"
+_EXTRA_COLONS_AND_ZEROS = f"::+(?:{_LEADING_ZEROS})?|:{_LEADING_ZEROS}"
+_LONE_OUTER_COLONS = "^:(?!:)|(?<!:):$"
 # The first run of zero groups that no later run exceeds is the first of the longest runs.
 _FIRST_LONGEST_ZEROS = r"\A(.*?)((?::0){2,}+):(?!.*\2:0:)"
 
@@ -46,7 +49,7 @@ def address_parts(address: str) -> dict[str, str]:
         "_ipv6": f"IF({is_ipv6(address)}, substring_index({address}, '%', 1), NULL)",
         "_tail": "substring_index(_ipv6, ':', -1)",
         # All eight groups without leading zeros and between colons, as in :2001:db8:0:0:0:0:0:1:
-        "_groups": ascii_lower(f"regexp_replace({filled}, '::+(?:0+(?=[^:]))?|:0+(?=[^:])', ':')"),
+        "_groups": ascii_lower(f"regexp_replace({filled}, '{_EXTRA_COLONS_AND_ZEROS}', ':')"),
         "_mapped_ipv4": ipv4_text(mapped),
     }
 
@@ -81,4 +84,4 @@ def ipv4_text(number: str) -> str:
 
 def _compressed(groups: str) -> str:
     shortened = f"regexp_replace({groups}, {literal(_FIRST_LONGEST_ZEROS)}, '$1::')"
-    return f"regexp_replace({shortened}, '^:(?!:)|(?<!:):$', '')"
+    return f"regexp_replace({shortened}, '{_LONE_OUTER_COLONS}', '')"

@@ -47,8 +47,8 @@ def first_fault(line: str) -> str:
     good_tokens = ""
     for pattern in reversed(_PATTERNS):
         good_tokens = f"(?: *{pattern}{_TOKEN_END}{good_tokens})?"
-    passed = f"size({tokens(f'regexp_extract({line}, {literal(good_tokens)}, 0)')})"
-    return f"IF(ltrim({line}) != '', get(array({literals(_REASONS)}), {passed}), 'empty_line')"
+    passed = tokens(f"regexp_extract({line}, {literal(good_tokens)}, 0)")
+    return f"IF(ltrim({line}) != '', get(array({literals(_REASONS)}), size({passed})), 'empty_line')"
 
 
 def as_logged(column: str) -> str:

@@ -11,7 +11,7 @@ from logloom.operators.reports import REPORT_SCHEMA, build_report
 from logloom.operators.saved_reports import parse_saved_reports
 from logloom.operators.summaries import summarize_lines, totals_rows
 from logloom.sources.filesystem import Location, Locations
-from logloom.sources.log_files import log_file_sizes, read_log_lines
+from logloom.sources.log_files import read_log_lines, total_log_size
 from logloom.sources.outputs import store_table
 from logloom.sources.report_files import read_reports, write_report, write_reports
 from logloom.sources.scratch import cached
@@ -33,7 +33,7 @@ def analyze_logs(
     check_limit(top)
     bucket_width(dates_by)
     counts = summarize_lines(read_log_lines(spark, paths), dates_by).drop("file_size")
-    sizes = totals_rows(log_file_sizes(spark, paths, include_empty=False), file_size="sum(size_bytes)")
+    sizes = totals_rows(total_log_size(spark, paths), file_size="size_bytes")
     return build_report(union_all([counts, sizes]), top, descending)
 
 

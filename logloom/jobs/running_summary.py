@@ -6,10 +6,11 @@ summary as it was, and a file may be offered any number of times, as long as it
 
 from pyspark.sql import DataFrame
 
+from logloom.functions.sql import named
 from logloom.operators.reports import build_report
 from logloom.operators.summaries import MEASURES, SUMMARY_SCHEMA, merge_stored, summarize_lines
 from logloom.operators.upserts import KeyedTable, hash_bucket, upsert
-from logloom.sources.table_store import TableStore
+from logloom.sources.table_store import TableStore, staged
 
 SUMMARY = KeyedTable(
     name="summary", schema=SUMMARY_SCHEMA, partition=hash_bucket("hit_key"), measures=MEASURES
@@ -28,10 +29,12 @@ def start_summary(summary_totals: DataFrame, summary_hits: DataFrame, store: Tab
 
 def fold_new_files(lines: DataFrame, store: TableStore) -> None:
     """Add the lines of every ``file_id`` that is not folded in yet. Others are not even parsed."""
+    offered = lines.groupBy("file_id").agg(*named(line_count="count(*)"))
     with store.transaction() as tables:
-        new_lines = lines.join(tables.read(FOLDED_FILES), "file_id", "left_anti")
-        upsert(tables, SUMMARY, summarize_lines(new_lines))
-        upsert(tables, FOLDED_FILES, new_lines.selectExpr("file_id", "1L AS line_count"), [0])
+        unknown = offered.join(tables.read(FOLDED_FILES), "file_id", "left_anti")
+        with staged(unknown, FOLDED_FILES.partition) as (new_files, [partitions]):
+            upsert(tables, SUMMARY, summarize_lines(lines.join(new_files, "file_id", "left_semi")))
+            upsert(tables, FOLDED_FILES, new_files, partitions)
 
 
 def current_report(store: TableStore, top: int = 10, descending: bool = True) -> DataFrame:

@@ -14,6 +14,9 @@ from logloom.sources.table_store import Snapshot, Table, partition_numbers, stag
 # Tables without a time in their key are spread over this many partitions by hash.
 HASH_BUCKETS = 16
 
+_ID_BLOCK = "shiftright(event_id, 6)"
+_ID_BIT = "shiftleft(1L, int(event_id & 63))"
+
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table):
@@ -26,18 +29,6 @@ class KeyedTable(Table):
     measures: Mapping[str, str]
 
 
-# The ids counted so far, as one bit each, under the day on which they were first sent. It takes the
-# place of streaming state, which could never expire: a copy may come at any later time.
-SEEN_IDS = KeyedTable(
-    name="seen_ids",
-    schema="sent_day BIGINT, id_block BIGINT, id_bits BIGINT",
-    partition="sent_day",
-    measures={"id_bits": "bit_or"},
-)
-_ID_BLOCK = "shiftright(event_id, 6)"
-_ID_BIT = "shiftleft(1L, int(event_id & 63))"
-
-
 def hash_bucket(key: str) -> str:
     """A partition expression that spreads keys evenly."""
     return f"pmod(xxhash64({key}), {HASH_BUCKETS})"
@@ -69,11 +60,25 @@ def upsert_once(tables: Snapshot, table: KeyedTable, events: DataFrame) -> set[i
     ``sent_at``. Copies are equal in every column, so only the ids of the days in the batch are
     looked at, and copies cause no write. Returns the partitions of the table that changed.
     """
+    ledger = _ledger_of(table)
     with cached(extend(events, sent_day=period("sent_at", DAY)).drop("sent_at")) as batch:
-        seen = tables.read(SEEN_IDS, *partition_numbers(batch, SEEN_IDS.partition))
+        seen = tables.read(ledger, *partition_numbers(batch, ledger.partition))
         is_seen = F.expr(f"id_block = {_ID_BLOCK} AND (id_bits & {_ID_BIT}) != 0")
         originals = batch.join(seen, is_seen, "left_anti").distinct()
-        with staged(originals, SEEN_IDS.partition, table.partition) as (unseen, [days, partitions]):
+        with staged(originals, ledger.partition, table.partition) as (unseen, [days, partitions]):
             upsert(tables, table, unseen, partitions)
-            upsert(tables, SEEN_IDS, extend(unseen, id_block=_ID_BLOCK, id_bits=_ID_BIT), days)
+            upsert(tables, ledger, extend(unseen, id_block=_ID_BLOCK, id_bits=_ID_BIT), days)
     return partitions
+
+
+def _ledger_of(table: KeyedTable) -> KeyedTable:
+    """The ids counted into a table, one bit each, under the day on which they were first sent.
+
+    It takes the place of streaming state, which could never expire: a copy may come at any time.
+    """
+    return KeyedTable(
+        name=f"{table.name}_ids",
+        schema="sent_day BIGINT, id_block BIGINT, id_bits BIGINT",
+        partition="sent_day",
+        measures={"id_bits": "bit_or"},
+    )

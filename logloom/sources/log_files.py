@@ -35,19 +35,21 @@ def watch_log_files(spark: SparkSession, folder: Location) -> DataFrame:
     return files.withColumnRenamed("value", "raw_line")
 
 
-def log_file_sizes(spark: SparkSession, paths: Locations, include_empty: bool = True) -> DataFrame:
-    """One row ``(file_path, size_bytes)`` per file, from the listing alone: no content is read."""
-    files = spark.read.load(as_paths(paths), format="binaryFile", recursiveFileLookup=True)
+def total_log_size(spark: SparkSession, paths: Locations) -> DataFrame:
+    """One row with the ``size_bytes`` of all files together. No content is read."""
+    return _listing(spark, paths).selectExpr("coalesce(sum(length), 0) AS size_bytes")
+
+
+def log_file_sizes(spark: SparkSession, paths: Locations) -> DataFrame:
+    """One row ``(file_path, size_bytes)`` per file, empty ones included. No content is read."""
+    files = _listing(spark, paths)
     sizes = files.selectExpr("_metadata.file_path AS file_path", "length AS size_bytes")
-    if not include_empty:
-        return sizes
-    # Spark gives an empty file to no task, so it shows up only in the list of input files.
-    listing = "\n".join(files.inputFiles()).replace(":///", ":/")
-    listed = spark.range(1, numPartitions=1).select(
-        F.explode(F.split(F.lit(listing), "\n")).alias("file_path"), *named(size_bytes="0L")
-    )
+    # Spark gives an empty file to no task. It shows only among the input files, where a path without
+    # a host has two more slashes.
+    names = "\n".join(path.replace(":///", ":/", 1) for path in files.inputFiles())
+    listed = spark.sql("SELECT explode(split(:names, '\\n')) AS file_path, 0L", args={"names": names})
     return (
-        sizes.unionByName(listed.where("file_path != ''"))
+        sizes.union(listed.where("file_path != ''"))
         .groupBy("file_path")
         .agg(*named(size_bytes="max(size_bytes)"))
     )
@@ -73,3 +75,7 @@ def folder_id(column: str) -> str:
     """The id that :func:`write_log_lines` kept a line apart by, read from its ``file_path``."""
     value = f"substring_index(substring_index(file_path, '/{column}=', -1), '/', 1)"
     return f"try_cast({value} AS BIGINT)"
+
+
+def _listing(spark: SparkSession, paths: Locations) -> DataFrame:
+    return spark.read.load(as_paths(paths), format="binaryFile", recursiveFileLookup=True)

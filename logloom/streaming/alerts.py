@@ -16,6 +16,7 @@ from logloom.streaming.deliveries import keep_current
 # A burst window lasts three panes of 20 seconds, and one starts with every pane.
 _PANE_SECONDS = 20
 _PANES_PER_WINDOW = 3
+_PANES_PER_DAY = DAY // _PANE_SECONDS
 
 _BY_WEEK = period("window_start", 7 * DAY)
 
@@ -29,7 +30,7 @@ RATE_ALERTS = KeyedTable(
 _CLIENT_PANES = KeyedTable(
     name="client_panes",
     schema="ip STRING, pane BIGINT, hits BIGINT, client_errors BIGINT",
-    partition=f"floor(pane / {DAY // _PANE_SECONDS})",
+    partition=f"floor(pane / {_PANES_PER_DAY})",
     measures={"hits": "sum", "client_errors": "sum"},
 )
 
@@ -64,9 +65,7 @@ def stream_rate_alerts(
 
     def apply(tables: Snapshot, batch: DataFrame) -> None:
         days = upsert_once(tables, _CLIENT_PANES, batch)
-        # A window at midnight reaches into the neighbouring day.
-        nearby = {(day + step) % MAX_PARTITIONS for day in days for step in (-1, 0, 1)}
-        upsert(tables, RATE_ALERTS, _bursts(tables.read(_CLIENT_PANES, nearby), limit))
+        upsert(tables, RATE_ALERTS, _bursts(_panes_around(tables, days), limit))
 
     return keep_current(events, store, apply, interval)
 
@@ -97,6 +96,14 @@ def stream_error_alerts(
     return keep_current(events, store, apply, interval)
 
 
+def _panes_around(tables: Snapshot, days: set[int]) -> DataFrame:
+    """The panes of some days, and those next door that share a window with them at midnight."""
+    next_door = {(day + step) % MAX_PARTITIONS for day in days for step in (-1, 1)} - days
+    reach = _PANES_PER_WINDOW - 1
+    at_midnight = f"pmod(pane + {reach}, {_PANES_PER_DAY}) < {2 * reach}"
+    return tables.read(_CLIENT_PANES, days).union(tables.read(_CLIENT_PANES, next_door).where(at_midnight))
+
+
 def _bursts(panes: DataFrame, limit: int) -> DataFrame:
     """The windows over the limit. Each has a pane with more than its even share of that."""
     later = _PANES_PER_WINDOW - 1
