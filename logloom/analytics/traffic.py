@@ -1,6 +1,4 @@
-"""Traffic over time: series, subtotals, error incidents, silences, anomalies and forecasts."""
-
-from datetime import datetime
+"""Traffic over time: series, subtotals, error incidents and silences."""
 
 from pyspark.sql import DataFrame
 
@@ -8,20 +6,13 @@ from logloom.functions.numbers import SERVER_ERROR
 from logloom.functions.sql import extend, named
 from logloom.functions.times import DAY, HOUR, MINUTE, period, period_start, utc_date
 from logloom.operators.joins import join_on
-from logloom.operators.periods import fill_gaps, fill_span
+from logloom.operators.periods import fill_gaps
 from logloom.operators.ranking import top_per_group
-from logloom.sources.scratch import materialize
 
 ERROR_WINDOW = 10 * MINUTE
 # A window is bad with at least three server errors that make up a fifth of its requests.
 IS_BAD_WINDOW = "server_errors >= 3 AND 5 * server_errors >= hits"
 
-_WEEK_HOURS = 168
-# Hour 0 began on a Thursday.
-_IS_WEEKEND = f"pmod(hour + 72, {_WEEK_HOURS}) >= 120"
-# In a forecast, a week this old counts a quarter as much as a new one.
-_FADING_WEEKS = 8
-
 
 def status_time_series(requests: DataFrame) -> DataFrame:
     """Each server's requests per hour and status class, without gaps, and its 24-hour error rate."""
@@ -96,67 +87,3 @@ def host_silences(requests: DataFrame, top: int = 10) -> DataFrame:
     ).where("start_ts IS NOT NULL")
     longest = top_per_group(silences, top, ["host_id"], ["-gap_seconds", "start_ts"])
     return longest.select("host_id", "rank", "start_ts", "end_ts", "gap_seconds")
-
-
-def traffic_anomalies(requests: DataFrame, threshold: float = 6) -> DataFrame:
-    """The hours in which a site's traffic was far from usual for that hour and kind of day.
-
-    ``score`` is the distance from the median in median absolute deviations, so the rushes and drops
-    being looked for do not shift the yardstick.
-    """
-    hourly = fill_gaps(_hourly_hits(requests), ["site"], "hour").where("site IS NOT NULL")
-    peers = f"OVER (PARTITION BY site, pmod(hour, 24), {_IS_WEEKEND})"
-    usual = extend(hourly, usual_hits=f"median(hits) {peers}")
-    spread = extend(usual, spread=f"greatest(median(abs(hits - usual_hits)) {peers}, 1D)")
-    return spread.selectExpr(
-        "site",
-        f"{period_start('hour', HOUR)} AS hour_start",
-        "hits",
-        "usual_hits",
-        "spread",
-        "(hits - usual_hits) / spread AS score",
-    ).where(f"abs(score) >= {threshold}")
-
-
-def traffic_forecast(requests: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each site's hourly requests for the week from ``cutoff``, forecast from what came before it.
-
-    Earlier weeks are averaged hour by hour, recent and busy ones counting most, so that a stray
-    early timestamp does not add years of silence. That typical week is then smoothed by least
-    squares to a level, a weekend step and two daily waves. ``actual_hits`` is what really came.
-    """
-    if cutoff.tzinfo is None or cutoff.timestamp() % HOUR:
-        raise ValueError("the cutoff must be a whole UTC hour with a time zone")
-    start = int(cutoff.timestamp()) // HOUR
-    end = start + _WEEK_HOURS - 1
-    hourly = materialize(_hourly_hits(requests).where(f"site IS NOT NULL AND hour <= {end}"))
-
-    aged = extend(hourly, age=f"({end} - hour) div {_WEEK_HOURS}")
-    week_weight = f"sum(hits) OVER (PARTITION BY site, age) / pow(1 + age / {_FADING_WEEKS}, 2)"
-    weighted = extend(aged, weight=f"IF(age > 0, {week_weight}, 0)")
-    weighted = extend(weighted, part="weight / count(*) OVER (PARTITION BY site, age)")
-    folded = weighted.groupBy("site", *named(hour=f"hour + age * {_WEEK_HOURS}")).agg(
-        *named(past="sum(weight * hits)", part="sum(part)", actual_hits="sum(IF(age = 0, hits, 0))")
-    )
-    per_site = "OVER (PARTITION BY site)"
-    week = extend(
-        fill_span(folded, ["site"], "hour", start, end),
-        typical=f"try_divide(past, sum(part) {per_site})",
-    ).where("typical IS NOT NULL")
-
-    # Over a whole week these are uncorrelated, so each has the slope of its own simple regression.
-    waves = [f"{wave}(pmod(hour, 24) * {k} * pi() / 12)" for k in (1, 2) for wave in ("sin", "cos")]
-    effects = " + ".join(
-        f"regr_slope(typical, {x}) {per_site} * ({x} - avg({x}) {per_site})"
-        for x in [f"int({_IS_WEEKEND})", *waves]
-    )
-    return week.selectExpr(
-        "site",
-        f"{period_start('hour', HOUR)} AS hour_start",
-        "actual_hits",
-        f"greatest(avg(typical) {per_site} + {effects}, 0D) AS forecast_hits",
-    )
-
-
-def _hourly_hits(requests: DataFrame) -> DataFrame:
-    return requests.groupBy("site", *named(hour=period("ts", HOUR))).agg(*named(hits="count(*)"))

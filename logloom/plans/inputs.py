@@ -1,4 +1,4 @@
-"""The inputs that many queries start from."""
+"""The inputs that many queries start from, as DataFrames and as DuckDB subqueries."""
 
 from pyspark.sql import DataFrame, SparkSession
 

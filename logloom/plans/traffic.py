@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.analytics import traffic
+from logloom.analytics import seasonality, traffic
 from logloom.plans.inputs import SITE_REQUESTS_SQL, archived_requests, site_requests
 
 FORECAST_CUTOFF = datetime(2024, 2, 26, tzinfo=UTC)
@@ -76,7 +76,7 @@ FROM gaps WHERE gap_seconds > 0 QUALIFY rank <= 10"""
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours with rushes or drops against each site's usual traffic at that time of day."""
-    return traffic.traffic_anomalies(site_requests(spark, data_dir))
+    return seasonality.traffic_anomalies(site_requests(spark, data_dir))
 
 
 TRAFFIC_ANOMALIES_SQL = f"""{SITE_REQUESTS_SQL},
@@ -97,4 +97,4 @@ def traffic_forecast(
     spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_CUTOFF
 ) -> DataFrame:
     """Each site's hourly requests one week ahead, for capacity planning, beside what really came."""
-    return traffic.traffic_forecast(site_requests(spark, data_dir), cutoff)
+    return seasonality.traffic_forecast(site_requests(spark, data_dir), cutoff)

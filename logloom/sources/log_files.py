@@ -8,7 +8,6 @@ tasks and decompresses ``.gz`` and ``.bz2`` files by their extension.
 from os import fspath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logloom.functions.numbers import mebibytes
 from logloom.functions.sql import extend, named

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logloom.analytics import behaviour, templates, traffic
+from logloom.analytics import behaviour, seasonality, templates
 from logloom.jobs.bot_scores import classify_clients
 from logloom.operators.parsing import rejected_lines
 from logloom.plans import content, loads
@@ -15,7 +15,7 @@ from logloom.plans.clients import CLIENT_MEASURES_SQL, client_clusters
 from logloom.plans.inputs import archived_requests, site_requests
 from logloom.plans.traffic import FORECAST_CUTOFF
 from logloom.sources.tables import load_table
-from tests.builders import START, frame, lines_frame, log_line, request_row, tuples
+from tests.builders import START, at, frame, lines_frame, log_line, request_row, tuples
 from tests.comparison import assert_matches_sql
 
 WEEK = 168
@@ -69,19 +69,19 @@ def test_clients_that_all_behave_alike_form_one_group(spark):
 
 def test_the_forecast_beats_last_week_and_the_mean_without_seeing_the_future(spark, large_dir):
     requests = site_requests(spark, large_dir)
-    forecast = tuples(traffic.traffic_forecast(requests, FORECAST_CUTOFF))
+    forecast = tuples(seasonality.traffic_forecast(requests, FORECAST_CUTOFF))
     sites = sorted({site for site, *_ in forecast})
     hits = np.zeros((len(sites), 4 * WEEK))
     for site, ts in tuples(requests.where("site IS NOT NULL").select("site", "ts")):
         hits[sites.index(site), int((ts - FORECAST_CUTOFF).total_seconds() // 3_600) + 3 * WEEK] += 1
     past, future = hits[:, :-WEEK], hits[:, -WEEK:]
-    actual, predicted = (np.reshape([row[at] for row in forecast], future.shape) for at in (2, 3))
+    actual, predicted = (np.reshape([row[n] for row in forecast], future.shape) for n in (2, 3))
     assert (actual == future).all() and (predicted >= 0).all()
     error = ((predicted - future) ** 2).sum()
     assert error < 0.6 * ((past[:, -WEEK:] - future) ** 2).sum()
     assert error < 0.8 * ((past.mean(axis=1, keepdims=True) - future) ** 2).sum()
 
-    blind = traffic.traffic_forecast(requests.where(F.col("ts") < FORECAST_CUTOFF), FORECAST_CUTOFF)
+    blind = seasonality.traffic_forecast(requests.where(F.col("ts") < FORECAST_CUTOFF), FORECAST_CUTOFF)
     assert [row[3] for row in tuples(blind)] == pytest.approx(predicted.ravel())
 
 
@@ -89,10 +89,17 @@ def test_steady_traffic_is_forecast_as_steady_despite_a_reset_clock(spark):
     thrice_an_hour = f"timestamp_seconds({int(START.timestamp())} + id * 1200) AS ts"
     steady = spark.range(-2 * WEEK * 3, 0).selectExpr("'a' AS site", thrice_an_hour)
     others = frame(spark, "site STRING, ts TIMESTAMP", [("a", START.replace(year=1970)), ("new", START)])
-    forecast = tuples(traffic.traffic_forecast(steady.union(others), START).drop("hour_start"))
+    forecast = tuples(seasonality.traffic_forecast(steady.union(others), START).drop("hour_start"))
     assert forecast == [("a", 0, pytest.approx(3))] * WEEK
     with pytest.raises(ValueError):
-        traffic.traffic_forecast(steady, datetime(2024, 3, 4))
+        seasonality.traffic_forecast(steady, datetime(2024, 3, 4))
+
+
+def test_a_sharp_nightly_peak_is_forecast_in_full(spark):
+    nightly = [("a", at(-day * 86_400 + 3 * 3_600)) for day in range(1, 15)] * 40
+    requests = frame(spark, "site STRING, ts TIMESTAMP", nightly)
+    forecast = [row[3] for row in tuples(seasonality.traffic_forecast(requests, START))]
+    assert forecast == pytest.approx([40 * (hour % 24 == 3) for hour in range(WEEK)], abs=1e-6)
 
 
 def test_routes_replace_ids_and_slugs_and_keep_fixed_words(spark):
