@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from logloom.functions.numbers import ANY_ERROR, CLIENT_ERROR
 from logloom.functions.sql import extend, literal, named
+from logloom.functions.text import ascii_lower, first_token
 from logloom.functions.times import DAY, HOUR, MINUTE, day_date, period, utc_date
 from logloom.functions.urls import request_path
 from logloom.operators.ordered import with_running_total
@@ -48,6 +49,28 @@ def client_profiles(requests: DataFrame) -> DataFrame:
     )
 
 
+def agent_families(requests: DataFrame) -> DataFrame:
+    """Traffic per browser, app or crawler: the product name that opens an agent, such as ``curl``.
+
+    ``versions`` counts the distinct first words of a family. Requests without an agent have a null family.
+    """
+    labelled = extend(
+        requests, product=first_token("user_agent"), family=ascii_lower("substring_index(product, '/', 1)")
+    )
+    per_client = labelled.groupBy("family", "product", "ip").agg(
+        *named(requests="count(*)", bytes="sum(resp_bytes)", errors=f"count_if({ANY_ERROR})")
+    )
+    return per_client.groupBy("family").agg(
+        *named(
+            hits="sum(requests)",
+            unique_ips="count(DISTINCT ip)",
+            versions="count(DISTINCT product)",
+            total_bytes="coalesce(sum(bytes), 0)",
+            error_share="sum(errors) / sum(requests)",
+        )
+    )
+
+
 def bandwidth_by_client(requests: DataFrame) -> DataFrame:
     """All clients ranked by bytes served, with a running share that shows how few use the most."""
     totals = requests.groupBy("ip").agg(*named(total_bytes="coalesce(sum(resp_bytes), 0)"))

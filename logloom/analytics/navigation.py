@@ -12,7 +12,7 @@ from logloom.operators import graphs
 from logloom.operators.frequencies import hits_by
 from logloom.operators.joins import with_share
 from logloom.operators.ordered import with_previous
-from logloom.operators.sessions import VISIT_GAP_SECONDS
+from logloom.operators.sessions import VISIT_GAP_SECONDS, client_sessions
 from logloom.sources.scratch import materialize
 
 
@@ -27,6 +27,22 @@ def page_views(requests: DataFrame) -> DataFrame:
     )
 
 
+def entry_pages(requests: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """For each page that visits begin on: how many do, how many end there at once, and how long they last.
+
+    A visit is one address's page views without a pause of more than ``gap`` seconds.
+    """
+    visits = client_sessions(extend(page_views(requests), uri="page"), gap)
+    return visits.groupBy(*named(page="entry_path")).agg(
+        *named(
+            visits="count(*)",
+            bounce_rate="count_if(hits = 1) / count(*)",
+            mean_views="sum(hits) / count(*)",
+            mean_seconds="sum(unix_seconds(end_ts) - unix_seconds(start_ts)) / count(*)",
+        )
+    )
+
+
 def page_transitions(requests: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
     """Which path visitors open next after each path, or ``(exit)`` if none within ``gap`` seconds.
 

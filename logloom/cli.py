@@ -20,7 +20,6 @@ from logloom.operators.reports import build_report
 from logloom.operators.summaries import merge_stored
 from logloom.plans.catalog import query_catalog
 from logloom.session import get_session
-from logloom.sources.filesystem import StoragePath
 from logloom.sources.log_files import watch_log_files
 from logloom.sources.outputs import replace_output
 from logloom.sources.report_files import write_report
@@ -92,10 +91,10 @@ def _summarize(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Report from stored summaries, without reading any log."""
-    if not StoragePath(spark, options.store).exists():
+    tables = TableStore(spark, options.store).latest()
+    if not tables.has(TOTALS):
         raise FileNotFoundError(f"there are no summaries at {options.store}")
-    store = TableStore(spark, options.store)
-    merged = merge_stored(store.read(TOTALS), store.read(HITS))
+    merged = merge_stored(tables.read(TOTALS), tables.read(HITS))
     _present(build_report(merged, options.top, not options.asc), options)
 
 

@@ -18,17 +18,20 @@ HITS = Table(name="summary_hits", schema=SCHEMAS["summary_hits"], partition=_BY_
 def summarize_files(lines: DataFrame, log_files: DataFrame, store: TableStore) -> None:
     """Store a summary under the id of every file in ``lines`` or in the catalog ``log_files``.
 
-    A file that was summarized before has its summary replaced, so ``log_files`` should list only the
-    files of this run. Both tables change in one commit: no summary is ever left half saved.
+    A file in ``lines`` has its earlier summary replaced. A file that is only in the catalog keeps its
+    summary, since its lines may have been deleted, and otherwise gets an empty one. Both tables change
+    in one commit, so no summary is ever left half saved.
     """
     lines, log_files = (rows.withColumnRenamed("file_id", "summary_id") for rows in (lines, log_files))
     by = ["summary_id", "host_id"]
-    counted = union_all([summarize_lines(lines, "hour", by), totals_rows(log_files, by)])
-    with staged(counted, _BY_ID_RANGE) as (summaries, [partitions]), store.transaction() as tables:
-        renewed = summaries.where(IS_TOTALS).select("summary_id")
-        for table, rows in ((TOTALS, _totals(summaries)), (HITS, _hits(summaries))):
-            others = tables.read(table, partitions).join(renewed, "summary_id", "left_anti")
-            tables.replace(table, others.unionByName(rows), partitions)
+    with store.transaction() as tables:
+        unsummarized = log_files.join(tables.read(TOTALS), "summary_id", "left_anti")
+        counted = union_all([summarize_lines(lines, "hour", by), totals_rows(unsummarized, by)])
+        with staged(counted, _BY_ID_RANGE) as (summaries, [partitions]):
+            renewed = summaries.where(IS_TOTALS).select("summary_id")
+            for table, rows in ((TOTALS, _totals(summaries)), (HITS, _hits(summaries))):
+                others = tables.read(table, partitions).join(renewed, "summary_id", "left_anti")
+                tables.replace(table, others.unionByName(rows), partitions)
 
 
 def list_summaries(store: TableStore) -> DataFrame:

@@ -26,6 +26,21 @@ SELECT ip, count(*) AS hits, min(ts) AS first_ts, max(ts) AS last_ts,
 FROM (SELECT *, count(*) OVER (PARTITION BY ip, path) AS path_hits FROM archive) GROUP BY ip"""
 
 
+def agent_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, clients, bytes and errors per browser, app or crawler, whatever its version."""
+    return clients.agent_families(archived_requests(spark, data_dir))
+
+
+AGENT_FAMILIES_SQL = """
+SELECT translate(regexp_extract(user_agent, '^ *([^ /]*)', 1),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS family,
+    count(*) AS hits, count(DISTINCT ip) AS unique_ips,
+    count(DISTINCT regexp_extract(user_agent, '^ *([^ ]*)', 1)) AS versions,
+    coalesce(sum(resp_bytes), 0)::BIGINT AS total_bytes,
+    avg((status BETWEEN 400 AND 599)::INT) AS error_share
+FROM request_archive GROUP BY ALL"""
+
+
 def bandwidth_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """All clients ranked by bytes served, with a running share."""
     return clients.bandwidth_by_client(archived_requests(spark, data_dir))

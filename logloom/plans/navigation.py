@@ -6,6 +6,22 @@ from logloom.analytics import navigation
 from logloom.plans.inputs import SITE_REQUESTS_SQL, site_requests
 
 
+def entry_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that visits begin on, with their bounce rate and the length of those visits."""
+    return navigation.entry_pages(site_requests(spark, data_dir))
+
+
+ENTRY_PAGES_SQL = f"""{SITE_REQUESTS_SQL},
+paused AS (SELECT *, sec - lag(sec) OVER (PARTITION BY ip ORDER BY sec) AS pause FROM page_views),
+stays AS (
+    SELECT first(page ORDER BY ts, request_id) AS page, count(*) AS views, max(sec) - min(sec) AS length
+    FROM (SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY ip ORDER BY sec) AS visit FROM paused)
+    GROUP BY ip, visit)
+SELECT page, count(*) AS visits, avg((views = 1)::INT) AS bounce_rate, avg(views) AS mean_views,
+    avg(length) AS mean_seconds
+FROM stays GROUP BY page"""
+
+
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which page visitors open next after each page, and where they leave."""
     return navigation.page_transitions(site_requests(spark, data_dir))

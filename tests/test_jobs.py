@@ -79,14 +79,14 @@ def test_summarizing_a_file_again_replaces_its_summary_and_no_other(spark, tmp_p
     store = TableStore(spark, tmp_path)
     lines = [line_row(number, log_line(), file_id=number) for number in (1, 2, 3)]
     summary_archive.summarize_files(frame(spark, "access_lines", lines), frame(spark, "log_files", []), store)
-    again = frame(spark, "access_lines", [line_row(9, log_line("10.0.0.9"), file_id=2)])
-    emptied = frame(spark, "log_files", [(3, 1, "3.log", START.date())])
-    summary_archive.summarize_files(again, emptied, store)
+    again = [line_row(8, log_line("10.0.0.9"), file_id=2), line_row(9, "junk", file_id=3)]
+    catalog = frame(spark, "log_files", [(number, 1, "x.log", START.date()) for number in (1, 2, 3, 4)])
+    summary_archive.summarize_files(frame(spark, "access_lines", again), catalog, store)
 
     totals, hits = store.read(summary_archive.TOTALS), store.read(summary_archive.HITS)
     assert tuples(hits.where("dimension = 'ips'")) == [(1, "ips", "10.0.0.1", 1), (2, "ips", "10.0.0.9", 1)]
     audit = audit_stored(totals, hits).select("summary_id", "total_requests", "verdict", "saved_twice")
-    assert tuples(audit) == [(1, 1, "ok", False), (2, 1, "ok", False), (3, 0, "ok", False)]
+    assert tuples(audit) == [(number, int(number <= 2), "ok", False) for number in (1, 2, 3, 4)]
 
 
 def test_each_file_is_folded_in_once_whatever_stops_and_repeats(spark, tmp_path, monkeypatch):
