@@ -162,7 +162,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("store", help="folder for the running summary")
 
     query = command("query", _query)
-    query.add_argument("name", choices=query_catalog(), metavar="name", help="one of: %(choices)s")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:<24}{run.__doc__}" for name, run in query_catalog().items())
+    query.add_argument("name", choices=query_catalog(), metavar="name", help="one of the queries below")
     query.add_argument("data_dir", help="folder of Parquet tables")
     query.add_argument("-o", "--output", help="write the whole result to this folder as Parquet")
     query.add_argument("--rows", type=int, default=50, help="rows to show without --output")
