@@ -21,6 +21,9 @@ _SEGMENT_MASKS = {
 }
 _ANY_SEGMENT_MASK = {rf"(?s)\A(?!\{{id\}}).+?(?={_EXTENSION})": "{slug}"}
 
+# Paths that agree in these columns are compared position by position.
+_FAMILY = ("site", "section", "depth")
+
 # The variable parts of a line, masked in this order.
 _LINE_MASKS = {
     r'"[A-Z]+ +[^ "]+ +HTTP/[\d.]+"': "<request>",
@@ -29,6 +32,7 @@ _LINE_MASKS = {
     r'"[^"]*\z': "<cut-quote>",
     rf"(?<![^ ]){LOG_TIME_PATTERN}(?![^ ])": "<time>",
     rf"(?<![^\s,]){ADDRESS_PATTERN}(?![^\s,\xA0])": "<ip>",
+    r"[+-]\d{4}(?=\])": "<offset>",
     r"\d+": "<n>",
     r"\t": " <tab> ",
     r"\xA0": " <nbsp> ",
@@ -39,60 +43,33 @@ _WORD_MASK = {r"(?<![^ ])(?:-|(?!<[a-z-]+>(?![^ ]))[\p{L}\p{M}<>@._'-]+)(?![^ ])
 
 
 def route_templates(
-    requests: DataFrame, section_share: float = 0.0005, literal_share: float = 0.05
+    requests: DataFrame, traffic_share: float = 0.0005, path_share: float = 0.2
 ) -> DataFrame:
     """Learn each site's routes, like ``/forum/thread/{id}/{slug}``, and count their traffic.
 
     Segments that look like ids become placeholders at once; the rest is learned from the site's own
-    paths. A first segment stays if it has ``section_share`` of the site's successful requests, which
-    folds away what scanners make up. A later segment stays if ``literal_share`` of the distinct
-    paths with the same section and depth have it at that position. Every request lies in one route.
+    paths. A first segment stays if it has ``traffic_share`` of the site's successful requests, which
+    folds away what scanners make up. A later segment stays if it has that share of all requests, and
+    ``path_share`` of the distinct paths with the same section and depth. Every request lies in one route.
     """
     paths = materialize(
         requests.groupBy("site", *named(path=request_path("uri"))).agg(
             *named(hits="count(*)", errors=f"count_if({ANY_ERROR})", bytes="sum(resp_bytes)")
         )
     )
-    masked = extend(
-        paths,
-        segments=f"transform(split(path, '/'), segment -> {_masked('segment', _SEGMENT_MASKS)})",
-        head="get(segments, 1)",
-    )
-    heads = masked.groupBy("site", "head").agg(*named(served="sum(hits - errors)"))
-    sections = with_share(heads, "served", ["site"]).where(f"share >= {section_share}")
-    family = ["site", "section", "depth"]
-    placed = materialize(
-        extend(
-            join_on(masked, sections, ["site", "head"], "left"),
-            section=f"IF(share IS NULL, {_masked('head', _ANY_SEGMENT_MASK)}, head)",
-            depth="size(segments)",
-        ).drop("head", "served", "share")
-    )
-
-    uses = placed.selectExpr(*family, "posexplode(segments) AS (position, segment)")
-    counts = uses.groupBy(*family, "position", "segment").agg(*named(paths="count(*)"))
-    # At most 1 / literal_share segments per position pass, which bounds each family's list.
-    literals = (
-        with_share(counts, "paths", [*family, "position"])
-        .where(f"share >= {literal_share}")
-        .groupBy(*family)
-        .agg(*named(literals="collect_list(concat(string(position), '/', segment))"))
-    )
+    placed = materialize(_with_family(paths, traffic_share))
+    known = join_on(placed, _fixed_words(placed, traffic_share, path_share), _FAMILY, "left")
     route_segments = f"""transform(segments, (segment, position) -> CASE
         WHEN position = 1 THEN section
-        WHEN array_contains(literals, concat(string(position), '/', segment)) THEN segment
+        WHEN array_contains(fixed_words, struct(position, segment)) THEN segment
         ELSE {_masked("segment", _ANY_SEGMENT_MASK)} END)"""
-    return (
-        extend(join_on(placed, literals, family, "left"), route=f"array_join({route_segments}, '/')")
-        .groupBy("site", "route")
-        .agg(
-            *named(
-                hits="sum(hits)",
-                unique_paths="count(*)",
-                errors="sum(errors)",
-                total_bytes="coalesce(sum(bytes), 0)",
-                example_path="min(struct(-hits, path)).path",
-            )
+    return known.groupBy("site", *named(route=f"array_join({route_segments}, '/')")).agg(
+        *named(
+            hits="sum(hits)",
+            unique_paths="count(*)",
+            errors="sum(errors)",
+            total_bytes="coalesce(sum(bytes), 0)",
+            example_path="min(struct(-hits, path)).path",
         )
     )
 
@@ -146,6 +123,37 @@ def reject_patterns(rejects: DataFrame, min_share: float = 0.005) -> DataFrame:
     )
 
 
+def _with_family(paths: DataFrame, traffic_share: float) -> DataFrame:
+    """Add each path's masked ``segments``, its family, and its share of the site's ``traffic``."""
+    masked = extend(
+        with_share(paths, "hits", ["site"]).withColumnRenamed("share", "traffic"),
+        segments=f"transform(split(path, '/'), segment -> {_masked('segment', _SEGMENT_MASKS)})",
+        head="get(segments, 1)",
+    )
+    heads = masked.groupBy("site", "head").agg(*named(served="sum(hits - errors)"))
+    sections = with_share(heads, "served", ["site"]).where(f"share >= {traffic_share}")
+    return extend(
+        join_on(masked, sections, ["site", "head"], "left"),
+        section=f"IF(share IS NULL, {_masked('head', _ANY_SEGMENT_MASK)}, head)",
+        depth="size(segments)",
+    ).drop("head", "served", "share")
+
+
+def _fixed_words(paths: DataFrame, traffic_share: float, path_share: float) -> DataFrame:
+    """Each family's list of the segments that stay: at most ``1 / path_share`` per position."""
+    uses = (
+        paths.selectExpr(*_FAMILY, "traffic", "posexplode(segments) AS (position, segment)")
+        .groupBy(*_FAMILY, "position", "segment")
+        .agg(*named(paths="count(*)", traffic="sum(traffic)"))
+    )
+    return (
+        with_share(uses, "paths", [*_FAMILY, "position"])
+        .where(f"share >= {path_share} AND traffic >= {traffic_share}")
+        .groupBy(*_FAMILY)
+        .agg(*named(fixed_words="collect_list(struct(position, segment))"))
+    )
+
+
 def _masked(text: str, masks: dict[str, str]) -> str:
     return reduce(
         lambda sql, pattern: f"regexp_replace({sql}, {literal(pattern)}, '{masks[pattern]}')",
