@@ -72,25 +72,23 @@ def archive_records(lines: DataFrame) -> DataFrame:
 
 
 def with_address(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``ip``, the canonical form of a text column, and its ``family``; null for other text."""
+    """Set ``ip`` to the canonical form of a text column, and add its ``family``; null for other text."""
     source = quoted(column)
     return extend(
-        rows,
-        _address=f"IF({addresses.is_address(source)}, {source}, NULL)",
+        rows.selectExpr("*", f"IF({addresses.is_address(source)}, {source}, NULL) AS _address"),
         **addresses.address_parts("_address"),
         ip=addresses.canonical_address("_address"),
         family=f"CASE {addresses.is_ipv6('_address')} WHEN true THEN 6 WHEN false THEN 4 END",
-    )
+    ).drop("_address")
 
 
 def with_log_time(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``ts``, ``ts_local`` and ``utc_offset_min`` from log-time text; null for other text."""
+    """Set ``ts``, ``ts_local`` and ``utc_offset_min`` from log-time text; null for other text."""
     source = quoted(column)
     return extend(
-        rows,
-        _time=f"IF({times.is_log_time(source)}, {source}, NULL)",
+        rows.selectExpr("*", f"IF({times.is_log_time(source)}, {source}, NULL) AS _time"),
         **times.log_time_fields(text.first_token("_time"), "substring_index(_time, ' ', -1)"),
-    )
+    ).drop("_time")
 
 
 def _request_fields(line: str, clean: bool) -> dict[str, str]:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from logloom.analytics.clients import scanner_suspects
 from logloom.jobs import ingest, running_summary, summary_archive
 from logloom.jobs.daily_traffic import DAILY_TRAFFIC, add_daily_traffic
 from logloom.jobs.export import export_logs
@@ -37,6 +38,13 @@ def test_overlapping_loads_store_each_line_once_under_its_own_day(spark, tmp_pat
     ]
 
 
+def test_analyses_run_directly_on_the_ingested_table(spark, tmp_path):
+    probes = [line_row(n, log_line(request=f"GET /{n} HTTP/1.1", status=404)) for n in range(10)]
+    ingest.ingest_lines(frame(spark, "access_lines", probes), tmp_path)
+    suspects = scanner_suspects(ingest.read_ingested(spark, tmp_path))
+    assert tuples(suspects.select("ip", "utc_day", "missing_paths")) == [("10.0.0.1", START.date(), 10)]
+
+
 def test_a_load_that_left_only_some_of_its_files_is_completed_by_a_second_run(spark, tmp_path):
     rows = [line_row(day, log_line(time=at(day * DAY))) for day in range(4)] + [line_row(9, "junk")]
     ingest.ingest_lines(frame(spark, "access_lines", rows), tmp_path)
