@@ -1,6 +1,6 @@
 """A Spark session for the command line, tests and notebooks.
 
-The library runs in any session and changes no setting of it; results do not depend on its time
+The library runs in any session and leaves its settings as they were; results do not depend on its time
 zone or ANSI mode. Adaptive execution, on by default, should stay on, as it splits skewed joins.
 """
 

@@ -47,21 +47,27 @@ class StoragePath:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file or replace its content."""
         stream = self._files.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def publish_text(self, text: str) -> None:
         """Create the file so that readers see all of it or nothing. It must not exist yet."""
         draft = StoragePath(self._spark, f"{self}.{uuid4().hex}.draft")

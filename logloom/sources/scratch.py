@@ -7,7 +7,7 @@ a later join broadcasts it only if it really is small.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -19,6 +19,7 @@ from logloom.sources.filesystem import OwnFolder
 Measured = tuple[DataFrame, dict[str, Any]]
 
 _PREFIX = "logloom-"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -38,14 +39,28 @@ def materialize_and_measure(rows: DataFrame, **aggregates: str) -> Measured:
     return _write_and_measure(rows, scratch_folder(rows.sparkSession), aggregates)
 
 
+class Workspace(ExitStack):
+    """The steps of one computation, as tables that are gone after the ``with`` block."""
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """As :func:`materialize`."""
+        return _write_and_read(rows, self._new_folder(rows.sparkSession))
+
+    def measured_table(self, rows: DataFrame, **aggregates: str) -> Measured:
+        """As :func:`materialize_and_measure`."""
+        return _write_and_measure(rows, self._new_folder(rows.sparkSession), aggregates)
+
+    def _new_folder(self, spark: SparkSession) -> str:
+        folder = OwnFolder(spark, _shared_folder(spark), _PREFIX)
+        self.callback(folder.remove)
+        return str(folder)
+
+
 @contextmanager
 def temporary_table(rows: DataFrame, **aggregates: str) -> Iterator[Measured]:
     """As :func:`materialize_and_measure`, but gone after the block: for jobs that never end."""
-    folder = OwnFolder(rows.sparkSession, _shared_folder(rows.sparkSession), _PREFIX)
-    try:
-        yield _write_and_measure(rows, str(folder), aggregates)
-    finally:
-        folder.remove()
+    with Workspace() as work:
+        yield work.measured_table(rows, **aggregates)
 
 
 @contextmanager
@@ -59,9 +74,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    path = f"{folder}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Once rows are written, the shuffles behind them are of no use, so their disk is freed at once."""
+    spark, path = rows.sparkSession, f"{folder}/rows"
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _write_and_measure(rows: DataFrame, folder: str, aggregates: dict[str, str]) -> Measured:
