@@ -1,0 +1,110 @@
+"""Running this package's Python on the executors, a bounded piece of data at a time."""
+
+import io
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from importlib.resources import files
+from importlib.resources.abc import Traversable
+from itertools import groupby
+from operator import itemgetter
+from weakref import WeakSet
+from zipfile import ZipFile
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from logloom.sources.filesystem import StoragePath
+from logloom.sources.scratch import scratch_folder
+
+Batches = Iterable[pa.RecordBatch]
+# The columns of one output batch in schema order, each as a list, a NumPy array or an Arrow array.
+Columns = Sequence
+
+# Vectorized steps need some tens of bytes of memory per byte of text.
+SLICE_BYTES = 1 << 20
+
+_served: WeakSet[SparkContext] = WeakSet()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the library importable on the executors, once per application."""
+    if spark.sparkContext in _served:
+        return
+    content = io.BytesIO()
+    with ZipFile(content, "w") as archive:
+        _add_sources(archive, files("logloom"), "logloom")
+    path = StoragePath(spark, scratch_folder(spark)) / "logloom-tasks.zip"
+    path.write_bytes(content.getvalue())
+    spark.sparkContext.addPyFile(str(path))
+    _served.add(spark.sparkContext)
+
+
+def map_partitions(
+    rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for a function that yields plain columns; they take the types of ``schema``."""
+    ship_package(rows.sparkSession)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for columns in function(batches):
+            arrays = [pa.array(values, field.type) for values, field in zip(columns, fields, strict=True)]
+            yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+
+    return rows.mapInArrow(run, schema)
+
+
+def spread(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Deal out a table so small that its few file splits would leave most cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimate = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return rows.repartition(cores, key) if estimate < cores * 4 * SLICE_BYTES else rows
+
+
+def slice_bounds(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows with about ``limit`` bytes each. No text is cut."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        stop = int(np.searchsorted(ends, ends[start] + limit, side="right"))
+        yield slice(start, stop)
+        start = stop
+
+
+def small_batches(batches: Batches, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about :data:`SLICE_BYTES` of one column."""
+    for batch in batches:
+        for rows in slice_bounds(batch[column]):
+            yield batch[rows]
+
+
+def tuples(batches: Batches) -> Iterator[tuple]:
+    """The rows as tuples of Python values."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+
+
+def groups(batches: Batches, key_columns: int) -> Iterator[list[tuple]]:
+    """The runs of rows that agree in their first columns. The caller keeps these runs small."""
+    for _, rows in groupby(tuples(batches), itemgetter(*range(key_columns))):
+        yield list(rows)
+
+
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts end to end as bytes, and the ``len(texts) + 1`` offsets between them; null is empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _add_sources(archive: ZipFile, folder: Traversable, prefix: str) -> None:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            _add_sources(archive, entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
