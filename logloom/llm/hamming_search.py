@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.sql import named
-from logloom.llm.tasks import Batches, Columns, map_partitions, tuples
 from logloom.operators.ranking import check_limit, top_per_group
 from logloom.sources.scratch import materialize_and_measure
+from logloom.tasks import Batches, Columns, map_partitions, tuples
 
 _SEGMENT_BITS = 16
 

@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from logloom.functions.sql import extend, named
+from logloom.llm.batches import groups, small_batches, spread
 from logloom.llm.columns import IDENTITY, restored, with_identity
 from logloom.llm.prefix_tree import similar_sets
 from logloom.llm.shingles import measure_commonness, shingle_sets
-from logloom.llm.tasks import Batches, Columns, groups, map_partitions, small_batches, spread
 from logloom.operators.graphs import connected_components
 from logloom.operators.joins import join_on
 from logloom.sources.scratch import Workspace, materialize
+from logloom.tasks import Batches, Columns, map_partitions
 
 # A prefix grows by one shingle per this many of the set, and similar prefixes share as many more.
 _SHINGLES_PER_WITNESS = 20

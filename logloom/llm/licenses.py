@@ -10,9 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from logloom.functions.sql import extend, literal, literals
+from logloom.llm.batches import spread
 from logloom.llm.columns import computed_once, restored, set_aside
 from logloom.llm.license_rules import CUE_WORDS, FAMILIES, RULES, SENTENCES, Rule
-from logloom.llm.tasks import spread
 
 # Stands for a sentence that speaks of a licence but is none of the known ones.
 UNKNOWN = "Unknown"

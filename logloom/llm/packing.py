@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from logloom.functions.draws import random_bits
 from logloom.functions.sql import extend, named
+from logloom.llm.batches import small_batches, spread
 from logloom.llm.columns import numbered, restored, set_aside
-from logloom.llm.tasks import Batches, Columns, map_partitions, small_batches, spread
 from logloom.llm.vocabulary import Vocabulary
 from logloom.llm.word_encoder import ID_TYPE, encoder_for
 from logloom.sources.filesystem import Location
 from logloom.sources.scratch import materialize
+from logloom.tasks import Batches, Columns, map_partitions
 
 _PLACE_COLUMNS = ("length", "first_rank", "stop_rank", "uses", "first_sequence", "first_offset")
 

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from logloom.functions.sql import extend, named
+from logloom.llm.batches import spread
 from logloom.llm.columns import computed_once, restored, set_aside
-from logloom.llm.tasks import spread
 from logloom.operators.joins import join_on
 from logloom.operators.ranking import top_per_group
 from logloom.sources.scratch import Workspace, materialize

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.sql import quoted
 from logloom.llm.columns import numbered, restored, set_aside
-from logloom.llm.tasks import ship_package
+from logloom.tasks import ship_package
 
 # The multiplier of the linear congruential generator that the algorithm is defined with.
 _MULTIPLIER = np.uint64(2862933555777941757)

@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from logloom.llm.tasks import Batches, Columns, map_partitions, small_batches, tuples, utf8_bytes
+from logloom.llm.batches import small_batches, utf8_bytes
+from logloom.tasks import Batches, Columns, map_partitions, tuples
 
 _COUNTERS = 1 << 20
 _COUNTER_SLICES = 64

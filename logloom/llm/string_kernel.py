@@ -13,7 +13,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from logloom.llm.tasks import utf8_bytes
+from logloom.llm.batches import utf8_bytes
 
 ORDER = 3
 DECAY = 0.6

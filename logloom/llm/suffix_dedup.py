@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from logloom.functions.sql import extend, named
+from logloom.llm.batches import slice_bounds, small_batches, spread
 from logloom.llm.columns import IDENTITY, restored, with_identity
 from logloom.llm.suffix_sort import shared_prefixes
-from logloom.llm.tasks import Batches, Columns, map_partitions, slice_bounds, small_batches, spread
 from logloom.operators.joins import join_on
 from logloom.sources.scratch import Workspace, materialize
+from logloom.tasks import Batches, Columns, map_partitions
 
 _WINDOWS_PER_BLOCK = 1 << 16
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

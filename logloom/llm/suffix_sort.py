@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from logloom.llm.tasks import Batches, Columns, groups, map_partitions, small_batches, tuples
+from logloom.llm.batches import groups, small_batches
+from logloom.tasks import Batches, Columns, map_partitions, tuples
 
 # The bytes of a suffix, then its text's row and its span. Tuples sort in the order that is wanted.
 Suffix = tuple[bytes, int, int, int]

@@ -23,12 +23,13 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from logloom.functions.sql import extend, named
+from logloom.llm.batches import small_batches, spread
 from logloom.llm.columns import IDENTITY, with_identity
-from logloom.llm.tasks import Batches, Columns, map_partitions, small_batches, spread, tuples
 from logloom.llm.vocabulary import Vocabulary
 from logloom.operators.joins import join_on, union_all
 from logloom.sources.filesystem import Location
 from logloom.sources.scratch import materialize_and_measure
+from logloom.tasks import Batches, Columns, map_partitions, tuples
 
 # Where a unit starts and stops, in characters, and how many of the chunk's tokens come before it.
 Unit = tuple[int, int, int]

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.sql import extend, named
+from logloom.llm.batches import slice_bounds, spread
 from logloom.llm.columns import restored, set_aside
 from logloom.llm.spellings import MAX_WORD_CHARS, Words, read_words
 from logloom.llm.string_kernel import Landmarks, WordScorer
-from logloom.llm.tasks import ship_package, slice_bounds, spread
+from logloom.tasks import ship_package
 
 # A sentence ends at a line feed or after . ! ? before a space; an endless one goes on in the next row.
 _SENTENCE = r"\S(?:[^\n]{0,400}?(?:[.!?](?=\s)|(?=\n)|\z)|[^\n]{0,400}(?=\s)|\S{0,400})"

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from logloom.llm.tasks import utf8_bytes
+from logloom.llm.batches import utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 
