@@ -16,7 +16,7 @@ import pyarrow as pa
 from logloom.llm.batches import utf8_bytes
 
 ORDER = 3
-DECAY = 0.6
+DECAY = 0.75
 
 _WORDS_PER_BLOCK = 1024
 

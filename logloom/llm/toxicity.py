@@ -1,8 +1,8 @@
 """Toxicity scores from a string-kernel support vector machine.
 
-A sentence is as toxic as its worst word, and a text as its worst sentence, so one insult in a long
-text is not averaged away. Words are compared by their subsequences (see ``string_kernel``), which
-lets the machine recognize an insult with letters inserted, doubled or left out.
+The machine learns from labelled sentences, each represented by its worst words. It compares words by
+their subsequences (see ``string_kernel``), so it recognizes an insult with characters inserted or
+doubled. A text is judged by the insults in all its sentences, which no amount of clean text dilutes.
 """
 
 from dataclasses import dataclass
@@ -22,26 +22,28 @@ from logloom.tasks import ship_package
 
 # A sentence ends at a line feed or after . ! ? before a space; an endless one goes on in the next row.
 _SENTENCE = r"\S(?:[^\n]{0,400}?(?:[.!?](?=\s)|(?=\n)|\z)|[^\n]{0,400}(?=\s)|\S{0,400})"
-_STEM_CHARS = 5
-_ERROR_COST = 30.0
-_ROUNDS = 5
+_STEM_CHARS = (5, 6, 7)
+_ERROR_COST = 5.0
+_ROUNDS = 4
 _NEGATIVES_PER_ROUND = 1000
+_THRESHOLDS = np.linspace(0, 0.9, 10)
 _SCORING_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Scores a text by the logistic function of its highest word margin; 0 without a ``scorer``."""
+    """Scores a text by the logistic function of its margin beyond ``threshold``; 0 without a ``scorer``."""
 
     scorer: WordScorer | None
-    steepness: float = 4.0
+    threshold: float = 0.0
+    steepness: float = 3.0
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         if self.scorer is None:
             return np.zeros(len(texts))
         words = read_words(texts)
-        worst = words.best_per_text(self.scorer.margins(words.distinct), len(texts), self.scorer.bias)
-        return 1 / (1 + np.exp(-self.steepness * worst))
+        margins = _text_margins(words, self.scorer.margins(words.distinct), len(texts), self.scorer.bias)
+        return 1 / (1 + np.exp(self.steepness * (self.threshold - margins)))
 
 
 def training_sentences(docs: DataFrame, labels: DataFrame, max_documents: int = 2500) -> DataFrame:
@@ -65,8 +67,8 @@ def train_toxicity(sentences: DataFrame, landmarks: int = 512, max_sentences: in
     """Fit a model to at most ``max_sentences`` distinct rows ``(doc_id, toxic, sentence)``.
 
     A label may belong to one sentence, given an id of its own, or to a whole document. All sentences
-    of a clean document are clean. Of a toxic one, only the worst is taken as toxic, and which that is
-    gets revised as the model improves. Without words of both labels the model calls everything clean.
+    of a clean document are clean. Which sentences make a document toxic is inferred, and revised as the
+    model improves. Without words of both labels the model calls everything clean.
     """
     sample = (
         sentences.select("doc_id", "toxic", "sentence")
@@ -79,7 +81,7 @@ def train_toxicity(sentences: DataFrame, landmarks: int = 512, max_sentences: in
     words = read_words(sample["sentence"].combine_chunks())
     keys = np.column_stack([sample["doc_id"].to_numpy(), sample["toxic"].to_numpy()])
     documents, document_of = np.unique(keys, axis=0, return_inverse=True)
-    return ToxicityModel(_fit(words._replace(text=document_of[words.text]), documents[:, 1] == 1, landmarks))
+    return _fit(*_copies_merged(words._replace(text=document_of[words.text]), documents[:, 1] == 1), landmarks)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -105,51 +107,75 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return restored(score_toxicity(set_aside(docs, doc_id="doc_id", text="text"), model).where("predicted = 0"))
 
 
-def _fit(words: Words, is_toxic: np.ndarray, landmarks: int) -> WordScorer | None:
+def _text_margins(words: Words, margins: np.ndarray, texts: int, bias: float) -> np.ndarray:
+    """The sum of each text's positive word margins, or its highest margin if none is positive."""
+    worst = words.best_per_text(margins, texts, bias)
+    return np.minimum(worst, 0) + np.bincount(words.text, np.maximum(margins, 0)[words.word], texts)
+
+
+def _copies_merged(words: Words, is_toxic: np.ndarray) -> tuple[Words, np.ndarray]:
+    """Make one document of those with the same label and the same least hash of a word pair.
+
+    Otherwise every rare word of a much-copied toxic document would look like an insult.
+    """
+    first, second = np.random.default_rng(0).integers(2**62, size=(2, len(words.distinct)))
+    pairs = first[words.word] ^ np.where(np.diff(words.text, prepend=-1), 0, np.roll(second[words.word], 1))
+    least = np.full(len(is_toxic), 2**62)
+    np.minimum.at(least, words.text, pairs)
+    merged, group_of = np.unique(np.column_stack([least, is_toxic]), axis=0, return_inverse=True)
+    return words._replace(text=group_of[words.text]), merged[:, 1] == 1
+
+
+def _fit(words: Words, is_toxic: np.ndarray, landmarks: int) -> ToxicityModel:
     """A multiple-instance machine (Andrews and others, 2002), where ``words.text`` numbers documents.
 
-    Each round learns from the worst word of every toxic document's worst sentence, against the words
-    of clean sentences that earlier rounds scored highest.
+    The toxic sentences are those with a document's worst word so far, or with a word that goes with
+    the label beyond all chance. Each round learns those words against the words of clean sentences
+    that earlier rounds scored highest.
     """
-    clean_uses, _ = _document_counts(words.word, words.text, is_toxic, len(words.distinct))
-    clean_words = np.flatnonzero(clean_uses)
-    if not len(clean_words) or not is_toxic[words.text].any():
-        return None
+    clean_uses, toxic_uses = _document_counts(words.word, words.text, is_toxic, len(words.distinct))
+    if not clean_uses.any() or not toxic_uses.any():
+        return ToxicityModel(None)
+    prior = toxic_uses.sum() / (toxic_uses.sum() + clean_uses.sum())
+    evidence = _evidence(clean_uses, toxic_uses, prior)
+    certain_uses = np.where(evidence > np.log(len(evidence)), toxic_uses, 0)
+    suspicion = evidence + np.max([_stem_evidence(words, is_toxic, n, prior) for n in _STEM_CHARS], 0).clip(0)
+
     random = np.random.default_rng(0)
-    negatives = random.permutation(clean_words)[:_NEGATIVES_PER_ROUND]
-    suspicion = _stem_evidence(words, is_toxic)
+    negatives = random.permutation(np.flatnonzero(clean_uses))[:_NEGATIVES_PER_ROUND]
     for _ in range(_ROUNDS):
         order = np.argsort(suspicion, kind="stable")
         worst = words.best_per_text(np.argsort(order), len(is_toxic), -1)[is_toxic]
-        positives, toxic_uses = np.unique(order[worst[worst >= 0]], return_counts=True)
-        hardest = order[clean_uses[order] > 0][-_NEGATIVES_PER_ROUND:]
-        negatives = np.union1d(negatives, hardest)
+        uses = np.maximum(certain_uses, np.bincount(order[worst[worst >= 0]], minlength=len(order)))
+        positives = np.argsort(-uses, kind="stable")[: np.count_nonzero(uses)]
+        negatives = np.union1d(negatives, order[clean_uses[order] > 0][-_NEGATIVES_PER_ROUND:])
 
-        leading = positives[np.argsort(-toxic_uses, kind="stable")][: landmarks // 2]
+        leading = positives[: landmarks // 2]
         chosen = np.union1d(leading, random.permutation(negatives)[: landmarks - len(leading)])
         # The last example is the absence of any word, which has to be clean.
         examples = words.distinct.take(pa.array([*positives, *negatives, None], pa.int64()))
         signs = np.repeat([1.0, -1.0], [len(positives), len(negatives) + 1])
-        costs = _ERROR_COST * np.concatenate([toxic_uses, clean_uses[negatives], [len(is_toxic)]])
+        costs = _ERROR_COST * np.concatenate([uses[positives], clean_uses[negatives], [len(is_toxic)]])
         scorer = Landmarks(words.distinct.take(chosen)).fit(examples, signs, costs)
         suspicion = scorer.margins(words.distinct)
-    return scorer
+
+    # Where clean texts use some of the insults too, it takes more than one doubtful word.
+    margins = _text_margins(words, suspicion, len(is_toxic), scorer.bias)
+    errors = np.array([np.sum((margins >= threshold) != is_toxic) for threshold in _THRESHOLDS])
+    return ToxicityModel(scorer, float(_THRESHOLDS[errors <= errors.min() + 2 * np.sqrt(errors.min() + 1)][0]))
 
 
-def _stem_evidence(words: Words, is_toxic: np.ndarray) -> np.ndarray:
-    """A first guess at the insults: how strongly a word, and its most telling beginning, go with the label."""
-    pairs = np.unique(words.word.astype(np.int64) * len(is_toxic) + words.text)
-    word, document = np.divmod(pairs, len(is_toxic))
-    prior = is_toxic[document].mean()
+def _evidence(clean: np.ndarray, toxic: np.ndarray, prior: float) -> np.ndarray:
+    """The log-likelihood ratio of "nearly all its documents are toxic" to "it is a word like any other"."""
+    return toxic * np.log(1 / prior) + clean * np.log(0.02)
 
-    def evidence(chars: int) -> np.ndarray:
-        stems = pc.utf8_slice_codeunits(words.distinct, 0, chars).dictionary_encode()
-        stem_of = stems.indices.to_numpy()
-        clean, toxic = _document_counts(stem_of[word], document, is_toxic, len(stems.dictionary))
-        # The log-likelihood ratio of "99 in 100 of its documents are toxic" to "it is like any other".
-        return (toxic * np.log(0.99 / prior) + clean * np.log(0.01 / (1 - prior)))[stem_of]
 
-    return evidence(MAX_WORD_CHARS) + np.max([evidence(_STEM_CHARS + more) for more in range(3)], axis=0).clip(0)
+def _stem_evidence(words: Words, is_toxic: np.ndarray, chars: int, prior: float) -> np.ndarray:
+    """The :func:`_evidence` of each word's beginning: a first guess at insults that occur in many forms."""
+    stems = pc.utf8_slice_codeunits(words.distinct, 0, chars).dictionary_encode()
+    stem_of = stems.indices.to_numpy()
+    counts = _document_counts(stem_of[words.word], words.text, is_toxic, len(stems.dictionary))
+    return _evidence(*counts, prior)[stem_of]
 
 
 def _document_counts(
