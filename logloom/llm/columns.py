@@ -10,20 +10,23 @@ from logloom.operators.joins import join_on
 # Tells the rows of a table apart even where ids are null or repeat. Equal rows share one identity.
 IDENTITY = ("doc_id", "text_hash")
 
+_ASIDE = "original:"
+
 
 def with_identity(docs: DataFrame) -> DataFrame:
-    """``(original, doc_id, text_hash, text)``, for operators that join their findings back."""
+    """``(doc_id, text_hash, text)`` beside the original columns, to join findings back to their rows."""
     return set_aside(docs, doc_id="bigint(doc_id)", text_hash="xxhash64(text)", text="text")
 
 
 def set_aside(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Put each row into the struct ``original``, where no name can clash, beside working columns."""
-    return rows.select(*named(original="struct(*)", **expressions))
+    """Add working columns, and give all original ones names that cannot clash with any."""
+    return rows.select("*", *named(**expressions)).toDF(*(_ASIDE + name for name in rows.columns), *expressions)
 
 
 def restored(rows: DataFrame, *added: str) -> DataFrame:
     """The columns that were :func:`set_aside`, with those ``added`` in place of a namesake or at the end."""
-    columns = {name.lower(): f"original.{quoted(name)}" for name in rows.schema["original"].dataType.names}
+    names = (name.removeprefix(_ASIDE) for name in rows.columns if name.startswith(_ASIDE))
+    columns = {name.lower(): f"{quoted(_ASIDE + name)} AS {quoted(name)}" for name in names}
     return rows.selectExpr(*(columns | {name: name for name in added}).values())
 
 

@@ -178,7 +178,7 @@ class _Join:
     ) -> None:
         if words < 1 or cell_shingles < 1 or not 0 < threshold <= 1:
             raise ValueError("words and cell_shingles must be positive, and the threshold within (0, 1]")
-        texts = with_identity(spread(docs)).drop("original")
+        texts = with_identity(spread(docs)).select(*IDENTITY, "text")
         commonness = docs.sparkSession.sparkContext.broadcast(measure_commonness(texts, words))
         self.tasks = _Tasks(words, Fraction(threshold).limit_denominator(1_000_000), commonness)
         schema = "doc_id BIGINT, text_hash BIGINT, size BIGINT, digest BINARY, prefix ARRAY<BIGINT>"

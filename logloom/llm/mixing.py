@@ -70,7 +70,7 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
         join_on(drawn, materialize(_poisson_tables(rates)), ["source"]),
         copies="fewest + size(filter(cumulative, below -> below <= uniform))",
     )
-    copies = counted.selectExpr("original", "doc_id", "posexplode(array_repeat(0, copies)) AS (copy, zero)")
+    copies = counted.where("copies > 0").selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
     shuffled = extend(copies, order_hash=random_bits("doc_id, copy", "order", seed))
     positioned = numbered(shuffled, "position", [], ["order_hash", "doc_id", "copy"])
     return restored(positioned, "copy", "position")

@@ -86,9 +86,11 @@ def drop_repeated_passages(docs: DataFrame, min_length: int = 400) -> DataFrame:
     A character goes if any of its bytes does. Texts without repeats stay as they are, null and empty
     ones included.
     """
-    cut = _with_spans(docs, min_length).withColumn("kept", _without_spans(whole_characters=True))
-    shortened = cut.selectExpr("original", "spans", "IF(size(spans) = 0, text, string(kept)) AS text")
-    return restored(shortened.where("size(spans) = 0 OR text != ''"), "text")
+    is_emptied = "array_contains(spans, struct(0 AS start, octet_length(text) AS stop))"
+    cut = _with_spans(docs, min_length).where(f"NOT {is_emptied}")
+    cut = cut.withColumn("kept", _without_spans(whole_characters=True))
+    shortened = cut.withColumn("text", F.expr("IF(size(spans) = 0, text, string(kept))"))
+    return restored(shortened, "text")
 
 
 def pick_anchors(data: bytes, min_length: int, anchor_length: int) -> tuple[np.ndarray, np.ndarray]:
