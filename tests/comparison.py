@@ -8,15 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from logloom.sources.tables import SCHEMAS
-
 
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each table in the folder."""
     database = duckdb.connect()
     database.execute("SET TimeZone = 'UTC'")
-    for table in SCHEMAS:
-        database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    for table in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(table)).create_view(table.stem)
     return database
 
 
