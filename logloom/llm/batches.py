@@ -32,10 +32,10 @@ def slice_bounds(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def small_batches(batches: Batches, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about :data:`SLICE_BYTES` of one column."""
+def small_batches(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes of one column."""
     for batch in batches:
-        for rows in slice_bounds(batch[column]):
+        for rows in slice_bounds(batch[column], limit):
             yield batch[rows]
 
 

@@ -18,11 +18,13 @@ from logloom.functions.sql import extend, named
 from logloom.llm.batches import small_batches, spread
 from logloom.llm.columns import numbered, restored, set_aside
 from logloom.llm.vocabulary import Vocabulary
-from logloom.llm.word_encoder import ID_TYPE, encoder_for
+from logloom.llm.word_encoder import ID_BYTES, encoder_for
 from logloom.sources.filesystem import Location
 from logloom.sources.scratch import materialize
 from logloom.tasks import Batches, Columns, map_partitions
 
+# The more text is encoded at once, the fewer of its words are distinct.
+_ENCODING_BYTES = 4 << 20
 _PLACE_COLUMNS = ("length", "first_rank", "stop_rank", "uses", "first_sequence", "first_offset")
 
 
@@ -152,14 +154,14 @@ def _places(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int,
 
 
 def _tokenize(batches: Batches, vocabulary: Vocabulary, end_id: int, capacity: int) -> Iterator[Columns]:
-    width, end = ID_TYPE.itemsize, end_id.to_bytes(ID_TYPE.itemsize, "little")
-    for batch in small_batches(batches):
+    end = end_id.to_bytes(ID_BYTES, "little")
+    for batch in small_batches(batches, limit=_ENCODING_BYTES):
         encoded, pieces = encoder_for(vocabulary.load()).encode(batch["text"]), []
         for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
-            ids, total = text_ids + end, len(text_ids) // width + 1
+            ids, total = text_ids + end, len(text_ids) // ID_BYTES + 1
             for start in range(0, total, capacity):
-                piece = ids[start * width : (start + capacity) * width]
-                pieces.append((doc_id, start, len(piece) // width, total, piece))
+                piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
+                pieces.append((doc_id, start, len(piece) // ID_BYTES, total, piece))
         yield list(zip(*pieces, strict=True))
 
 

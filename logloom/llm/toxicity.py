@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logloom.functions.sql import extend, named
 from logloom.llm.batches import slice_bounds, spread
 from logloom.llm.columns import restored, set_aside
-from logloom.llm.spellings import MAX_WORD_CHARS, Words, read_words
+from logloom.llm.spellings import Words, read_words
 from logloom.llm.string_kernel import Landmarks, WordScorer
 from logloom.tasks import ship_package
 

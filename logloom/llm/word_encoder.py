@@ -1,8 +1,10 @@
 """Token ids of whole texts, with each distinct word sent to the tokenizer only once."""
 
 import json
+import re
+import struct
 from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +12,14 @@ from tokenizers import Tokenizer
 
 from logloom.llm.batches import utf8_bytes
 
-ID_TYPE = np.dtype("<u4")
+ID_BYTES = 4
 
-_CACHE_BYTES = 96 << 20
+_CACHE_BYTES = 128 << 20
 _ENTRY_OVERHEAD = 110
-_ASCII_LETTERS = np.array([chr(byte).isascii() and chr(byte).isalpha() for byte in range(256)])
+_ASCII_LETTERS = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# Byte-level vocabularies spell a printable byte as itself, and the others as characters from U+0100 on.
+_SPELLINGS = {byte: 0x100 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 @lru_cache(maxsize=1)
@@ -28,52 +33,64 @@ class WordEncoder:
 
     The byte-level pre-tokenizer never joins a visible character with a following space or line feed,
     nor a letter with a following comma or full stop. Texts are cut at those places, and the parts
-    looked up in a cache of bounded size. Any other kind of tokenizer is given whole texts.
+    looked up in a cache. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
-        self._by_words = _encodes_words_apart(json.loads(tokenizer.to_str()))
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._known = _KnownWords(tokenizer) if _encodes_words_apart(json.loads(tokenizer.to_str())) else None
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers; null counts as empty."""
-        if not self._by_words:
-            return self._ask_tokenizer(texts.fill_null("").to_pylist())
+        if self._known is None:
+            encodings = self._tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
+            return [_packed(encoding.ids) for encoding in encodings]
         content, bounds = utf8_bytes(texts)
         cuts = _word_cuts(content, bounds)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, ends = utf8_bytes(distinct.take(words.indices))
+        distinct = [self._known[word] for word in words.dictionary.to_numpy(zero_copy_only=False)]
+        ids, ends = utf8_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
         return [ids[start:stop].tobytes() for start, stop in pairwise(ends[np.searchsorted(cuts, bounds)])]
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        for new in batched([word for word in words if word not in self._cache], 2000):
-            encoded = self._ask_tokenizer([word.decode() for word in new])
-            self._cache.update(zip(new, encoded, strict=True))
-            self._cached_bytes += sum(map(len, [*new, *encoded])) + _ENTRY_OVERHEAD * len(new)
-        return list(map(self._cache.__getitem__, words))
 
-    def _ask_tokenizer(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+class _KnownWords(dict[bytes, bytes]):
+    """The ids of words, encoded on first use. It starts afresh when it reaches a fixed size."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self._tokenizer, self._model, self._size = tokenizer, tokenizer.model, 0
+
+    def __missing__(self, word: bytes) -> bytes:
+        if self._size > _CACHE_BYTES:
+            self.clear()
+            self._size = 0
+        if _LATIN_WORD.fullmatch(text := word.decode()):
+            # This is a single pre-token, and the model alone is three times as fast as the whole tokenizer.
+            ids = [token.id for token in self._model.tokenize(word.decode("latin-1").translate(_SPELLINGS))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        self[word] = packed = _packed(ids)
+        self._size += len(word) + len(packed) + _ENTRY_OVERHEAD
+        return packed
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _encodes_words_apart(settings: dict) -> bool:
+    def reaches_across_cuts(added: dict) -> bool:
+        takes_neighbours = added["lstrip"] or added["rstrip"] or added["single_word"]
+        return takes_neighbours or added["content"].isalpha() or bool(set(added["content"]) & set(" \n,."))
+
     splitter = settings["pre_tokenizer"] or {}
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n,.")
-            for token in settings["added_tokens"]
-        )
+        and not any(map(reaches_across_cuts, settings["added_tokens"]))
     )
 
 
@@ -84,8 +101,10 @@ def _word_cuts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     visible[1:] |= (content[:-1] >= 0xC3) & (content[:-1] <= 0xDF)
     after = content[1:]
     cut = np.zeros(len(content) + 1, bool)
-    cut[1:-1] = visible[:-1] & ((after == ord(" ")) | (after == ord("\n")))
+    line_ends = visible[:-1] & (after == ord("\n"))
+    cut[1:-1] = line_ends | visible[:-1] & (after == ord(" "))
+    cut[2:-1] |= line_ends[:-1] & visible[2:]
     marks = np.flatnonzero((after == ord(",")) | (after == ord(".")))
-    cut[marks + 1] = _ASCII_LETTERS[content[marks]]
+    cut[marks + 1] |= _ASCII_LETTERS[content[marks]]
     cut[bounds] = True
     return np.flatnonzero(cut)
