@@ -3,6 +3,7 @@
 from os import fspath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.functions.times import bucket_width
 from logloom.operators.joins import union_all
@@ -11,7 +12,7 @@ from logloom.operators.reports import REPORT_SCHEMA, build_report
 from logloom.operators.saved_reports import parse_saved_reports
 from logloom.operators.summaries import summarize_lines, totals_rows
 from logloom.sources.filesystem import Location, Locations
-from logloom.sources.log_files import read_log_lines, total_log_size
+from logloom.sources.log_files import LogFiles
 from logloom.sources.outputs import store_table
 from logloom.sources.report_files import read_reports, write_report, write_reports
 from logloom.sources.scratch import cached
@@ -32,9 +33,10 @@ def analyze_logs(
     """
     check_limit(top)
     bucket_width(dates_by)
-    counts = summarize_lines(read_log_lines(spark, paths), dates_by).drop("file_size")
-    sizes = totals_rows(total_log_size(spark, paths), file_size="size_bytes")
-    return build_report(union_all([counts, sizes]), top, descending)
+    files = LogFiles(spark, paths)
+    report = build_report(summarize_lines(files.lines(), dates_by), top, descending)
+    stats = report.processingStats.withField("fileSize", F.lit(files.total_bytes).cast("long"))
+    return report.withColumn("processingStats", stats)
 
 
 def save_log_report(

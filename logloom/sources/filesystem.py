@@ -4,11 +4,15 @@ from collections.abc import Sequence
 from os import PathLike, fspath
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 Location = str | PathLike[str]
 Locations = Location | Sequence[Location]
 
+# Drafts and replaced output lie beside the real thing under names like this, which no reader takes.
+RESERVED_PREFIX = ".logloom-"
+
 
 def as_paths(locations: Locations) -> list[str]:
     """One location or several as a list of path strings."""
@@ -34,12 +38,28 @@ class StoragePath:
     def __truediv__(self, name: str) -> "StoragePath":
         return StoragePath(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> "StoragePath":
+        return StoragePath(self._spark, self._path.getParent().toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def matches(self) -> list[str]:
-        """The paths that this one matches, taken as a pattern."""
-        return [entry.getPath().toString() for entry in self._files.globStatus(self._path) or []]
+    def size(self) -> int | None:
+        """A file's bytes as stored; ``None`` for a folder."""
+        return _size(self._files.getFileStatus(self._path))
+
+    def sizes(self) -> dict[str, int | None]:
+        """The :meth:`size` of each of a folder's entries, by name."""
+        return {entry.getPath().getName(): _size(entry) for entry in self._files.listStatus(self._path)}
+
+    def total_bytes(self) -> int:
+        """The bytes of all files in a folder, to any depth."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The names of a folder's entries; none if it does not exist."""
@@ -47,6 +67,16 @@ class StoragePath:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def first_bytes(self, count: int) -> bytes:
+        """The start of a file's content, decompressed as its extension says."""
+        codecs = getattr(self._spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._files.getConf()).getCodec(self._path)
+        stream = self._files.open(self._path)
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+        finally:
+            stream.close()
+
     def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
@@ -74,6 +104,17 @@ class StoragePath:
         draft.write_text(text)
         draft.move_to(self)
 
+    def replace_text(self, text: str) -> None:
+        """Give the file new content, so that readers see all of the old or all of the new."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        overwrite = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        with OwnFolder(self._spark, str(self.parent), f"{RESERVED_PREFIX}draft-") as folder:
+            draft = folder / "text"
+            draft.write_text(text)
+            context.rename(draft._path, self._path, overwrite)
+
     def move_to(self, target: "StoragePath") -> None:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self} to {target}")
@@ -83,11 +124,19 @@ class StoragePath:
 
 
 class OwnFolder(StoragePath):
-    """A new, uniquely named folder. Only folders made this way can be removed by the library."""
+    """A new, uniquely named folder. Only folders made this way can be removed by the library.
+
+    As a context manager, it removes whatever is left of it after the block.
+    """
 
     def __init__(self, spark: SparkSession, parent: Location, prefix: str = "") -> None:
-        self.name = prefix + uuid4().hex
-        super().__init__(spark, f"{fspath(parent)}/{self.name}")
+        super().__init__(spark, f"{fspath(parent)}/{prefix}{uuid4().hex}")
+
+    def __enter__(self) -> "OwnFolder":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
@@ -95,3 +144,7 @@ class OwnFolder(StoragePath):
     def remove_at_exit(self) -> None:
         self.make_folder()
         self._files.deleteOnExit(self._path)
+
+
+def _size(status: JavaObject) -> int | None:
+    return None if status.isDirectory() else status.getLen()

@@ -1,57 +1,117 @@
 """Access logs as text files.
 
 Paths may be files, folders (searched to any depth) or patterns. A file that several of them reach
-counts once, and a path that matches nothing is an error. Spark splits large plain files between
-tasks and decompresses ``.gz`` and ``.bz2`` files by their extension.
+counts once, and a path that matches nothing is an error. Every file is read whatever its name, or else
+raises an error that names it. Large files are split between tasks, unless their extension says that
+they are compressed.
 """
 
+from collections.abc import Iterator
 from os import fspath
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions.numbers import mebibytes
-from logloom.functions.sql import extend, named
-from logloom.sources.filesystem import Location, Locations, as_paths
+from logloom.functions.sql import extend, literals, named
+from logloom.functions.text import stored_bytes
+from logloom.sources.arrow_files import COMPRESSIONS, ArrowPath
+from logloom.sources.filesystem import Location, Locations
+from logloom.sources.log_listing import is_plain_root, list_log_files, resolve_paths
 from logloom.sources.outputs import replace_output
+from logloom.sources.scratch import materialize_and_measure
+from logloom.tasks import Batches, Columns, map_partitions, tuples
+
+IS_COMPRESSED = f"substring_index(file_path, '.', -1) IN ({literals(COMPRESSIONS)})"
+
+# The most names that Spark's reader is told to leave out. Beyond that, no file is given to it.
+_MAX_EXCLUDED_FILES = 1_000
+
+
+class LogFiles:
+    """The files behind some paths, listed once.
+
+    Plain files go through Spark's text reader. The others, and with ``exact_sizes`` the compressed
+    ones too, are read as ranges of bytes through Arrow. The lines are the same either way.
+    """
+
+    def __init__(self, spark: SparkSession, paths: Locations, exact_sizes: bool = False) -> None:
+        self._spark = spark
+        self._roots = resolve_paths(spark, paths)
+        by_arrow = f"size_bytes > 0 AND (NOT is_plain OR {exact_sizes} AND {IS_COMPRESSED})"
+        self._listing, self._totals = materialize_and_measure(
+            extend(list_log_files(spark, self._roots), by_arrow=by_arrow),
+            by_arrow="count_if(by_arrow)",
+            arrow_bytes="sum(IF(by_arrow, size_bytes, 0))",
+            size_bytes="sum(size_bytes)",
+        )
+
+    @property
+    def total_bytes(self) -> int:
+        """The size of all files as stored."""
+        return self._totals["size_bytes"] or 0
+
+    def sizes(self) -> DataFrame:
+        """One row ``(file_path, size_bytes)`` per file, empty ones included."""
+        return self._listing.select("file_path", "size_bytes")
+
+    def lines(self) -> DataFrame:
+        """One row ``(file_path, raw_line, line_bytes)`` per line.
+
+        ``line_bytes`` includes the LF. Only for files read through Arrow does it show a missing last LF.
+        """
+        roots = [root for root in self._roots if is_plain_root(root)]
+        if not roots or self._totals["by_arrow"] > _MAX_EXCLUDED_FILES:
+            return self._read_ranges(self._listing.where("size_bytes > 0"), self.total_bytes)
+        text = self._spark.read.text(roots, lineSep="\n", recursiveFileLookup=True).select(
+            *named(
+                file_path="url_decode(replace(_metadata.file_path, '+', '%2B'))",
+                raw_line="value",
+                line_bytes=stored_bytes("value"),
+            )
+        )
+        if not self._totals["by_arrow"]:
+            return text
+        others = self._listing.where("by_arrow")
+        excluded = text.file_path.isin([row.file_path for row in others.collect()])
+        return text.where(~excluded).union(self._read_ranges(others, self._totals["arrow_bytes"]))
+
+    def _read_ranges(self, files: DataFrame, total_bytes: int) -> DataFrame:
+        step = self._spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        starts = f"explode(sequence(0L, IF({IS_COMPRESSED}, 0, size_bytes - 1), {step}L)) AS start"
+        ranges = extend(files.selectExpr("file_path", starts), stop=f"IF({IS_COMPRESSED}, NULL, start + {step})")
+        tasks = max(total_bytes // step, self._spark.sparkContext.defaultParallelism)
+        schema = "file_path STRING, raw_line BINARY, line_bytes INT"
+        lines = map_partitions(ranges.repartition(tasks), _split_lines, schema)
+        return lines.withColumn("raw_line", lines.raw_line.cast("string"))
 
 
 def read_log_lines(spark: SparkSession, paths: Locations) -> DataFrame:
     """One row ``(file_path, raw_line)`` per line.
 
-    Only LF ends a line, so a CR stays in the text. A last line without LF counts. A byte order mark
-    at the very start of a file is taken as a mark of its encoding, not as text.
+    Only LF ends a line, so a CR stays in the text, as does a byte order mark. A last line without LF
+    counts.
     """
-    files = spark.read.text(as_paths(paths), lineSep="\n", recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS file_path", "value AS raw_line")
+    return LogFiles(spark, paths).lines().drop("line_bytes")
 
 
 def watch_log_files(spark: SparkSession, folder: Location) -> DataFrame:
     """A stream of the ``raw_line`` of every log file that appears under a folder.
 
-    Each file is read once, so it must be complete when it is moved in, as a rotated log is.
+    Each file is read once, so it must be complete when it is moved in, as a rotated log is. A stream
+    has only Spark's reader, so it refuses to start on a file which that would skip or alter.
     """
+    unfit = list_log_files(spark, resolve_paths(spark, folder)).where("size_bytes > 0 AND NOT is_plain")
+    if example := unfit.first():
+        raise ValueError(f"{example.file_path} cannot be streamed, for its name or its byte order mark")
     files = spark.readStream.text(fspath(folder), lineSep="\n", recursiveFileLookup=True)
     return files.withColumnRenamed("value", "raw_line")
 
 
-def total_log_size(spark: SparkSession, paths: Locations) -> DataFrame:
-    """One row with the ``size_bytes`` of all files together. No content is read."""
-    return _listing(spark, paths).selectExpr("coalesce(sum(length), 0) AS size_bytes")
-
-
 def log_file_sizes(spark: SparkSession, paths: Locations) -> DataFrame:
-    """One row ``(file_path, size_bytes)`` per file, empty ones included. No content is read."""
-    files = _listing(spark, paths)
-    sizes = files.selectExpr("_metadata.file_path AS file_path", "length AS size_bytes")
-    # Spark gives an empty file to no task. It shows only among the input files, where a path without
-    # a host has two more slashes.
-    names = "\n".join(path.replace(":///", ":/", 1) for path in files.inputFiles())
-    listed = spark.sql("SELECT explode(split(:names, '\\n')) AS file_path, 0L", args={"names": names})
-    return (
-        sizes.union(listed.where("file_path != ''"))
-        .groupBy("file_path")
-        .agg(*named(size_bytes="max(size_bytes)"))
-    )
+    """One row ``(file_path, size_bytes)`` per file, empty ones included."""
+    return LogFiles(spark, paths).sizes()
 
 
 def with_size_totals(sizes: DataFrame) -> DataFrame:
@@ -76,5 +136,11 @@ def folder_id(column: str) -> str:
     return f"try_cast({value} AS BIGINT)"
 
 
-def _listing(spark: SparkSession, paths: Locations) -> DataFrame:
-    return spark.read.load(as_paths(paths), format="binaryFile", recursiveFileLookup=True)
+def _split_lines(batches: Batches) -> Iterator[Columns]:
+    for file_path, start, stop in tuples(batches):
+        for block in ArrowPath(file_path).lines(start, stop):
+            lines = pa.array(block.removesuffix(b"\n").split(b"\n"), pa.binary())
+            line_bytes = pc.add(pc.binary_length(lines), int(block.endswith(b"\n")))
+            for first in range(0, len(lines), 10_000):
+                part = slice(first, first + 10_000)
+                yield pa.repeat(file_path, len(lines[part])), lines[part], line_bytes[part]

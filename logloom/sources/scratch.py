@@ -74,14 +74,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    """Once rows are written, the shuffles behind them are of no use, so their disk is freed at once."""
+    """Once rows are written, the shuffle files behind them are freed, unless the session forbids that."""
     spark, path = rows.sparkSession, f"{folder}/rows"
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    before = spark.conf.get(_FREE_SHUFFLE_FILES, None)
+    spark.conf.set(_FREE_SHUFFLE_FILES, before or "true")
     try:
         rows.write.parquet(path)
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        if before is None:
+            spark.conf.unset(_FREE_SHUFFLE_FILES)
     return spark.read.schema(rows.schema).parquet(path)
 
 
