@@ -6,7 +6,7 @@ from os import fspath
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from logloom.sources.filesystem import Location, StoragePath
+from logloom.sources.filesystem import RESERVED_PREFIX, Location, OwnFolder, StoragePath
 
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-\d+-|_SUCCESS|_temporary|spark-staging-)")
 
@@ -20,23 +20,29 @@ def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
 
 
 def replace_output(
-    rows: DataFrame, output: Location, file_format: str, partition_by: str | None = None
+    rows: DataFrame, output: Location, file_format: str, partition_by: str | None = None, **options: str
 ) -> None:
     """Write rows in place of earlier output. A folder that holds anything else is refused.
 
-    Earlier output is not deleted, since this run may yet fail: it stays beside the new output as
-    ``<output>.replaced-<time>``, for as long as its owner wants it.
+    The rows go to a draft beside the earlier output, which stays readable at its path until the draft
+    is complete. It is then renamed, not deleted, to ``.logloom-replaced-<name>-<time>``: a name that
+    Spark and this library pass over when they read the parent folder.
     """
     target = StoragePath(rows.sparkSession, output)
     earlier = target.names()
     for name in earlier:
         if not (_WRITTEN_BY_SPARK.match(name) or name.startswith(f"{partition_by}=")):
             raise FileExistsError(f"{target} holds {name!r}, which is not earlier output")
-    if earlier:
-        kept_as = f"{target}.replaced-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-        target.move_to(StoragePath(rows.sparkSession, kept_as))
     writer = partitioned_writer(rows, partition_by) if partition_by else rows.write
-    writer.save(str(target), format=file_format, mode="append")
+    writer.format(file_format).options(**options)
+    if not earlier:
+        writer.save(str(target), mode="append")
+        return
+    with OwnFolder(rows.sparkSession, str(target.parent), f"{RESERVED_PREFIX}draft-") as draft:
+        writer.save(str(draft))
+        kept_as = f"{RESERVED_PREFIX}replaced-{target.name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        target.move_to(target.parent / kept_as)
+        draft.move_to(target)
 
 
 def store_table(rows: DataFrame, output: Location) -> DataFrame:

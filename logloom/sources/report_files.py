@@ -13,9 +13,9 @@ _DOCUMENT_DEPTH = 3
 
 
 def write_report(report: DataFrame, path: Location) -> None:
-    """Save a one-row report as a single file, replacing an earlier one."""
+    """Save a one-row report as a single file. An earlier one stays whole until it is replaced."""
     document = report.selectExpr(_as_json(report.columns)).first()[0]
-    StoragePath(report.sparkSession, path).write_text(document + "\n")
+    StoragePath(report.sparkSession, path).replace_text(document + "\n")
 
 
 def write_reports(reports: DataFrame, output: Location, key: str) -> None:

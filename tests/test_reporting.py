@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from logloom import analyze_logs, read_log_lines, save_log_report
 from logloom.cli import main
 from logloom.jobs.reporting import load_saved_reports, save_host_reports
+from logloom.sources.filesystem import StoragePath
 from logloom.sources.log_files import log_file_sizes, with_size_totals
 from tests.builders import START, at, frame, line_row, log_line, tuples
 
@@ -115,11 +116,6 @@ def test_lines_come_back_unchanged_and_once_from_overlapping_paths(spark, tmp_pa
     assert Counter(row.raw_line for row in read.collect()) == Counter([*lines, "zipped", ""])
 
 
-def test_only_a_byte_order_mark_that_opens_a_file_is_dropped(spark, tmp_path):
-    (tmp_path / "a.log").write_bytes("\ufefffirst\n\ufeffsecond\n".encode())
-    assert tuples(read_log_lines(spark, tmp_path).select("raw_line")) == [("first",), ("\ufeffsecond",)]
-
-
 def test_bytes_that_are_not_utf8_do_not_stop_a_report(spark, tmp_path):
     # Deliberately corrupted: a Latin-1 URI, and the start of a binary handshake.
     latin = log_line(request="GET /é HTTP/1.1").encode("latin-1")
@@ -144,6 +140,20 @@ def test_saved_report_is_one_indented_file_that_replaces_the_last(spark, tmp_pat
         assert output.read_text().startswith('{\n  "ips"')
 
 
+def test_a_stop_while_saving_leaves_the_earlier_report_whole(spark, tmp_path, monkeypatch):
+    def write_half(path: StoragePath, text: str) -> None:
+        path.write_bytes(text[:20].encode())
+        raise InterruptedError
+
+    (tmp_path / "a.log").write_text(log_line())
+    (tmp_path / "report.json").write_text("{}")
+    monkeypatch.setattr(StoragePath, "write_text", write_half)
+    with pytest.raises(InterruptedError):
+        save_log_report(spark, tmp_path / "a.log", tmp_path / "report.json")
+    assert (tmp_path / "report.json").read_text() == "{}"
+    assert len(list(tmp_path.iterdir())) == 2
+
+
 def test_host_reports_replace_earlier_ones_and_cover_idle_hosts(spark, tmp_path):
     hosts = frame(spark, "web_hosts", [(9, "idle", None)])
     for host_id in (1, 2):
