@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame
 from logloom.functions.sql import named
 from logloom.operators.reports import build_report
 from logloom.operators.summaries import MEASURES, SUMMARY_SCHEMA, merge_stored, summarize_lines
-from logloom.operators.upserts import KeyedTable, hash_bucket, upsert
-from logloom.sources.table_store import TableStore, staged
+from logloom.operators.upserts import KeyedTable, upsert
+from logloom.sources.table_store import TableStore
 
-SUMMARY = KeyedTable(
-    name="summary", schema=SUMMARY_SCHEMA, partition=hash_bucket("hit_key"), measures=MEASURES
-)
+SUMMARY = KeyedTable(name="summary", schema=SUMMARY_SCHEMA, measures=MEASURES)
 FOLDED_FILES = KeyedTable(
     name="folded_files", schema="file_id BIGINT, line_count BIGINT", measures={"line_count": "sum"}
 )
@@ -31,10 +29,9 @@ def fold_new_files(lines: DataFrame, store: TableStore) -> None:
     """Add the lines of every ``file_id`` that is not folded in yet. Others are not even parsed."""
     offered = lines.groupBy("file_id").agg(*named(line_count="count(*)"))
     with store.transaction() as tables:
-        unknown = offered.join(tables.read(FOLDED_FILES), "file_id", "left_anti")
-        with staged(unknown, FOLDED_FILES.partition) as (new_files, [partitions]):
-            upsert(tables, SUMMARY, summarize_lines(lines.join(new_files, "file_id", "left_semi")))
-            upsert(tables, FOLDED_FILES, new_files, partitions)
+        unknown = offered.join(tables.read_layers(FOLDED_FILES), "file_id", "left_anti")
+        new_files = tables.append(FOLDED_FILES, unknown).rows
+        upsert(tables, SUMMARY, summarize_lines(lines.join(new_files, "file_id", "left_semi")))
 
 
 def current_report(store: TableStore, top: int = 10, descending: bool = True) -> DataFrame:

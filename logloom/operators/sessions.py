@@ -1,17 +1,25 @@
-"""Visits: runs of one client's requests without a pause longer than a gap.
+"""Visits: runs of one visitor's requests without a pause longer than a gap.
 
 Requests are first added up in slots as wide as the gap, since no visit can end inside a slot. Only
 the slots are put in order, and even a gateway with a third of all traffic has just 48 of them a day.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from logloom.functions.sql import extend, named
+from logloom.functions.sql import extend, named, quoted
 from logloom.functions.times import period
 from logloom.functions.urls import request_path
 
 VISIT_GAP_SECONDS = 1_800
 
+_REQUEST_MEASURES = {
+    "start_ts": "min(ts)",
+    "end_ts": "max(ts)",
+    "hits": "count(*)",
+    "total_bytes": "coalesce(sum(resp_bytes), 0)",
+}
 _SPAN_MEASURES = {
     "start_ts": "min(start_ts)",
     "end_ts": "max(end_ts)",
@@ -20,35 +28,35 @@ _SPAN_MEASURES = {
 }
 
 
-def client_sessions(requests: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """One row per visit, numbered per client, with its size and its first and last path."""
-    step = f"struct(ts, request_id, {request_path('uri')} AS path)"
-    spans = request_spans(requests, gap, entry=f"min({step})", exit=f"max({step})")
-    return join_spans(spans, gap, entry_path="min(entry).path", exit_path="max(exit).path")
-
-
-def request_spans(requests: DataFrame, gap: int = VISIT_GAP_SECONDS, **more: str) -> DataFrame:
-    """Pieces of visits: ``(ip, start_ts, end_ts, hits, total_bytes)`` and ``more`` aggregates."""
-    return (
-        requests.groupBy("ip", *named(slot=period("ts", gap)))
-        .agg(
-            *named(
-                start_ts="min(ts)",
-                end_ts="max(ts)",
-                hits="count(*)",
-                total_bytes="coalesce(sum(resp_bytes), 0)",
-                **more,
-            )
-        )
-        .drop("slot")
+def client_sessions(
+    requests: DataFrame, gap: int = VISIT_GAP_SECONDS, visitor: Sequence[str] = ("ip",)
+) -> DataFrame:
+    """One row per visit, numbered per ``visitor``, with its size and its first and last path.
+
+    Time and id are made one number, so that requests are added up per path without being sorted.
+    """
+    moment = "CAST(unix_seconds(ts) AS DECIMAL(13)) * 100000000000000000000BD + request_id"
+    per_path = requests.groupBy(*visitor, *named(slot=period("ts", gap), path=request_path("uri"))).agg(
+        *named(**_REQUEST_MEASURES, first=f"min({moment})", last=f"max({moment})")
     )
+    spans = per_path.groupBy(*visitor, "slot").agg(
+        *named(**_SPAN_MEASURES, entry="min(struct(first, path))", exit="max(struct(last, path))")
+    )
+    return join_spans(spans, gap, visitor, entry_path="min(entry).path", exit_path="max(exit).path")
+
+
+def request_spans(requests: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Pieces of visits: ``(ip, start_ts, end_ts, hits, total_bytes)``."""
+    return requests.groupBy("ip", *named(slot=period("ts", gap))).agg(*named(**_REQUEST_MEASURES)).drop("slot")
 
 
-def join_spans(spans: DataFrame, gap: int = VISIT_GAP_SECONDS, **more: str) -> DataFrame:
-    """Unite a client's spans that overlap or lie at most ``gap`` seconds apart."""
-    in_order = "PARTITION BY ip ORDER BY start_ts"
+def join_spans(
+    spans: DataFrame, gap: int = VISIT_GAP_SECONDS, visitor: Sequence[str] = ("ip",), **more: str
+) -> DataFrame:
+    """Unite a visitor's spans that overlap or lie at most ``gap`` seconds apart."""
+    in_order = f"PARTITION BY {quoted(*visitor)} ORDER BY start_ts"
     reached = f"max(end_ts) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     pause = f"unix_seconds(start_ts) - unix_seconds({reached})"
     marked = extend(spans, opens=f"IF({pause} <= {gap}, 0, 1)")
     numbered = extend(marked, session_no=f"sum(opens) OVER ({in_order})")
-    return numbered.groupBy("ip", "session_no").agg(*named(**_SPAN_MEASURES, **more))
+    return numbered.groupBy(*visitor, "session_no").agg(*named(**_SPAN_MEASURES, **more))

@@ -1,74 +1,79 @@
-"""Merging batches of rows into stored tables, rewriting only the partitions that they touch."""
+"""Merging batches of rows into stored tables. What is written follows the size of the batch."""
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logloom.functions.sql import extend, named
 from logloom.functions.times import DAY, period
+from logloom.operators.joins import join_on
 from logloom.sources.scratch import cached
-from logloom.sources.table_store import Snapshot, Table, partition_numbers, staged
-
-# Tables without a time in their key are spread over this many partitions by hash.
-HASH_BUCKETS = 16
-
-_ID_BLOCK = "shiftright(event_id, 6)"
-_ID_BIT = "shiftleft(1L, int(event_id & 63))"
+from logloom.sources.table_store import Layer, Snapshot, Table, partition_numbers
 
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table):
-    """A table with one row per key.
+    """A table with one row per key, stored as layers of changes that are merged when it is read.
 
-    ``measures`` names the aggregate function that merges the stored and the new values of a column.
-    All other columns form the key, which alone must decide the partition.
+    ``measures`` names the aggregate function that merges the values of a column. All other columns
+    form the key, which alone must decide the partition. A merged row for which ``is_live`` fails is
+    dropped, so a change can take a row back by adding its negative.
     """
 
     measures: Mapping[str, str]
+    is_live: str = "true"
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
-def hash_bucket(key: str) -> str:
-    """A partition expression that spreads keys evenly."""
-    return f"pmod(xxhash64({key}), {HASH_BUCKETS})"
+    @property
+    def keys(self) -> list[str]:
+        return [column for column in self.columns if column not in self.measures]
 
+    @property
+    def aggregates(self) -> dict[str, str]:
+        return {column: f"{merge}({column})" for column, merge in self.measures.items()}
 
-def upsert(
-    tables: Snapshot, table: KeyedTable, rows: DataFrame, partitions: Collection[int] | None = None
-) -> None:
-    """Merge rows into the stored rows of equal key, and insert those with a new key.
+    def merged(self, rows: DataFrame) -> DataFrame:
+        if not self.measures:
+            return rows.select(*self.columns).distinct()
+        return rows.groupBy(*self.keys).agg(*named(**self.aggregates)).where(self.is_live).select(*self.columns)
 
-    A caller who already knows the ``partitions`` of the rows saves a pass by naming them.
-    """
-    if partitions is None:
-        with staged(rows, table.partition) as (changes, [touched]):
-            upsert(tables, table, changes, touched)
-    elif partitions:
-        stored = tables.read(table, partitions)
-        keys = [column for column in stored.columns if column not in table.measures]
-        measures = {column: f"{merge}({column})" for column, merge in table.measures.items()}
-        both = stored.union(rows.selectExpr(*stored.columns))
-        merged = both.groupBy(*keys).agg(*named(**measures)) if measures else both.distinct()
-        tables.replace(table, merged, partitions)
-
-
-def upsert_once(tables: Snapshot, table: KeyedTable, events: DataFrame) -> set[int]:
+
+def upsert(tables: Snapshot, table: KeyedTable, rows: DataFrame) -> Layer:
+    """Merge rows into the stored rows of equal key, and insert those with a new key."""
+    return tables.append(table, table.merged(rows))
+
+
+def look_up(
+    tables: Snapshot, table: KeyedTable, keys: DataFrame, partitions: Collection[int] | None = None
+) -> DataFrame:
+    """The stored rows that match a row of ``keys``, which has some key columns. No others are merged."""
+    return table.merged(join_on(tables.read_layers(table, partitions), keys, keys.columns, "left_semi"))
+
+
+def upsert_once(tables: Snapshot, table: KeyedTable, events: DataFrame) -> Layer:
     """:func:`upsert` events so that each counts once, however often and however late it is sent.
 
     Besides the table's columns, events have an ``event_id`` and the time they were first
     ``sent_at``. Copies are equal in every column, so only the ids of the days in the batch are
-    looked at, and copies cause no write. Returns the partitions of the table that changed.
+    looked at, and copies add no row.
     """
     ledger = _ledger_of(table)
     with cached(extend(events, sent_day=period("sent_at", DAY)).drop("sent_at")) as batch:
-        seen = tables.read(ledger, *partition_numbers(batch, ledger.partition))
-        is_seen = F.expr(f"id_block = {_ID_BLOCK} AND (id_bits & {_ID_BIT}) != 0")
-        originals = batch.join(seen, is_seen, "left_anti").distinct()
-        with staged(originals, ledger.partition, table.partition) as (unseen, [days, partitions]):
-            upsert(tables, table, unseen, partitions)
-            upsert(tables, ledger, extend(unseen, id_block=_ID_BLOCK, id_bits=_ID_BIT), days)
-    return partitions
+        seen = tables.read_layers(ledger, *partition_numbers(batch, ledger.partition))
+        marked = extend(batch, id_block="shiftright(event_id, 6)", id_bits="shiftleft(1L, int(event_id & 63))")
+        is_seen = F.expr("id_block = seen_block AND (id_bits & seen_bits) != 0")
+        originals = marked.join(seen.toDF("seen_day", "seen_block", "seen_bits"), is_seen, "left_anti")
+        # One aggregate gives both the table's changes and the ledger's.
+        both = originals.distinct().groupingSets([table.keys, ledger.keys], *table.keys, *ledger.keys)
+        with cached(both.agg(*named(**table.aggregates, **ledger.aggregates))) as changes:
+            tables.append(ledger, changes.where("id_block IS NOT NULL").select(*ledger.columns))
+            return tables.append(table, changes.where("id_block IS NULL").select(*table.columns))
 
 
 def _ledger_of(table: KeyedTable) -> KeyedTable:

@@ -2,8 +2,8 @@
 
 Log lines come days late and are shipped again at any time, and none may be lost or doubled. A
 watermark would drop them, and state without one would grow on the executors for ever. So these jobs
-keep their state in the partitioned tables that they maintain: each delivery reads and rewrites only
-the partitions it touches, and commits them together with its batch number.
+keep their state in the partitioned tables that they maintain: each delivery writes only its own
+changes, and commits them together with its batch number.
 
 Every job takes a streaming DataFrame and a store of its own, and returns the running query. By default
 it handles what has arrived and stops; with ``interval="1 minute"`` it keeps going.

@@ -9,8 +9,8 @@ from logloom.functions.sql import named
 from logloom.functions.times import DAY, period, period_start
 from logloom.operators.joins import with_site
 from logloom.operators.parsing import valid_requests
-from logloom.operators.upserts import KeyedTable, upsert, upsert_once
-from logloom.sources.table_store import MAX_PARTITIONS, Snapshot, Table, TableStore
+from logloom.operators.upserts import KeyedTable, look_up, upsert, upsert_once
+from logloom.sources.table_store import MAX_PARTITIONS, Layer, Snapshot, Table, TableStore
 from logloom.streaming.deliveries import keep_current
 
 # A burst window lasts three panes of 20 seconds, and one starts with every pane.
@@ -50,7 +50,7 @@ def stream_rate_alerts(
 ) -> StreamingQuery:
     """Keep :data:`RATE_ALERTS`: every one-minute window in which a client sent over ``limit`` requests.
 
-    Windows overlap, so requests are stored per pane, and windows are added up only near busy panes.
+    Windows overlap, so requests are stored per pane, and only windows with a changed pane are added up.
     """
     events = valid_requests(lines).select(
         "ip",
@@ -64,8 +64,7 @@ def stream_rate_alerts(
     )
 
     def apply(tables: Snapshot, batch: DataFrame) -> None:
-        days = upsert_once(tables, _CLIENT_PANES, batch)
-        upsert(tables, RATE_ALERTS, _bursts(_panes_around(tables, days), limit))
+        upsert(tables, RATE_ALERTS, _bursts(tables, upsert_once(tables, _CLIENT_PANES, batch), limit))
 
     return keep_current(events, store, apply, interval)
 
@@ -89,33 +88,25 @@ def stream_error_alerts(
     )
 
     def apply(tables: Snapshot, batch: DataFrame) -> None:
-        weeks = upsert_once(tables, _SITE_WINDOWS, batch)
+        weeks = upsert_once(tables, _SITE_WINDOWS, batch).partitions
         bad = tables.read(_SITE_WINDOWS, weeks).where(IS_BAD_WINDOW)
         tables.replace(ERROR_ALERTS, bad.selectExpr("*", "server_errors / hits AS error_rate"), weeks)
 
     return keep_current(events, store, apply, interval)
 
 
-def _panes_around(tables: Snapshot, days: set[int]) -> DataFrame:
-    """The panes of some days, and those next door that share a window with them at midnight."""
-    next_door = {(day + step) % MAX_PARTITIONS for day in days for step in (-1, 1)} - days
-    reach = _PANES_PER_WINDOW - 1
-    at_midnight = f"pmod(pane + {reach}, {_PANES_PER_DAY}) < {2 * reach}"
-    return tables.read(_CLIENT_PANES, days).union(tables.read(_CLIENT_PANES, next_door).where(at_midnight))
-
-
-def _bursts(panes: DataFrame, limit: int) -> DataFrame:
-    """The windows over the limit. Each has a pane with more than its even share of that."""
+def _bursts(tables: Snapshot, changed: Layer, limit: int) -> DataFrame:
+    """The windows over the limit among those with a changed pane. They may reach across midnight."""
     later = _PANES_PER_WINDOW - 1
-    suspects = (
-        panes.where(f"hits > {limit // _PANES_PER_WINDOW}")
-        .selectExpr("ip", f"explode(sequence(pane - {later}, pane)) AS first_pane")
-        .distinct()
-        .selectExpr("*", f"explode(sequence(first_pane, first_pane + {later})) AS pane")
-    )
+    windows = changed.rows.selectExpr("ip", f"explode(sequence(pane - {later}, pane)) AS first_pane")
+    nearby = changed.rows.selectExpr("ip", f"explode(sequence(pane - {later}, pane + {later})) AS pane")
+    days = {(day + step) % MAX_PARTITIONS for day in changed.partitions for step in (-1, 0, 1)}
     return (
-        panes.join(suspects, ["ip", "pane"])
-        .groupBy("ip", *named(window_start=period_start("first_pane", _PANE_SECONDS)))
+        look_up(tables, _CLIENT_PANES, nearby, days)
+        .selectExpr("*", f"explode(sequence(pane - {later}, pane)) AS first_pane")
+        .groupBy("ip", "first_pane")
         .agg(*named(hits="sum(hits)", client_errors="sum(client_errors)"))
         .where(f"hits > {limit}")
+        .join(windows, ["ip", "first_pane"], "left_semi")
+        .select("ip", *named(window_start=period_start("first_pane", _PANE_SECONDS)), "hits", "client_errors")
     )

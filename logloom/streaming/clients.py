@@ -1,35 +1,37 @@
 """Live views of clients: exact daily counts, and visits."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.sql import extend, named
 from logloom.functions.times import DAY, period, utc_date
 from logloom.operators.parsing import valid_requests
 from logloom.operators.sessions import VISIT_GAP_SECONDS, join_spans, request_spans
-from logloom.operators.upserts import KeyedTable, hash_bucket, upsert
-from logloom.sources.table_store import Snapshot, Table, TableStore, staged
+from logloom.operators.upserts import KeyedTable, look_up, upsert
+from logloom.sources.table_store import Snapshot, TableStore, staged
 from logloom.streaming.deliveries import keep_current
 
-DAILY_CLIENTS = Table(name="daily_clients", schema="utc_day DATE, unique_ips BIGINT, new_ips BIGINT")
+DAILY_CLIENTS = KeyedTable(
+    name="daily_clients",
+    schema="utc_day DATE, unique_ips BIGINT, new_ips BIGINT",
+    measures={"unique_ips": "sum", "new_ips": "sum"},
+)
 _CLIENT_DAYS = KeyedTable(
     name="client_days", schema="utc_day DATE, ip STRING", partition="unix_date(utc_day)", measures={}
 )
-_FIRST_DAYS = KeyedTable(
-    name="first_days",
-    schema="ip STRING, utc_day DATE",
-    partition=hash_bucket("ip"),
-    measures={"utc_day": "min"},
-)
+_FIRST_DAYS = KeyedTable(name="first_days", schema="ip STRING, utc_day DATE", measures={"utc_day": "min"})
 
 # A visit is stored under the day it began, unless it lasts a day or more. The few that do share one
 # partition, so a request can only touch that one and those of the days next to its own.
 _LONG_VISITS = "-1"
-SESSIONS = Table(
+SESSIONS = KeyedTable(
     name="sessions",
     schema="ip STRING, start_ts TIMESTAMP, end_ts TIMESTAMP, hits BIGINT, total_bytes BIGINT",
     partition=f"""IF(unix_seconds(end_ts) - unix_seconds(start_ts) >= {DAY},
                      {_LONG_VISITS}, {period("start_ts", DAY)})""",
+    measures={"hits": "sum", "total_bytes": "sum"},
+    is_live="hits != 0",
 )
 
 
@@ -42,19 +44,15 @@ def stream_daily_clients(
     """
 
     def apply(tables: Snapshot, batch: DataFrame) -> None:
-        rules = (_CLIENT_DAYS.partition, _FIRST_DAYS.partition)
-        with staged(batch.distinct(), *rules) as (seen, [days, buckets]):
-            upsert(tables, _CLIENT_DAYS, seen, days)
-            upsert(tables, _FIRST_DAYS, seen, buckets)
-        counted = (
-            tables.read(DAILY_CLIENTS)
-            .selectExpr("utc_day", "unique_ips AS earlier", "0 AS active", "0 AS new")
-            .union(tables.read(_CLIENT_DAYS, days).selectExpr("utc_day", "0", "1", "0"))
-            .union(tables.read(_FIRST_DAYS).selectExpr("utc_day", "0", "0", "1"))
-            .groupBy("utc_day")
-            .agg(*named(unique_ips="greatest(sum(earlier), sum(active))", new_ips="sum(new)"))
-        )
-        tables.replace(DAILY_CLIENTS, counted)
+        with staged(batch.distinct(), _CLIENT_DAYS.partition) as (seen, [days]):
+            unknown = seen.join(tables.read_layers(_CLIENT_DAYS, days), ["utc_day", "ip"], "left_anti")
+            active = tables.append(_CLIENT_DAYS, unknown).rows
+        known = look_up(tables, _FIRST_DAYS, active.select("ip")).toDF("ip", "known_day")
+        earlier = _FIRST_DAYS.merged(active).join(known, "ip", "left").where("(known_day < utc_day) IS NOT TRUE")
+        tables.append(_FIRST_DAYS, earlier.drop("known_day"))
+        moves = earlier.selectExpr("stack(2, utc_day, 0L, 1L, known_day, 0L, -1L)")
+        counts = active.selectExpr("utc_day", "1L AS unique_ips", "0L AS new_ips").union(moves)
+        upsert(tables, DAILY_CLIENTS, counts.where("utc_day IS NOT NULL"))
 
     sightings = extend(valid_requests(lines), utc_day=utc_date("ts")).select("utc_day", "ip")
     return keep_current(sightings, store, apply, interval)
@@ -63,7 +61,11 @@ def stream_daily_clients(
 def stream_sessions(
     requests: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep :data:`SESSIONS` current. A late request may extend a visit, or bridge and unite two."""
+    """Keep :data:`SESSIONS` current. A late request may extend a visit, or bridge and unite two.
+
+    Only the visits near a delivery's own requests are looked at. Those that change are taken back and
+    written anew.
+    """
     gap = VISIT_GAP_SECONDS
     earliest_day = f"floor((unix_seconds(start_ts) - {gap + DAY}) / {DAY})"
     latest_day = f"floor((unix_seconds(end_ts) + {gap}) / {DAY})"
@@ -71,8 +73,14 @@ def stream_sessions(
 
     def apply(tables: Snapshot, batch: DataFrame) -> None:
         with staged(request_spans(batch, gap), *in_reach) as (spans, reached):
-            partitions = set().union(*reached)
-            visits = join_spans(tables.read(SESSIONS, partitions).unionByName(spans), gap)
-            tables.replace(SESSIONS, visits.drop("session_no"), partitions)
+            reach = spans.groupBy(*named(client="ip")).agg(
+                *named(since=f"min(unix_seconds(start_ts)) - {gap}", until=f"max(unix_seconds(end_ts)) + {gap}")
+            )
+            is_near = F.expr("ip = client AND unix_seconds(end_ts) >= since AND unix_seconds(start_ts) <= until")
+            stored = tables.read_layers(SESSIONS, set().union(*reached))
+            near = SESSIONS.merged(stored.join(reach, is_near, "left_semi"))
+            visits = join_spans(near.unionByName(spans), gap).drop("session_no")
+            taken_back = near.selectExpr("ip", "start_ts", "end_ts", "-hits", "-total_bytes")
+            upsert(tables, SESSIONS, visits.union(taken_back))
 
     return keep_current(requests.select("ip", "ts", "resp_bytes"), store, apply, interval)

@@ -44,14 +44,14 @@ def keep_current(
 ) -> StreamingQuery:
     """Apply every batch to a store in one transaction, and skip a batch that it already holds."""
     checkpoint = StoragePath(stream.sparkSession, _checkpoint(store.root))
-    if store.latest().batch_id is not None and not checkpoint.exists():
+    if "batch_id" in store.latest().notes and not checkpoint.exists():
         raise FileNotFoundError(f"{checkpoint} is gone; starting anew would count deliveries twice")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with store.transaction() as tables:
-            if batch_id != tables.batch_id:
+            if batch_id != tables.notes.get("batch_id"):
                 apply(tables, batch)
-                tables.batch_id = batch_id
+                tables.notes["batch_id"] = batch_id
 
     return for_each_delivery(stream, store.root, apply_once, interval)
 

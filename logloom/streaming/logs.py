@@ -1,6 +1,7 @@
 """Live views of arriving ``access_lines``: the request table, the report and hourly traffic."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions import times
@@ -12,8 +13,9 @@ from logloom.operators.parsing import valid_requests
 from logloom.operators.ranking import check_limit
 from logloom.operators.reports import REPORT_SCHEMA, build_report
 from logloom.operators.summaries import summarize_lines
-from logloom.operators.upserts import KeyedTable, upsert, upsert_once
+from logloom.operators.upserts import KeyedTable, look_up, upsert_once
 from logloom.sources.filesystem import Location
+from logloom.sources.scratch import temporary_table
 from logloom.sources.table_store import Snapshot, Table, TableStore
 from logloom.streaming.deliveries import for_each_delivery, keep_current
 
@@ -47,14 +49,18 @@ def stream_report(
     """Replace :data:`REPORT` after every delivery. Repeated lines count, as they do in a log file.
 
     The report comes from a running summary with uncut counts, so it is exact even for a key that
-    leads in no single delivery.
+    leads in no single delivery. Only lists of the rarest keys need all of it ranked again.
     """
     check_limit(top)
     times.bucket_width(dates_by)
 
     def apply(tables: Snapshot, batch: DataFrame) -> None:
-        upsert(tables, SUMMARY, summarize_lines(batch, dates_by))
-        tables.replace(REPORT, build_report(tables.read(SUMMARY), top, descending))
+        added = tables.append(SUMMARY, summarize_lines(batch, dates_by)).rows
+        if descending and tables.notes.get("leaders", 0) >= top:
+            _advance_report(tables, added, top)
+        else:
+            tables.replace(REPORT, build_report(tables.read(SUMMARY), top, descending))
+        tables.notes["leaders"] = top if descending else 0
 
     return keep_current(lines.select("raw_line"), store, apply, interval)
 
@@ -78,3 +84,21 @@ def stream_hourly_traffic(
     return keep_current(
         events, store, lambda tables, batch: upsert_once(tables, HOURLY_TRAFFIC, batch), interval
     )
+
+
+def _advance_report(tables: Snapshot, added: DataFrame, top: int) -> None:
+    """Counts only grow, so the new leaders are among the last report's and the keys just added to."""
+    last = tables.read(REPORT)
+    key = ["dimension", "hit_key"]
+    lists = "map('ips', ips.key, 'dates', dates.key, 'codes', statusCodes.key::ARRAY<STRING>, 'totals', array(''))"
+    listed = last.selectExpr(f"explode({lists})").selectExpr("key", "explode(value)")
+    contenders = look_up(tables, SUMMARY, added.select(*key).union(listed))
+    compared = contenders.join(added.selectExpr(*key, "hits AS added_hits"), key, "left")
+    newcomers = {
+        "uniqueIps": "count_if(dimension = 'ips' AND hits = added_hits)",
+        "uniqueUserAgents": "count_if(dimension = 'agents' AND hits = added_hits)",
+    }
+    before = last.select(*newcomers).first()
+    with temporary_table(compared, **newcomers) as (summary, new):
+        distinct = {name: F.lit(before[name] + new[name]).cast("long") for name in newcomers}
+        tables.replace(REPORT, build_report(summary, top).withColumns(distinct))

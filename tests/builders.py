@@ -72,3 +72,8 @@ def tuples(rows: DataFrame) -> list[tuple]:
     """A result's rows in sorted order, with instants in UTC."""
     columns = (column.to_pylist() for column in rows.orderBy(*rows.columns).toArrow().columns)
     return list(zip(*columns, strict=True))
+
+
+def rows_on_disk(folder: Path) -> int:
+    """The rows of all Parquet files in a folder, whether anything still uses them or not."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))

@@ -1,5 +1,6 @@
 """Stored tables, output folders and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,10 +9,11 @@ import pytest
 
 from logloom.operators.upserts import KeyedTable, upsert
 from logloom.sources import table_store
+from logloom.sources.log_files import read_log_lines, write_log_lines
 from logloom.sources.outputs import replace_output
-from logloom.sources.scratch import materialize, scratch_folder
+from logloom.sources.scratch import Workspace, materialize, scratch_folder
 from logloom.sources.table_store import TableStore
-from tests.builders import frame, tuples
+from tests.builders import frame, rows_on_disk, tuples
 
 COUNTS = KeyedTable(
     name="counts", schema="key BIGINT, hits BIGINT", partition="key div 10", measures={"hits": "sum"}
@@ -23,15 +25,26 @@ def add(spark, store: TableStore, *rows: tuple[int, int]) -> None:
         upsert(tables, COUNTS, frame(spark, COUNTS.schema, rows))
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+def test_an_upsert_writes_only_its_own_changes(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     assert tuples(store.read(COUNTS)) == []
     add(spark, store, (1, 5), (2, 1), (25, 7))
     before = set(store.read(COUNTS).inputFiles())
     add(spark, store, (1, 2), (3, 1), (1, 1))
     assert tuples(store.read(COUNTS)) == [(1, 8), (2, 1), (3, 1), (25, 7)]
-    [untouched] = before & set(store.read(COUNTS).inputFiles())
-    assert "/part=2/" in untouched
+    [added] = before ^ set(store.read(COUNTS).inputFiles())
+    assert tuples(spark.read.parquet(added)) == [(1, 3), (3, 1)]
+
+
+def test_small_layers_are_merged_among_themselves_and_leave_a_large_one_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_store, "LAYERS_PER_MERGE", 3)
+    table = replace(COUNTS, partition="0")
+    for size in [500_000] + [100] * 6:
+        with TableStore(spark, tmp_path).transaction() as tables:
+            upsert(tables, table, spark.range(size).selectExpr("id AS key", "1L AS hits"))
+    assert len(tables.folders(table.name)) <= 4
+    assert 500_600 < rows_on_disk(tmp_path) < 501_000
+    assert tuples(tables.read(table).groupBy("hits").count()) == [(1, 499_900), (7, 100)]
 
 
 def test_a_failed_transaction_changes_nothing(spark, tmp_path):
@@ -57,7 +70,7 @@ def test_rows_outside_the_named_partitions_cannot_displace_stored_ones(spark, tm
     store = TableStore(spark, tmp_path)
     add(spark, store, (25, 7))
     with pytest.raises(ValueError), store.transaction() as tables:
-        upsert(tables, COUNTS, frame(spark, COUNTS.schema, [(26, 1)]), partitions=[0])
+        tables.replace(COUNTS, frame(spark, COUNTS.schema, [(26, 1)]), partitions=[0])
 
 
 def test_a_store_clears_its_own_old_versions_and_leaves_those_of_earlier_runs(spark, tmp_path, monkeypatch):
@@ -65,9 +78,10 @@ def test_a_store_clears_its_own_old_versions_and_leaves_those_of_earlier_runs(sp
     add(spark, TableStore(spark, tmp_path), (1, 1))
     [inherited] = (tmp_path / "counts").iterdir()
     store = TableStore(spark, tmp_path)
-    add(spark, store, (1, 1), (25, 1))
-    for _ in range(4):
-        add(spark, store, (1, 1))
+    add(spark, store, (25, 1))
+    for hits in range(2, 7):
+        with store.transaction() as tables:
+            tables.replace(COUNTS, frame(spark, COUNTS.schema, [(1, hits)]), partitions=[0])
     assert tuples(store.read(COUNTS)) == [(1, 6), (25, 1)]
     assert str(inherited) in store.unused_folders()
     assert len(store.unused_folders()) == 2
@@ -76,7 +90,29 @@ def test_a_store_clears_its_own_old_versions_and_leaves_those_of_earlier_runs(sp
 def test_earlier_output_is_replaced_and_kept_aside(spark, tmp_path):
     for count in (5, 3):
         replace_output(spark.range(count), tmp_path / "numbers", "parquet")
-    assert [spark.read.parquet(str(folder)).count() for folder in sorted(tmp_path.iterdir())] == [3, 5]
+    assert [rows_on_disk(folder) for folder in sorted(tmp_path.iterdir())] == [5, 3]
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 3
+
+
+def test_a_failed_write_leaves_the_earlier_output_at_its_path(spark, tmp_path):
+    replace_output(spark.range(5), tmp_path / "numbers", "parquet")
+    with pytest.raises(Exception, match="made to fail"):
+        replace_output(spark.range(1).selectExpr("int(raise_error('made to fail'))"), tmp_path / "numbers", "parquet")
+    assert spark.read.parquet(str(tmp_path / "numbers")).count() == rows_on_disk(tmp_path) == 5
+
+
+def test_replaced_logs_are_not_read_again_from_the_parent_folder(spark, tmp_path):
+    for _ in range(2):
+        write_log_lines(spark.range(100).selectExpr("string(id) AS raw_line"), tmp_path / "web1")
+    assert [read_log_lines(spark, tmp_path / name).count() for name in ("", "*", "web*")] == [100] * 3
+
+
+def test_a_workspace_leaves_neither_tables_nor_changed_settings(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir()), spark.conf.getAll
+    with Workspace() as work:
+        assert work.table(spark.range(10)).count() == 10
+    assert (set(shared.iterdir()), spark.conf.getAll) == before
 
 
 def test_output_never_replaces_a_folder_that_holds_something_else(spark, tmp_path):
