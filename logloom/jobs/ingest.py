@@ -11,11 +11,12 @@ it. One load runs at a time.
 """
 
 import secrets
+from collections.abc import Callable
 from os import fspath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.functions.sql import named
+from logloom.functions.sql import extend, named
 from logloom.functions.times import utc_date
 from logloom.operators.parsing import REQUEST_COLUMNS, parse_lines
 from logloom.sources.filesystem import Location, StoragePath
@@ -26,42 +27,46 @@ REQUESTS = "requests"
 QUARANTINE = "quarantine"
 
 _ORIGIN = "line_id BIGINT, host_id BIGINT, file_id BIGINT, shipped_at TIMESTAMP"
-_DAYS = "utc_day DATE, shipped_day DATE"
 _SCHEMAS = {
     REQUESTS: f"""{_ORIGIN}, ip STRING, remote_user STRING, ts TIMESTAMP, ts_local TIMESTAMP_NTZ,
         utc_offset_min INT, method STRING, uri STRING, protocol STRING, status INT,
-        resp_bytes BIGINT, referrer STRING, user_agent STRING, {_DAYS}""",
-    QUARANTINE: f"{_ORIGIN}, raw_line STRING, reject_reason STRING, {_DAYS}",
+        resp_bytes BIGINT, referrer STRING, user_agent STRING""",
+    QUARANTINE: f"{_ORIGIN}, raw_line STRING, reject_reason STRING",
 }
+_FOLDER_COLUMNS = ("table", "utc_day", "shipped_day")
 
 
 def ingest_lines(lines: DataFrame, warehouse: Location) -> None:
     """Add rows of ``access_lines`` to the tables in the folder ``warehouse``."""
-    missing = lines.dropDuplicates(["line_id"]).join(_stored_ids(lines, warehouse), "line_id", "left_anti")
-    rows = parse_lines(missing).selectExpr(
-        "line_id",
-        "host_id",
-        "file_id",
-        "shipped_at",
-        *REQUEST_COLUMNS,
-        "reject_reason",
-        "IF(reject_reason IS NULL, NULL, raw_line) AS raw_line",
-        f"IF(reject_reason IS NULL, '{REQUESTS}', '{QUARANTINE}') AS table",
-        f"{utc_date('coalesce(ts, shipped_at)')} AS utc_day",
-        f"{utc_date('shipped_at')} AS shipped_day",
-    )
-    writer = partitioned_writer(rows, "table", "utc_day", "shipped_day")
+    append_missing(lines, _sorted_out, warehouse)
+
+
+def read_ingested(spark: SparkSession, warehouse: Location, table: str = REQUESTS) -> DataFrame:
+    """The table :data:`REQUESTS` or :data:`QUARANTINE`. Filter on ``utc_day`` to read single days."""
+    return read_appended(spark, warehouse, table, _SCHEMAS[table])
+
+
+def append_missing(lines: DataFrame, convert: Callable[[DataFrame], DataFrame], warehouse: Location) -> None:
+    """Append what ``convert`` makes of each line that the warehouse lacks, to the ``table`` that it names.
+
+    It works row by row, keeps ``line_id`` and ``shipped_at``, and gives a request's time as ``ts``.
+    """
+
+    def placed(some: DataFrame) -> DataFrame:
+        return extend(convert(some), utc_day=utc_date("coalesce(ts, shipped_at)"), shipped_day=utc_date("shipped_at"))
+
+    missing = lines.join(_stored_ids(placed(lines), warehouse), "line_id", "left_anti").distinct()
+    writer = partitioned_writer(placed(missing), *_FOLDER_COLUMNS)
     # Under the usual attempt number, Hadoop would also commit the pending files of a killed load.
     writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
     writer.parquet(fspath(warehouse), mode="append")
 
 
-def read_ingested(spark: SparkSession, warehouse: Location, table: str = REQUESTS) -> DataFrame:
-    """The table :data:`REQUESTS` or :data:`QUARANTINE`. Filter on ``utc_day`` to read single days."""
+def read_appended(spark: SparkSession, warehouse: Location, table: str, schema: str) -> DataFrame:
+    """Some columns of a table that :func:`append_missing` wrote, and its ``utc_day`` and ``shipped_day``."""
     folder = StoragePath(spark, warehouse) / f"table={table}"
-    if not folder.exists():
-        return empty_table(spark, _SCHEMAS[table])
-    return spark.read.schema(_SCHEMAS[table]).parquet(str(folder))
+    schema = f"{schema}, utc_day DATE, shipped_day DATE"
+    return spark.read.schema(schema).parquet(str(folder)) if folder.exists() else empty_table(spark, schema)
 
 
 def ingest_overview(spark: SparkSession, warehouse: Location) -> DataFrame:
@@ -79,14 +84,32 @@ def ingest_overview(spark: SparkSession, warehouse: Location) -> DataFrame:
     return loaded.unionByName(rejected, allowMissingColumns=True)
 
 
-def _stored_ids(lines: DataFrame, warehouse: Location) -> DataFrame:
-    """The stored ids that the lines could repeat: those shipped on the same days, in the same range."""
-    spark = lines.sparkSession
-    shipped_days = f"CAST(collect_set({utc_date('shipped_at')}) AS ARRAY<STRING>)"
-    days, lowest, highest = lines.selectExpr(shipped_days, "min(line_id)", "max(line_id)").first()
-    pattern = StoragePath(spark, warehouse) / f"table=*/utc_day=*/shipped_day={{{','.join(days)}}}"
-    folders = pattern.matches()
-    if not folders:
-        return empty_table(spark, "line_id BIGINT")
-    stored = spark.read.schema("line_id BIGINT").parquet(*folders)
-    return stored.where(f"line_id BETWEEN {lowest} AND {highest}")
+def _sorted_out(lines: DataFrame) -> DataFrame:
+    return parse_lines(lines).selectExpr(
+        "line_id",
+        "host_id",
+        "file_id",
+        "shipped_at",
+        *REQUEST_COLUMNS,
+        "reject_reason",
+        "IF(reject_reason IS NULL, NULL, raw_line) AS raw_line",
+        f"IF(ts IS NULL, '{QUARANTINE}', '{REQUESTS}') AS table",
+    )
+
+
+def _stored_ids(rows: DataFrame, warehouse: Location) -> DataFrame:
+    """The stored ids that some rows could repeat.
+
+    A copy belongs in the same folder as its original, so only the rows' own folders are looked at,
+    however long the warehouse's history is.
+    """
+    spark = rows.sparkSession
+    root = StoragePath(spark, warehouse)
+    if any(name.startswith("table=") for name in root.names()):
+        own_folder = " || '/' || ".join(f"'{column}=' || string(`{column}`)" for column in _FOLDER_COLUMNS)
+        places = rows.groupBy(*_FOLDER_COLUMNS).agg(*named(lowest="min(line_id)", highest="max(line_id)"))
+        names, lowest, highest = places.selectExpr(f"collect_list({own_folder})", "min(lowest)", "max(highest)").first()
+        if folders := [str(folder) for name in names if (folder := root / name).exists()]:
+            stored = spark.read.schema("line_id BIGINT").parquet(*folders)
+            return stored.where(f"line_id BETWEEN {lowest} AND {highest}")
+    return empty_table(spark, "line_id BIGINT")

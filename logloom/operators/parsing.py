@@ -60,7 +60,8 @@ def archive_records(lines: DataFrame) -> DataFrame:
 
     This is the form that the analyses take: no quotes, whole agents, and null for what was not sent.
     """
-    return valid_requests(lines.dropDuplicates(["line_id"]), clean=True).selectExpr(
+    once = lines.select("line_id", "host_id", "raw_line").distinct()
+    return valid_requests(once, clean=True).selectExpr(
         "line_id AS request_id",
         "host_id",
         "ip",

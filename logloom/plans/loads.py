@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.analytics import quality, templates
 from logloom.functions.sql import named
-from logloom.jobs import ingest
+from logloom.jobs import ingest, repair
 from logloom.jobs.export import export_logs
+from logloom.operators.joins import union_all
 from logloom.operators.parsing import archive_records, rejected_lines
 from logloom.plans.inputs import (
     LOGGED_REQUESTS_SQL,
@@ -124,3 +125,37 @@ GROUP BY host_id"""
 def reject_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring patterns among malformed lines, with counts and an example each."""
     return templates.reject_patterns(rejected_lines(load_table(spark, data_dir, "access_lines")))
+
+
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each invalid line once, with the request that could be recovered from it; stored and read back."""
+    warehouse = scratch_folder(spark)
+    repair.repair_lines(load_table(spark, data_dir, "access_lines"), warehouse)
+    fields = ("ip", "ts", "method", "uri", "protocol", "status", "resp_bytes", "referrer", "user_agent")
+    recovered = repair.read_repaired(spark, warehouse, repair.RECOVERED)
+    others = repair.read_repaired(spark, warehouse, repair.UNRECOVERED)
+    return union_all(
+        [
+            recovered.selectExpr("request_id AS line_id", "reject_reason", "true AS recovered", *fields),
+            others.selectExpr("line_id", "reject_reason", "false AS recovered"),
+        ]
+    )
+
+
+QUARANTINE_REPAIR_SQL = rf"""{LOGGED_REQUESTS_SQL},
+invalid AS (
+    SELECT DISTINCT line_id, reject_reason, ip, ts, regexp_extract(rtrim(raw_line, ' ' || chr(13)),
+        '^ *(?:[^ ]+ +){{5}}"([^"]*)" +(\d+) +(\d+|-)($| +"([^"]*)" +"([^"]*)")',
+        ['request', 'status', 'size', 'more', 'referrer', 'agent']) AS found
+    FROM judged WHERE reject_reason IS NOT NULL),
+repaired AS (
+    SELECT line_id, ip, ts, asked.method, IF(asked.uri = '', found.request, asked.uri) AS uri, asked.protocol,
+        found.status::INT AS status, try_cast(nullif(found.size, '-') AS BIGINT) AS resp_bytes,
+        IF(found.more = '', NULL, nullif(found.referrer, '-')) AS referrer,
+        IF(found.more = '', NULL, nullif(found.agent, '-')) AS user_agent
+    FROM (SELECT *, regexp_extract(found.request, '^ *([^ ]+) +([^ ].*?) +([^ ]+) *$',
+              ['method', 'uri', 'protocol']) AS asked FROM invalid)
+    WHERE ip IS NOT NULL AND ts IS NOT NULL AND try_cast(found.status AS USMALLINT) IS NOT NULL
+        AND (found.size = '-' OR try_cast(found.size AS UINTEGER) IS NOT NULL))
+SELECT line_id, reject_reason, status IS NOT NULL AS recovered, repaired.* EXCLUDE (line_id)
+FROM invalid LEFT JOIN repaired USING (line_id)"""

@@ -3,7 +3,7 @@
 import pytest
 
 from logloom.analytics.clients import scanner_suspects
-from logloom.jobs import ingest, running_summary, summary_archive
+from logloom.jobs import ingest, repair, running_summary, summary_archive
 from logloom.jobs.daily_traffic import DAILY_TRAFFIC, add_daily_traffic
 from logloom.jobs.export import export_logs
 from logloom.operators.parsing import valid_requests
@@ -67,6 +67,23 @@ def test_uncommitted_files_of_a_killed_load_never_join_the_table(spark, tmp_path
     assert stored_ids(spark, tmp_path, ingest.REQUESTS) == [1]
 
 
+def test_the_quarantine_is_repaired_once_however_often_the_repair_runs(spark, tmp_path):
+    start = '::FFFF:a00:1 - ann [04/Mar/2024:01:00:00 +0100]'
+    texts = [f'{start} " GET  /a b  HTTP/1.1" 200 - "-" "A/1 (x)" more', f'{start}  "hello " 400 0 \r']
+    texts += [f'{start} "GET / HTTP/1.1" 200 5 "-"', None, log_line()]
+    rows = [line_row(number, text) for number, text in enumerate(texts)]
+    for batch in (rows[:1], rows):
+        ingest.ingest_lines(frame(spark, "access_lines", batch), tmp_path)
+        repair.repair_lines(ingest.read_ingested(spark, tmp_path, ingest.QUARANTINE), tmp_path)
+    client = (1, "::ffff:10.0.0.1", "ann", START, 60)
+    assert tuples(repair.read_repaired(spark, tmp_path)) == [
+        (0, *client, "GET", "/a b", "HTTP/1.1", 200, None, None, "A/1 (x)", "bad_status"),
+        (1, *client, "", "hello ", "", 400, 0, None, None, "bad_bytes"),
+    ]
+    unrecovered = repair.read_repaired(spark, tmp_path, repair.UNRECOVERED)
+    assert tuples(unrecovered.select("line_id", "raw_line")) == [(2, texts[2]), (3, None)]
+
+
 def test_daily_traffic_survives_a_stop_a_repeat_and_a_late_line(spark, tmp_path, monkeypatch):
     store = TableStore(spark, tmp_path)
     first = [line_row(63, log_line(size=10)), line_row(-1, log_line(time=at(90 * DAY), size=1))]
