@@ -37,14 +37,15 @@ def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
 
 
 def numbered(rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a gapless number from 0 within each group; the first column of ``order`` is a 64-bit hash.
+    """Add a gapless number from 0 within each group of non-null keys; ``order`` starts with a 64-bit hash.
 
     The hash's leading bits cut every group into lanes, which are numbered apart and shifted by the
     size of the lanes before them. So no task sees a whole group, and the numbers do not depend on
     how many lanes there are. The rows are read twice, the second time only for their keys.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laned = extend(rows, lane=f"shiftright({order[0]}, {64 - (8 * partitions).bit_length()})")
+    lane_bits = partitions.bit_length() + (0 if by else 3)
+    laned = extend(rows, lane=f"shiftright({order[0]}, {64 - lane_bits})")
     keys = [*by, "lane"]
     group = f"PARTITION BY {quoted(*by)}" if by else ""
     starts = (
@@ -52,7 +53,7 @@ def numbered(rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str]
         .count()
         .select(*keys, *named(lane_start=f"sum(count) OVER ({group} ORDER BY lane) - count"))
     )
-    within = f"row_number() OVER (PARTITION BY {quoted(*keys)} ORDER BY {quoted(*order)})"
-    return extend(join_on(laned, starts, keys), **{name: f"lane_start + {within} - 1"}).drop(
-        "lane", "lane_start"
-    )
+    # The window and the join have the same keys, so the rows are shuffled once.
+    within = extend(laned, in_lane=f"row_number() OVER (PARTITION BY {quoted(*keys)} ORDER BY {quoted(*order)})")
+    shifted = extend(within.join(starts, keys), **{name: "lane_start + in_lane - 1"})
+    return shifted.drop("lane", "lane_start", "in_lane")
