@@ -135,12 +135,31 @@ def _fingerprint_anchors(batches: Batches, min_length: int, anchor_length: int)
     for batch in small_batches(batches, "data"):
         found = []
         for data in batch["data"].to_pylist():
-            anchors, firsts = pick_anchors(data, min_length, anchor_length)
+            anchors, firsts = _thinned(data, *pick_anchors(data, min_length, anchor_length), min_length)
             hashes = [xxh3_64_intdigest(data[at : at + anchor_length]) >> 1 for at in anchors.tolist()]
             found.append((firsts.tolist(), (anchors + anchor_length).tolist(), hashes))
         yield batch["doc_id"], batch["text_hash"], *zip(*found, strict=True)
 
 
+def _thinned(
+    data: bytes, anchors: np.ndarray, firsts: np.ndarray, min_length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Drop most anchors inside periodic text, where every period has one with the very same windows.
+
+    The first and last of such a chain stay, and one per half window between them. Those match each
+    other in full, so they cover the chain, and they match whatever the dropped ones would.
+    """
+    steps, half = np.diff(firsts), max(1, min_length // 2)
+    is_regular = (steps[:-2] == steps[1:-1]) & (steps[1:-1] == steps[2:])
+    candidates = np.flatnonzero(is_regular & (firsts[:-3] // half == firsts[1:-2] // half))
+    dropped = [
+        index + 1
+        for index, start, period in zip(candidates, firsts[candidates].tolist(), steps[candidates].tolist())
+        if data.startswith(data[start : start + 2 * period + min_length - 1], start + period)
+    ]
+    return (np.delete(anchors, dropped), np.delete(firsts, dropped)) if dropped else (anchors, firsts)
+
+
 def _merged(matches: DataFrame) -> DataFrame:
     """``(row, spans)`` with matches that overlap or touch joined."""
     in_order = "PARTITION BY row ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND"
