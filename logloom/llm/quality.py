@@ -32,8 +32,8 @@ class QualityLimits:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.2
-    max_word_distance: float = 0.33
+    max_char_distance: float = 0.28
+    max_word_distance: float = 0.38
 
 
 def language_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
