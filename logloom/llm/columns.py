@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from logloom.functions.sql import extend, named, quoted
-from logloom.operators.joins import join_on
 
 # Tells the rows of a table apart even where ids are null or repeat. Equal rows share one identity.
 IDENTITY = ("doc_id", "text_hash")

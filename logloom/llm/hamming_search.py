@@ -45,7 +45,7 @@ def nearest_codes(
     k: int = 10,
     exclude_self: bool = False,
     shard_rows: int = 500_000,
-    block_rows: int = 20_000,
+    block_rows: int = 200_000,
 ) -> DataFrame:
     """``(query_id, id, distance, rank)``: each query's ``k`` codes of least Hamming distance.
 

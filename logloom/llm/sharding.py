@@ -9,8 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions.draws import random_bits
 from logloom.functions.sql import quoted
 from logloom.llm.columns import numbered, restored, set_aside
+from logloom.sources.filesystem import Location
+from logloom.sources.outputs import replace_output
 from logloom.tasks import ship_package
 
 # The multiplier of the linear congruential generator that the algorithm is defined with.
@@ -40,14 +43,20 @@ def with_shard(rows: DataFrame, shards: int, key: str = "doc_id", name: str = "s
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """Add ``shard`` and ``slot``, the row's gapless position from 0 within its shard.
 
-    Slots follow the key's hash, so a shard is shuffled and repeatable. Rows of equal key, null
-    included, take neighbouring slots in any order. No other column is looked at.
+    Slots follow a hash of ``doc_id``. So a shard is shuffled and repeatable, and a key with many rows,
+    such as a source, is numbered by many tasks. Rows of equal id, null included, take neighbouring
+    slots in any order. No other column is looked at.
     """
-    keyed = set_aside(rows, key=quoted(key), key_hash=f"xxhash64({quoted(key)})")
-    slotted = numbered(with_shard(keyed, shards, "key"), "slot", ["shard"], ["key_hash", "key"])
+    keyed = set_aside(rows, key=quoted(key), doc_id="doc_id", order_hash=random_bits("doc_id", "slot", 0))
+    slotted = numbered(with_shard(keyed, shards, "key"), "slot", ["shard"], ["order_hash", "doc_id"])
     return restored(slotted, "shard", "slot")
 
 
+def write_shards(rows: DataFrame, shards: int, output: Location, key: str = "doc_id") -> None:
+    """Write the rows as Parquet, in a folder ``shard=<number>`` each, in place of earlier output."""
+    replace_output(with_shard(rows, shards, key), output, "parquet", partition_by="shard")
+
+
 def rows_to_move(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
     """The rows that another number of shards displaces, with their ``shard`` and ``new_shard``."""
     both = with_shard(with_shard(rows, shards, key), new_shards, key, "new_shard")

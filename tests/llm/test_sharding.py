@@ -5,8 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from logloom.llm.sharding import assign_shards, jump_hash, rows_to_move
-from tests.builders import tuples
+from logloom.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
+from tests.builders import rows_on_disk, tuples
 from tests.llm.corpora import assert_extras_pass_through, documents, odd_documents, odd_rows, records
 
 
@@ -30,12 +30,23 @@ def test_an_added_shard_takes_its_share_and_nothing_else_moves(spark):
 
 
 def test_shards_are_even_and_slots_do_not_depend_on_partitions(spark, configure):
-    placed = tuples(assign_shards(spark.range(8_000), 4, key="id"))
+    docs = spark.range(8_000).toDF("doc_id")
+    placed = tuples(assign_shards(docs, 4))
     sizes = Counter(shard for _, shard, _ in placed)
     assert sorted(sizes.values()) == pytest.approx([2_000] * 4, rel=0.1)
     assert {row[1:] for row in placed} == {(shard, slot) for shard in sizes for slot in range(sizes[shard])}
     configure("spark.sql.shuffle.partitions", 37)
-    assert tuples(assign_shards(spark.range(8_000).repartition(5), 4, key="id")) == placed
+    assert tuples(assign_shards(docs.repartition(5), 4)) == placed
+
+
+def test_a_hot_key_stays_in_one_shard_but_is_numbered_by_many_tasks(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = spark.range(3_000).selectExpr("id AS doc_id", "'web' AS source")
+    spread = assign_shards(docs, 4, key="source").selectExpr("shard", "spark_partition_id() AS task").distinct()
+    [shard] = {shard for shard, _ in tuples(spread)}
+    assert len(tuples(spread)) > 2
+    write_shards(docs, 4, tmp_path, key="source")
+    assert rows_on_disk(tmp_path / f"shard={shard}") == 3_000
 
 
 def test_odd_rows_each_get_a_slot_of_their_own(spark):
