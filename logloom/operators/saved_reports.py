@@ -6,10 +6,13 @@ from logloom.functions.sql import extend, named
 from logloom.functions.times import parse_rfc3339
 from logloom.sources.scratch import materialize_and_measure
 
-# The report's members. Values are variants, so that a mistyped one is seen instead of converted.
-_LENIENT_SCHEMA = """STRUCT<
-    ips VARIANT, totalRequests VARIANT, uniqueIps VARIANT, uniqueUserAgents VARIANT,
-    timeRange VARIANT, processingStats VARIANT>"""
+# The report's members. The leaves are variants, so that a mistyped one is seen instead of converted.
+# List entries stay JSON text and are read one by one, so that a mistyped entry spoils only itself.
+_REPORT_SCHEMA = """STRUCT<
+    ips ARRAY<STRING>, totalRequests VARIANT, uniqueIps VARIANT, uniqueUserAgents VARIANT,
+    timeRange STRUCT<start VARIANT, end VARIANT>,
+    processingStats STRUCT<fileSize VARIANT, parseErrors VARIANT>>"""
+_ENTRY_SCHEMA = "STRUCT<key VARIANT, hits VARIANT>"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 # What older reports show as the time of a log without requests.
 _NO_TIME = "0001-01-01T00:00:00Z"
@@ -18,13 +21,13 @@ _NO_TIME = "0001-01-01T00:00:00Z"
 def parse_saved_reports(saved: DataFrame) -> DataFrame:
     """Add ``readable`` and the typed figures of the column ``report_text``.
 
-    A text is readable if it is one JSON object with an integer ``totalRequests``. A member that is
-    absent or of another type gives null, and so does every member of an unreadable text.
+    A text is readable if it is one JSON object with an integer ``totalRequests``, however large. A
+    member that is absent, of another type or beyond 64 bits gives null, and so does every member of
+    an unreadable text. Unknown members do not matter, even if they repeat.
     """
 
     def instant(member: str) -> str:
-        text = _typed(_member("report.timeRange", member), "STRING")
-        return parse_rfc3339(f"nullif({text}, '{_NO_TIME}')")
+        return parse_rfc3339(f"nullif({_typed(f'report.timeRange.{member}', 'STRING')}, '{_NO_TIME}')")
 
     return extend(
         _with_report(saved),
@@ -32,15 +35,14 @@ def parse_saved_reports(saved: DataFrame) -> DataFrame:
         total_requests=_typed("report.totalRequests", "BIGINT"),
         unique_ips=_typed("report.uniqueIps", "BIGINT"),
         unique_user_agents=_typed("report.uniqueUserAgents", "BIGINT"),
-        file_size=_typed(_member("report.processingStats", "fileSize"), "BIGINT"),
-        parse_errors=_typed(_member("report.processingStats", "parseErrors"), "BIGINT"),
+        file_size=_typed("report.processingStats.fileSize", "BIGINT"),
+        parse_errors=_typed("report.processingStats.parseErrors", "BIGINT"),
         start_ts=instant("start"),
         end_ts=instant("end"),
-        _entries="try_cast(report.ips AS ARRAY<VARIANT>)",
-        ip_entries="array_size(_entries)",
-        first_ip=_typed(_member("get(_entries, 0)", "key"), "STRING"),
-        first_ip_hits=_typed(_member("get(_entries, 0)", "hits"), "BIGINT"),
-    ).drop("report")
+        ip_entries="array_size(listed)",
+        first_ip="get(listed, 0).ip",
+        first_ip_hits="get(listed, 0).hits",
+    ).drop("report", "listed")
 
 
 def client_hit_bounds(saved: DataFrame) -> DataFrame:
@@ -48,54 +50,53 @@ def client_hit_bounds(saved: DataFrame) -> DataFrame:
 
     A client that a full list leaves out had at most the hits of that list's last entry, its floor.
     So the upper bound is the client's listed hits, plus all floors, less the floors of the lists
-    that do have the client. No client is ever paired with the reports that lack it.
+    that do have the client. No client is ever paired with the reports that lack it. A bound beyond
+    64 bits is null.
     """
-    entry = f"""named_struct('ip', {_typed(_member("entry", "key"), "STRING")},
-                             'hits', {_typed(_member("entry", "hits"), "BIGINT")})"""
     lists = extend(
         _with_report(saved.where("is_desc")),
-        _all=f"transform(try_cast(report.ips AS ARRAY<VARIANT>), entry -> {entry})",
-        entries="filter(_all, entry -> entry.ip IS NOT NULL AND entry.hits IS NOT NULL)",
-        floor="IF(array_size(entries) >= top_n, array_min(entries.hits), 0)",
+        entries="filter(listed, entry -> entry.ip IS NOT NULL AND entry.hits IS NOT NULL)",
+        floor="IF(array_size(entries) >= top_n, array_min(entries.hits), 0)::DECIMAL(20)",
     )
     lists, total = materialize_and_measure(
-        lists.select("report_id", "floor", "entries"), floors="coalesce(sum(floor), 0)"
+        lists.select("report_id", "floor", "entries"), floors="string(coalesce(sum(floor), 0))"
     )
     return (
         lists.selectExpr("report_id", "floor", "inline(entries)")
         .groupBy("ip", "report_id", "floor")
-        .agg(*named(hits="sum(hits)"))
+        .agg(*named(hits="sum(hits::DECIMAL(20))"))
         .groupBy("ip")
         .agg(
             *named(
                 report_count="count(*)",
-                hits_min="sum(hits)",
-                hits_max=f"sum(hits - floor) + {total['floors']}",
+                hits_min="try_cast(sum(hits) AS BIGINT)",
+                hits_max=f"try_cast(sum(hits - floor) + {total['floors']} AS BIGINT)",
             )
         )
     )
 
 
 def _with_report(saved: DataFrame) -> DataFrame:
-    """Add ``report``, the members of a readable text, or null.
+    """Add ``report``, the members of a readable text, and its ``listed`` clients ``(ip, hits)``; or null.
 
     Spark's JSON reader ignores whatever follows the first value. So the text is read as the first
     element of an array, and is whole only if the second and last is a marker made from its hash.
     """
     wrapped = """concat('[', report_text, ', {"totalRequests": "', md5(report_text), '"}]')"""
-    marker = _typed("get(_values, 1).totalRequests", "STRING")
-    total = _typed("get(_values, 0).totalRequests", "BIGINT")
-    is_readable = f"array_size(_values) = 2 AND {marker} = md5(report_text) AND {total} IS NOT NULL"
+    is_whole = f"array_size(_values) = 2 AND {_typed('get(_values, 1).totalRequests', 'STRING')} = md5(report_text)"
+    has_total = """schema_of_variant(get(_values, 0).totalRequests) != 'STRING'
+        AND _as_written.totalRequests RLIKE '^-?[0-9]+$'"""
+    # A string that spells an object reads like one, but is written with its quotes escaped.
+    members = f"IF(contains(_as_written.ips, text), from_json(text, '{_ENTRY_SCHEMA}', {_STRICT_JSON}), NULL)"
+    entry = f"struct({_typed('entry.key', 'STRING')} AS ip, {_typed('entry.hits', 'BIGINT')} AS hits)"
     return extend(
         saved,
-        _values=f"from_json({wrapped}, 'ARRAY<{_LENIENT_SCHEMA}>', {_STRICT_JSON})",
-        report=f"IF({is_readable}, get(_values, 0), NULL)",
+        _values=f"from_json({wrapped}, 'ARRAY<{_REPORT_SCHEMA}>', {_STRICT_JSON})",
+        _as_written="from_json(report_text, 'ips STRING, totalRequests STRING')",
+        report=f"IF({is_whole} AND {has_total}, get(_values, 0), NULL)",
+        listed=f"transform(transform(report.ips, text -> {members}), entry -> {entry})",
     )
 
 
-def _member(variant: str, name: str) -> str:
-    return f"variant_get({variant}, '$.{name}')"
-
-
 def _typed(variant: str, sql_type: str) -> str:
     return f"IF(schema_of_variant({variant}) = '{sql_type}', try_cast({variant} AS {sql_type}), NULL)"

@@ -230,9 +230,9 @@ def _instant_sql(path: str) -> str:
     return f"try_cast(nullif({text}, '0001-01-01T00:00:00Z') AS TIMESTAMPTZ)"
 
 
-_DOCUMENTS_SQL = f"""
+_DOCUMENTS_SQL = """
 WITH documents AS (
-    SELECT *, IF({_integer_sql("parsed", "totalRequests")} IS NULL, NULL, parsed) AS doc
+    SELECT *, IF(json_type(parsed, '$.totalRequests') IN ('BIGINT', 'UBIGINT'), parsed, NULL) AS doc
     FROM (SELECT *, try_cast(report_text AS JSON) AS parsed FROM saved_reports))"""
 
 SAVED_REPORTS_LOAD_SQL = f"""{_DOCUMENTS_SQL}
