@@ -16,8 +16,10 @@ from logloom.sources.scratch import materialize
 _WEEK_HOURS = 168
 # Hour 0 began on a Thursday.
 _IS_WEEKEND = f"pmod(hour + 72, {_WEEK_HOURS}) >= 120"
-# In a forecast, a week this old counts a quarter as much as a new one.
-_FADING_WEEKS = 8
+# In a forecast, each week counts this much of the week after it.
+_WEEKLY_FADING = 0.85
+# A site's history starts after its last silence of more than this many weeks.
+_LONGEST_PAUSE_WEEKS = 52
 
 _OVER_SITE = "OVER (PARTITION BY site)"
 # An hour's peers have the same hour of day and the same kind of day.
@@ -66,28 +68,27 @@ def _hourly_hits(requests: DataFrame) -> DataFrame:
 def _typical_week(requests: DataFrame, first_hour: int) -> DataFrame:
     """The week from ``first_hour`` with its ``actual_hits``, and the ``typical`` hits of earlier weeks.
 
-    Recent and busy weeks count most, so a stray early timestamp does not add years of silence.
+    A week's weight follows from its age alone, and silent weeks count as zeros. Requests from before a
+    silence of over a year are taken for a reset clock, and do not add decades of such weeks.
     """
     last_hour = first_hour + _WEEK_HOURS - 1
-    hourly = materialize(_hourly_hits(requests).where(f"site IS NOT NULL AND hour <= {last_hour}"))
-    over_week = "OVER (PARTITION BY site, age)"
-    aged = extend(hourly, age=f"({last_hour} - hour) div {_WEEK_HOURS}")
-    weighted = extend(
-        aged,
-        weight=f"IF(age > 0, sum(hits) {over_week} / pow(1 + age / {_FADING_WEEKS}, 2), 0)",
-        week_rows=f"count(*) {over_week}",
-    )
-    folded = weighted.groupBy("site", *named(hour=f"hour + age * {_WEEK_HOURS}")).agg(
+    hourly = _hourly_hits(requests).where(f"site IS NOT NULL AND hour <= {last_hour}")
+    aged = materialize(extend(hourly, age=f"({last_hour} - hour) div {_WEEK_HOURS}"))
+    folded = aged.groupBy("site", *named(hour=f"hour + age * {_WEEK_HOURS}")).agg(
         *named(
-            weighted_hits="sum(weight * hits)",
-            # Over a site, these add up to the weights of its weeks, each once.
-            weight_part="sum(weight / week_rows)",
+            weighted_hits=f"sum(IF(age > 0, pow({_WEEKLY_FADING}, age - 1) * hits, 0))",
             actual_hits="sum(IF(age = 0, hits, 0))",
         )
     )
+    busy_weeks = aged.where("age > 0").select("site", "age").distinct()
+    paused = extend(busy_weeks, pause="lead(age) OVER (PARTITION BY site ORDER BY age) - age - 1")
+    history = (
+        paused.where(f"(pause <= {_LONGEST_PAUSE_WEEKS}) IS NOT TRUE")
+        .groupBy("site")
+        .agg(*named(all_weights=f"(1 - pow({_WEEKLY_FADING}, min(age))) / (1 - {_WEEKLY_FADING})"))
+    )
     week = fill_span(folded, ["site"], "hour", first_hour, last_hour)
-    typical = extend(week, typical=f"try_divide(weighted_hits, sum(weight_part) {_OVER_SITE})")
-    return typical.where("typical IS NOT NULL")
+    return extend(week.join(history, "site"), typical="weighted_hits / all_weights")
 
 
 def _denoised(week: DataFrame) -> DataFrame:

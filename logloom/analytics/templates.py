@@ -1,5 +1,9 @@
-"""Finding the recurring shapes in text: routes among paths, and patterns among malformed lines."""
+"""Finding the recurring shapes in text: routes among paths, and patterns among malformed lines.
 
+What is kept apart and what is merged never depends on how much other traffic there is.
+"""
+
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,8 +14,9 @@ from logloom.functions.sql import extend, literal, named
 from logloom.functions.text import tokens
 from logloom.functions.times import LOG_TIME_PATTERN
 from logloom.functions.urls import request_path
-from logloom.operators.joins import join_on, with_share
-from logloom.sources.scratch import materialize, materialize_and_measure
+from logloom.operators.joins import join_on
+from logloom.operators.ranking import top_per_group
+from logloom.sources.scratch import materialize
 
 _EXTENSION = r"(?:\.[A-Za-z][A-Za-z0-9]{0,4})?\z"
 # Path segments that are variable by their looks alone: numbers, long hex ids and numbered slugs.
@@ -23,11 +28,13 @@ _ANY_SEGMENT_MASK = {rf"(?s)\A(?!\{{id\}}).+?(?={_EXTENSION})": "{slug}"}
 
 # Paths that agree in these columns are compared position by position.
 _FAMILY = ("site", "section", "depth")
+# Among many slugs, a word that is served this many times as often as the typical one is no slug.
+_STANDS_OUT = 100
 
 # The variable parts of a line, masked in this order.
 _LINE_MASKS = {
     r'"[A-Z]+ +[^ "]+ +HTTP/[\d.]+"': "<request>",
-    r'"[A-Z]+\s[^"]*\sHTTP/[\d.]+"': "<odd-request>",
+    r'"[A-Za-z]+\s[^"]*\sHTTP/[\d.]+"': "<odd-request>",
     r'"[^"]*"': "<quoted>",
     r'"[^"]*\z': "<cut-quote>",
     rf"(?<![^ ]){LOG_TIME_PATTERN}(?![^ ])": "<time>",
@@ -40,28 +47,49 @@ _LINE_MASKS = {
 }
 # What is left of a masked line when its free words are all alike.
 _WORD_MASK = {r"(?<![^ ])(?:-|(?!<[a-z-]+>(?![^ ]))[\p{L}\p{M}<>@._'-]+)(?![^ ])": "w"}
+# The masks that make up a line's skeleton. A line with one of the first three is a damaged request.
+_REQUEST_MARKS = "time|request|odd-request"
+_SKELETON_MARKS = f"{_REQUEST_MARKS}|quoted|cut-quote|tab|control"
+
+_LINE_MEASURES = {
+    "line_count": "sum(line_count)",
+    "first_shipped_at": "min(first_shipped_at)",
+    "last_shipped_at": "max(last_shipped_at)",
+    "example_line": "min(example_line)",
+}
 
 
-def route_templates(
-    requests: DataFrame, traffic_share: float = 0.0005, path_share: float = 0.2
-) -> DataFrame:
+def route_templates(requests: DataFrame, max_words: int = 30, path_share: float = 0.2) -> DataFrame:
     """Learn each site's routes, like ``/forum/thread/{id}/{slug}``, and count their traffic.
 
     Segments that look like ids become placeholders at once; the rest is learned from the site's own
-    paths. A first segment stays if it has ``traffic_share`` of the site's successful requests, which
-    folds away what scanners make up. A later segment stays if it has that share of all requests, and
-    ``path_share`` of the distinct paths with the same section and depth. Every request lies in one route.
+    paths. A word is *served* if it was answered without an error twice or more, and more often than
+    not, which rules out what scanners make up. A served word keeps its name if at most ``max_words``
+    are served in its place, or if it is among that many which stand out from a crowd of slugs. So
+    does a word that ``path_share`` of the distinct paths of its section and depth have there. Every
+    request lies in one route.
     """
+    counted = requests.groupBy("site", *named(path=request_path("uri"))).agg(
+        *named(hits="count(*)", errors=f"count_if({ANY_ERROR})", bytes="sum(resp_bytes)")
+    )
     paths = materialize(
-        requests.groupBy("site", *named(path=request_path("uri"))).agg(
-            *named(hits="count(*)", errors=f"count_if({ANY_ERROR})", bytes="sum(resp_bytes)")
-        )
+        extend(counted, segments=f"transform(split(path, '/'), part -> {_masked('part', _SEGMENT_MASKS)})")
+    )
+    headed = extend(paths, segment="get(segments, 1)")
+    sections = extend(_fixed_words(headed, ["site"], max_words, path_share), is_fixed="true")
+    placed = materialize(
+        extend(
+            join_on(headed, sections, ["site", "segment"], "left"),
+            section=f"IF(is_fixed, segment, {_masked('segment', _ANY_SEGMENT_MASK)})",
+            depth="size(segments)",
+        ).drop("segment", "is_fixed")
     )
-    placed = materialize(_with_family(paths, traffic_share))
-    known = join_on(placed, _fixed_words(placed, traffic_share, path_share), _FAMILY, "left")
+    uses = placed.selectExpr(*_FAMILY, "hits", "errors", "posexplode(segments) AS (position, segment)")
+    fixed = _fixed_words(uses, [*_FAMILY, "position"], max_words, path_share).groupBy(*_FAMILY)
+    known = join_on(placed, fixed.agg(*named(words="collect_list(struct(position, segment))")), _FAMILY, "left")
     route_segments = f"""transform(segments, (segment, position) -> CASE
         WHEN position = 1 THEN section
-        WHEN array_contains(fixed_words, struct(position, segment)) THEN segment
+        WHEN array_contains(words, struct(position, segment)) THEN segment
         ELSE {_masked("segment", _ANY_SEGMENT_MASK)} END)"""
     return known.groupBy("site", *named(route=f"array_join({route_segments}, '/')")).agg(
         *named(
@@ -74,84 +102,98 @@ def route_templates(
     )
 
 
-def reject_patterns(rejects: DataFrame, min_share: float = 0.005) -> DataFrame:
+def reject_patterns(rejects: DataFrame, min_lines: int = 20, formats_per_skeleton: int = 5) -> DataFrame:
     """Cluster malformed lines into recurring patterns, to reveal foreign log formats and faults.
 
-    Addresses, times, numbers and quoted text are masked. Lines with the same reject reason and the
-    same masks and punctuation form a cluster; its ``pattern`` keeps the words that all of them share
-    and shows ``<*>`` for the others. Clusters of one line or under ``min_share`` of the rejects are
-    counted as ``(other)`` under their reason, so ``line_count`` adds up to all rejected lines.
+    Addresses, times, numbers and quoted text are masked. Lines with the same reject reason and the same
+    *skeleton* (the kinds of masks in order, and any bracket that opens the line) form a cluster, which
+    merges the many spellings of one fault. Among foreign lines, the most frequent exact layouts with
+    at least ``min_lines`` get clusters of their own. A ``pattern`` keeps the words that all its lines
+    share and shows ``<*>`` for the others. Only a line that is like no other counts as ``(other)``, so
+    ``line_count`` adds up to all rejected lines.
     """
-    cluster = ["reject_reason", "shape"]
-    measures = {
-        "line_count": "sum(line_count)",
-        "first_shipped_at": "min(first_shipped_at)",
-        "last_shipped_at": "max(last_shipped_at)",
-        "example_line": "min(example_line)",
-    }
     lines = rejects.select(
         "reject_reason",
         *named(
-            words=tokens(_masked("raw_line", _LINE_MASKS)),
+            text=f"array_join({tokens(_masked('raw_line', _LINE_MASKS))}, ' ')",
             line_count="1L",
             first_shipped_at="shipped_at",
             last_shipped_at="shipped_at",
             example_line="raw_line",
         ),
     )
-    texts, total = materialize_and_measure(
+    is_foreign = f"text NOT RLIKE '<(?:{_REQUEST_MARKS})>'"
+    marks = f"array_join(array_distinct(regexp_extract_all(text, '<(?:{_SKELETON_MARKS})>', 0)), '')"
+    texts = materialize(
         extend(
-            lines.groupBy("reject_reason", "words").agg(*named(**measures)),
-            shape=f"md5({_masked('array_join(words, chr(32))', _WORD_MASK)})",
-        ),
-        lines="coalesce(sum(line_count), 0)",
-    )
-    patterns = (
-        texts.selectExpr(*cluster, "posexplode(words) AS (position, word)")
-        .groupBy(*cluster, "position")
-        .agg(*named(word="IF(min(word) = max(word), min(word), '<*>')"))
-        .groupBy(*cluster)
-        .agg(*named(text="array_join(sort_array(collect_list(struct(position, word))).word, ' ')"))
+            lines.groupBy("reject_reason", "text").agg(*named(**_LINE_MEASURES)),
+            skeleton=f"concat(IF({is_foreign} AND left(text, 1) IN ('[', '{{', '('), left(text, 1), ''), {marks})",
+            layout=f"IF({is_foreign}, md5({_masked('text', _WORD_MASK)}), NULL)",
+        )
     )
-    recurs = f"line_count >= {max(2.0, min_share * total['lines'])!r}D"
+    family = ["reject_reason", "skeleton"]
+    layouts = texts.where("layout IS NOT NULL").groupBy(*family, "layout").agg(*named(size="sum(line_count)"))
+    formats = top_per_group(layouts.where(f"size >= {min_lines}"), formats_per_skeleton, family, ["-size", "layout"])
+    cluster = [*family, "rank"]
+    clustered = extend(join_on(texts, formats, [*family, "layout"], "left"), words=tokens("text"))
+    totals = clustered.groupBy(*cluster).agg(*named(**_LINE_MEASURES))
+    pattern = "IF(line_count > 1, coalesce(shared_text, '(blank)'), '(other)')"
     return (
-        texts.groupBy(*cluster)
-        .agg(*named(**measures))
-        .join(patterns, cluster, "left")
-        .groupBy("reject_reason", *named(pattern=f"IF({recurs}, coalesce(text, '(blank)'), '(other)')"))
-        .agg(*named(**measures))
+        join_on(totals, _shared_text(clustered, cluster), cluster, "left")
+        .groupBy("reject_reason", *named(pattern=pattern))
+        .agg(*named(**_LINE_MEASURES))
     )
 
 
-def _with_family(paths: DataFrame, traffic_share: float) -> DataFrame:
-    """Add each path's masked ``segments``, its family, and its share of the site's ``traffic``."""
-    masked = extend(
-        with_share(paths, "hits", ["site"]).withColumnRenamed("share", "traffic"),
-        segments=f"transform(split(path, '/'), segment -> {_masked('segment', _SEGMENT_MASKS)})",
-        head="get(segments, 1)",
+def _fixed_words(uses: DataFrame, place: Sequence[str], max_words: int, path_share: float) -> DataFrame:
+    """The values of ``segment`` that keep their name in each ``place``, given one row per distinct path."""
+    words = extend(
+        uses.groupBy(*place, "segment").agg(*named(paths="count(*)", good="sum(hits - errors)", bad="sum(errors)")),
+        served="IF(good >= 2 AND good > bad, good, NULL)",
     )
-    heads = masked.groupBy("site", "head").agg(*named(served="sum(hits - errors)"))
-    sections = with_share(heads, "served", ["site"]).where(f"share >= {traffic_share}")
-    return extend(
-        join_on(masked, sections, ["site", "head"], "left"),
-        section=f"IF(share IS NULL, {_masked('head', _ANY_SEGMENT_MASK)}, head)",
-        depth="size(segments)",
-    ).drop("head", "served", "share")
-
-
-def _fixed_words(paths: DataFrame, traffic_share: float, path_share: float) -> DataFrame:
-    """Each family's list of the segments that stay: at most ``1 / path_share`` per position."""
-    uses = (
-        paths.selectExpr(*_FAMILY, "traffic", "posexplode(segments) AS (position, segment)")
-        .groupBy(*_FAMILY, "position", "segment")
-        .agg(*named(paths="count(*)", traffic="sum(traffic)"))
+    crowds = words.groupBy(*place).agg(
+        *named(all_paths="sum(paths)", rivals="count_if(good > bad)", typical="exp(avg(ln(nullif(good, 0))))")
     )
-    return (
-        with_share(uses, "paths", [*_FAMILY, "position"])
-        .where(f"share >= {path_share} AND traffic >= {traffic_share}")
-        .groupBy(*_FAMILY)
-        .agg(*named(fixed_words="collect_list(struct(position, segment))"))
+    compared = join_on(words, crowds, place)
+    named_routes = compared.where(f"served >= IF(rivals <= {max_words}, 0, {_STANDS_OUT} * typical)")
+    structural = compared.where(f"paths >= {path_share} * all_paths AND (paths > 1 OR good > 0)")
+    leaders = top_per_group(named_routes, max_words, place, ["-served", "segment"])
+    return leaders.select(*place, "segment").union(structural.select(*place, "segment")).distinct()
+
+
+def _shared_text(texts: DataFrame, cluster: Sequence[str]) -> DataFrame:
+    """What the ``words`` of each cluster's texts have in common.
+
+    Texts of unequal length are aligned at their start as far as they agree, and at their end from there.
+    """
+    both_ways = extend(
+        texts.selectExpr(*cluster, "size(words) AS length", "posexplode(arrays_zip(words, reverse(words)))"),
+        front="col.words",
+        back="col.`1`",
+    )
+    agreed = {end: f"IF(min({end}) = max({end}), min({end}), '<*>')" for end in ("front", "back")}
+    lengths = {"shortest": "min(length)", "longest": "max(length)"}
+    columns = (
+        both_ways.groupBy(*cluster, "pos")
+        .agg(*named(**agreed, **lengths))
+        .groupBy(*cluster)
+        .agg(
+            *named(
+                words="sort_array(collect_list(struct(pos, front, back)))",
+                shortest="min(shortest)",
+                longest="max(longest)",
+            )
+        )
+    )
+    aligned = extend(
+        columns,
+        _opening="int(least(array_position(array_append(words.front, '<*>'), '<*>') - 1, shortest))",
+        _ends="""concat(slice(words.front, 1, _opening), array('<*>'),
+                        reverse(slice(words.back, 1, shortest - _opening)))""",
+        shared_text=r"""regexp_replace(
+            array_join(IF(shortest = longest, words.front, _ends), ' '), r'(?<=<\*>) <\*>', '')""",
     )
+    return aligned.select(*cluster, "shared_text")
 
 
 def _masked(text: str, masks: dict[str, str]) -> str:

@@ -67,8 +67,11 @@ def test_clients_that_all_behave_alike_form_one_group(spark):
     assert tuples(behaviour.client_clusters(requests).select("cluster")) == [(0,)] * 3
 
 
-def test_the_forecast_beats_last_week_and_the_mean_without_seeing_the_future(spark, large_dir):
-    requests = site_requests(spark, large_dir)
+@pytest.mark.parametrize(("tables", "of_the_means_error"), [("sample_dir", 1.0), ("large_dir", 0.8)])
+def test_the_forecast_beats_last_week_and_the_mean_without_seeing_the_future(
+    spark, request, tables, of_the_means_error
+):
+    requests = site_requests(spark, request.getfixturevalue(tables))
     forecast = tuples(seasonality.traffic_forecast(requests, FORECAST_CUTOFF))
     sites = sorted({site for site, *_ in forecast})
     hits = np.zeros((len(sites), 4 * WEEK))
@@ -79,7 +82,7 @@ def test_the_forecast_beats_last_week_and_the_mean_without_seeing_the_future(spa
     assert (actual == future).all() and (predicted >= 0).all()
     error = ((predicted - future) ** 2).sum()
     assert error < 0.6 * ((past[:, -WEEK:] - future) ** 2).sum()
-    assert error < 0.8 * ((past.mean(axis=1, keepdims=True) - future) ** 2).sum()
+    assert error < of_the_means_error * ((past.mean(axis=1, keepdims=True) - future) ** 2).sum()
 
     blind = seasonality.traffic_forecast(requests.where(F.col("ts") < FORECAST_CUTOFF), FORECAST_CUTOFF)
     assert [row[3] for row in tuples(blind)] == pytest.approx(predicted.ravel())
@@ -95,6 +98,13 @@ def test_steady_traffic_is_forecast_as_steady_despite_a_reset_clock(spark):
         seasonality.traffic_forecast(steady, datetime(2024, 3, 4))
 
 
+def test_silent_weeks_count_as_zeros_in_the_forecast(spark):
+    ten_an_hour = f"timestamp_seconds({int(START.timestamp())} + id * 360) AS ts"
+    busy_week = spark.range(-3 * WEEK * 10, -2 * WEEK * 10).selectExpr("'a' AS site", ten_an_hour)
+    forecast = [row[3] for row in tuples(seasonality.traffic_forecast(busy_week, START))]
+    assert forecast == pytest.approx([10 * 0.85**2 / (1 + 0.85 + 0.85**2)] * WEEK)
+
+
 def test_a_sharp_nightly_peak_is_forecast_in_full(spark):
     nightly = [("a", at(-day * 86_400 + 3 * 3_600)) for day in range(1, 15)] * 40
     requests = frame(spark, "site STRING, ts TIMESTAMP", nightly)
@@ -123,6 +133,20 @@ def test_routes_replace_ids_and_slugs_and_keep_fixed_words(spark):
     }
 
 
+def test_a_served_route_keeps_its_name_however_busy_the_others_are(spark):
+    word = "translate(string(id % 5000), '0123456789', 'ghijklmnop')"
+    uri = f"""CASE WHEN id < 3 THEN '/checkout' WHEN id < 6 THEN '/shop/terms'
+        WHEN id < 5006 THEN '/user/' || {word} WHEN id < 5200 THEN '/user/login' ELSE '/shop/cart' END"""
+    requests = spark.range(1_000_000).selectExpr("'a' AS site", f"{uri} AS uri", "200 AS status", "1L AS resp_bytes")
+    assert dict(tuples(templates.route_templates(requests).select("route", "hits"))) == {
+        "/checkout": 3,
+        "/shop/terms": 3,
+        "/user/{slug}": 5_000,
+        "/user/login": 194,
+        "/shop/cart": 994_800,
+    }
+
+
 def test_every_request_lies_in_one_route(spark, any_dir):
     routes = content.route_templates(spark, any_dir).groupBy("site").agg(F.sum("hits").alias("hits"))
     assert tuples(routes) == tuples(site_requests(spark, any_dir).groupBy("site").count())
@@ -143,6 +167,20 @@ def test_reject_patterns_keep_shared_words_and_mask_the_rest(spark):
     ]
 
 
+def test_foreign_formats_keep_their_patterns_beside_any_number_of_other_rejects(spark):
+    # Two foreign log formats and three spellings of a bad address, made up for this test.
+    address = "elt(int(id % 3) + 1, 'relay.example', '10.0.0.1, 10.0.0.2', '[::1]:80')"
+    line = f"""CASE WHEN id < 1000 THEN 'worker ' || id || ' lost its backend' WHEN id < 1030 THEN 'disk=full'
+        WHEN id < 1090 THEN {address} || '{log_line("")}' ELSE '' END"""
+    lines = spark.range(250_000).selectExpr(f"{line} AS raw_line", "timestamp_seconds(id) AS shipped_at")
+    assert dict(tuples(templates.reject_patterns(rejected_lines(lines)).select("pattern", "line_count"))) == {
+        "worker <n> lost its backend": 1_000,
+        "disk=full": 30,
+        "<*> - - <time> <request> <n> <n> <quoted> <quoted>": 60,
+        "(blank)": 248_910,
+    }
+
+
 def test_every_rejected_line_lies_in_one_of_a_few_patterns(spark, any_dir):
     counts = [row.line_count for row in loads.reject_patterns(spark, any_dir).collect()]
     assert sum(counts) == rejected_lines(load_table(spark, any_dir, "access_lines")).count()
