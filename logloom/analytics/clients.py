@@ -7,14 +7,20 @@ day or path before anything looks at a client as a whole.
 from pyspark.sql import DataFrame
 
 from logloom.functions.numbers import ANY_ERROR, CLIENT_ERROR
-from logloom.functions.sql import extend, literal, named
-from logloom.functions.text import ascii_lower, first_token
+from logloom.functions.sql import extend, literal, literals, named
+from logloom.functions.text import ascii_lower, first_token, tokens
 from logloom.functions.times import DAY, HOUR, MINUTE, day_date, period, utc_date
 from logloom.functions.urls import request_path
 from logloom.operators.ordered import with_running_total
 from logloom.operators.periods import fill_span
 from logloom.sources.scratch import materialize_and_measure
 
+# Products that many programs list beside their own, from the most telling to the least.
+SHARED_PRODUCTS = (
+    "chrome", "safari", "okhttp", "cfnetwork", "libcurl", "openssl", "zlib", "darwin",
+    "applewebkit", "gecko", "mozilla", "mobile", "version",
+)
+
 
 def client_profiles(requests: DataFrame) -> DataFrame:
     """One row that describes each address, for abuse handling and support. All counts are exact."""
@@ -50,16 +56,28 @@ def client_profiles(requests: DataFrame) -> DataFrame:
 
 
 def agent_families(requests: DataFrame) -> DataFrame:
-    """Traffic per browser, app or crawler: the product name that opens an agent, such as ``curl``.
+    """Traffic per browser, app or crawler, named by the product token that tells it from the others.
 
-    ``versions`` counts the distinct first words of a family. Requests without an agent have a null family.
+    That is the name after ``compatible;`` in a comment, as crawlers give it, or else the last product
+    outside the comments that is not among :data:`SHARED_PRODUCTS`. ``versions`` counts its spellings.
+    Requests without an agent have a null family.
     """
-    labelled = extend(
-        requests, product=first_token("user_agent"), family=ascii_lower("substring_index(product, '/', 1)")
-    )
-    per_client = labelled.groupBy("family", "product", "ip").agg(
+    per_client = requests.groupBy("user_agent", "ip").agg(
         *named(requests="count(*)", bytes="sum(resp_bytes)", errors=f"count_if({ANY_ERROR})")
     )
+
+    def name(product: str) -> str:
+        return ascii_lower(f"substring_index({product}, '/', 1)")
+
+    words = tokens(r"regexp_replace(user_agent, r'\([^()]*\)', ' ')")
+    shared = f"array_position(array({literals(SHARED_PRODUCTS)}), {name('word')})"
+    products = f"transform(filter({words}, word -> contains(word, '/')), (word, at) -> struct(-{shared}, at, word))"
+    crawler = "nullif(regexp_extract(user_agent, '[(;] *compatible; *([^ ;()]+)', 1), '')"
+    per_client = extend(
+        per_client,
+        product=f"coalesce({crawler}, array_max({products}).word, {first_token('user_agent')})",
+        family=name("product"),
+    )
     return per_client.groupBy("family").agg(
         *named(
             hits="sum(requests)",

@@ -31,14 +31,21 @@ def agent_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.agent_families(archived_requests(spark, data_dir))
 
 
-AGENT_FAMILIES_SQL = """
-SELECT translate(regexp_extract(user_agent, '^ *([^ /]*)', 1),
+AGENT_FAMILIES_SQL = rf"""
+WITH labelled AS (
+    SELECT *, regexp_extract_all(regexp_replace(user_agent, '\([^()]*\)', ' ', 'g'), '[^ ]*/[^ ]*') AS products,
+        [coalesce(list_position({list(clients.SHARED_PRODUCTS)}, lower(split_part(x, '/', 1))), 0)
+         FOR x IN products] AS shared,
+        coalesce(nullif(regexp_extract(user_agent, '[(;] *compatible; *([^ ;()]+)', 1), ''),
+            [x FOR x, i IN products IF shared[i] = list_min(shared)][-1],
+            regexp_extract(user_agent, '^ *([^ ]*)', 1)) AS product
+    FROM request_archive)
+SELECT translate(regexp_extract(product, '^[^/]*'),
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS family,
-    count(*) AS hits, count(DISTINCT ip) AS unique_ips,
-    count(DISTINCT regexp_extract(user_agent, '^ *([^ ]*)', 1)) AS versions,
+    count(*) AS hits, count(DISTINCT ip) AS unique_ips, count(DISTINCT product) AS versions,
     coalesce(sum(resp_bytes), 0)::BIGINT AS total_bytes,
     avg((status BETWEEN 400 AND 599)::INT) AS error_share
-FROM request_archive GROUP BY ALL"""
+FROM labelled GROUP BY ALL"""
 
 
 def bandwidth_by_client(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,14 @@ def entry_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENTRY_PAGES_SQL = f"""{SITE_REQUESTS_SQL},
-paused AS (SELECT *, sec - lag(sec) OVER (PARTITION BY ip ORDER BY sec) AS pause FROM page_views),
+paused AS (
+    SELECT *, (site, ip, user_agent) AS visitor, sec - lag(sec) OVER (PARTITION BY visitor ORDER BY sec) AS pause
+    FROM page_views),
 stays AS (
     SELECT first(page ORDER BY ts, request_id) AS page, count(*) AS views, max(sec) - min(sec) AS length
-    FROM (SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY ip ORDER BY sec) AS visit FROM paused)
-    GROUP BY ip, visit)
+    FROM (SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY visitor ORDER BY sec) AS visit
+          FROM paused)
+    GROUP BY visitor, visit)
 SELECT page, count(*) AS visits, avg((views = 1)::INT) AS bounce_rate, avg(views) AS mean_views,
     avg(length) AS mean_seconds
 FROM stays GROUP BY page"""
