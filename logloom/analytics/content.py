@@ -17,7 +17,7 @@ from logloom.functions.urls import (
 )
 from logloom.operators.frequencies import hits_by
 from logloom.operators.joins import join_on, with_share
-from logloom.operators.percentiles import exact_percentiles
+from logloom.operators.percentiles import percentiles_of_counts
 from logloom.operators.ranking import check_limit, top_per_group
 from logloom.sources.scratch import materialize
 
@@ -65,16 +65,28 @@ def path_statistics(requests: DataFrame) -> DataFrame:
     """Every path's traffic, errors, cache hits and exact median and 95th percentile of its size."""
     page = ["site", "path"]
     keyed = extend(requests, path=request_path("uri"))
-    totals = keyed.groupBy(*page).agg(
+    # One scan counts the requests twice over: per client, and per size.
+    counts = materialize(
+        keyed.groupingSets([[*page, "ip"], [*page, "resp_bytes"]], *page, "ip", "resp_bytes").agg(
+            *named(
+                by_size="grouping(ip) = 1",
+                copies="count(*)",
+                errors=f"count_if({ANY_ERROR})",
+                not_modified="count_if(status = 304)",
+            )
+        )
+    )
+    totals = counts.groupBy(*page).agg(
         *named(
-            **_HITS_AND_CLIENTS,
-            errors=f"count_if({ANY_ERROR})",
-            not_modified="count_if(status = 304)",
-            total_bytes="coalesce(sum(resp_bytes), 0)",
+            hits="sum(IF(by_size, copies, 0))",
+            unique_ips="count(ip)",
+            errors="sum(IF(by_size, errors, 0))",
+            not_modified="sum(IF(by_size, not_modified, 0))",
+            total_bytes="coalesce(sum(resp_bytes * copies), 0)",
         )
     )
-    sizes = exact_percentiles(keyed, page, "resp_bytes", median_bytes=50, p95_bytes=95)
-    return join_on(totals, sizes, page, "left")
+    sizes = counts.where("resp_bytes IS NOT NULL").selectExpr(*page, "resp_bytes AS amount", "copies")
+    return join_on(totals, percentiles_of_counts(sizes, page, median_bytes=50, p95_bytes=95), page, "left")
 
 
 def referrer_sources(requests: DataFrame) -> DataFrame:

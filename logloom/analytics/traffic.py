@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 
 from logloom.functions.numbers import SERVER_ERROR
-from logloom.functions.sql import extend, named
+from logloom.functions.sql import extend, literal, named
 from logloom.functions.times import DAY, HOUR, MINUTE, period, period_start, utc_date
-from logloom.operators.joins import join_on
-from logloom.operators.periods import fill_gaps
-from logloom.operators.ranking import top_per_group
+from logloom.operators.frequencies import hits_by
+from logloom.operators.joins import join_on, union_all
+from logloom.operators.periods import fill_span
+from logloom.operators.ranking import check_limit, top_per_group
+from logloom.sources.scratch import materialize, materialize_and_measure
 
 ERROR_WINDOW = 10 * MINUTE
 # A window is bad with at least three server errors that make up a fifth of its requests.
@@ -20,13 +22,20 @@ def status_time_series(requests: DataFrame) -> DataFrame:
     hourly = requests.groupBy("host_id", *named(hour=period("ts", HOUR))).agg(
         *named(hits="count(*)", **classes)
     )
-    last_day = "OVER (PARTITION BY host_id ORDER BY hour ROWS 23 PRECEDING)"
-    return fill_gaps(hourly, ["host_id"], "hour").selectExpr(
+    hourly, span = materialize_and_measure(hourly, first="min(hour)", last="max(hour)")
+    # An hour adds itself to the 24 hours from it on, so no window has to span a server's whole series.
+    trailing = hourly.selectExpr(
+        "host_id",
+        "hits AS day_hits",
+        "hits_5xx AS day_errors",
+        f"explode(sequence(hour, least(hour + 23, {literal(span['last'])}))) AS hour",
+    )
+    return fill_span(union_all([hourly, trailing]), ["host_id"], "hour", **span).selectExpr(
         "host_id",
         f"{period_start('hour', HOUR)} AS hour_start",
         "hits",
         *classes,
-        f"try_divide(sum(hits_5xx) {last_day}, sum(hits) {last_day}) AS error_rate_24h",
+        "try_divide(day_errors, day_hits) AS error_rate_24h",
     )
 
 
@@ -46,10 +55,12 @@ def traffic_rollup(requests: DataFrame) -> DataFrame:
 
 def error_incidents(requests: DataFrame) -> DataFrame:
     """Each site's unbroken runs of bad ten-minute windows, and the clients that got an error."""
-    requests = extend(requests, slot=period("ts", ERROR_WINDOW))
+    # Requests without a server error count under no client.
+    keyed = extend(requests, slot=period("ts", ERROR_WINDOW), affected=f"IF({SERVER_ERROR}, ip, NULL)")
+    counts = materialize(hits_by(keyed, "site", "slot", "affected"))
     bad = (
-        requests.groupBy("site", "slot")
-        .agg(*named(hits="count(*)", server_errors=f"count_if({SERVER_ERROR})"))
+        counts.groupBy("site", "slot")
+        .agg(*named(hits="sum(hits)", server_errors="sum(IF(affected IS NULL, 0, hits))"))
         .where(IS_BAD_WINDOW)
     )
     runs = extend(bad, run="slot - row_number() OVER (PARTITION BY site ORDER BY slot)")
@@ -60,11 +71,11 @@ def error_incidents(requests: DataFrame) -> DataFrame:
         "hits": f"sum(hits) {in_run}",
         "server_errors": f"sum(server_errors) {in_run}",
     }
-    affected = requests.where(SERVER_ERROR).select("site", "slot", "ip").distinct()
+    affected = counts.where("affected IS NOT NULL").drop("hits")
     return (
         join_on(affected, runs.select("site", "slot", *named(**incident)), ["site", "slot"])
         .groupBy("site", *incident)
-        .agg(*named(affected_ips="count(DISTINCT ip)"))
+        .agg(*named(affected_ips="count(DISTINCT affected)"))
     )
 
 
@@ -74,15 +85,17 @@ def host_silences(requests: DataFrame, top: int = 10) -> DataFrame:
     Gaps within a day come from that day's distinct seconds, and the others from each day's first
     and last second, so no task orders a busy server's whole history.
     """
-
-    def gaps(stretches: DataFrame, within: str, first: str, last: str) -> DataFrame:
-        before = f"lag({last}) OVER (PARTITION BY {within} ORDER BY {first})"
-        return stretches.selectExpr("host_id", f"{before} AS start_ts", f"{first} AS end_ts")
-
+    check_limit(top)
     seconds = extend(requests.select("host_id", "ts").distinct(), day=period("ts", DAY))
-    days = seconds.groupBy("host_id", "day").agg(*named(first_ts="min(ts)", last_ts="max(ts)"))
+    ordered = extend(seconds, before="lag(ts) OVER (PARTITION BY host_id, day ORDER BY ts)")
+    gaps = "collect_list(struct(unix_seconds(before) - unix_seconds(ts), before, ts)) FILTER (WHERE before < ts)"
+    days = ordered.groupBy("host_id", "day").agg(
+        *named(first_ts="min(ts)", last_ts="max(ts)", longest=f"slice(sort_array({gaps}), 1, {top})")
+    )
+    linked = extend(days, night_start="lag(last_ts) OVER (PARTITION BY host_id ORDER BY day)")
+    ends = "arrays_zip(array_append(longest.before, night_start), array_append(longest.ts, first_ts))"
     silences = extend(
-        gaps(seconds, "host_id, day", "ts", "ts").union(gaps(days, "host_id", "first_ts", "last_ts")),
+        linked.selectExpr("host_id", f"inline({ends}) AS (start_ts, end_ts)"),
         gap_seconds="unix_seconds(end_ts) - unix_seconds(start_ts)",
     ).where("start_ts IS NOT NULL")
     longest = top_per_group(silences, top, ["host_id"], ["-gap_seconds", "start_ts"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logloom.functions.sql import extend, named
 from logloom.operators.joins import join_on, union_all, with_share
 from logloom.operators.ranking import top_per_group
-from logloom.sources.scratch import materialize, materialize_and_measure
+from logloom.sources.scratch import Workspace, materialize, materialize_and_measure
 
 _HOPS_PER_PASS = 5
 # Most sites are searched to the bottom in this many passes; beyond them, shortcuts pay off.
@@ -37,30 +37,37 @@ def page_rank(
     surfers are who started everywhere and have followed ``k`` links; the score is a weighted sum of
     the terms, with weights that follow from the terms' totals.
     """
-    follows = with_share(edges, "weight", ["src"]).selectExpr("src", "dst", "share")
-    stays = nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
-    moves, size = materialize_and_measure(follows.union(stays), nodes="count_if(src = dst)")
-    state = moves.where("src = dst").selectExpr("dst AS node", "1D AS term_0")
-    if size["nodes"] == 0:
-        return state.withColumnRenamed("term_0", "score")
-
-    passes, totals = [(state, range(1))], [float(size["nodes"])]
-    for first in range(1, iterations + 1, _HOPS_PER_PASS):
-        steps = range(first, min(first + _HOPS_PER_PASS, iterations + 1))
-        for step in steps:
-            terms = {f"term_{k}": f"sum(IF(src = dst, term_{k}, 0))" for k in range(first, step)}
-            terms[f"term_{step}"] = f"{damping}D * sum(share * term_{step - 1})"
-            state = _hop(state, moves).agg(*named(**terms))
-        state, sums = materialize_and_measure(state, **{t: f"sum({t})" for t in terms})
-        passes.append((state, steps))
-        totals += [sums[f"term_{k}"] for k in steps]
-
-    weights = _term_weights(totals)
-    parts = (
-        table.selectExpr("node", " + ".join(f"{weights[k]!r}D * term_{k}" for k in ks) + " AS part")
-        for table, ks in passes
-    )
-    return union_all(parts).groupBy("node").agg(*named(score="sum(part)"))
+    with Workspace() as work:
+        # Names may be long, so the hops work on numbers. Once written, these stay the same.
+        numbered = nodes.select("node", F.monotonically_increasing_id().alias("number"))
+        numbers, size = work.measured_table(numbered, nodes="count(*)")
+        if size["nodes"] == 0:
+            return nodes.selectExpr("node", "1D AS score")
+        for end in ("src", "dst"):
+            edges = edges.join(numbers.toDF(end, "number"), end).drop(end).withColumnRenamed("number", end)
+        follows = with_share(edges, "weight", ["src"])
+        stays = numbers.selectExpr("number AS src", "number AS dst", "0D AS share")
+        moves = work.table(stays.union(follows.select("src", "dst", "share")))
+
+        state = numbers.selectExpr("number AS node", "1D AS term_0")
+        passes, totals = [(state, range(1))], [float(size["nodes"])]
+        for first in range(1, iterations + 1, _HOPS_PER_PASS):
+            steps = range(first, min(first + _HOPS_PER_PASS, iterations + 1))
+            for step in steps:
+                terms = {f"term_{k}": f"sum(IF(src = dst, term_{k}, 0))" for k in range(first, step)}
+                terms[f"term_{step}"] = f"{damping}D * sum(share * term_{step - 1})"
+                state = _hop(state, moves).agg(*named(**terms))
+            state, sums = work.measured_table(state, **{t: f"sum({t})" for t in terms})
+            passes.append((state, steps))
+            totals += [sums[f"term_{k}"] for k in steps]
+
+        weights = _term_weights(totals)
+        parts = (
+            table.selectExpr("node", " + ".join(f"{weights[k]!r}D * term_{k}" for k in ks) + " AS part")
+            for table, ks in passes
+        )
+        scores = union_all(parts).groupBy(*named(number="node")).agg(*named(score="sum(part)"))
+        return materialize(numbers.join(scores, "number").drop("number"))
 
 
 def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:

@@ -1,7 +1,4 @@
-"""Series over numbered periods, such as hours or days since 1970.
-
-A series has one row per period whatever the traffic, so a window over it stays small.
-"""
+"""Series over numbered periods, such as hours or days since 1970."""
 
 from collections.abc import Sequence
 
@@ -11,6 +8,8 @@ from logloom.functions.sql import literal, named
 from logloom.operators.joins import union_all
 from logloom.sources.scratch import materialize_and_measure
 
+_BLOCK = 10_000
+
 
 def fill_gaps(counts: DataFrame, by: Sequence[str], period: str) -> DataFrame:
     """Give every group a row for each period from the table's first to its last.
@@ -25,10 +24,11 @@ def fill_span(
     counts: DataFrame, by: Sequence[str], period: str, first: int | None, last: int | None
 ) -> DataFrame:
     """As :func:`fill_gaps`, for a span that the caller names. Rows outside of it stay."""
-    # The groups are few but grow into long series, so they must not be left to one task.
-    tasks = counts.sparkSession.sparkContext.defaultParallelism
-    groups = (counts.repartition(tasks, *by) if by else counts).select(*by).distinct()
-    periods = f"explode(sequence(bigint({literal(first)}), bigint({literal(last)}))) AS {period}"
+    # The groups are few but may grow into long series, so these are made in blocks, by many tasks.
+    start, stop = (f"bigint({literal(end)})" for end in (first, last))
+    blocks = counts.select(*by).distinct().selectExpr(*by, f"explode(sequence({start}, {stop}, {_BLOCK})) AS block")
+    dealt = blocks.repartition(counts.sparkSession.sparkContext.defaultParallelism, *by, "block")
+    periods = f"explode(sequence(block, least(block + {_BLOCK - 1}, {stop}))) AS {period}"
     sums = {c: f"coalesce(sum({c}), 0)" for c in counts.columns if c not in (*by, period)}
-    filled = union_all([counts, groups.selectExpr(*by, periods)])
+    filled = union_all([counts, dealt.selectExpr(*by, periods)])
     return filled.groupBy(*by, period).agg(*named(**sums))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from logloom.functions import times
 from logloom.functions.sql import extend, literals, named
-from logloom.operators.ranking import check_limit, lane, sort_key, top_per_group
-from logloom.operators.summaries import IS_TOTALS
+from logloom.operators.joins import union_all
+from logloom.operators.ranking import sort_key, top_per_group
+from logloom.operators.summaries import IS_TOTALS, MEASURES
 
 REPORT_SCHEMA = """
     ips ARRAY<STRUCT<hits BIGINT, key STRING>>,
@@ -42,19 +43,21 @@ def build_report(
     The lists hold the ``top`` busiest keys, or the rarest unless ``descending``. ``statusCodes``
     lists every status. ``userAgents`` stays null, as there is no bound on their number.
 
-    Keys are ranked in lanes, and only each lane's leaders are gathered. The distinct counts are
-    taken on the way, so the summary is read once.
+    Each task keeps only its leading clients and times, and counts its other keys. Both come from the
+    same shuffle, so the summary is computed once.
     """
-    check_limit(top)
     keyed = extend(summary, position=f"struct({', '.join(_list_order(descending))})")
-    lanes = ", ".join([*by, "dimension", lane(summary, "hit_key")])
-    ranked = extend(keyed, place=f"row_number() OVER (PARTITION BY {lanes} ORDER BY position)")
+    leaders = top_per_group(keyed.where("dimension IN ('ips', 'dates')"), top, [*by, "dimension"], ["position"])
+    # The few status codes keep their keys; every other dimension becomes one row.
+    measures = {name: f"{merge}({name})" for name, merge in MEASURES.items()}
+    codes = {name: f"IF(dimension = 'codes', {name}, NULL)" for name in ("hit_key", "position")}
+    wholes = keyed.groupBy(*by, "dimension", *named(**codes)).agg(*named(**measures, keys="count(*)"))
 
     def gathered(condition: str) -> str:
         return f"sort_array(collect_list(struct(position, hits, hit_key)) FILTER (WHERE {condition}))"
 
-    def total(measure: str) -> str:
-        return f"coalesce(sum({measure}) FILTER (WHERE {IS_TOTALS}), 0)"
+    def total(measure: str, condition: str = IS_TOTALS) -> str:
+        return f"coalesce(sum({measure}) FILTER (WHERE {condition}), 0)"
 
     def entries(array: str, key_type: str) -> str:
         key = f"try_cast(entry.hit_key AS {key_type})"
@@ -63,13 +66,13 @@ def build_report(
     def time_text(packed: str) -> str:
         return times.rfc3339_time(*times.unpack_time(packed))
 
-    parts = ranked.groupBy(*by).agg(
+    parts = union_all([leaders, wholes]).groupBy(*by).agg(
         *named(
-            ip_leaders=gathered(f"dimension = 'ips' AND place <= {top}"),
-            date_leaders=gathered(f"dimension = 'dates' AND place <= {top}"),
+            ip_leaders=gathered("dimension = 'ips' AND rank IS NOT NULL"),
+            date_leaders=gathered("dimension = 'dates' AND rank IS NOT NULL"),
             all_codes=gathered("dimension = 'codes'"),
-            ip_count="count_if(dimension = 'ips')",
-            agent_count="count_if(dimension = 'agents')",
+            ip_count=total("keys", "dimension = 'ips'"),
+            agent_count=total("keys", "dimension = 'agents'"),
             requests=total("hits"),
             parse_errors=total("parse_errors"),
             file_size=total("file_size"),

@@ -47,9 +47,11 @@ def summarize_lines(lines: DataFrame, dates_by: str = "hour", by: Sequence[str]
         line_bytes=stored_bytes("raw_line"),
     )
     keys = ["ip", "status", "bucket", "user_agent"]
-    counted = parsed.groupingSets([*([*by, key] for key in keys), by], *by, *keys).agg(
+    # One row for the totals and one per key. Spark would not share the shuffle of real grouping sets.
+    cells = (f"{own is None}, " + ", ".join(key if key == own else "NULL" for key in keys) for own in [None, *keys])
+    stacked = f"stack({len(keys) + 1}, {', '.join(cells)}) AS (is_totals, {', '.join(keys)})"
+    counted = parsed.selectExpr(*by, "time", "line_bytes", stacked).groupBy(*by, "is_totals", *keys).agg(
         *named(
-            is_totals=" AND ".join(f"grouping({key}) = 1" for key in keys),
             hits="count(time)",
             parse_errors="count(*) - count(time)",
             file_size="sum(line_bytes)",
@@ -58,17 +60,20 @@ def summarize_lines(lines: DataFrame, dates_by: str = "hour", by: Sequence[str]
         )
     )
     bucket_text = times.rfc3339_time(*times.unpack_time("bucket"))
-    return counted.where("is_totals OR hits > 0").select(
+    # Malformed lines count in the totals alone. Saying so by ``hits`` also keeps any later filter on the
+    # dimension above the shuffle, which lets several readers of a summary share it.
+    labelled = counted.select(
         *by,
         *named(
-            dimension="""CASE WHEN is_totals THEN 'totals' WHEN ip IS NOT NULL THEN 'ips'
-                              WHEN status IS NOT NULL THEN 'codes'
+            dimension="""CASE WHEN is_totals THEN 'totals' WHEN hits = 0 THEN NULL
+                              WHEN ip IS NOT NULL THEN 'ips' WHEN status IS NOT NULL THEN 'codes'
                               WHEN bucket IS NOT NULL THEN 'dates' ELSE 'agents' END""",
             hit_key=f"coalesce(ip, string(status), user_agent, {bucket_text}, '')",
             hits="hits",
             **{name: f"IF(is_totals, {name}, NULL)" for name in MEASURES if name != "hits"},
         ),
     )
+    return labelled.where("dimension IS NOT NULL")
 
 
 def totals_rows(rows: DataFrame, by: Sequence[str] = (), **measures: str) -> DataFrame:

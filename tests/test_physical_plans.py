@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from logloom import analyze_logs
+from logloom.jobs import ingest
 from logloom.operators import graphs
 from logloom.operators.joins import with_share, with_site
-from logloom.plans import content, counts, loads, networks, parsing, reports, sketches
+from logloom.plans import clients, content, counts, loads, networks, parsing, reports, sketches, traffic
+from logloom.sources.scratch import Workspace
+from logloom.sources.tables import load_table
 from tests.builders import frame, log_line
 from tests.comparison import executed_plan
 
@@ -24,6 +27,7 @@ JIT_LIMIT_BYTES = 8_000
         sketches.approx_unique_counts,
         content.top_request_fields,
         content.referrer_sources,
+        traffic.host_silences,
     ],
 )
 def test_totals_and_details_share_one_scan(spark, sample_dir, query):
@@ -36,6 +40,32 @@ def test_log_files_are_read_once_for_the_whole_report(spark, tmp_path):
     assert executed_plan(analyze_logs(spark, tmp_path)).count("FileScan text") == 1
 
 
+def test_a_report_cuts_its_lists_before_their_second_shuffle(spark, sample_dir):
+    assert re.search(r"WindowGroupLimit .* 10, Partial", executed_plan(reports.fleet_report(spark, sample_dir)))
+
+
+def steps_before_the_first_shuffle(result: DataFrame) -> str:
+    return executed_plan(result).rpartition("Exchange ")[2]
+
+
+@pytest.mark.parametrize("query", [loads.archive_lines, clients.client_sessions])
+def test_raw_rows_are_aggregated_without_being_sorted(spark, sample_dir, query):
+    steps = steps_before_the_first_shuffle(query(spark, sample_dir))
+    assert "HashAggregate" in steps and "Sort" not in steps
+
+
+def test_a_load_drops_copies_without_sorting_lines(spark, sample_dir, tmp_path, monkeypatch):
+    written, writer = [], ingest.partitioned_writer
+
+    def recording(rows, *columns):
+        written.append(executed_plan(rows))
+        return writer(rows, *columns)
+
+    monkeypatch.setattr(ingest, "partitioned_writer", recording)
+    ingest.ingest_lines(load_table(spark, sample_dir, "access_lines"), tmp_path)
+    assert "HashAggregate" in written[0] and "Sort" not in written[0]
+
+
 def test_only_the_fields_that_a_query_uses_are_parsed(spark, sample_dir):
     plan = executed_plan(counts.hits_by_status(spark, sample_dir))
     assert "ReadSchema: struct<raw_line:string>" in plan
@@ -72,13 +102,13 @@ def test_a_hot_server_is_split_when_the_hosts_cannot_be_broadcast(spark, hot_row
 
 
 def test_a_hub_is_split_in_every_hop_over_a_graph(hot_rows, monkeypatch):
-    plans, measure = [], graphs.materialize_and_measure
+    plans, measure = [], Workspace.measured_table
 
-    def recording(rows, **aggregates):
+    def recording(work, rows, **aggregates):
         plans.append(executed_plan(rows))
-        return measure(rows, **aggregates)
+        return measure(work, rows, **aggregates)
 
-    monkeypatch.setattr(graphs, "materialize_and_measure", recording)
+    monkeypatch.setattr(Workspace, "measured_table", recording)
     nodes = hot_rows.selectExpr("explode(array(host_id, hits)) AS node").distinct()
     graphs.page_rank(hot_rows.selectExpr("1L AS src", "hits AS dst", "1 AS weight"), nodes, iterations=3)
     assert plans[-1].count("skew=true") == 3
