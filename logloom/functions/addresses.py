@@ -67,6 +67,19 @@ def subnet(address: str) -> str:
     return f"IF(_ipv6 IS NULL, substring_index({address}, '.', 3) || '.0/24', {network} || '/48')"
 
 
+def address_bits(address: str) -> str:
+    """The 32 or 128 binary digits of a valid address, from its :func:`address_parts`."""
+    groups = ", ".join(f"lpad(conv(split_part(_groups, ':', {at}), 16, 2), 16, '0')" for at in range(2, 10))
+    return f"IF(_ipv6 IS NULL, lpad(bin({ipv4_number(address)}), 32, '0'), concat({groups}))"
+
+
+def from_bits(bits: str) -> str:
+    """A spelling of the address with these 32 or 128 binary digits."""
+    octets = ", ".join(f"conv(substr({bits}, {first}, 8), 2, 10)" for first in range(1, 32, 8))
+    groups = ", ".join(f"conv(substr({bits}, {first}, 16), 2, 16)" for first in range(1, 128, 16))
+    return f"IF(length({bits}) = 32, concat_ws('.', {octets}), concat_ws(':', {groups}))"
+
+
 def ipv4_number(address: str) -> str:
     """The 32-bit value of a dotted IPv4 address."""
     octets = (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.analytics import content, templates
+from logloom.analytics import caching, content, templates
 from logloom.plans.inputs import SITE_REQUESTS_SQL, archived_requests, site_requests
 from logloom.sources.tables import load_table
 
@@ -95,3 +95,27 @@ FROM embedded GROUP BY site, referrer_host"""
 def route_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's routes, learned from its paths, with their traffic and an example path."""
     return templates.route_templates(site_requests(spark, data_dir))
+
+
+def cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests and bytes that a cache would save each site, for lifetimes from a minute to a day."""
+    return caching.cache_savings(site_requests(spark, data_dir))
+
+
+CACHE_SAVINGS_SQL = f"""{SITE_REQUESTS_SQL},
+judged AS (
+    SELECT *, unnest([60, 600, 3600, 86400]) AS ttl_seconds,
+        method = 'GET' AND status = 200 AND remote_user IS NULL AS is_cacheable,
+        dense_rank() OVER (ORDER BY site, uri) AS entry
+    FROM archive),
+misses(entry, ttl_seconds, missed) AS (
+    SELECT entry, ttl_seconds, min([sec, request_id]) FROM judged WHERE is_cacheable GROUP BY ALL
+    UNION ALL
+    SELECT entry, ttl_seconds, min([sec, request_id]) FROM misses JOIN judged USING (entry, ttl_seconds)
+    WHERE is_cacheable AND sec >= missed[1] + ttl_seconds GROUP BY ALL)
+SELECT site, ttl_seconds, count(*) AS requests, count(*) FILTER (is_cacheable) AS cacheable,
+    count(*) FILTER (is_cacheable AND missed IS NULL) AS cache_hits,
+    coalesce(sum(resp_bytes) FILTER (is_cacheable AND missed IS NULL), 0)::BIGINT AS saved_bytes,
+    cache_hits / requests AS hit_rate
+FROM judged LEFT JOIN (SELECT *, missed[2] AS request_id FROM misses) USING (request_id, ttl_seconds)
+GROUP BY site, ttl_seconds"""

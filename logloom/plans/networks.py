@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.analytics import networks
+from logloom.jobs import blocklist
 from logloom.plans.inputs import LOGGED_REQUESTS_SQL, archived_requests, logged_requests
+from logloom.sources.scratch import scratch_folder
+from logloom.sources.tables import load_table
 
 
 def hits_by_subnet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +57,10 @@ members AS (SELECT ip, min(origin) AS group_ip FROM reached GROUP BY ip)
 SELECT * FROM members JOIN (
     SELECT group_ip, count(DISTINCT ip) AS group_ips, count(DISTINCT remote_user) AS group_users
     FROM members LEFT JOIN uses USING (ip) GROUP BY ALL) USING (group_ip)"""
+
+
+def blocklist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow and deny rules made from the verdicts on clients, with the fresh traffic that each would decide."""
+    output = scratch_folder(spark)
+    blocklist.save_rules(blocklist.rules_from_verdicts(load_table(spark, data_dir, "client_labels")), output)
+    return blocklist.rule_impact(blocklist.read_rules(spark, output), load_table(spark, data_dir, "access_lines"))
