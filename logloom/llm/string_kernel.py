@@ -18,7 +18,7 @@ from logloom.llm.batches import utf8_bytes
 ORDER = 3
 DECAY = 0.75
 
-_WORDS_PER_BLOCK = 1024
+_WORDS_PER_BLOCK = 512
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Landmarks:
     """Words whose kernels span the feature space."""
 
     def __init__(self, words: pa.Array) -> None:
-        alphabet = np.union1d(utf8_bytes(words)[0], [ord(" ")])
+        alphabet = np.union1d(_letters(words)[0], [ord(" ")])
         self._symbols = np.zeros(256, np.int32)
         self._symbols[alphabet] = np.arange(1, len(alphabet) + 1)
         blocks = [(rows, letters, _subsequences(letters, self._symbols)) for rows, letters in _by_length(words)]
@@ -97,9 +97,21 @@ def _solve_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np
     return solution
 
 
-def _by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of equally long, non-empty words: their rows, and their bytes as columns between spaces."""
+def _letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """One byte per character, and the offsets between the words.
+
+    A character beyond ASCII counts by the last seven bits of its code point. That keeps the letters of
+    an alphabet apart, and bounds the size of a model whatever the script.
+    """
     content, bounds = utf8_bytes(words)
+    ends = np.flatnonzero(np.append(content[1:] & 0xC0 != 0x80, len(content) > 0))
+    last = content[ends]
+    return np.where(last < 0x80, last, last | (content[ends - 1] & 1) << 6), np.searchsorted(ends, bounds)
+
+
+def _by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of equally long, non-empty words: their rows, and their letters as columns between spaces."""
+    content, bounds = _letters(words)
     lengths = np.diff(bounds)
     for length in np.unique(lengths[lengths > 0]):
         matching = np.flatnonzero(lengths == length)

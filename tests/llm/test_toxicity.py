@@ -21,9 +21,9 @@ LABELS = "doc_id BIGINT, toxic INT"
 
 def kernel_by_definition(left: str, right: str) -> float:
     def features(word: str) -> Counter:
-        letters, weights = f" {word} ".encode(), Counter()
+        letters, weights = f" {word} ", Counter()
         for picks in combinations(range(len(letters)), ORDER):
-            weights[bytes(letters[at] for at in picks)] += DECAY ** (picks[-1] - picks[0])
+            weights[tuple(letters[at] for at in picks)] += DECAY ** (picks[-1] - picks[0])
         return weights
 
     def product(one: Counter, other: Counter) -> float:
@@ -44,7 +44,7 @@ def model(spark):
 
 
 def test_the_kernel_counts_common_subsequences_by_their_gaps():
-    landmarks, words = ["banana", "é", "cart"], ["banana", "bandana", "cat", "a", "éé", "zzz"]
+    landmarks, words = ["banana", "é", "cart", "кот"], ["banana", "bandana", "cat", "a", "éé", "крот", "漢"]
     expected = [[kernel_by_definition(word, landmark) for landmark in landmarks] for word in words]
     assert Landmarks(pa.array(landmarks)).kernel(pa.array(words)) == pytest.approx(np.array(expected), abs=1e-5)
 
