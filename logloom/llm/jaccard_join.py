@@ -199,8 +199,9 @@ class _Join:
     def run(self, grid: DataFrame, task: Callable, *more_columns: str) -> DataFrame:
         """Send a stored set along its block and a probe along its lane, and join each cell."""
         along_block = "transform(sequence(0, lanes - 1), other -> struct(block, other AS lane))"
-        along_lane = "transform(sequence(0, blocks - 1), other -> struct(other AS block, lane))"
-        cells = f"array_union(IF(stored, {along_block}, array()), IF(probes, {along_lane}, array()))"
+        other_blocks = "array_remove(sequence(0, blocks - 1), IF(stored, block, -1))"
+        along_lane = f"transform({other_blocks}, other -> struct(other AS block, lane))"
+        cells = f"concat(IF(stored, {along_block}, array()), IF(probes, {along_lane}, array()))"
         dealt = (
             grid.join(self._texts, "node")
             .selectExpr("*", f"explode({cells}) AS cell")
