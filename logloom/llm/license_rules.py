@@ -36,6 +36,8 @@ _COMMONS = rf"(?:{_GRANT}|^)(?: creative commons| cc) (?:attribution|by)"
 _NON_COMMERCIAL = "(?:nc|non ?commercial)"
 _SHARE_ALIKE = "(?:sa|share ?alike)"
 _NO_DERIVATIVES = "(?:nd|no ?deriv(?:ative)?s)"
+_COMMONS_TERM = f"(?:{_NON_COMMERCIAL}|{_SHARE_ALIKE}|{_NO_DERIVATIVES})"
+_OR_LATER = "(?: of the license)? or(?: at your option)?(?: any)? later"
 
 
 def _gnu(name: str, version: str) -> str:
@@ -72,16 +74,16 @@ SENTENCES = {
     "Lgpl21Name": _gnu("lesser general public license|lgpl", r"2\.1"),
     "Lgpl3Name": _gnu("lesser general public license|lgpl", "3"),
     "Agpl3Name": _gnu("affero general public license|agpl", "3"),
-    "OrLater": "[0-9.]+(?: of the license)? or(?: at your option)?(?: any)? later",
+    "OrLater": f"(?:[al]?gpl|license) .{{0,60}}[0-9]{_OR_LATER}",
     "GnuNoWarranty": "distributed in the hope that it will be useful but without any warranty",
     "Cc0Name": f"{_GRANT} (?:creative commons )?(?:cc0|zero 1)",
-    "CcByName": f"{_COMMONS}(?! (?:{_NON_COMMERCIAL}|{_SHARE_ALIKE}|{_NO_DERIVATIVES}) )",
+    "CcByName": f"{_COMMONS}(?! {_COMMONS_TERM} )",
     "CcBySaName": f"{_COMMONS} {_SHARE_ALIKE}",
     "CcByNdName": f"{_COMMONS} {_NO_DERIVATIVES}",
     "CcByNcName": f"{_COMMONS} {_NON_COMMERCIAL}(?! (?:{_SHARE_ALIKE}|{_NO_DERIVATIVES}) )",
     "CcByNcSaName": f"{_COMMONS} {_NON_COMMERCIAL} {_SHARE_ALIKE}",
     "CcByNcNdName": f"{_COMMONS} {_NON_COMMERCIAL} {_NO_DERIVATIVES}",
-    "CcVersion4": f"(?:attribution|by|{_NON_COMMERCIAL}|{_SHARE_ALIKE}|{_NO_DERIVATIVES}) 4",
+    "CcVersion4": f"(?:commons attribution|cc by)(?: {_COMMONS_TERM}){{0,2}} 4",
 }
 
 _COMMONS_LICENSES = (

@@ -41,6 +41,7 @@ NOTICES = {
     "This is not licensed under the MIT License.": ([], "unknown"),
     "Licensed under the Apache License, Version 1.1.": ([], "unknown"),
     "Sie kam mit dem Zug. An Apache helicopter was available.": ([], "none"),
+    "Tickets are available by 4 or later.": ([], "none"),
     "word " * 200_000 + "Released under the MIT License.": (["MIT"], "permissive"),
 }
 
