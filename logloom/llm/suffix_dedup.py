@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 
 from logloom.functions.sql import extend, named
 from logloom.llm.batches import slice_bounds, small_batches, spread
-from logloom.llm.columns import IDENTITY, restored, with_identity
+from logloom.llm.columns import restored, set_aside
 from logloom.llm.suffix_sort import shared_prefixes
 from logloom.operators.joins import join_on
 from logloom.sources.scratch import Workspace, materialize
@@ -33,24 +33,27 @@ from logloom.tasks import Batches, Columns, map_partitions
 _WINDOWS_PER_BLOCK = 1 << 16
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
+_DIGEST = "unhex(sha2(coalesce(text, ''), 256))"
 _SPANS = "collect_list(struct(start, stop))"
 
 
 def repeated_spans(docs: DataFrame, min_length: int = 400, task_suffixes: int = 50_000) -> DataFrame:
-    """``(doc_id, text_hash, spans)`` for documents with repeated bytes: their maximal runs, in order.
+    """``(digest, spans)`` for each text with repeated bytes: its SHA-256, and their maximal runs in order.
 
     A span ``(start, stop)`` counts UTF-8 bytes from 0 and excludes ``stop``.
     """
     if min_length < 1:
         raise ValueError(f"a passage must be at least one byte long, not {min_length}")
     anchor_length = max(1, min_length // 4)
-    texts = with_identity(spread(docs)).where(f"octet_length(text) >= {min_length}")
-    texts = texts.select(*IDENTITY, *named(data="binary(text)"))
+    texts = spread(docs).where(f"octet_length(text) >= {min_length}")
+    texts = texts.select(*named(doc_id="bigint(doc_id)", digest=_DIGEST, data="binary(text)"))
     with Workspace() as work:
         anchors = _repeated_anchors(texts, min_length, anchor_length, work)
-        suspects = work.table(
-            join_on(texts, anchors, IDENTITY).withColumn("row", F.monotonically_increasing_id())
+        # Two copies of a text match all that any number of them would.
+        fetched = join_on(texts, anchors, ["doc_id", "digest"]).selectExpr(
+            "digest", "data", "spans", "explode(sequence(1, least(copies, 2)))"
         )
+        suspects = work.table(fetched.withColumn("row", F.monotonically_increasing_id()))
         partings = shared_prefixes(suspects, anchor_length, backward=True, task_suffixes=task_suffixes)
         # A suffix is followed to the end of the last window that can have picked its anchor.
         starts = (
@@ -64,7 +67,7 @@ def repeated_spans(docs: DataFrame, min_length: int = 400, task_suffixes: int =
         suffixes = work.table(suspects.select("row", "data").join(starts, "row"))
         matches = shared_prefixes(suffixes, min_length, task_suffixes=task_suffixes)
         runs = _merged(matches.selectExpr("row", "start", "start + array_max(lengths) AS stop"))
-        first_rows = suspects.groupBy(*IDENTITY).agg(*named(row="min(row)"))
+        first_rows = suspects.groupBy("digest").agg(*named(row="min(row)"))
         return materialize(first_rows.join(runs, "row").drop("row"))
 
 
@@ -118,17 +121,25 @@ def pick_anchors(data: bytes, min_length: int, anchor_length: int) -> tuple[np.n
 
 
 def _repeated_anchors(texts: DataFrame, min_length: int, anchor_length: int, work: Workspace) -> DataFrame:
-    """Per document, a span from the first window to the end of each anchor that occurs twice or more."""
+    """``(doc_id, digest, copies, spans)`` for one document of each text with anchors that occur twice or more.
+
+    An anchor's span runs from the first window that picks it to its own end.
+    """
     picked = map_partitions(
         texts,
         partial(_fingerprint_anchors, min_length=min_length, anchor_length=anchor_length),
-        "doc_id BIGINT, text_hash BIGINT, start ARRAY<INT>, stop ARRAY<INT>, fingerprint ARRAY<BIGINT>",
+        "doc_id BIGINT, digest BINARY, start ARRAY<INT>, stop ARRAY<INT>, fingerprint ARRAY<BIGINT>",
+    )
+    picked = work.table(picked.withColumn("number", F.monotonically_increasing_id()))
+    lists = {name: f"first({name})" for name in ("start", "stop", "fingerprint")}
+    anchors = (
+        picked.groupBy("digest")
+        .agg(*named(number="min(number)", copies="count(*)", **lists))
+        .selectExpr("number", "copies", "inline(arrays_zip(start, stop, fingerprint))")
     )
-    anchors = work.table(picked).selectExpr(*IDENTITY, "inline(arrays_zip(start, stop, fingerprint))")
-    repeated = anchors.groupBy("fingerprint").count().where("count > 1").drop("count")
-    # A set, as equal rows have one identity.
-    spans = named(spans="collect_set(struct(start, stop))")
-    return join_on(anchors, repeated, ["fingerprint"]).groupBy(*IDENTITY).agg(*spans)
+    repeated = anchors.groupBy("fingerprint").agg(*named(uses="sum(copies)")).where("uses > 1")
+    spans = join_on(anchors, repeated, ["fingerprint"]).groupBy("number", "copies").agg(*named(spans=_SPANS))
+    return picked.select("doc_id", "digest", "number").join(spans, "number")
 
 
 def _fingerprint_anchors(batches: Batches, min_length: int, anchor_length: int) -> Iterator[Columns]:
@@ -138,7 +149,7 @@ def _fingerprint_anchors(batches: Batches, min_length: int, anchor_length: int)
             anchors, firsts = _thinned(data, *pick_anchors(data, min_length, anchor_length), min_length)
             hashes = [xxh3_64_intdigest(data[at : at + anchor_length]) >> 1 for at in anchors.tolist()]
             found.append((firsts.tolist(), (anchors + anchor_length).tolist(), hashes))
-        yield batch["doc_id"], batch["text_hash"], *zip(*found, strict=True)
+        yield batch["doc_id"], batch["digest"], *zip(*found, strict=True)
 
 
 def _thinned(
@@ -174,7 +185,8 @@ def _merged(matches: DataFrame) -> DataFrame:
 
 
 def _with_spans(docs: DataFrame, min_length: int, task_suffixes: int = 50_000) -> DataFrame:
-    found = join_on(with_identity(docs), repeated_spans(docs, min_length, task_suffixes), IDENTITY, "left")
+    spans = repeated_spans(docs, min_length, task_suffixes)
+    found = set_aside(docs, text="text", digest=_DIGEST).join(spans, "digest", "left")
     return found.withColumn("spans", F.expr("coalesce(spans, array())"))
 
 
