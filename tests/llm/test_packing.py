@@ -1,7 +1,6 @@
 """Packing: the subset sums, the cached encoder and a round trip through the sequences."""
 
 from collections import Counter, defaultdict
-from functools import cache
 from itertools import product
 from random import Random
 
@@ -10,29 +9,19 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from logloom.llm.packing import assemble_sequences, cut_pieces, fullest_subset, place_pieces, plan_patterns
 from logloom.llm.vocabulary import installed_tokenizer
 from logloom.llm.word_encoder import encoder_for
 from tests.builders import frame, tuples
+from tests.llm.brute_force import BYTES, token_ids, tokenizer
 from tests.llm.corpora import documents, odd_documents, odd_rows, prose, records
 
-BYTES = "byte_bpe_50k.json"
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT"
 HISTOGRAMS = st.dictionaries(st.integers(1, 30), st.integers(1, 5), max_size=4)
 FRAGMENTS = [*"aZ9.,'\n\t é×\x1c\x85\xa0 　漢\U0001f600", "'s", "  ", "the", "<|endoftext|>"]
 
 
-@cache
-def tokenizer(name: str = BYTES) -> Tokenizer:
-    return Tokenizer.from_file(installed_tokenizer(name).removeprefix("file:"))
-
-
-def token_ids(text: str | None, name: str = BYTES) -> list[int]:
-    return tokenizer(name).encode(text or "", add_special_tokens=False).ids
-
-
 @pytest.mark.parametrize("name", [BYTES, "word_bpe_49k.json"])
 def test_the_cached_encoder_gives_the_librarys_ids(name):
     random = Random(0)

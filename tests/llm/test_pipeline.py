@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 import corpus_pipeline
 from logloom.sources.scratch import materialize
 from tests.builders import frame
+from tests.llm.brute_force import token_ids
 from tests.llm.corpora import assert_extras_pass_through, documents, odd_documents, prose, records
-from tests.llm.test_packing import token_ids
 
 # An insult made up for this test.
 INSULT = "snotwick"

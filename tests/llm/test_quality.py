@@ -10,26 +10,10 @@ import pytest
 from logloom.llm.quality import BASE_COLUMNS, judge_quality, language_references
 from tests.builders import tuples
 from tests.comparison import executed_plan
+from tests.llm.brute_force import base_measures
 from tests.llm.corpora import assert_extras_pass_through, documents, odd_documents, prose, records
 
 
-def base_measures(text: str | None) -> tuple:
-    text = text or ""
-    words = text.encode().split()
-    lines = [line for line in text.encode().split(b"\n") if line.split()]
-    windows = list(zip(words, words[1:], words[2:], strict=False))
-    counts = Counter(windows)
-    repeated = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)})
-    return (
-        len(words),
-        len(b"".join(words).decode()),
-        len(re.findall("[#*$%&|<>]", text)),
-        len(lines) - len(set(lines)),
-        repeated,
-        len(words) < 50 or 2 * repeated > len(words),
-    )
-
-
 def distance(left: list[int], right: list[int]) -> float:
     def entropy(shares: np.ndarray) -> float:
         return -sum(share * np.log2(share) for share in shares if share)

@@ -11,11 +11,8 @@ import pytest
 from logloom.llm import queries
 from tests.builders import tuples
 from tests.comparison import assert_matches_sql
+from tests.llm.brute_force import base_measures, compare_all_windows, token_ids, whole_text_counter
 from tests.llm.corpora import records
-from tests.llm.test_packing import token_ids
-from tests.llm.test_quality import base_measures
-from tests.llm.test_suffix_dedup import compare_all_windows
-from tests.llm.test_token_counts import whole_text_counter
 
 
 def column_by_id(data_dir: str, table: str, column: str) -> dict:

@@ -1,7 +1,7 @@
 """The suffix sort, and the passages that it removes, against brute force."""
 
 from collections import Counter
-from itertools import groupby, pairwise
+from itertools import pairwise
 from os.path import commonprefix
 from random import Random
 
@@ -13,27 +13,12 @@ from logloom.llm import suffix_dedup, suffix_sort
 from logloom.llm.suffix_dedup import cut_repeats, drop_repeated_passages, pick_anchors
 from logloom.llm.suffix_sort import common_prefix, front_code, front_decode, merge_runs, shared_prefixes
 from tests.builders import frame, tuples
+from tests.llm.brute_force import compare_all_windows
 from tests.llm.corpora import assert_extras_pass_through, documents, odd_documents, odd_rows, prose, records
 
 STRINGS = st.text("ab\0", max_size=40).map(str.encode)
 
 
-def compare_all_windows(texts: list[str | None], length: int) -> list[tuple[list[tuple[int, int]], bytes]]:
-    """Each text's removed spans and remaining bytes."""
-    contents = [(text or "").encode() for text in texts]
-    windows = Counter(data[at : at + length] for data in contents for at in range(len(data) - length + 1))
-    results = []
-    for data in contents:
-        covered = bytearray(len(data))
-        for at in range(len(data) - length + 1):
-            if windows[data[at : at + length]] > 1:
-                covered[at : at + length] = b"\1" * length
-        runs = [list(run) for removed, run in groupby(range(len(data)), covered.__getitem__) if removed]
-        kept = bytes(byte for byte, removed in zip(data, covered, strict=True) if not removed)
-        results.append(([(run[0], run[-1] + 1) for run in runs], kept))
-    return results
-
-
 def outcome(row: dict) -> tuple[list[tuple[int, int]], bytes]:
     return [(span["start"], span["stop"]) for span in row["spans"]], row["kept"]
 

@@ -1,30 +1,19 @@
 """Spliced token counts against the libraries' counts of whole texts."""
 
 from collections import Counter
-from collections.abc import Callable
 from random import Random
 
 import pytest
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from logloom.llm.token_counts import count_tokens
 from logloom.llm.vocabulary import installed_tokenizer
 from tests.builders import tuples
+from tests.llm.brute_force import whole_text_counter
 from tests.llm.corpora import documents, odd_documents, odd_rows, prose, records
 
 PIECES = "piece_bpe_32k.model"
 
 
-def whole_text_counter(name: str) -> Callable[[str], int]:
-    path = installed_tokenizer(name).removeprefix("file:")
-    if name.endswith(".model"):
-        model = SentencePieceProcessor(model_file=path)
-        return lambda text: len(model.encode(text))
-    tokenizer = Tokenizer.from_file(path)
-    return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
-
-
 @pytest.mark.parametrize("name", [PIECES, "byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_counts_are_exact_wherever_the_chunks_end(spark, name):
     random = Random(0)
