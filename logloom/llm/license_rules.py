@@ -55,7 +55,7 @@ SENTENCES = {
     "MitNotice": "the above copyright notice and this permission notice shall be included in all copies",
     "MitAsIs": "the software is provided as is without warranty of any kind",
     "IscName": f"{_GRANT} isc",
-    "IscPermission": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "IscPermission": "use copy modify and(?: or)? distribute this software for any purpose with or without fee",
     "Bsd2Name": f"{_GRANT} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "Bsd3Name": f"{_GRANT} (?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)",
     "BsdPermission": "redistribution and use in source and binary forms with or without modification are permitted",

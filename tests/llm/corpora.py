@@ -39,7 +39,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (2, ""),
         (3, " \t\n\x0b\x0c\r "),
         (4, "x"),
-        (5, "\x00 é \U0001f600 <s> <|endoftext|> ﻿"),
+        (5, "\x00 é\u00a0\U0001f600 <s> <|endoftext|> \ufeff"),
         (6, prose(random, 30_000)),
         (7, repeated),
         (7, repeated),

@@ -17,6 +17,8 @@ from logloom.llm.shingles import shingle_sets
 from tests.builders import tuples
 from tests.llm.corpora import assert_extras_pass_through, documents, odd_documents, odd_rows, prose, records
 
+TEXTS = st.none() | st.text("aAbÉé \n\x0b\x1c\xa0\0", max_size=30)
+
 
 def shingles_of(text: str | None, size: int) -> frozenset:
     words = (text or "").encode().lower().split()
@@ -54,7 +56,7 @@ def drifting_copies(seed: int) -> list[str]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("aAbÉé \n\x0b\x1c\xa0\0", max_size=30), min_size=2, max_size=4), st.integers(1, 3))
+@given(st.lists(TEXTS, min_size=2, max_size=4), st.integers(1, 3))
 def test_hashed_shingles_have_the_sizes_and_overlaps_of_the_real_ones(texts, size):
     hashed = shingle_sets(pa.array(texts, pa.string()), size, np.zeros(2**20, np.uint8))
     real = [shingles_of(text, size) for text in texts]

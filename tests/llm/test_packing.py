@@ -19,7 +19,7 @@ from tests.llm.corpora import documents, odd_documents, odd_rows, prose, records
 
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT"
 HISTOGRAMS = st.dictionaries(st.integers(1, 30), st.integers(1, 5), max_size=4)
-FRAGMENTS = [*"aZ9.,'\n\t é×\x1c\x85\xa0 　漢\U0001f600", "'s", "  ", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ9.,'\n\t é×\x1c\x85\xa0\u2003\u3000漢\U0001f600", "'s", "  ", "the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", [BYTES, "word_bpe_49k.json"])

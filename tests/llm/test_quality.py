@@ -1,7 +1,6 @@
 """Quality measures against plain Python, and verdicts on prose and junk."""
 
 import re
-from collections import Counter
 from random import Random
 
 import numpy as np

@@ -1,6 +1,5 @@
 """The suffix sort, and the passages that it removes, against brute force."""
 
-from collections import Counter
 from itertools import pairwise
 from os.path import commonprefix
 from random import Random

@@ -60,7 +60,7 @@ def test_a_machine_that_allows_no_errors_puts_its_support_words_on_the_margin():
 def test_disguised_insults_are_caught_even_at_the_end_of_a_long_text(spark, model):
     random = Random(1)
     disguises = ["Snotwick!", "grumpxhead", "bloockwit", "s n o t w i c k", "b.l.o.c.k.w.i.t", "sn0tw1ck"]
-    disguises += ["grumphed", "you-blockwit", "grump-head", "blo​ckwit"]
+    disguises += ["grumphed", "you-blockwit", "grump-head", "blo\u200bckwit"]
     toxic = [f"{prose(random, 20)} {insult}" for insult in disguises] + [f"{prose(random, 30_000)} snotwick"]
     clean = [prose(random, words) for words in (1, 20, 300, 30_000)]
     scored = tuples(score_toxicity(documents(spark, toxic + clean), model).select("doc_id", "predicted", "score"))
