@@ -9,6 +9,7 @@ The names below cover the everyday path from log files to a report. The subpacka
 * ``jobs``: batch jobs that read and write storage
 * ``streaming``: jobs that keep stored tables current while lines arrive
 * ``plans``: ready-made queries over a folder of Parquet tables
+* ``llm``: operators that prepare documents as training data; optional, and imported by nothing else
 """
 
 from logloom.jobs.reporting import analyze_logs, save_log_report

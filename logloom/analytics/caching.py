@@ -51,7 +51,8 @@ def cache_savings(
         followed = [_follow(blocks.where("false"), fresh)]
         for numbers in _in_turn(found["numbers"]):
             handed_on = followed[-1].selectExpr("site", "entry", "block + 1 AS block", "caches AS earlier")
-            due = join_on(blocks.where(f"block IN ({literals(numbers)})"), handed_on, ["site", "entry", "block"], "left")
+            due = blocks.where(f"block IN ({literals(numbers)})")
+            due = join_on(due, handed_on, ["site", "entry", "block"], "left")
             taken_over = "transform(earlier, cache -> struct(cache.ttl, cache.expires))"
             followed.append(work.table(_follow(due, f"coalesce({taken_over}, {fresh})")))
         cached = "FILTER (WHERE entry IS NOT NULL)"

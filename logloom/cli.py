@@ -10,8 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from logloom.functions.times import GRANULARITIES
+from logloom.jobs.blocklist import read_rules, rule_impact
 from logloom.jobs.export import export_logs
-from logloom.jobs.ingest import ingest_lines
+from logloom.jobs.ingest import QUARANTINE, ingest_lines, read_ingested
+from logloom.jobs.inventory import take_inventory
+from logloom.jobs.repair import repair_lines
 from logloom.jobs.reporting import analyze_logs
 from logloom.jobs.running_summary import current_report
 from logloom.jobs.summary_archive import HITS, TOTALS, summarize_files
@@ -20,6 +23,7 @@ from logloom.operators.reports import build_report
 from logloom.operators.summaries import merge_stored
 from logloom.plans.catalog import query_catalog
 from logloom.session import get_session
+from logloom.sources.filesystem import StoragePath
 from logloom.sources.log_files import watch_log_files
 from logloom.sources.outputs import replace_output
 from logloom.sources.report_files import write_report
@@ -68,6 +72,11 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     _present(analyze_logs(spark, options.paths, options.top, not options.asc, options.dates_by), options)
 
 
+def _inventory(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List every log file with its size, requests, malformed lines and time range."""
+    _show_or_store(take_inventory(spark, options.paths).orderBy("file_path"), options)
+
+
 def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a repeatable sample log."""
     write_sample_log(spark, options.output, options.lines, options.seed, options.end)
@@ -78,6 +87,19 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     ingest_lines(load_table(spark, options.data_dir, "access_lines"), options.output)
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Recover the real requests from the quarantine that ingest wrote."""
+    if not StoragePath(spark, options.warehouse).exists():
+        raise FileNotFoundError(f"there is no warehouse at {options.warehouse}")
+    repair_lines(read_ingested(spark, options.warehouse, QUARANTINE), options.warehouse)
+
+
+def _try_rules(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show how much of access_lines each rule of an allow and deny list would decide."""
+    impact = rule_impact(read_rules(spark, options.rules), load_table(spark, options.data_dir, "access_lines"))
+    _show_or_store(impact.orderBy(impact.hits.desc(), "network"), options)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write request_archive as log files per server."""
     export_logs(load_table(spark, options.data_dir, "request_archive"), options.output)
@@ -108,7 +130,10 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
-    result = query_catalog()[options.name](spark, options.data_dir)
+    _show_or_store(query_catalog()[options.name](spark, options.data_dir), options)
+
+
+def _show_or_store(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         replace_output(result, options.output, "parquet")
     else:
@@ -143,6 +168,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("paths", nargs="+", help="log files, folders or patterns")
     report.add_argument("--dates-by", choices=GRANULARITIES, default="none", help="none means by second")
 
+    inventory = command("inventory", _inventory)
+    inventory.add_argument("paths", nargs="+", help="log files, folders or patterns")
+
     generate = command("generate", _generate)
     generate.add_argument("output", help="folder for the log files")
     generate.add_argument("--lines", type=int, default=DEFAULT_LINES)
@@ -154,6 +182,13 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("data_dir", help="folder of Parquet tables")
         job.add_argument("output", help="folder to write to")
 
+    repair = command("repair", _repair)
+    repair.add_argument("warehouse", help="folder that ingest wrote to")
+
+    try_rules = command("try-rules", _try_rules)
+    try_rules.add_argument("rules", help="CSV file or folder with the header network,action")
+    try_rules.add_argument("data_dir", help="folder of Parquet tables")
+
     merge = command("merge", _merge)
     merge.add_argument("store", help="folder that summarize wrote to")
 
@@ -166,8 +201,10 @@ def _parser() -> argparse.ArgumentParser:
     query.epilog = "\n".join(f"{name:<24}{run.__doc__}" for name, run in query_catalog().items())
     query.add_argument("name", choices=query_catalog(), metavar="name", help="one of the queries below")
     query.add_argument("data_dir", help="folder of Parquet tables")
-    query.add_argument("-o", "--output", help="write the whole result to this folder as Parquet")
-    query.add_argument("--rows", type=int, default=50, help="rows to show without --output")
+
+    for listing in (inventory, try_rules, query):
+        listing.add_argument("-o", "--output", help="write the whole result to this folder as Parquet")
+        listing.add_argument("--rows", type=int, default=50, help="rows to show without --output")
 
     for reporting in (report, merge, watch):
         reporting.add_argument("--top", type=int, default=10, help="length of each list (default 10)")

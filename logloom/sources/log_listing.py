@@ -28,7 +28,7 @@ _MARKER = re.compile(
 )
 _PATTERN_SIGNS = re.compile(r"[*?\[\]{}\\]")
 _ALTERNATIVES = re.compile(r"\{([^{}]*)\}")
-_BYTE_ORDER_MARK = "﻿".encode()
+_BYTE_ORDER_MARK = "\ufeff".encode()
 _SCHEMA = "file_path STRING, size_bytes BIGINT, is_plain BOOLEAN"
 
 Opener = Callable[[str], ArrowPath | StoragePath]

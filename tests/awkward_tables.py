@@ -34,7 +34,7 @@ _TOKENS = [
     ("200 200 404 500 503 0 65535 0000000000000000000000099", "65536 +200 -1 2e2 ２００ 200\r"),
     ("0 17 4294967295 00042", "- 4294967296 99999999999999999999999 1.0"),
     ('"-" " "" "https://a.example/" x', ""),
-    ('"A/1" "A/1 "a/1" "-" "" " bare bare\r "A/1"\r "A\r "é  "\U0001f600" "\uffff"', ""),
+    ('"A/1" "A/1 "a/1" "-" "" " bare bare\r "A/1"\r "A\r "é\u2028 "\U0001f600" "\uffff"', ""),
 ]
 _ENDINGS = ["", "", "", ' (x;  y)"', ' more" extra', "  ", "\r", " tail\r"]
 

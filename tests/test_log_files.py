@@ -55,7 +55,7 @@ def test_patterns_match_awkward_names_and_a_named_marker_is_read(spark, folder):
 
 
 def test_a_byte_order_mark_that_opens_a_file_stays_and_makes_a_parse_error(spark, tmp_path):
-    lines = [f"﻿{log_line()}", log_line(), "﻿third"]
+    lines = [f"\ufeff{log_line()}", log_line(), "\ufeffthird"]
     for name, pack in {"a.log": bytes, "b.log.gz": gzip.compress, "c.log.bz2": bz2.compress}.items():
         (tmp_path / name).write_bytes(pack("\n".join(lines).encode()))
     assert Counter(lines_of(spark, tmp_path)) == Counter(lines * 3)

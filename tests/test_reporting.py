@@ -197,6 +197,17 @@ def test_command_line_runs_the_table_jobs(spark, awkward_dir, tmp_path, capsys):
         assert any((tmp_path / job).rglob("part-*"))
     assert main(["merge", str(tmp_path / "summarize")]) == 0
     assert "10.0.0.1" in capsys.readouterr().out
+    assert main(["repair", str(tmp_path / "ingest")]) == 0
+    assert any((tmp_path / "ingest" / "table=recovered").rglob("part-*"))
+
+
+def test_command_line_lists_files_and_tries_a_rule_list(spark, awkward_dir, tmp_path, capsys):
+    (tmp_path / "_rules.csv").write_text("network,action\n10.0.0.0/9,deny\n")
+    assert main(["inventory", str(tmp_path)]) == 0
+    assert "_rules.csv" in capsys.readouterr().out
+    rules = (tmp_path / "_rules.csv").rename(tmp_path / "rules.csv")
+    assert main(["try-rules", str(rules), awkward_dir]) == 0
+    assert "10.0.0.0/9|deny" in capsys.readouterr().out
 
 
 def test_command_line_adds_only_new_files_to_a_watched_report(spark, tmp_path):
