@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from logloom.llm.batches import slice_bounds
+
 # The kernel's cost is cubic in a word's length, so longer words are read as overlapping windows.
 MAX_WORD_CHARS = 20
 
@@ -39,10 +41,21 @@ def read_words(texts: pa.Array) -> Words:
     A token with digits or signs in it also counts without them, with look-alikes as letters, and as
     its separate parts. Three or more single characters in a row also count as one token.
     """
+    parts = [(rows.start, _read_slice(texts[rows])) for rows in [*slice_bounds(texts)] or [slice(0, 0)]]
+    united = pa.concat_arrays([part.distinct for _, part in parts]).dictionary_encode()
+    numbers = np.split(united.indices.to_numpy(), np.cumsum([len(part.distinct) for _, part in parts]))
+    return Words(
+        united.dictionary,
+        np.concatenate([own[part.word] for own, (_, part) in zip(numbers, parts)]),
+        np.concatenate([first + part.text for first, part in parts]),
+    )
+
+
+def _read_slice(texts: pa.Array) -> Words:
     split = pc.utf8_split_whitespace(pc.utf8_lower(texts.cast(pa.large_string()).fill_null("")))
     tokens = pc.ascii_trim(split.flatten(), _EDGE_PUNCTUATION).dictionary_encode()
     distinct, token = tokens.dictionary, tokens.indices.to_numpy()
-    text = pc.list_parent_indices(split).to_numpy()
+    text = pc.list_parent_indices(split).to_numpy().astype(np.int32)
 
     single = (pc.utf8_length(distinct).to_numpy() == 1)[token]
     joined = single[1:] & single[:-1] & (text[1:] == text[:-1])

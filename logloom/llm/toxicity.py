@@ -76,12 +76,15 @@ def train_toxicity(sentences: DataFrame, landmarks: int = 512, max_sentences: in
         .distinct()
         .orderBy(F.hash("doc_id"), "doc_id", "toxic", "sentence")
         .limit(max_sentences)
+        .groupBy("doc_id", "toxic")
+        .agg(*named(sentences=r"array_join(sort_array(collect_list(sentence)), '\n')"))
+        .orderBy("doc_id", "toxic")
         .toArrow()
     )
-    words = read_words(sample["sentence"].combine_chunks())
-    keys = np.column_stack([sample["doc_id"].to_numpy(), sample["toxic"].to_numpy()])
-    documents, document_of = np.unique(keys, axis=0, return_inverse=True)
-    return _fit(*_copies_merged(words._replace(text=document_of[words.text]), documents[:, 1] == 1), landmarks)
+    words, is_toxic = read_words(sample["sentences"].combine_chunks()), sample["toxic"].to_numpy() == 1
+    del sample
+    pa.default_memory_pool().release_unused()
+    return _fit(*_copies_merged(words, is_toxic), landmarks)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -109,8 +112,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _text_margins(words: Words, margins: np.ndarray, texts: int, bias: float) -> np.ndarray:
     """The sum of each text's positive word margins, or its highest margin if none is positive."""
-    worst = words.best_per_text(margins, texts, bias)
-    return np.minimum(worst, 0) + np.bincount(words.text, np.maximum(margins, 0)[words.word], texts)
+    worst, insults = words.best_per_text(margins, texts, bias), (margins > 0)[words.word]
+    return np.minimum(worst, 0) + np.bincount(words.text[insults], margins[words.word[insults]], texts)
 
 
 def _copies_merged(words: Words, is_toxic: np.ndarray) -> tuple[Words, np.ndarray]:
@@ -118,12 +121,12 @@ def _copies_merged(words: Words, is_toxic: np.ndarray) -> tuple[Words, np.ndarra
 
     Otherwise every rare word of a much-copied toxic document would look like an insult.
     """
-    first, second = np.random.default_rng(0).integers(2**62, size=(2, len(words.distinct)))
-    pairs = first[words.word] ^ np.where(np.diff(words.text, prepend=-1), 0, np.roll(second[words.word], 1))
-    least = np.full(len(is_toxic), 2**62)
+    first, second = np.random.default_rng(0).integers(2**32, size=(2, len(words.distinct)), dtype=np.uint32)
+    pairs = first[words.word] ^ np.where(words.text != np.roll(words.text, 1), 0, np.roll(second[words.word], 1))
+    least = np.full(len(is_toxic), 2**32 - 1, np.uint32)
     np.minimum.at(least, words.text, pairs)
     merged, group_of = np.unique(np.column_stack([least, is_toxic]), axis=0, return_inverse=True)
-    return words._replace(text=group_of[words.text]), merged[:, 1] == 1
+    return words._replace(text=group_of.astype(np.int32)[words.text]), merged[:, 1] == 1
 
 
 def _fit(words: Words, is_toxic: np.ndarray, landmarks: int) -> ToxicityModel:
