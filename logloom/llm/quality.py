@@ -3,6 +3,9 @@
 Each text gets two histograms, over character classes and over its language's most common words. They
 are compared with the language's reference histograms by Jensen-Shannon distance, which runs from 0
 for equal shares to 1 for shares with nothing in common. Everything here is a built-in Spark expression.
+
+Only :func:`measure_texts` reads the texts. References and verdicts both come from its much smaller
+result, so store that if a corpus is to be judged by its own references.
 """
 
 from dataclasses import dataclass
@@ -14,16 +17,16 @@ from logloom.llm.batches import spread
 from logloom.llm.columns import computed_once, restored, set_aside
 from logloom.operators.joins import join_on
 from logloom.operators.ranking import top_per_group
-from logloom.sources.scratch import Workspace, materialize
+from logloom.sources.scratch import materialize
 
 _SPACE = r"\x20\x09-\x0D"
-_WORDS = f"array_remove(split(text, r'[{_SPACE}]+'), '')"
 # Beside white space and the letters that are not capitals; all other characters form a last class.
 _MARKED_CLASSES = (r"\p{Lu}", r"\p{N}", r".,;:\x27\x22()\-", "!?", "#*$%&|<>")
+_CLASS_COUNT = len(_MARKED_CLASSES) + 3
 # The words that mark running prose (articles, prepositions, pronouns) are short.
 _COMMON_WORD_CHARS = 5
 
-BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -36,105 +39,93 @@ class QualityLimits:
     max_word_distance: float = 0.38
 
 
-def language_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
-    """``(lang, common, word_counts, char_counts)``, counted over all of ``text``.
+def measure_texts(docs: DataFrame) -> DataFrame:
+    """Add :data:`MEASURES`, the ``char_counts`` per class and the lower-case ``short_words``.
 
-    ``common`` lists a language's most frequent short words in lower case, ties in code-point order.
-    ``word_counts`` starts with all other words. The null language is one like any other, and a language
-    without words has no row. Trusted texts give the sharpest references, but any corpus that is mostly
-    prose will do.
-    """
-    texts = spread(docs).select("lang", *named(text="coalesce(text, '')"))
-    short_words = f"filter(words, word -> length(word) <= {_COMMON_WORD_CHARS})"
-    # One scan counts it all: before its short words, a text emits an empty item for each of its totals.
-    items = _with_characters(computed_once(texts, words=_WORDS)).selectExpr(
-        "lang",
-        "array_prepend(char_counts, bigint(size(words))) AS totals",
-        f"posexplode(concat(array_repeat('', size(char_counts) + 1), {short_words})) AS (position, item)",
-    )
-    sums = items.groupBy("lang", *named(total="IF(item = '', position, -1)", word="lower(item)")).agg(
-        *named(count="sum(IF(item = '', totals[position], 1))")
-    )
-    with Workspace() as work:
-        sums = work.table(sums)
-        leaders = top_per_group(sums.where("total = -1"), common_words, ["lang"], ["-count", "word"])
-        lists = leaders.unionByName(sums.where("total >= 0"), allowMissingColumns=True).groupBy("lang")
-        lists = lists.agg(
-            *named(
-                words="sort_array(collect_list(struct(rank, word, count)) FILTER (WHERE total = -1))",
-                totals="sort_array(collect_list(struct(total, count)) FILTER (WHERE total >= 0)).count",
-            )
-        )
-        other_words = "aggregate(words.count, totals[0], (rest, count) -> rest - count)"
-        return materialize(
-            lists.where("totals[0] > 0").select(
-                "lang",
-                *named(
-                    common="words.word",
-                    word_counts=f"array_prepend(words.count, {other_words})",
-                    char_counts="slice(totals, 2, size(totals))",
-                ),
-            )
-        )
-
-
-def judge_quality(docs: DataFrame, references: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """Add :data:`BASE_COLUMNS`, ``char_distance``, ``word_distance`` and the verdict ``kept``.
-
-    Words lie between ASCII white space. ``n_dup_lines`` counts lines with a word that equal an earlier
-    line, and ``n_repeat_words`` the words in three-word windows that occur twice or more. A text with
-    too few words, null and empty ones included, or too many repeated words has ``base_failed`` and is
-    never kept. Below the minimum length a histogram says little, so the distances are null. They are
-    also null if ``lang`` has no reference, and then the base rules alone decide.
+    Words lie between ASCII white space; a null text has none. ``n_dup_lines`` counts lines with a word
+    that equal an earlier line, and ``n_repeat_words`` the words in three-word windows that occur twice
+    or more. There is no shuffle.
     """
-    rows = set_aside(spread(docs), lang="lang", text="coalesce(text, '')")
-    wanted = references.selectExpr("lang", "common", "word_counts AS usual_words", "char_counts AS usual_chars")
     rows = computed_once(
-        join_on(rows, wanted, ["lang"], "left"),
-        words=_WORDS,
+        set_aside(spread(docs), text="coalesce(text, '')"),
+        words=f"array_remove(split(text, r'[{_SPACE}]'), '')",
         lines=f"filter(split(text, r'\\n'), line -> line RLIKE r'[^{_SPACE}]')",
     )
-    rows = _with_common_words(_with_repeats(_with_characters(rows)))
     rows = computed_once(
-        rows,
+        _with_characters(rows),
         n_words="bigint(size(words))",
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
-        char_shares=_shares("char_counts"),
-        word_shares=_shares("word_counts"),
-        usual_char_shares=_shares("usual_chars"),
-        usual_word_shares=_shares("usual_words"),
+        short_words=f"lower(concat_ws(' ', filter(words, word -> length(word) <= {_COMMON_WORD_CHARS})))",
     )
+    return restored(_with_repeats(rows), *MEASURES, "char_counts", "short_words")
+
+
+def language_references(measured: DataFrame, common_words: int = 24) -> DataFrame:
+    """``(lang, common, word_counts, char_counts)``, counted over all rows of :func:`measure_texts`.
+
+    ``common`` lists a language's most frequent short words, ties in code-point order, and
+    ``word_counts`` starts with all other words. The null language is one like any other, and a language
+    without words has no row. Trusted texts give the sharpest references, but any corpus that is mostly
+    prose will do.
+    """
+    uses = measured.where("short_words != ''").selectExpr("lang", "explode(split(short_words, ' ')) AS word")
+    leaders = top_per_group(uses.groupBy("lang", "word").count(), common_words, ["lang"], ["-count", "word"])
+    lists = leaders.groupBy("lang").agg(*named(listed="sort_array(collect_list(struct(rank, word, count)))"))
+    class_sums = ", ".join(f"sum(char_counts[{at}])" for at in range(_CLASS_COUNT))
+    totals = measured.groupBy("lang").agg(*named(words="sum(n_words)", char_counts=f"array({class_sums})"))
+    references = extend(
+        join_on(totals.where("words > 0"), lists, ["lang"], "left"),
+        common="coalesce(listed.word, array())",
+        _counts="coalesce(listed.count, array())",
+        word_counts="array_prepend(_counts, aggregate(_counts, words, (rest, count) -> rest - count))",
+    )
+    return materialize(references.select("lang", "common", "word_counts", "char_counts"))
+
+
+def judge_quality(measured: DataFrame, references: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """Add ``base_failed``, ``char_distance``, ``word_distance`` and ``kept`` to rows of :func:`measure_texts`.
+
+    A text with too few words, null and empty ones included, or too many repeated words has
+    ``base_failed`` and is never kept. Below the minimum length a histogram says little, so the distances
+    are null. They are also null if ``lang`` has no reference, and then the base rules alone decide.
+    """
+    inputs = ("lang", "n_words", "n_repeat_words", "char_counts", "short_words")
+    wanted = references.selectExpr("lang", "common", "word_counts AS usual_words", "char_counts AS usual_chars")
+    rows = join_on(set_aside(measured, **{name: name for name in inputs}), wanted, ["lang"], "left")
     long_enough = f"n_words >= {max(limits.min_words, 1)}"
     rows = computed_once(
-        rows,
-        char_distance=f"IF({long_enough}, {jensen_shannon('char_shares', 'usual_char_shares')}, NULL)",
-        word_distance=f"IF({long_enough}, {jensen_shannon('word_shares', 'usual_word_shares')}, NULL)",
+        _with_common_words(rows),
+        char_distance=f"IF({long_enough}, {jensen_shannon('char_counts', 'usual_chars')}, NULL)",
+        word_distance=f"IF({long_enough}, {jensen_shannon('word_counts', 'usual_words')}, NULL)",
     )
-    usual_characters = _within("char_distance", limits.max_char_distance, "char_counts", "length(text)")
-    usual_words = _within("word_distance", limits.max_word_distance, "word_counts", "n_words")
+    usual_characters = _within("char_distance", limits.max_char_distance, "char_counts")
+    usual_words = _within("word_distance", limits.max_word_distance, "word_counts")
     rows = extend(
         rows,
         base_failed=f"n_words < {limits.min_words} OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words",
         kept=f"NOT base_failed AND {usual_characters} AND {usual_words}",
     )
-    return restored(rows, *BASE_COLUMNS, "char_distance", "word_distance", "kept")
+    return restored(rows, "base_failed", "char_distance", "word_distance", "kept")
 
 
 def jensen_shannon(left: str, right: str) -> str:
-    """The Jensen-Shannon distance, with logarithms to base 2, of two arrays of shares."""
+    """The Jensen-Shannon distance, with logarithms to base 2, of two arrays of counts."""
+
+    def shares(counts: str) -> str:
+        return _total(counts, f"total -> transform({counts}, count -> try_divide(count, total))")
+
     terms = "IF(p > 0, p * log2(2 * p / (p + q)), 0) + IF(q > 0, q * log2(2 * q / (p + q)), 0)"
-    divergence = f"aggregate(zip_with({left}, {right}, (p, q) -> {terms}), 0D, (sum, term) -> sum + term) / 2"
-    return f"sqrt(abs({divergence}))"
+    return f"sqrt(abs({_total(f'zip_with({shares(left)}, {shares(right)}, (p, q) -> {terms})')}) / 2)"
 
 
-def _within(distance: str, limit: float, counts: str, observations: str) -> str:
-    """A sample of n from k bins diverges from its own source by about (k - 1) / (8 n ln 2) bits."""
-    chance = f"try_divide(size({counts}) - 1, 8 * ln(2) * {observations})"
-    return f"coalesce({distance} * {distance} - {chance} <= {limit**2}D, true)"
+def _total(numbers: str, finish: str = "total -> total") -> str:
+    return f"aggregate({numbers}, 0D, (sum, number) -> sum + number, {finish})"
 
 
-def _shares(counts: str) -> str:
-    return f"aggregate({counts}, 0L, (sum, n) -> sum + n, sum -> transform({counts}, n -> try_divide(n, sum)))"
+def _within(distance: str, limit: float, counts: str) -> str:
+    """A sample of n from k bins diverges from its own source by about (k - 1) / (8 n ln 2) bits."""
+    chance = f"try_divide(size({counts}) - 1, 8 * ln(2) * {_total(counts)})"
+    return f"coalesce({distance} * {distance} - {chance} <= {limit**2}D, true)"
 
 
 def _with_characters(rows: DataFrame) -> DataFrame:
@@ -143,40 +134,65 @@ def _with_characters(rows: DataFrame) -> DataFrame:
     rows = computed_once(
         rows,
         word_chars="bigint(length(visible))",
-        marked=r"regexp_replace(visible, r'[a-z]+|[\p{Ll}\p{Lo}\p{Lm}\p{M}]+', '')",
+        marked=r"regexp_replace(regexp_replace(visible, '[a-z]+', ''), r'[\p{Ll}\p{Lo}\p{Lm}\p{M}]+', '')",
     )
     counts = ", ".join(f"bigint(length(regexp_replace(marked, r'[^{own}]+', '')))" for own in _MARKED_CLASSES)
     rows = computed_once(rows, marks=f"array({counts})")
     unmarked = "array(length(text) - word_chars, word_chars - length(marked))"
-    others = "aggregate(marks, bigint(length(marked)), (rest, count) -> rest - count)"
-    return computed_once(
-        rows, char_counts=f"concat({unmarked}, marks, array({others}))", n_symbols="element_at(marks, -1)"
-    )
+    others = f"length(marked) - bigint({_total('marks')})"
+    all_classes = f"concat({unmarked}, marks, array({others}))"
+    return computed_once(rows, char_counts=all_classes, n_symbols="element_at(marks, -1)")
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``.
+    """Add ``n_repeat_words``, from *twins*: the positions of two equal windows, packed into one number.
 
-    Sorting numbers is much faster than sorting text. So each window first becomes a number, its hash
-    before its position, and only windows with a neighbour of equal hash are sorted by their words.
+    Sorting numbers is much faster than sorting text. So each window becomes its hash followed by its
+    position, and neighbours of equal hash are twins if their words agree. Should any two not agree,
+    the text's windows are sorted by their words after all.
     """
-    window = "words[at], words[at + 1], words[at + 2]"
-    numbers = f"transform(sequence(0, size(words) - 3), at -> shiftleft(bigint(hash({window})), 32) + at)"
-    rows = computed_once(rows, hashed=f"IF(size(words) > 3, sort_array({numbers}), array(0L))")
-    twins = "filter(sequence(1, size(hashed) - 1), i -> shiftright(hashed[i] ^ hashed[i - 1], 32) = 0)"
-    position = "int(hashed[{}] & 2147483647)"
-    both = f"transform({twins}, i -> array({position.format('i - 1')}, {position.format('i')}))"
-    spelled = f"transform(array_distinct(flatten({both})), at -> struct(concat_ws(' ', {window}) AS text, at))"
-    rows = computed_once(rows, alike=f"IF(size(hashed) > 1, sort_array({spelled}), array())")
-    repeated = "filter(alike, (own, i) -> own.text IN (get(alike, i - 1).text, get(alike, i + 1).text))"
-    covered = f"flatten(transform({repeated}, own -> sequence(own.at, own.at + 2)))"
+
+    def twins(ordered: str, are_equal: str, one_at: str, next_at: str) -> str:
+        packed = f"IF({are_equal}, shiftleft({one_at}, 32) | {next_at}, 0)"
+        return f"array_remove(zip_with({ordered}, slice({ordered}, 2, windows), (one, next) -> {packed}), 0)"
+
+    def window(at: str) -> str:
+        return f"concat_ws(' ', words[{at}], words[{at} + 1], words[{at} + 2])"
+
+    folded = "hashes"
+    for later in (2, 3):
+        folded = f"zip_with({folded}, slice(hashes, {later}, windows), (sum, next) -> sum * 8191 + next)"
+    numbers = f"transform(slice({folded}, 1, windows), (sum, at) -> shiftleft(coalesce(sum, 0), 32) | at)"
+    rows = computed_once(rows, hashes="transform(words, word -> crc32(word))", windows="greatest(size(words) - 2, 0)")
+    rows = computed_once(rows, by_hash=f"sort_array({numbers})")
+    rows = computed_once(rows, alike=twins("by_hash", "shiftright(one ^ next, 32) = 0", "one", "(next & 2147483647)"))
+
+    first, second = "int(shiftright(twin, 32))", "int(twin & 2147483647)"
+    all_agree = f"forall(alike, twin -> {window(first)} = {window(second)})"
+    by_words = f"sort_array(transform(by_hash, (number, at) -> struct({window('at')} AS text, at)))"
+    exact = twins("sorted", "one.text = next.text", "bigint(one.at)", "next.at")
+    rows = computed_once(rows, twins=f"IF({all_agree}, alike, transform(array({by_words}), sorted -> {exact})[0])")
+    starts = f"array_union(transform(twins, twin -> {first}), transform(twins, twin -> {second}))"
+    covered = f"flatten(transform({starts}, at -> array(at, at + 1, at + 2)))"
     return computed_once(rows, n_repeat_words=f"bigint(size(array_distinct({covered})))")
 
 
 def _with_common_words(rows: DataFrame) -> DataFrame:
-    """Add ``word_counts`` in the order of the reference: all other words, then each common word."""
-    short_words = f"filter(words, word -> length(word) <= {_COMMON_WORD_CHARS})"
-    places = f"array_remove(transform({short_words}, word -> int(array_position(common, lower(word)))), 0)"
-    rows = computed_once(rows, places=places)
-    each = "transform(common, (word, i) -> size(places) - size(array_remove(places, i + 1)))"
-    return computed_once(rows, word_counts=f"array_prepend({each}, size(words) - size(places))")
+    """Add ``word_counts`` in the order of the reference: all other words, then each common word.
+
+    Searching a comma-separated list is much faster than searching an array, so commas within words
+    become tabs. With every place added once and all sorted, the counts are the lengths of the runs.
+    """
+    rows = computed_once(
+        rows,
+        listed=r"array_join(transform(common, word -> replace(word, ',', '\t')), ',')",
+        asked=r"split(replace(short_words, ',', '\t'), ' ')",
+    )
+    found = "array_remove(transform(asked, word -> coalesce(find_in_set(word, listed), 0)), 0)"
+    each_once = "sequence(1, size(common) + 1)"
+    rows = computed_once(rows, places=f"sort_array(concat(IF(listed = '', array(), {found}), {each_once}))")
+    rows = computed_once(
+        rows, runs="array_remove(transform(places, (place, at) -> IF(place = get(places, at - 1), -1, at)), -1)"
+    )
+    each = "transform(common, (word, at) -> runs[at + 1] - runs[at] - 1)"
+    return computed_once(rows, word_counts=f"array_prepend({each}, n_words - size(places) + size(runs))")

@@ -14,13 +14,14 @@ from logloom.llm.jaccard_join import jaccard_classes
 from logloom.llm.licenses import scan_licenses
 from logloom.llm.mixing import mix_sources
 from logloom.llm.packing import cut_pieces, place_pieces
-from logloom.llm.quality import BASE_COLUMNS, judge_quality, language_references
+from logloom.llm.quality import MEASURES, judge_quality, language_references, measure_texts
 from logloom.llm.sharding import assign_shards, with_shard
 from logloom.llm.suffix_dedup import cut_repeats
 from logloom.llm.token_counts import count_tokens
 from logloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity, training_sentences
 from logloom.llm.vocabulary import installed_tokenizer
 from logloom.sources.filesystem import Location
+from logloom.sources.scratch import materialize
 
 # A fifth of the documents never trains a model, so that it can judge one.
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
@@ -129,9 +130,9 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures and verdict, against references counted over the corpus."""
-    docs = read_table(spark, data_dir)
-    judged = judge_quality(docs, language_references(docs))
-    return judged.select("doc_id", *BASE_COLUMNS, "kept", "char_distance", "word_distance")
+    measured = materialize(measure_texts(read_table(spark, data_dir)).drop("text"))
+    judged = judge_quality(measured, language_references(measured))
+    return judged.select("doc_id", *MEASURES, "base_failed", "kept", "char_distance", "word_distance")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,20 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
-from logloom.llm.quality import BASE_COLUMNS, judge_quality, language_references
+from logloom.llm.quality import MEASURES, judge_quality, language_references, measure_texts
 from tests.builders import tuples
 from tests.comparison import executed_plan
 from tests.llm.brute_force import base_measures
 from tests.llm.corpora import assert_extras_pass_through, documents, odd_documents, prose, records
 
+BASE_COLUMNS = (*MEASURES, "base_failed")
+
+
+def measured(spark, texts: list[str]) -> DataFrame:
+    return measure_texts(documents(spark, texts))
+
 
 def distance(left: list[int], right: list[int]) -> float:
     def entropy(shares: np.ndarray) -> float:
@@ -23,7 +30,7 @@ def distance(left: list[int], right: list[int]) -> float:
 
 @pytest.fixture(scope="module")
 def references(spark):
-    return language_references(documents(spark, [prose(Random(seed), 300) for seed in range(30)]), 7)
+    return language_references(measured(spark, [prose(Random(seed), 300) for seed in range(30)]), 7)
 
 
 def test_base_measures_are_exact(spark, references):
@@ -32,14 +39,16 @@ def test_base_measures_are_exact(spark, references):
     texts = ["".join(random.choices(bits, k=random.randint(0, 200))) for _ in range(300)]
     unique = [f"w{n}" for n in range(60)]
     texts += [" ".join(words) for words in (unique[:49], unique[:50], unique[:45] + unique[:15], ["a"] * 4)]
-    texts += [" ".join(unique[:44] + unique[:15]), " ".join(map(str, range(200_000)))]
-    judged = judge_quality(documents(spark, texts), references).select("doc_id", *BASE_COLUMNS)
+    texts += [" ".join(unique[:44] + unique[:15]), " ".join(str(n % 199_990) for n in range(200_000))]
+    # These two words have the same CRC-32.
+    texts += ["plumless a b . buckeroo a b , plumless a b", "plumless a b . buckeroo a b"]
+    judged = judge_quality(measured(spark, texts), references).select("doc_id", *BASE_COLUMNS)
     assert tuples(judged) == [(number, *base_measures(text)) for number, text in enumerate(texts)]
 
 
 def test_references_and_distances_match_a_count_by_hand(spark):
     texts = ["The the of, 12 #! " * 10, "the Of elsewhere é € " * 20]
-    docs = documents(spark, texts)
+    docs = measured(spark, texts)
     references = language_references(docs, common_words=2)
     [reference] = records(references)
     assert (reference["common"], reference["word_counts"]) == (["the", "of"], [90, 40, 20])
@@ -49,6 +58,12 @@ def test_references_and_distances_match_a_count_by_hand(spark):
     assert first.char_distance == pytest.approx(distance([50, 70, 10, 20, 10, 10, 10, 0], reference["char_counts"]))
 
 
+@pytest.mark.parametrize("text", ["a, a, a,b c ", "lengthy wording "])
+def test_a_text_is_at_no_distance_from_its_own_reference(spark, text):
+    docs = measured(spark, [text * 30])
+    assert tuples(judge_quality(docs, language_references(docs)).select("char_distance", "word_distance")) == [(0, 0)]
+
+
 def test_prose_of_any_length_stays_and_junk_goes(spark, references):
     random = Random(1)
     good = [prose(random, words) for words in [50] * 40 + [200, 5_000]]
@@ -61,18 +76,18 @@ def test_prose_of_any_length_stays_and_junk_goes(spark, references):
         " ".join(word for word in words if len(word) > 3),
         " ".join(map(str, range(300))),
     ]
-    judged = judge_quality(documents(spark, good + junk), references).where("NOT base_failed")
+    judged = judge_quality(measured(spark, good + junk), references).where("NOT base_failed")
     assert [kept for _, kept in tuples(judged.select("doc_id", "kept"))] == [True] * len(good) + [False] * len(junk)
 
 
 def test_without_a_reference_the_base_rules_decide(spark, references):
-    foreign = documents(spark, [prose(Random(2), 60).upper(), "short"]).replace("en", "xx")
+    foreign = measured(spark, [prose(Random(2), 60).upper(), "short"]).replace("en", "xx")
     judged = judge_quality(foreign, references).select("doc_id", "char_distance", "word_distance", "kept")
     assert tuples(judged) == [(0, None, None, True), (1, None, None, False)]
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    docs, nothing = odd_documents(spark).selectExpr("*", "7 AS kept"), documents(spark, [])
+    docs, nothing = measure_texts(odd_documents(spark).selectExpr("*", "7 AS kept")), measured(spark, [])
     rows = records(judge_quality(docs, language_references(docs)))
     for row in rows:
         assert tuple(row[name] for name in BASE_COLUMNS) == base_measures(row["text"])
@@ -82,6 +97,6 @@ def test_odd_rows_and_an_empty_table(spark):
 
 
 def test_a_filter_on_the_verdict_runs_no_python_and_splits_each_text_once(spark, references):
-    plan = executed_plan(judge_quality(documents(spark, ["a b"]), references).where("kept"))
+    plan = executed_plan(judge_quality(measured(spark, ["a b"]), references).where("kept"))
     assert not re.search("Python|Pandas|MapInArrow", plan)
     assert plan.count("array_remove(split(") == 1
