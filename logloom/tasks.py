@@ -47,6 +47,8 @@ def map_partitions(
         for columns in function(batches):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, fields, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        # The worker lives on, and its next task may need the memory for something other than Arrow.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
