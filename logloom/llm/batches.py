@@ -1,15 +1,13 @@
 """Handing texts to vectorized Python, a bounded amount at a time."""
 
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from logloom.tasks import Batches, tuples
+from logloom.tasks import Batches
 
 # Vectorized steps need some tens of bytes of memory per byte of text.
 SLICE_BYTES = 1 << 20
@@ -39,12 +37,6 @@ def small_batches(batches: Batches, column: str = "text", limit: int = SLICE_BYT
             yield batch[rows]
 
 
-def groups(batches: Batches, key_columns: int) -> Iterator[list[tuple]]:
-    """The runs of rows that agree in their first columns. The caller keeps these runs small."""
-    for _, rows in groupby(tuples(batches), itemgetter(*range(key_columns))):
-        yield list(rows)
-
-
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts end to end as bytes, and the ``len(texts) + 1`` offsets between them; null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -15,7 +15,9 @@ Sets are defined in ``shingles``. Two shingles count as equal if 56 bits of thei
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import groupby
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +27,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from logloom.functions.sql import extend, named
-from logloom.llm.batches import groups, small_batches, spread
+from logloom.llm.batches import small_batches, spread
 from logloom.llm.columns import IDENTITY, restored, with_identity
 from logloom.llm.prefix_tree import similar_sets
 from logloom.llm.shingles import measure_commonness, shingle_sets
 from logloom.operators.graphs import connected_components
 from logloom.operators.joins import join_on
 from logloom.sources.scratch import Workspace, materialize
-from logloom.tasks import Batches, Columns, map_partitions
+from logloom.tasks import Batches, Columns, map_partitions, tuples
 
 # A prefix grows by one shingle per this many of the set, and similar prefixes share as many more.
 _SHINGLES_PER_WITNESS = 20
@@ -83,13 +85,10 @@ def jaccard_classes(
         join = _Join(docs, words, threshold, cell_shingles, work)
         grid, widest = work.measured_table(_grid(join.seats, cell_shingles), lanes="max(lanes)")
         first_lane = grid.withColumns({"probes": F.expr("lane = 0"), "lanes": F.lit(1)})
-        classes = connected_components(work.table(join.run(first_lane, join.tasks.span_links)))
+        classes = connected_components(join.run(first_lane, join.tasks.span_links))
         if (widest["lanes"] or 0) > 1:
-            classes = work.table(classes)
             rest = _grid(work.table(_unsettled(grid.where("lanes > 1"), classes)), cell_shingles)
-            links, more = work.measured_table(join.run(rest, join.tasks.span_links), links="count(*)")
-            if more["links"]:
-                classes = connected_components(links.union(classes.select("node", "component")))
+            classes = _united(classes, join.run(rest, join.tasks.span_links))
 
         sets = join.nodes.join(classes, "node", "left").selectExpr(
             "digest", "first_id", "coalesce(component, node) AS component"
@@ -162,8 +161,9 @@ class _Tasks:
         return size - ceil(size * self.threshold) + ceil(size / _SHINGLES_PER_WITNESS)
 
     def _join_cells(self, batches: Batches) -> Iterator[tuple[np.ndarray, Iterator]]:
-        for cell in groups(small_batches(batches), key_columns=3):
-            *_, nodes, stored, probes, texts = zip(*cell, strict=True)
+        for _, cell in groupby(tuples(small_batches(batches)), itemgetter(0, 1, 2)):
+            # Input rows that are equal in id and text all supply their node's text.
+            *_, nodes, stored, probes, texts = zip(*dict.fromkeys(cell), strict=True)
             if any(stored) and any(probes):
                 sets = shingle_sets(pa.array(texts, pa.large_binary()), self.words, self.commonness.value)
                 matches = similar_sets(sets, np.flatnonzero(stored), np.flatnonzero(probes), self.threshold)
@@ -191,10 +191,9 @@ class _Join:
             .agg(*named(node="min(row)", first_id="min(doc_id)", size="min(size)", prefix="first(prefix)"))
         )
         candidates = work.table(self._candidates())
-        self.seats = work.table(self._seats(candidates))
+        self.seats = self._seats(candidates)
         wanted = self.signatures.selectExpr(*IDENTITY, "row AS node").join(candidates, "node", "left_semi")
-        fetched = join_on(texts, wanted, IDENTITY).selectExpr("node", "binary(text) AS text")
-        self._texts = work.table(fetched.dropDuplicates(["node"]))
+        self._texts = work.table(join_on(texts, wanted, IDENTITY).selectExpr("node", "binary(text) AS text"))
 
     def run(self, grid: DataFrame, task: Callable, *more_columns: str) -> DataFrame:
         """Send a stored set along its block and a probe along its lane, and join each cell."""
@@ -221,7 +220,8 @@ class _Join:
     def _candidates(self) -> DataFrame:
         """``(node, size, shingles, home)`` for nodes that share enough of their prefix with others."""
         postings = self.nodes.selectExpr("node", "size", "explode(prefix) AS shingle")
-        shared = postings.groupBy("shingle").count().where("count > 1")
+        # Counting by all columns lets both uses of the postings share one shuffle of the prefixes.
+        shared = postings.groupBy("shingle").agg(*named(count="count(node, size)")).where("count > 1")
         return (
             join_on(postings, shared, ["shingle"])
             .groupBy("node", "size")
@@ -283,3 +283,13 @@ def _unsettled(grid: DataFrame, classes: DataFrame) -> DataFrame:
         xxhash64(home, 1), stored AND component != main, lane > 0 AND component = main
     ) AS (home, stored, probes)"""
     return join_on(seats, main, ["home"]).selectExpr("node", "size", halves).where("stored OR probes")
+
+
+def _united(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, component)`` after further links. Only links between different classes are followed."""
+    for end in ("src", "dst"):
+        links = links.join(classes.toDF(end, f"{end}_class"), end, "left")
+    merged = connected_components(links.select(*named(src="nvl(src_class, src)", dst="nvl(dst_class, dst)")))
+    renamed = classes.join(merged.toDF("component", "merged"), "component", "left")
+    newcomers = merged.join(classes, "node", "left_anti")
+    return newcomers.union(renamed.selectExpr("node", "coalesce(merged, component)"))

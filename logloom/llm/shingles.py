@@ -31,7 +31,8 @@ def measure_commonness(texts: DataFrame, words: int) -> np.ndarray:
     schema = "slice INT, counts BINARY"
     tables = map_partitions(texts.select("text"), partial(_count_shingles, words=words), schema)
     counts = np.zeros((_COUNTER_SLICES, _COUNTERS // _COUNTER_SLICES), np.float32)
-    for index, part in map_partitions(tables.repartition("slice"), _add_slices, schema).collect():
+    adders = min(_COUNTER_SLICES, texts.sparkSession.sparkContext.defaultParallelism)
+    for index, part in map_partitions(tables.repartitionById(adders, tables.slice), _add_slices, schema).collect():
         counts[index] = np.frombuffer(part, np.float32)
     excess = np.maximum(counts.ravel() / max(1, np.median(counts)), 1)
     return np.minimum(np.log2(excess), 15).astype(np.uint8)

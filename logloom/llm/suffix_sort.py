@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from logloom.llm.batches import groups, small_batches
+from logloom.llm.batches import small_batches
 from logloom.tasks import Batches, Columns, map_partitions, tuples
 
 # The bytes of a suffix, then its text's row and its span. Tuples sort in the order that is wanted.
@@ -164,26 +164,26 @@ class _Sorter:
             yield list(zip(*self._messages(sorted(unsorted)), strict=True))
 
     def merge_bucket(self, batches: Batches) -> Iterator[Columns]:
+        messages = list(tuples(batches))
+        if not any(piece for _, piece, *_ in messages):
+            return
+        (bucket, *_), pieces, below, above = zip(*messages, strict=True)
         fences = [b"", *(splitter[0] for splitter in self.splitters.value), b""]
-        for messages in groups(batches, key_columns=1):
-            buckets, pieces, below, above = zip(*messages, strict=True)
-            if not any(pieces):
-                continue
-            lower, upper = fences[buckets[0] // self.lanes :][:2]
-            places, lcps = [], []
-            for suffix, shared, place in merge_runs([front_decode(piece) for piece in pieces if piece]):
-                lcps.append(shared if places else common_prefix(lower, suffix))
-                places.append(place)
-            lcps.append(common_prefix(suffix, upper))
-            earlier = self._sweep(below, lcps[:-1])
-            later = reversed(self._sweep(above, lcps[:0:-1]))
-            found = (
-                (*place, sorted({*left, *right}))
-                for place, left, right in zip(places, earlier, later, strict=True)
-                if left or right
-            )
-            for rows in batched(found, 10_000):
-                yield list(zip(*rows, strict=True))
+        lower, upper = fences[bucket // self.lanes :][:2]
+        places, lcps = [], []
+        for suffix, shared, place in merge_runs([front_decode(piece) for piece in pieces if piece]):
+            lcps.append(shared if places else common_prefix(lower, suffix))
+            places.append(place)
+        lcps.append(common_prefix(suffix, upper))
+        earlier = self._sweep(below, lcps[:-1])
+        later = reversed(self._sweep(above, lcps[:0:-1]))
+        found = (
+            (*place, sorted({*left, *right}))
+            for place, left, right in zip(places, earlier, later, strict=True)
+            if left or right
+        )
+        for rows in batched(found, 10_000):
+            yield list(zip(*rows, strict=True))
 
     def _messages(self, run: list[Suffix]) -> Iterator[tuple]:
         splitters = self.splitters.value
