@@ -17,7 +17,8 @@ PIECES = "piece_bpe_32k.model"
 @pytest.mark.parametrize("name", [PIECES, "byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_counts_are_exact_wherever_the_chunks_end(spark, name):
     random = Random(0)
-    bits = ["a", "the", " ", "  ", "\n", "'s", "'", "é", "e\u0301", "漢", "\U0001d518", "▁", "12", "=", "<|endoftext|>"]
+    bits = ["a", "the", " ", "  ", "\n", "'s", "'", "é", "e\u0301", "漢", "\U0001d518", "▁"]
+    bits += ["12", "=", "<|endoftext|>"]
     texts = ["".join(random.choices(bits, k=random.randint(1, 400))) for _ in range(150)]
     texts += [prose(random, 500), "a" * 1001, "x" + " " * 700 + "y", "ab" * 333, "\U0001d518" * 200]
     counts = count_tokens(documents(spark, texts), installed_tokenizer(name), chunk_chars=101, overlap_chars=50)
