@@ -57,7 +57,7 @@ def resolve_paths(spark: SparkSession, paths: Locations) -> list[str]:
 def is_plain_root(root: str) -> bool:
     """Whether Spark's reader takes a full name to mean just that file or folder."""
     path = root.partition(":")[2]
-    hidden = path.rpartition("/")[2].startswith(("_", "."))
+    hidden = path.rpartition("/")[2].startswith(("_", ".")) or path.endswith("._COPYING_")
     return not (hidden or _PATTERN_SIGNS.search(path) or ":" in re.sub("^//[^/]*", "", path))
 
 

@@ -30,7 +30,8 @@ def ship_package(spark: SparkSession) -> None:
     content = io.BytesIO()
     with ZipFile(content, "w") as archive:
         _add_sources(archive, files(__package__), __package__)
-    path = StoragePath(spark, scratch_folder(spark)) / "logloom-tasks.zip"
+    folder = StoragePath(spark, scratch_folder(spark))
+    path = folder / f"{folder.name}.zip"
     path.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(str(path))
     _served.add(spark.sparkContext)

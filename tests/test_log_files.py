@@ -51,7 +51,7 @@ def test_every_log_is_read_once_under_its_exact_name_however_it_is_reached(spark
 def test_patterns_match_awkward_names_and_a_named_marker_is_read(spark, folder):
     patterns = [folder / "{_d,access-}*.lo?", folder / "[0-9]*/inner.log"]
     assert lines_of(spark, patterns) == ["10:00/inner.log", "_default.log", "access-10:00.log"]
-    assert lines_of(spark, folder / "_SUCCESS") == ["_SUCCESS"]
+    assert lines_of(spark, [folder / name for name in MARKERS]) == sorted(MARKERS)
 
 
 def test_a_byte_order_mark_that_opens_a_file_stays_and_makes_a_parse_error(spark, tmp_path):
