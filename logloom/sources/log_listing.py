@@ -7,6 +7,7 @@ is marked as ``is_plain`` only if that reader gives its text unchanged.
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from fnmatch import fnmatchcase
 from functools import partial
 from itertools import batched
@@ -30,6 +31,9 @@ _PATTERN_SIGNS = re.compile(r"[*?\[\]{}\\]")
 _ALTERNATIVES = re.compile(r"\{([^{}]*)\}")
 _BYTE_ORDER_MARK = "\ufeff".encode()
 _SCHEMA = "file_path STRING, size_bytes BIGINT, is_plain BOOLEAN"
+# Looking at this many files and folders from the application takes less time than starting Python tasks.
+_FEW_ENTRIES = 1_000
+_THREADS = 16
 
 Opener = Callable[[str], ArrowPath | StoragePath]
 
@@ -64,17 +68,19 @@ def is_plain_root(root: str) -> bool:
 def list_log_files(spark: SparkSession, roots: list[str]) -> DataFrame:
     """``(file_path, size_bytes, is_plain)`` once for each file in or among ``roots``, empty ones included.
 
-    The executors walk the folders and look at each file's first bytes. Only a file system that Arrow
-    cannot reach is walked from the application, through Hadoop.
+    The executors walk the folders and look at each file's first bytes. The application does so itself
+    for a few files, and through Hadoop for a file system that Arrow cannot reach.
     """
     opener = _opener(spark, roots)
     entries = [_Entry(root, opener(root).size(), is_plain_root(root)) for root in roots]
     if opener is not ArrowPath:
         files = _as_frame(spark, _files_in(entries, opener))
     else:
-        while 0 < sum(entry.size_bytes is None for entry in entries) < spark.sparkContext.defaultParallelism:
-            entries = [inner for entry in entries for inner in _opened(entry, opener)]
-        files = map_partitions(_as_frame(spark, entries), _walk, _SCHEMA)
+        entries = _top_levels(entries, spark.sparkContext.defaultParallelism)
+        if len(entries) <= _FEW_ENTRIES:
+            files = _as_frame(spark, _concurrently(lambda entry: _files_in([entry], ArrowPath), entries))
+        else:
+            files = map_partitions(_as_frame(spark, entries), _walk, _SCHEMA)
     return files.groupBy("file_path", "size_bytes").agg(*named(is_plain="every(is_plain)"))
 
 
@@ -99,6 +105,24 @@ def _matches(pattern: str, opener: Opener) -> list[str]:
     ]
 
 
+def _top_levels(entries: list[_Entry], tasks: int) -> list[_Entry]:
+    """Open folders until none is left, or the entries are no longer few and give every task a folder."""
+    files, folders = [], []
+    while True:
+        for entry in entries:
+            (folders if entry.size_bytes is None else files).append(entry)
+        if not folders or (len(folders) >= tasks and len(files) + len(folders) > _FEW_ENTRIES):
+            return files + folders
+        entries = _concurrently(lambda folder: _opened(folder, ArrowPath), folders[:_THREADS])
+        del folders[:_THREADS]
+
+
+def _concurrently(look: Callable[[_Entry], Iterable[_Entry]], entries: list[_Entry]) -> list[_Entry]:
+    """All that ``look`` finds, with several requests to the file system under way at a time."""
+    with ThreadPoolExecutor(_THREADS) as pool:
+        return [inner for found in pool.map(lambda entry: list(look(entry)), entries) for inner in found]
+
+
 def _opened(entry: _Entry, opener: Opener) -> list[_Entry]:
     """A folder's entries, or the file itself."""
     if entry.size_bytes is not None:

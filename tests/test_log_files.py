@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 
 from logloom import analyze_logs, read_log_lines
 from logloom.jobs.inventory import take_inventory
-from logloom.sources import arrow_files, log_files
+from logloom.sources import arrow_files, log_files, log_listing
 from logloom.sources.arrow_files import ArrowPath
 from logloom.sources.log_files import log_file_sizes, watch_log_files
 from tests.builders import at, log_line, tuples
@@ -48,6 +48,22 @@ def test_every_log_is_read_once_under_its_exact_name_however_it_is_reached(spark
     assert tuples(read_log_lines(spark, folder)) == expected
 
 
+@pytest.mark.parametrize("few", [0, 20, 60])
+def test_tasks_list_many_files_as_the_application_lists_a_few(spark, folder, monkeypatch, few):
+    for day in range(40):
+        (folder / f"day{day}").mkdir()
+        (folder / f"day{day}/a.log").write_bytes(("\ufeff" * (day % 2) + "text").encode())
+        (folder / f"day{day}/empty.log").touch()
+    roots = log_listing.resolve_paths(spark, folder)
+    by_application = log_listing.list_log_files(spark, roots)
+    monkeypatch.setattr(log_listing, "_FEW_ENTRIES", few)
+    by_tasks = log_listing.list_log_files(spark, roots)
+    assert tuples(by_tasks) == tuples(by_application)
+    assert by_tasks.count() == len(NAMES) + 80
+    plans = [listing._jdf.queryExecution().toString() for listing in (by_application, by_tasks)]
+    assert ["MapInArrow" in plan for plan in plans] == [False, True]
+
+
 def test_patterns_match_awkward_names_and_a_named_marker_is_read(spark, folder):
     patterns = [folder / "{_d,access-}*.lo?", folder / "[0-9]*/inner.log"]
     assert lines_of(spark, patterns) == ["10:00/inner.log", "_default.log", "access-10:00.log"]
