@@ -5,7 +5,8 @@ tables were searched to radius ``r`` and the others to ``r - 1``, every code wit
 has been seen. The radii grow until that covers the k-th distance verified so far.
 
 The codes are dealt into shards of bounded size by their id, which also spreads a very common code.
-Every block of queries visits every shard, and the shards' lists are merged.
+Every block of queries visits every shard, and the shards' lists are merged. The tables hold each
+distinct code once, so a query verifies one distance for a code however many rows have it.
 """
 
 from collections.abc import Iterator
@@ -83,32 +84,44 @@ class MultiIndex:
     """One shard's codes, as rows of 16-bit segments, with a lookup table per segment."""
 
     def __init__(self, codes: np.ndarray) -> None:
-        self._codes = codes
-        self._rows = [np.argsort(segment, kind="stable") for segment in codes.T]
-        self._sizes = [np.bincount(segment, minlength=1 << _SEGMENT_BITS) for segment in codes.T]
-        self._ends = [np.cumsum(sizes) for sizes in self._sizes]
+        self._rows = np.lexsort(codes.T)
+        ordered = codes[self._rows]
+        self._firsts = np.flatnonzero(np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1)))
+        self._copies = np.diff(self._firsts, append=len(codes))
+        self._distinct = ordered[self._firsts]
+        self._tables = [np.argsort(segment, kind="stable") for segment in self._distinct.T]
+        self._sizes = [np.bincount(segment, minlength=1 << _SEGMENT_BITS) for segment in self._distinct.T]
+        self._starts = [np.cumsum(sizes) - sizes for sizes in self._sizes]
 
     def nearest(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The row numbers and distances of the ``k`` nearest codes, by distance and then row."""
-        count, segments = self._codes.shape
+        count, segments = len(self._rows), len(query)
         best = np.empty(0, np.int64)
         for covered in range(segments * _SEGMENT_BITS + 1):
             radius, segment = divmod(covered, segments)
-            rows = self._lookup(segment, query[segment] ^ _flips(radius))
-            distances = np.bitwise_count(self._codes[rows] ^ query).sum(axis=1, dtype=np.int64)
-            verified = distances * count + rows
+            found = self._lookup(segment, query[segment] ^ _flips(radius))
+            distances = np.bitwise_count(self._distinct[found] ^ query).sum(axis=1, dtype=np.int64)
             if len(best) == k:
-                verified = verified[verified < best[-1]]
-            if len(verified):
-                best = np.union1d(best, verified)[:k]
+                close = distances <= best[-1] // count
+                found, distances = found[close], distances[close]
+            if len(found):
+                # Ties go to the earlier row, so only the first k rows of a code can be among the best.
+                copies = np.minimum(self._copies[found], k)
+                rows = self._rows[_ranges(self._firsts[found], copies)]
+                best = np.union1d(best, np.repeat(distances, copies) * count + rows)[:k]
             if len(best) == min(k, count) and best[-1] // count <= covered:
                 break
         return best % count, best // count
 
     def _lookup(self, segment: int, values: np.ndarray) -> np.ndarray:
-        sizes = self._sizes[segment][values]
-        shifts = np.repeat(self._ends[segment][values] - np.cumsum(sizes), sizes)
-        return self._rows[segment][shifts + np.arange(len(shifts))]
+        """The numbers of the distinct codes that have one of some values in a segment."""
+        return self._tables[segment][_ranges(self._starts[segment][values], self._sizes[segment][values])]
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, end to end."""
+    shifts = np.repeat(starts + lengths - np.cumsum(lengths), lengths)
+    return shifts + np.arange(len(shifts))
 
 
 @cache

@@ -2,12 +2,17 @@
 
 from random import Random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from logloom.llm.hamming_search import nearest_codes, sign_codes
+from logloom.llm.hamming_search import MultiIndex, nearest_codes, sign_codes
 from tests.builders import frame, tuples
 
 CODES = "id BIGINT, code BINARY"
+# So few segment values that most codes have copies and most distances tie.
+CROWDED_CODES = st.lists(st.sampled_from([0, 1, 2, 0xFFFF]), min_size=2, max_size=2)
 
 
 def scan_everything(codes: list[tuple], queries: list[tuple], k: int, exclude_self: bool) -> list[tuple]:
@@ -32,6 +37,17 @@ def test_neighbours_are_exact_across_shards_blocks_and_a_hot_code(spark, width,
     assert tuples(found) == scan_everything(codes, queries, 7, exclude_self)
 
 
+@settings(deadline=None)
+@given(st.lists(CROWDED_CODES, min_size=1, max_size=60), CROWDED_CODES, st.integers(1, 8))
+def test_copies_of_a_code_and_equally_distant_codes_rank_by_row(codes, query, k):
+    codes, query = np.array(codes, np.uint16), np.array(query, np.uint16)
+    rows, distances = MultiIndex(codes).nearest(query, k)
+    expected = scan_everything(list(enumerate(map(bytes, codes))), [(0, bytes(query))], k, False)
+    assert [(0, *pair, rank) for rank, pair in enumerate(zip(rows, distances), 1)] == sorted(
+        expected, key=lambda row: row[-1]
+    )
+
+
 def test_nulls_take_no_part_repeats_count_once_and_few_codes_give_a_short_list(spark):
     usable = [(1, b"\xff\xff"), (2, b"\x01"), (3, b"")]
     codes = frame(spark, CODES, [*usable, usable[0], (None, b"\0"), (4, None)]).selectExpr("*", "1 AS cell")
