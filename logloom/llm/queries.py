@@ -14,6 +14,7 @@ from logloom.llm.jaccard_join import jaccard_classes
 from logloom.llm.licenses import scan_licenses
 from logloom.llm.mixing import mix_sources
 from logloom.llm.packing import cut_pieces, place_pieces
+from logloom.llm.permutation_index import build_index, search
 from logloom.llm.quality import MEASURES, judge_quality, language_references, measure_texts
 from logloom.llm.sharding import assign_shards, with_shard
 from logloom.llm.suffix_dedup import cut_repeats
@@ -159,3 +160,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = cut_pieces(read_table(spark, data_dir), tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
     digests = extend(pieces, ids_crc32="crc32(ids)").select("doc_id", "start", "length", "ids_crc32", "doc_tokens")
     return place_pieces(digests, SEQUENCE_TOKENS)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the twenty others found with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings").select(*named(id="vec_id", vector="embedding"))
+    nearest = search(build_index(vectors), vectors.where("id % 20 = 0"), k=20, exclude_self=True)
+    return nearest.withColumnRenamed("id", "vec_id")

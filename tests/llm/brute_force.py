@@ -4,8 +4,10 @@ import re
 from collections import Counter
 from collections.abc import Callable
 from functools import cache
-from itertools import groupby
+from hashlib import sha256
+from itertools import batched, groupby
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -63,3 +65,74 @@ def compare_all_windows(texts: list[str | None], length: int) -> list[tuple[list
         kept = bytes(byte for byte, removed in zip(data, covered, strict=True) if not removed)
         results.append(([(run[0], run[-1] + 1) for run in runs], kept))
     return results
+
+
+def all_runs(words: list, min_length: int = 12) -> list[tuple[int, int, int]]:
+    """Every ``(start, length, smallest period)``, by trying each period at each position."""
+    periods = {}
+    for period in range(1, len(words) // 2 + 1):
+        start = 0
+        for agrees, stretch in groupby(one == other for one, other in zip(words, words[period:], strict=False)):
+            count = len(list(stretch))
+            if agrees and count + period >= max(min_length, 2 * period):
+                periods.setdefault((start, count + period), period)
+            start += count
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(words: list[bytes], runs: list[tuple[int, int, int]]) -> str:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return b" ".join(word for at, word in enumerate(words) if at not in dropped).decode()
+
+
+def digest(*parts: str) -> str:
+    return sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf_of(row: dict) -> str:
+    values = (row[field] for field in ("doc_id", "source", "lang", "n_chars", "text"))
+    return digest(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def whole_tree(leaves: list[str], fan_out: int) -> tuple[str, list[list[dict]]]:
+    """The root and every leaf's proof, with all levels held in memory."""
+    level, span, proofs = leaves, 1, [[] for _ in leaves]
+    while len(level) > 1:
+        runs = list(batched(level, fan_out))
+        for number, proof in enumerate(proofs):
+            run, place = divmod(number // span, fan_out)
+            proof.append({"before": "".join(runs[run][:place]), "after": "".join(runs[run][place + 1 :])})
+        level, span = [digest(*run) for run in runs], span * fan_out
+    return level[0], proofs
+
+
+def whole_manifest(rows: list[dict], fan_out: int = 16) -> tuple[str, list[dict]]:
+    """The root, and ``doc_id``, ``leaf``, ``subroot`` and ``proof`` for each row in the order of the leaves."""
+
+    def place(row: dict) -> tuple:
+        source, number = row["source"], row["doc_id"]
+        return source is not None, (source or "").encode(), number is not None, number or 0, leaf_of(row)
+
+    sources = [list(group) for _, group in groupby(sorted(rows, key=place), lambda row: row["source"])]
+    trees = [whole_tree(list(map(leaf_of, group)), fan_out) for group in sources]
+    root, upper_proofs = whole_tree([subroot for subroot, _ in trees], fan_out)
+    return root, [
+        {"doc_id": row["doc_id"], "leaf": leaf_of(row), "subroot": subroot, "proof": proof + upper}
+        for group, (subroot, proofs), upper in zip(sources, trees, upper_proofs, strict=True)
+        for row, proof in zip(group, proofs, strict=True)
+    ]
+
+
+def largest_products(vectors: dict[int, list[float]], queries: list[int], k: int) -> list[tuple[int, int, int, float]]:
+    """``(query, rank, id, inner product)`` from a comparison with every other vector."""
+    ids, matrix, rows = np.array(list(vectors)), np.array(list(vectors.values()), float), []
+    for query in queries:
+        scores = np.cumsum(matrix * np.array(vectors[query], float), axis=1)[:, -1]
+        order = [at for at in np.lexsort((ids, -scores))[: k + 1] if ids[at] != query][:k]
+        rows += [(query, rank, int(ids[at]), float(scores[at])) for rank, at in enumerate(order, 1)]
+    return rows
+
+
+def recall(found: list[tuple], truth: list[tuple]) -> float:
+    """The share of the true ``(query, rank, id, ...)`` rows whose id was found for their query."""
+    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in truth}) / len(truth)

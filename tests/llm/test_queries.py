@@ -11,7 +11,14 @@ import pytest
 from logloom.llm import queries
 from tests.builders import tuples
 from tests.comparison import assert_matches_sql
-from tests.llm.brute_force import base_measures, compare_all_windows, token_ids, whole_text_counter
+from tests.llm.brute_force import (
+    base_measures,
+    compare_all_windows,
+    largest_products,
+    recall,
+    token_ids,
+    whole_text_counter,
+)
 from tests.llm.corpora import records
 
 
@@ -100,3 +107,14 @@ def test_packed_pieces_hold_every_token_once_with_little_padding(spark, sample_d
     rows = tuples(queries.packed_pieces(spark, sample_dir))
     assert [row[:5] for row in rows] == expected
     assert sum(row[2] for row in rows) > 0.995 * 2048 * len({row[5] for row in rows})
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])
+def test_similar_embeddings_are_nine_in_ten_of_the_true_ones(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    rows = pq.read_table(f"{data_dir}/embeddings.parquet").to_pydict()
+    vectors = dict(zip(rows["vec_id"], rows["embedding"], strict=True))
+    truth = largest_products(vectors, sorted(number for number in vectors if number % 20 == 0), 20)
+    found = tuples(queries.similar_embeddings(spark, data_dir))
+    assert [row[:2] for row in found] == [row[:2] for row in truth]
+    assert recall(found, truth) >= 0.9
