@@ -16,7 +16,7 @@ from logloom.operators.sessions import VISIT_GAP_SECONDS, client_sessions
 from logloom.sources.scratch import materialize
 
 # A visitor is one address with one agent on one site, which tells most users of a gateway apart.
-_VISITOR = ("site", "ip", "user_agent")
+VISITOR = ("site", "ip", "user_agent")
 
 
 def page_views(requests: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def entry_pages(requests: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
 
     A visit is one visitor's page views without a pause of more than ``gap`` seconds.
     """
-    visits = client_sessions(extend(page_views(requests), uri="page"), gap, _VISITOR)
+    visits = client_sessions(extend(page_views(requests), uri="page"), gap, VISITOR)
     return visits.groupBy(*named(page="entry_path")).agg(
         *named(
             visits="count(*)",
@@ -49,10 +49,10 @@ def entry_pages(requests: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
 def page_transitions(requests: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
     """Which path visitors open next after each path, or ``(exit)`` if none within ``gap`` seconds."""
     views = page_views(requests).select(
-        *_VISITOR, "request_id", *named(view="struct(unix_seconds(ts) AS second, path)")
+        *VISITOR, "request_id", *named(view="struct(unix_seconds(ts) AS second, path)")
     )
     # Going backwards in time, a view's predecessor is the view that followed it.
-    followed = with_previous(views, _VISITOR, ["-view.second", "~request_id"], "view")
+    followed = with_previous(views, VISITOR, ["-view.second", "~request_id"], "view")
     step = named(
         from_path="view.path",
         to_path=f"IF(previous.second - view.second <= {gap}, previous.path, '(exit)')",

@@ -18,8 +18,8 @@ _WEEK_HOURS = 168
 _IS_WEEKEND = f"pmod(hour + 72, {_WEEK_HOURS}) >= 120"
 # In a forecast, each week counts this much of the week after it.
 _WEEKLY_FADING = 0.85
-# A site's history starts after its last silence of more than this many weeks.
-_LONGEST_PAUSE_WEEKS = 52
+# A site surely existed by the time that this share of its faded traffic had come.
+_OPENING_SHARE = 0.01
 
 _OVER_SITE = "OVER (PARTITION BY site)"
 # An hour's peers have the same hour of day and the same kind of day.
@@ -68,24 +68,27 @@ def _hourly_hits(requests: DataFrame) -> DataFrame:
 def _typical_week(requests: DataFrame, first_hour: int) -> DataFrame:
     """The week from ``first_hour`` with its ``actual_hits``, and the ``typical`` hits of earlier weeks.
 
-    A week's weight follows from its age alone, and silent weeks count as zeros. Requests from before a
-    silence of over a year are taken for a reset clock, and do not add decades of such weeks.
+    Weeks fade with their age, and silent ones count as zeros as far as the site existed. That is judged by
+    the share of its traffic that had come by then, so a stray request from a reset clock adds next to nothing.
     """
     last_hour = first_hour + _WEEK_HOURS - 1
     hourly = _hourly_hits(requests).where(f"site IS NOT NULL AND hour <= {last_hour}")
-    aged = materialize(extend(hourly, age=f"({last_hour} - hour) div {_WEEK_HOURS}"))
-    folded = aged.groupBy("site", *named(hour=f"hour + age * {_WEEK_HOURS}")).agg(
-        *named(
-            weighted_hits=f"sum(IF(age > 0, pow({_WEEKLY_FADING}, age - 1) * hits, 0))",
-            actual_hits="sum(IF(age = 0, hits, 0))",
-        )
+    aged = materialize(
+        extend(hourly, age=f"({last_hour} - hour) div {_WEEK_HOURS}", faded=f"pow({_WEEKLY_FADING}, age - 1) * hits")
     )
-    busy_weeks = aged.where("age > 0").select("site", "age").distinct()
-    paused = extend(busy_weeks, pause="lead(age) OVER (PARTITION BY site ORDER BY age) - age - 1")
-    history = (
-        paused.where(f"(pause <= {_LONGEST_PAUSE_WEEKS}) IS NOT TRUE")
-        .groupBy("site")
-        .agg(*named(all_weights=f"(1 - pow({_WEEKLY_FADING}, min(age))) / (1 - {_WEEKLY_FADING})"))
+    come_by_then = f"try_divide(sum(faded) OVER (PARTITION BY site ORDER BY age DESC), sum(faded) {_OVER_SITE})"
+    # Each busy week also stands for the silent ones that follow it.
+    busy_weeks = extend(
+        aged.where("age > 0").groupBy("site", "age").agg(*named(faded="sum(faded)")),
+        existed=f"least({come_by_then} / {_OPENING_SHARE}, 1)",
+        next_age="lag(age, 1, 0) OVER (PARTITION BY site ORDER BY age)",
+    ).drop("faded")
+    stretch = f"(pow({_WEEKLY_FADING}, next_age) - pow({_WEEKLY_FADING}, age)) / (1 - {_WEEKLY_FADING})"
+    history = busy_weeks.groupBy("site").agg(*named(all_weights=f"sum(existed * {stretch})"))
+    folded = (
+        aged.join(busy_weeks, ["site", "age"], "left")
+        .groupBy("site", *named(hour=f"hour + age * {_WEEK_HOURS}"))
+        .agg(*named(weighted_hits="sum(IF(age > 0, existed * faded, 0))", actual_hits="sum(IF(age = 0, hits, 0))"))
     )
     week = fill_span(folded, ["site"], "hour", first_hour, last_hour)
     return extend(week.join(history, "site"), typical="weighted_hits / all_weights")

@@ -59,15 +59,16 @@ _LINE_MEASURES = {
 }
 
 
-def route_templates(requests: DataFrame, max_words: int = 30, path_share: float = 0.2) -> DataFrame:
+def route_templates(requests: DataFrame, path_share: float = 0.2) -> DataFrame:
     """Learn each site's routes, like ``/forum/thread/{id}/{slug}``, and count their traffic.
 
     Segments that look like ids become placeholders at once; the rest is learned from the site's own
     paths. A word is *served* if it was answered without an error twice or more, and more often than
-    not, which rules out what scanners make up. A served word keeps its name if at most ``max_words``
-    are served in its place, or if it is among that many which stand out from a crowd of slugs. So
-    does a word that ``path_share`` of the distinct paths of its section and depth have there. Every
-    request lies in one route.
+    not, which rules out what scanners make up. Words that were answered just once show that a place
+    keeps taking new values. A served word keeps its name if it was answered as often as all those
+    together, or if it stands out from them; so any number of fixed pages stay apart. So does a word
+    that ``path_share`` of the distinct paths of its section and depth have there. Every request lies
+    in one route.
     """
     counted = requests.groupBy("site", *named(path=request_path("uri"))).agg(
         *named(hits="count(*)", errors=f"count_if({ANY_ERROR})", bytes="sum(resp_bytes)")
@@ -76,7 +77,7 @@ def route_templates(requests: DataFrame, max_words: int = 30, path_share: float
         extend(counted, segments=f"transform(split(path, '/'), part -> {_masked('part', _SEGMENT_MASKS)})")
     )
     headed = extend(paths, segment="get(segments, 1)")
-    sections = extend(_fixed_words(headed, ["site"], max_words, path_share), is_fixed="true")
+    sections = extend(_fixed_words(headed, ["site"], path_share), is_fixed="true")
     placed = materialize(
         extend(
             join_on(headed, sections, ["site", "segment"], "left"),
@@ -84,14 +85,16 @@ def route_templates(requests: DataFrame, max_words: int = 30, path_share: float
             depth="size(segments)",
         ).drop("segment", "is_fixed")
     )
-    uses = placed.selectExpr(*_FAMILY, "hits", "errors", "posexplode(segments) AS (position, segment)")
-    fixed = _fixed_words(uses, [*_FAMILY, "position"], max_words, path_share).groupBy(*_FAMILY)
-    known = join_on(placed, fixed.agg(*named(words="collect_list(struct(position, segment))")), _FAMILY, "left")
-    route_segments = f"""transform(segments, (segment, position) -> CASE
-        WHEN position = 1 THEN section
-        WHEN array_contains(words, struct(position, segment)) THEN segment
-        ELSE {_masked("segment", _ANY_SEGMENT_MASK)} END)"""
-    return known.groupBy("site", *named(route=f"array_join({route_segments}, '/')")).agg(
+    place, whole_path = [*_FAMILY, "position"], ["path", "hits", "errors", "bytes"]
+    uses = placed.selectExpr(*_FAMILY, *whole_path, "posexplode(segments) AS (position, segment)")
+    fixed = extend(_fixed_words(uses, place, path_share), is_fixed="true")
+    part = f"IF(position = 1, section, IF(is_fixed, segment, {_masked('segment', _ANY_SEGMENT_MASK)}))"
+    routed = (
+        join_on(uses, fixed, [*place, "segment"], "left")
+        .groupBy("site", *whole_path)
+        .agg(*named(route=f"array_join(sort_array(collect_list(struct(position, {part} AS part))).part, '/')"))
+    )
+    return routed.groupBy("site", "route").agg(
         *named(
             hits="sum(hits)",
             unique_paths="count(*)",
@@ -145,20 +148,23 @@ def reject_patterns(rejects: DataFrame, min_lines: int = 20, formats_per_skeleto
     )
 
 
-def _fixed_words(uses: DataFrame, place: Sequence[str], max_words: int, path_share: float) -> DataFrame:
+def _fixed_words(uses: DataFrame, place: Sequence[str], path_share: float) -> DataFrame:
     """The values of ``segment`` that keep their name in each ``place``, given one row per distinct path."""
     words = extend(
         uses.groupBy(*place, "segment").agg(*named(paths="count(*)", good="sum(hits - errors)", bad="sum(errors)")),
         served="IF(good >= 2 AND good > bad, good, NULL)",
     )
     crowds = words.groupBy(*place).agg(
-        *named(all_paths="sum(paths)", rivals="count_if(good > bad)", typical="exp(avg(ln(nullif(good, 0))))")
+        *named(
+            all_paths="sum(paths)",
+            singles="count_if(good = 1)",
+            single_share="try_divide(count_if(good = 1), count_if(good > 0))",
+            typical="exp(avg(ln(nullif(good, 0))))",
+        )
     )
-    compared = join_on(words, crowds, place)
-    named_routes = compared.where(f"served >= IF(rivals <= {max_words}, 0, {_STANDS_OUT} * typical)")
-    structural = compared.where(f"paths >= {path_share} * all_paths AND (paths > 1 OR good > 0)")
-    leaders = top_per_group(named_routes, max_words, place, ["-served", "segment"])
-    return leaders.select(*place, "segment").union(structural.select(*place, "segment")).distinct()
+    is_named = f"served >= least(singles, {_STANDS_OUT} * typical * single_share)"
+    is_structural = f"paths >= {path_share} * all_paths AND (paths > 1 OR good > 0)"
+    return join_on(words, crowds, place).where(f"{is_named} OR {is_structural}").select(*place, "segment")
 
 
 def _shared_text(texts: DataFrame, cluster: Sequence[str]) -> DataFrame:

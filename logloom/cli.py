@@ -1,6 +1,7 @@
 """The command line: report on log files, generate sample logs and run the table jobs."""
 
 import argparse
+import os
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -9,28 +10,33 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from logloom.analytics.funnels import Step, visit_funnel
 from logloom.functions.times import GRANULARITIES
 from logloom.jobs.blocklist import read_rules, rule_impact
 from logloom.jobs.export import export_logs
 from logloom.jobs.ingest import QUARANTINE, ingest_lines, read_ingested
 from logloom.jobs.inventory import take_inventory
+from logloom.jobs.pseudonymize import write_pseudonymized
 from logloom.jobs.repair import repair_lines
 from logloom.jobs.reporting import analyze_logs
 from logloom.jobs.running_summary import current_report
+from logloom.jobs.search import index_lines, search_lines
 from logloom.jobs.summary_archive import HITS, TOTALS, summarize_files
 from logloom.jobs.synthesize import DEFAULT_LINES, write_sample_log
+from logloom.jobs.timeline import merge_logs
 from logloom.operators.reports import build_report
 from logloom.operators.summaries import merge_stored
 from logloom.plans.catalog import query_catalog
+from logloom.plans.inputs import site_requests
 from logloom.session import get_session
 from logloom.sources.filesystem import StoragePath
-from logloom.sources.log_files import watch_log_files
 from logloom.sources.outputs import replace_output
 from logloom.sources.report_files import write_report
 from logloom.sources.scratch import cached
 from logloom.sources.table_store import TableStore
 from logloom.sources.tables import load_table
-from logloom.streaming.logs import stream_report
+from logloom.streaming.folders import follow_logs, watch_folder
+from logloom.streaming.logs import report_updater
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -123,11 +129,51 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add a folder's new log files to a stored report, and show it."""
     store = TableStore(spark, options.store)
-    lines = watch_log_files(spark, options.folder)
-    stream_report(lines, store, options.top, not options.asc).awaitTermination()
+    update = report_updater(options.top, not options.asc)
+    watch_folder(spark, options.folder, store, update, options.every).awaitTermination()
     _present(current_report(store, options.top, not options.asc), options)
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Collect the new lines of logs that grow and are rotated, and show their report."""
+    store = TableStore(spark, options.store)
+    update = report_updater(options.top, not options.asc)
+    follow_logs(spark, options.folder, store, update, options.every).awaitTermination()
+    _present(current_report(store, options.top, not options.asc), options)
+
+
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the new rows of access_lines to a word index."""
+    added = index_lines(load_table(spark, options.data_dir, "access_lines"), TableStore(spark, options.output))
+    print(f"{added} lines added")
+
+
+def _search(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Find the indexed lines that hold all of some phrases."""
+    found = search_lines(TableStore(spark, options.store), [options.phrases])
+    _show_or_store(found.drop("search_no").orderBy("line_id"), options)
+
+
+def _timeline(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write access_lines as one log in true time order."""
+    counts = merge_logs(load_table(spark, options.data_dir, "access_lines"), options.output)
+    print(f"{counts.merged} lines merged, {counts.invalid} malformed ones left out")
+
+
+def _pseudonymize(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy request_archive with pseudonyms, keyed by the secret in LOGLOOM_SECRET."""
+    if not (secret := os.environ.get("LOGLOOM_SECRET")):
+        raise ValueError("set LOGLOOM_SECRET to the secret that keys the pseudonyms")
+    write_pseudonymized(load_table(spark, options.data_dir, "request_archive"), secret, options.output)
+
+
+def _funnel(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count the visitors in request_archive who get through a series of pages."""
+    steps = [Step(path.removesuffix("*"), path.endswith("*")) for path in options.steps]
+    reached = visit_funnel(site_requests(spark, options.data_dir), steps, options.within)
+    _show_or_store(reached.orderBy("site", "step_no"), options)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     _show_or_store(query_catalog()[options.name](spark, options.data_dir), options)
@@ -177,7 +223,15 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--seed", type=int, default=42)
     generate.add_argument("--end", type=datetime.fromisoformat, help="like 2024-03-18T00:00Z; default now")
 
-    for name, run in (("ingest", _ingest), ("export", _export), ("summarize", _summarize)):
+    table_jobs = {
+        "ingest": _ingest,
+        "export": _export,
+        "summarize": _summarize,
+        "index": _index,
+        "timeline": _timeline,
+        "pseudonymize": _pseudonymize,
+    }
+    for name, run in table_jobs.items():
         job = command(name, run)
         job.add_argument("data_dir", help="folder of Parquet tables")
         job.add_argument("output", help="folder to write to")
@@ -194,7 +248,20 @@ def _parser() -> argparse.ArgumentParser:
 
     watch = command("watch", _watch)
     watch.add_argument("folder", help="folder that rotated logs are moved into")
-    watch.add_argument("store", help="folder for the running summary")
+    follow = command("follow", _follow)
+    follow.add_argument("folder", help="folder that the servers write their logs to")
+    for live in (watch, follow):
+        live.add_argument("store", help="folder for the job's tables and progress")
+        live.add_argument("--every", metavar="INTERVAL", help="keep going, for example every '1 minute'")
+
+    search = command("search", _search)
+    search.add_argument("store", help="folder that index wrote to")
+    search.add_argument("phrases", nargs="+")
+
+    funnel = command("funnel", _funnel)
+    funnel.add_argument("data_dir", help="folder of Parquet tables")
+    funnel.add_argument("steps", nargs="+", help="paths; one that ends in * stands for all that start so")
+    funnel.add_argument("--within", type=int, default=1800, help="seconds from the first step to the last")
 
     query = command("query", _query)
     query.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -202,11 +269,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=query_catalog(), metavar="name", help="one of the queries below")
     query.add_argument("data_dir", help="folder of Parquet tables")
 
-    for listing in (inventory, try_rules, query):
+    for listing in (inventory, try_rules, search, funnel, query):
         listing.add_argument("-o", "--output", help="write the whole result to this folder as Parquet")
         listing.add_argument("--rows", type=int, default=50, help="rows to show without --output")
 
-    for reporting in (report, merge, watch):
+    for reporting in (report, merge, watch, follow):
         reporting.add_argument("--top", type=int, default=10, help="length of each list (default 10)")
         reporting.add_argument("-o", "--output", help="also save the report as this JSON file")
         direction = reporting.add_mutually_exclusive_group()

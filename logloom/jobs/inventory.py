@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.functions.sql import named
+from logloom.functions.text import stored_bytes
 from logloom.operators.parsing import parse_lines
 from logloom.sources.filesystem import Locations
-from logloom.sources.log_files import IS_COMPRESSED, LogFiles
+from logloom.sources.log_files import LogFiles
 
 
 def take_inventory(spark: SparkSession, paths: Locations) -> DataFrame:
@@ -14,13 +15,13 @@ def take_inventory(spark: SparkSession, paths: Locations) -> DataFrame:
     ``text_bytes`` is the uncompressed length. Every name and figure comes from the files themselves,
     which are only read.
     """
-    files = LogFiles(spark, paths, exact_sizes=True)
+    files = LogFiles.under(spark, paths)
     contents = (
         parse_lines(files.lines())
         .groupBy("file_path")
         .agg(
             *named(
-                line_bytes="sum(line_bytes)",
+                line_bytes=f"sum({stored_bytes('raw_line')})",
                 lines="count(*)",
                 requests="count(ts)",
                 first_ts="min(ts)",
@@ -28,11 +29,11 @@ def take_inventory(spark: SparkSession, paths: Locations) -> DataFrame:
             )
         )
     )
-    return files.sizes().join(contents, "file_path", "left").select(
+    return files.with_text_sizes(contents).select(
         "file_path",
         *named(
             file_name="substring_index(file_path, '/', -1)",
-            text_bytes=f"IF({IS_COMPRESSED}, coalesce(line_bytes, 0), size_bytes)",
+            text_bytes="text_bytes",
             total_requests="coalesce(requests, 0)",
             parse_errors="coalesce(lines - requests, 0)",
         ),

@@ -33,7 +33,7 @@ def analyze_logs(
     """
     check_limit(top)
     bucket_width(dates_by)
-    files = LogFiles(spark, paths)
+    files = LogFiles.under(spark, paths)
     report = build_report(summarize_lines(files.lines(), dates_by), top, descending)
     stats = report.processingStats.withField("fileSize", F.lit(files.total_bytes).cast("long"))
     return report.withColumn("processingStats", stats)

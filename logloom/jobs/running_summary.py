@@ -12,7 +12,7 @@ from logloom.operators.summaries import MEASURES, SUMMARY_SCHEMA, merge_stored,
 from logloom.operators.upserts import KeyedTable, upsert
 from logloom.sources.table_store import TableStore
 
-SUMMARY = KeyedTable(name="summary", schema=SUMMARY_SCHEMA, measures=MEASURES)
+SUMMARY = KeyedTable(name="summary", schema=SUMMARY_SCHEMA, measures=MEASURES, sort_key="xxhash64(dimension, hit_key)")
 FOLDED_FILES = KeyedTable(
     name="folded_files", schema="file_id BIGINT, line_count BIGINT", measures={"line_count": "sum"}
 )

@@ -57,17 +57,10 @@ def with_previous(
     Ordinary groups take one plain window. Hot groups are sliced, which spreads them evenly even if
     all their rows carry the same time.
     """
+    is_hot = hot_group_filter(rows, keys, hot_rows)
+    if not is_hot:
+        return look_back(rows, keys, order, value)
 
-    def look_back(part: DataFrame, groups: Sequence[str]) -> DataFrame:
-        window = f"PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)} {_EARLIER}"
-        return extend(part, previous=f"last({value}, true) OVER ({window})")
-
-    group_hash = f"xxhash64({', '.join(keys)})"
-    hot_hashes = _hot_groups(rows, group_hash, hot_rows)
-    if not hot_hashes:
-        return look_back(rows, keys)
-
-    is_hot = f"{group_hash} IN ({literals(hot_hashes)})"
     sliced = _sliced(rows.where(is_hot), [*keys, *order])
     last_value = f"max_by({value}, struct({', '.join(order)})) FILTER (WHERE {value} IS NOT NULL)"
     earlier_slices = f"PARTITION BY {', '.join(keys)} ORDER BY _slice {_EARLIER}"
@@ -78,22 +71,30 @@ def with_previous(
         .select(*keys, "_slice", *named(_carried=f"last(_last, true) OVER ({earlier_slices})"))
     )
     hot = (
-        join_on(look_back(sliced, [*keys, "_slice"]), F.broadcast(carried), [*keys, "_slice"])
+        join_on(look_back(sliced, [*keys, "_slice"], order, value), F.broadcast(carried), [*keys, "_slice"])
         .withColumn("previous", F.coalesce("previous", "_carried"))
         .drop("_slice", "_carried")
     )
-    return look_back(rows.where(f"NOT {is_hot}"), keys).unionByName(hot)
+    return look_back(rows.where(f"NOT {is_hot}"), keys, order, value).unionByName(hot)
 
 
-def _hot_groups(rows: DataFrame, group_hash: str, hot_rows: int) -> list[int]:
-    """The hashes of the largest groups above ``hot_rows``, two per shuffle partition at most.
+def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """:func:`with_previous` as one plain window, for groups that are known to fit a task."""
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {_EARLIER}"
+    return extend(rows, previous=f"last({value}, true) OVER ({window})")
+
+
+def hot_group_filter(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> str | None:
+    """A condition for the largest groups above ``hot_rows``, two per shuffle partition at most, if there are any.
 
     Any group left over holds less than half of a partition's fair share of the rows.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group_hash = f"xxhash64({', '.join(keys)})"
     sizes = rows.groupBy(*named(hash=group_hash)).agg(*named(size="count(*)"))
     largest = sizes.where(f"size > {hot_rows}").orderBy(F.desc("size")).limit(2 * partitions)
-    return [group["hash"] for group in largest.collect()]
+    hashes = [group["hash"] for group in largest.collect()]
+    return f"{group_hash} IN ({literals(hashes)})" if hashes else None
 
 
 def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:

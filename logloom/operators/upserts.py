@@ -52,8 +52,11 @@ def upsert(tables: Snapshot, table: KeyedTable, rows: DataFrame) -> Layer:
 def look_up(
     tables: Snapshot, table: KeyedTable, keys: DataFrame, partitions: Collection[int] | None = None
 ) -> DataFrame:
-    """The stored rows that match a row of ``keys``, which has some key columns. No others are merged."""
-    return table.merged(join_on(tables.read_layers(table, partitions), keys, keys.columns, "left_semi"))
+    """The stored rows that match a row of ``keys``, which has some key columns, those of the sort key among them.
+
+    No other rows are merged, and with a sort key few others are read.
+    """
+    return table.merged(join_on(tables.read_near(table, keys, partitions), keys, keys.columns, "left_semi"))
 
 
 def upsert_once(tables: Snapshot, table: KeyedTable, events: DataFrame) -> Layer:

@@ -6,6 +6,8 @@ from logloom.analytics import quality, templates
 from logloom.functions.sql import named
 from logloom.jobs import ingest, repair
 from logloom.jobs.export import export_logs
+from logloom.jobs.pseudonymize import write_pseudonymized
+from logloom.jobs.timeline import merge_logs, read_timeline
 from logloom.operators.joins import union_all
 from logloom.operators.parsing import archive_records, rejected_lines
 from logloom.plans.inputs import (
@@ -71,6 +73,23 @@ exported AS (
 LOG_EXPORT_SQL = f"{_EXPORTED_SQL} SELECT host_id, raw_line AS log_line FROM exported"
 
 
+def log_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid lines of all servers, written as one log in true time order and read back with their places."""
+    output = scratch_folder(spark)
+    merge_logs(load_table(spark, data_dir, "access_lines"), output)
+    return read_timeline(spark, output).withColumnRenamed("raw_line", "log_line")
+
+
+LOG_TIMELINE_SQL = f"""{LOGGED_REQUESTS_SQL}
+SELECT row_number() OVER (ORDER BY ts, host_id, line_id) AS line_no, ts, raw_line AS log_line
+FROM (SELECT DISTINCT line_id, host_id, ts, raw_line FROM requests)"""
+
+
+def log_pseudonymize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive with pseudonyms for addresses and logins. Its secret is public, so this is only a sample."""
+    return write_pseudonymized(archived_requests(spark, data_dir), "sample-secret", scratch_folder(spark))
+
+
 def export_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived requests that would be lost or altered if exported as lines and read again."""
     return quality.export_losses(archived_requests(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.analytics import navigation
+from logloom.analytics import funnels, navigation
 from logloom.plans.inputs import SITE_REQUESTS_SQL, site_requests
 
 
@@ -103,3 +103,26 @@ reached(page, depth) USING KEY (page) AS (
     SELECT DISTINCT target, depth + 1 FROM reached JOIN clicks ON page = source
     WHERE target NOT IN (SELECT page FROM recurring.reached))
 SELECT site, path, count(*) AS hits, depth FROM page_views LEFT JOIN reached USING (page) GROUP BY ALL"""
+
+
+def visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each site's visitors get from its home page to a single piece of its range in half an hour."""
+    pages = [funnels.Step(path) for path in ("/", "/range")]
+    sections = [funnels.Step(path, is_prefix=True) for path in ("/range/", "/range/piece/")]
+    return funnels.visit_funnel(site_requests(spark, data_dir), pages + sections, within=1800)
+
+
+VISIT_FUNNEL_SQL = f"""{SITE_REQUESTS_SQL},
+attempts AS (
+    SELECT site, ip, user_agent, 1 AS step_no, sec AS begun, sec, request_id FROM page_views WHERE path = '/'
+    UNION
+    SELECT v.site, v.ip, v.user_agent, step_no + 1, begun, v.sec, v.request_id
+    FROM attempts AS a JOIN page_views AS v
+        ON v.site = a.site AND v.ip = a.ip AND v.user_agent IS NOT DISTINCT FROM a.user_agent
+    WHERE (v.sec, v.request_id) > (a.sec, a.request_id) AND v.sec <= begun + 1800
+        AND [path = '/range', starts_with(path, '/range/'), starts_with(path, '/range/piece/')][step_no])
+SELECT site, step_no, count(ip) AS visitors,
+    count(ip) / nullif(lag(count(ip)) OVER (PARTITION BY site ORDER BY step_no), 0) AS conversion
+FROM (SELECT DISTINCT site, unnest([1, 2, 3, 4]) AS step_no FROM page_views)
+LEFT JOIN (SELECT DISTINCT site, ip, user_agent, step_no FROM attempts) USING (site, step_no)
+GROUP BY site, step_no"""

@@ -1,4 +1,4 @@
-"""Files as a task sees them through Arrow: their exact names and their exact bytes."""
+"""Files as a Python task sees them through Arrow: their exact names, and their bytes from any position on."""
 
 import re
 from collections.abc import Iterator
@@ -13,7 +13,6 @@ COMPRESSIONS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd", "deflate": None, "lz4
 
 _FULL_NAME = re.compile(r"([^:]+):(?://([^/]*))?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_BLOCK_BYTES = 4 << 20
 
 
 class ArrowPath:
@@ -22,7 +21,7 @@ class ArrowPath:
     def __init__(self, full_name: str) -> None:
         scheme, authority, path = _FULL_NAME.fullmatch(full_name).groups("")
         if (reached := _file_system(scheme, authority)) is None:
-            raise OSError(f"{full_name} would be skipped or altered by Spark, and Arrow cannot reach it")
+            raise OSError(f"Arrow cannot reach the file system of {full_name}")
         self._full_name = full_name
         self._files, self._path = reached[0], reached[1].rstrip("/") + path or "/"
 
@@ -31,6 +30,15 @@ class ArrowPath:
         """Whether Arrow has a client for the file system, and access to it."""
         return _file_system(*_FULL_NAME.fullmatch(full_name).groups("")[:2]) is not None
 
+    @staticmethod
+    def can_read(full_name: str) -> bool:
+        """Whether Arrow reaches a file and has its codec, if it is compressed."""
+        return COMPRESSIONS.get(full_name.rpartition(".")[2], "none") is not None and ArrowPath.reaches(full_name)
+
+    @property
+    def is_compressed(self) -> bool:
+        return self._extension in COMPRESSIONS
+
     def exists(self) -> bool:
         return self._files.get_file_info(self._path).type != FileType.NotFound
 
@@ -42,48 +50,12 @@ class ArrowPath:
         """The :meth:`size` of each of a folder's entries, by name."""
         return {info.base_name: info.size for info in self._files.get_file_info(FileSelector(self._path))}
 
-    def first_bytes(self, count: int) -> bytes:
-        """The start of the decompressed content; nothing if only Hadoop can decompress it."""
-        if COMPRESSIONS.get(self._extension, "none") is None:
-            return b""
-        with self._content() as stream:
-            return stream.read(count)
-
-    def lines(self, start: int = 0, stop: int | None = None) -> Iterator[bytes]:
-        """Blocks of the whole lines that begin within a range of bytes, with their line feeds."""
-        position = max(start - 1, 0)
-        with self._content(position) as stream:
-            # The line that holds the byte before ``start`` belongs to the range before.
-            pending, skipping = b"", start > 0
-            while block := stream.read(_BLOCK_BYTES):
-                last = -1 if stop is None else block.find(b"\n", max(stop - 1 - position, 0))
-                position += len(block)
-                pending += block if last < 0 else block[: last + 1]
-                if skipping:
-                    _, found, pending = pending.partition(b"\n")
-                    skipping = not found
-                whole, found, pending = pending.rpartition(b"\n")
-                if found:
-                    yield whole + found
-                if last >= 0:
-                    break
-            if pending:
-                yield pending
-
-    def create(self) -> pa.NativeFile:
-        """A stream that writes the file, compressed as its extension says."""
-        return self._files.open_output_stream(self._path, COMPRESSIONS.get(self._extension))
-
-    @property
-    def _extension(self) -> str:
-        return self._path.rpartition(".")[2]
-
     @contextmanager
-    def _content(self, position: int = 0) -> Iterator[pa.NativeFile]:
+    def content(self) -> Iterator[pa.NativeFile]:
+        """The decompressed bytes as a stream, which can seek unless they are compressed. Errors name the file."""
         try:
             with self._files.open_input_file(self._path) as stored:
-                stored.seek(position)
-                if self._extension not in COMPRESSIONS:
+                if not self.is_compressed:
                     yield stored
                 elif codec := COMPRESSIONS[self._extension]:
                     yield pa.CompressedInputStream(stored, codec)
@@ -92,6 +64,15 @@ class ArrowPath:
         except OSError as error:
             raise OSError(f"cannot read {self._full_name}: {error}") from error
 
+    def writer(self, append: bool = False) -> pa.NativeFile:
+        """A stream that writes the file, compressed as its extension says."""
+        opened = self._files.open_append_stream if append else self._files.open_output_stream
+        return opened(self._path, COMPRESSIONS.get(self._extension))
+
+    @property
+    def _extension(self) -> str:
+        return self._path.rpartition(".")[2]
+
 
 @cache
 def _file_system(scheme: str, authority: str) -> tuple[FileSystem, str] | None:

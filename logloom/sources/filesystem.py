@@ -67,16 +67,6 @@ class StoragePath:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
-    def first_bytes(self, count: int) -> bytes:
-        """The start of a file's content, decompressed as its extension says."""
-        codecs = getattr(self._spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codec = codecs(self._files.getConf()).getCodec(self._path)
-        stream = self._files.open(self._path)
-        try:
-            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
-        finally:
-            stream.close()
-
     def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:

@@ -6,85 +6,113 @@ raises an error that names it. Large files are split between tasks, unless their
 they are compressed.
 """
 
-from collections.abc import Iterator
-from os import fspath
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.functions.numbers import mebibytes
 from logloom.functions.sql import extend, literals, named
 from logloom.functions.text import stored_bytes
-from logloom.sources.arrow_files import COMPRESSIONS, ArrowPath
+from logloom.operators.joins import union_all
+from logloom.operators.ordered import with_running_total
+from logloom.sources.aliases import Mount, mounts, real_name
+from logloom.sources.arrow_files import COMPRESSIONS
+from logloom.sources.file_heads import with_heads
 from logloom.sources.filesystem import Location, Locations
-from logloom.sources.log_listing import is_plain_root, list_log_files, resolve_paths
+from logloom.sources.log_listing import is_plain_root, list_log_files, paths_of, resolve_paths
 from logloom.sources.outputs import replace_output
-from logloom.sources.scratch import materialize_and_measure
-from logloom.tasks import Batches, Columns, map_partitions, tuples
-
-IS_COMPRESSED = f"substring_index(file_path, '.', -1) IN ({literals(COMPRESSIONS)})"
+from logloom.sources.scratch import materialize
+from logloom.sources.tables import empty_table
 
-# The most names that Spark's reader is told to leave out. Beyond that, no file is given to it.
-_MAX_EXCLUDED_FILES = 1_000
+_IS_COMPRESSED = f"substring_index(file_path, '.', -1) IN ({literals(COMPRESSIONS)})"
+_BYTE_ORDER_MARK = "X'EFBBBF'"
+_IS_MARKED = f"startswith(head, {_BYTE_ORDER_MARK})"
+_NEEDS_ALIAS = f"size_bytes > 0 AND (NOT is_plain OR {_IS_MARKED})"
+# A piece's ``serial`` counts up without gaps within its split.
+_PIECES = "file_path STRING, raw_line STRING, split_start BIGINT, serial BIGINT"
 
 
 class LogFiles:
-    """The files behind some paths, listed once.
+    """Some listed files, all of which go through Spark's text reader and Hadoop's codecs.
 
-    Plain files go through Spark's text reader. The others, and with ``exact_sizes`` the compressed
-    ones too, are read as ranges of bytes through Arrow. The lines are the same either way.
+    The way there is chosen for each file alone. One that Spark finds by itself under ``roots`` is read
+    directly. Any other is read under an alias, and gets back a byte order mark that the reader has cut.
     """
 
-    def __init__(self, spark: SparkSession, paths: Locations, exact_sizes: bool = False) -> None:
-        self._spark = spark
-        self._roots = resolve_paths(spark, paths)
-        by_arrow = f"size_bytes > 0 AND (NOT is_plain OR {exact_sizes} AND {IS_COMPRESSED})"
-        self._listing, self._totals = materialize_and_measure(
-            extend(list_log_files(spark, self._roots), by_arrow=by_arrow),
-            by_arrow="count_if(by_arrow)",
-            arrow_bytes="sum(IF(by_arrow, size_bytes, 0))",
-            size_bytes="sum(size_bytes)",
+    def __init__(self, listing: DataFrame, roots: list[str] | None = None) -> None:
+        self._spark = listing.sparkSession
+        self._roots = [root for root in roots or [] if is_plain_root(root)]
+        self._listing, self._totals = with_heads(
+            listing if self._roots else listing.withColumn("is_plain", F.lit(False)),
+            aliased=f"count_if({_NEEDS_ALIAS})",
+            marked=f"count_if({_IS_MARKED})",
+            size_bytes="coalesce(sum(size_bytes), 0)",
         )
 
+    @classmethod
+    def under(cls, spark: SparkSession, paths: Locations) -> "LogFiles":
+        """All files that some paths reach."""
+        roots = resolve_paths(spark, paths)
+        return cls(list_log_files(spark, roots), roots)
+
     @property
     def total_bytes(self) -> int:
         """The size of all files as stored."""
-        return self._totals["size_bytes"] or 0
+        return self._totals["size_bytes"]
 
     def sizes(self) -> DataFrame:
         """One row ``(file_path, size_bytes)`` per file, empty ones included."""
         return self._listing.select("file_path", "size_bytes")
 
     def lines(self) -> DataFrame:
-        """One row ``(file_path, raw_line, line_bytes)`` per line.
+        """One row ``(file_path, raw_line)`` per line."""
+        return self._placed_lines().select("file_path", "raw_line")
+
+    def numbered_lines(self) -> DataFrame:
+        """:meth:`lines` with a gapless ``line_no`` from 1, as if the files were joined in order of their names.
 
-        ``line_bytes`` includes the LF. Only for files read through Arrow does it show a missing last LF.
+        A first pass counts the lines of each split. The lines themselves are not sorted.
         """
-        roots = [root for root in self._roots if is_plain_root(root)]
-        if not roots or self._totals["by_arrow"] > _MAX_EXCLUDED_FILES:
-            return self._read_ranges(self._listing.where("size_bytes > 0"), self.total_bytes)
-        text = self._spark.read.text(roots, lineSep="\n", recursiveFileLookup=True).select(
-            *named(
-                file_path="url_decode(replace(_metadata.file_path, '+', '%2B'))",
-                raw_line="value",
-                line_bytes=stored_bytes("value"),
-            )
-        )
-        if not self._totals["by_arrow"]:
-            return text
-        others = self._listing.where("by_arrow")
-        excluded = text.file_path.isin([row.file_path for row in others.collect()])
-        return text.where(~excluded).union(self._read_ranges(others, self._totals["arrow_bytes"]))
-
-    def _read_ranges(self, files: DataFrame, total_bytes: int) -> DataFrame:
-        step = self._spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-        starts = f"explode(sequence(0L, IF({IS_COMPRESSED}, 0, size_bytes - 1), {step}L)) AS start"
-        ranges = extend(files.selectExpr("file_path", starts), stop=f"IF({IS_COMPRESSED}, NULL, start + {step})")
-        tasks = max(total_bytes // step, self._spark.sparkContext.defaultParallelism)
-        schema = "file_path STRING, raw_line BINARY, line_bytes INT"
-        lines = map_partitions(ranges.repartition(tasks), _split_lines, schema)
-        return lines.withColumn("raw_line", lines.raw_line.cast("string"))
+        lines, split = self._placed_lines(), ["file_path", "split_start"]
+        counts = lines.groupBy(*split).agg(*named(lines="count(*)", last_serial="max(serial)"))
+        shifts = with_running_total(counts, split, "lines").select(*split, *named(shift="running_total - last_serial"))
+        return lines.join(materialize(shifts), split).selectExpr("serial + shift AS line_no", "file_path", "raw_line")
+
+    def with_text_sizes(self, contents: DataFrame) -> DataFrame:
+        """Every file's exact uncompressed ``text_bytes``, beside its row of ``contents`` if it has lines.
+
+        ``contents`` has ``file_path`` and ``line_bytes``, the bytes of the file's lines with an LF after each.
+        That is one too many if the last LF is missing, which the reader does not tell. So compressed files are
+        also cut at spaces. No file ends in both characters, so the greater sum is always one too many.
+        """
+        words = self._read_aliased(self._listing.where(f"size_bytes > 0 AND {_IS_COMPRESSED}"), " ")
+        spaced = words.groupBy("file_path").agg(*named(word_bytes=f"sum({stored_bytes('raw_line')})"))
+        both = self.sizes().join(contents, "file_path", "left").join(spaced, "file_path", "left")
+        exact = extend(both, text_bytes=f"IF({_IS_COMPRESSED}, greatest(line_bytes, word_bytes, 1) - 1, size_bytes)")
+        return exact.drop("word_bytes")
+
+    def _placed_lines(self) -> DataFrame:
+        aliased = self._listing.where(_NEEDS_ALIAS)
+        if not self._roots:
+            return self._read_aliased(aliased, "\n")
+        text = self._spark.read.text(self._roots, lineSep="\n", recursiveFileLookup=True)
+        name = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+        if not self._totals["aliased"]:
+            return _pieces(text, name)
+        direct = text.where(f"{name} NOT IN ({literals(paths_of(aliased))})")
+        return _pieces(direct, name).union(self._read_aliased(aliased, "\n"))
+
+    def _read_aliased(self, files: DataFrame, separator: str) -> DataFrame:
+        def read(mount: Mount) -> DataFrame:
+            text = self._spark.read.options(**mount.settings).text(mount.aliases, lineSep=separator)
+            return _pieces(text, real_name("_metadata.file_path"))
+
+        parts = [empty_table(self._spark, _PIECES), *map(read, mounts(paths_of(files.where(f"NOT {_IS_MARKED}"))))]
+        if self._totals["marked"]:
+            parts += [_with_marks(read(mount)) for mount in mounts(paths_of(files.where(_IS_MARKED)))]
+            # The reader finds nothing in a file that holds only the mark.
+            lone_marks = files.where(f"head = {_BYTE_ORDER_MARK}")
+            parts += [lone_marks.select("file_path", *named(raw_line="string(head)", split_start="0L", serial="0L"))]
+        return union_all(parts)
 
 
 def read_log_lines(spark: SparkSession, paths: Locations) -> DataFrame:
@@ -93,25 +121,12 @@ def read_log_lines(spark: SparkSession, paths: Locations) -> DataFrame:
     Only LF ends a line, so a CR stays in the text, as does a byte order mark. A last line without LF
     counts.
     """
-    return LogFiles(spark, paths).lines().drop("line_bytes")
-
-
-def watch_log_files(spark: SparkSession, folder: Location) -> DataFrame:
-    """A stream of the ``raw_line`` of every log file that appears under a folder.
-
-    Each file is read once, so it must be complete when it is moved in, as a rotated log is. A stream
-    has only Spark's reader, so it refuses to start on a file which that would skip or alter.
-    """
-    unfit = list_log_files(spark, resolve_paths(spark, folder)).where("size_bytes > 0 AND NOT is_plain")
-    if example := unfit.first():
-        raise ValueError(f"{example.file_path} cannot be streamed, for its name or its byte order mark")
-    files = spark.readStream.text(fspath(folder), lineSep="\n", recursiveFileLookup=True)
-    return files.withColumnRenamed("value", "raw_line")
+    return LogFiles.under(spark, paths).lines()
 
 
 def log_file_sizes(spark: SparkSession, paths: Locations) -> DataFrame:
     """One row ``(file_path, size_bytes)`` per file, empty ones included."""
-    return LogFiles(spark, paths).sizes()
+    return LogFiles.under(spark, paths).sizes()
 
 
 def with_size_totals(sizes: DataFrame) -> DataFrame:
@@ -136,11 +151,14 @@ def folder_id(column: str) -> str:
     return f"try_cast({value} AS BIGINT)"
 
 
-def _split_lines(batches: Batches) -> Iterator[Columns]:
-    for file_path, start, stop in tuples(batches):
-        for block in ArrowPath(file_path).lines(start, stop):
-            lines = pa.array(block.removesuffix(b"\n").split(b"\n"), pa.binary())
-            line_bytes = pc.add(pc.binary_length(lines), int(block.endswith(b"\n")))
-            for first in range(0, len(lines), 10_000):
-                part = slice(first, first + 10_000)
-                yield pa.repeat(file_path, len(lines[part])), lines[part], line_bytes[part]
+def _pieces(text: DataFrame, name: str) -> DataFrame:
+    place = {"split_start": "_metadata.file_block_start", "serial": "monotonically_increasing_id()"}
+    return text.select(*named(file_path=name, raw_line="value", **place))
+
+
+def _with_marks(pieces: DataFrame) -> DataFrame:
+    """Put the mark back before the first piece of each file of one mount, which has few files."""
+    openings = pieces.where("split_start = 0").groupBy("file_path").agg(*named(serial="min(serial)"))
+    marks = openings.select("serial", *named(mark=f"string({_BYTE_ORDER_MARK})"))
+    restored = pieces.join(F.broadcast(marks), "serial", "left")
+    return restored.withColumn("raw_line", F.concat_ws("", "mark", "raw_line")).drop("mark")

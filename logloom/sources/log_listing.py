@@ -1,8 +1,7 @@
-"""Finding the log files behind some paths, whatever they are called.
+"""Finding the log files behind some paths, whatever they are called. No file is opened.
 
-Spark's text reader passes over names that start with ``_`` or ``.``, fails on a colon, takes brackets
-for a pattern and cuts a byte order mark from the start of a file. So the files are listed here, and each
-is marked as ``is_plain`` only if that reader gives its text unchanged.
+Spark's own listing passes over names that start with ``_`` or ``.``, so it cannot say what a folder holds.
+Here a file is marked ``is_plain`` if Spark's reader, given the same paths, would find and open it.
 """
 
 import re
@@ -10,7 +9,8 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from fnmatch import fnmatchcase
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
+from math import inf
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,6 +22,10 @@ from logloom.sources.arrow_files import ArrowPath
 from logloom.sources.filesystem import RESERVED_PREFIX, Locations, StoragePath, as_paths
 from logloom.tasks import Batches, Columns, map_partitions, tuples
 
+LISTING_SCHEMA = "file_path STRING, size_bytes BIGINT, is_plain BOOLEAN"
+# A task has this many requests to the file system under way at a time.
+THREADS = 16
+
 # What writers leave beside their data. These are passed over unless a path names them in full.
 _MARKER = re.compile(
     r"_SUCCESS|_temporary|_spark_metadata|_(?:started|committed)_\d+|\..*\.crc|\.spark-staging-.*"
@@ -29,11 +33,6 @@ _MARKER = re.compile(
 )
 _PATTERN_SIGNS = re.compile(r"[*?\[\]{}\\]")
 _ALTERNATIVES = re.compile(r"\{([^{}]*)\}")
-_BYTE_ORDER_MARK = "\ufeff".encode()
-_SCHEMA = "file_path STRING, size_bytes BIGINT, is_plain BOOLEAN"
-# Looking at this many files and folders from the application takes less time than starting Python tasks.
-_FEW_ENTRIES = 1_000
-_THREADS = 16
 
 Opener = Callable[[str], ArrowPath | StoragePath]
 
@@ -68,20 +67,24 @@ def is_plain_root(root: str) -> bool:
 def list_log_files(spark: SparkSession, roots: list[str]) -> DataFrame:
     """``(file_path, size_bytes, is_plain)`` once for each file in or among ``roots``, empty ones included.
 
-    The executors walk the folders and look at each file's first bytes. The application does so itself
-    for a few files, and through Hadoop for a file system that Arrow cannot reach.
+    A task per root opens folders until there are enough to go round, and then all executors walk those.
+    Python tasks have no Hadoop client, so on a file system that Arrow cannot reach the names come through
+    the application's.
     """
-    opener = _opener(spark, roots)
+    opener, tasks = _opener(spark, roots), spark.sparkContext.defaultParallelism
     entries = [_Entry(root, opener(root).size(), is_plain_root(root)) for root in roots]
-    if opener is not ArrowPath:
-        files = _as_frame(spark, _files_in(entries, opener))
+    if opener is ArrowPath:
+        tops = map_partitions(_as_frame(spark, entries), partial(_walk, enough_folders=8 * tasks), LISTING_SCHEMA)
+        files = map_partitions(tops.repartition(tasks, "file_path"), _walk, LISTING_SCHEMA)
     else:
-        entries = _top_levels(entries, spark.sparkContext.defaultParallelism)
-        if len(entries) <= _FEW_ENTRIES:
-            files = _as_frame(spark, _concurrently(lambda entry: _files_in([entry], ArrowPath), entries))
-        else:
-            files = map_partitions(_as_frame(spark, entries), _walk, _SCHEMA)
-    return files.groupBy("file_path", "size_bytes").agg(*named(is_plain="every(is_plain)"))
+        files = _as_frame(spark, _descend(entries, opener))
+    by_name = files.repartition(tasks, "file_path").groupBy("file_path")
+    return by_name.agg(*named(size_bytes="max(size_bytes)", is_plain="every(is_plain)"))
+
+
+def paths_of(files: DataFrame) -> Iterator[str]:
+    """The names in a listing, fetched a partition at a time, for a reader that has to be given each."""
+    return (row.file_path for row in files.select("file_path").toLocalIterator(prefetchPartitions=True))
 
 
 def _opener(spark: SparkSession, paths: list[str]) -> Opener:
@@ -105,48 +108,33 @@ def _matches(pattern: str, opener: Opener) -> list[str]:
     ]
 
 
-def _top_levels(entries: list[_Entry], tasks: int) -> list[_Entry]:
-    """Open folders until none is left, or the entries are no longer few and give every task a folder."""
-    files, folders = [], []
-    while True:
-        for entry in entries:
-            (folders if entry.size_bytes is None else files).append(entry)
-        if not folders or (len(folders) >= tasks and len(files) + len(folders) > _FEW_ENTRIES):
-            return files + folders
-        entries = _concurrently(lambda folder: _opened(folder, ArrowPath), folders[:_THREADS])
-        del folders[:_THREADS]
-
-
-def _concurrently(look: Callable[[_Entry], Iterable[_Entry]], entries: list[_Entry]) -> list[_Entry]:
-    """All that ``look`` finds, with several requests to the file system under way at a time."""
-    with ThreadPoolExecutor(_THREADS) as pool:
-        return [inner for found in pool.map(lambda entry: list(look(entry)), entries) for inner in found]
-
-
-def _opened(entry: _Entry, opener: Opener) -> list[_Entry]:
-    """A folder's entries, or the file itself."""
-    if entry.size_bytes is not None:
-        return [entry]
-    return [
-        _Entry(f"{entry.file_path}/{name}", size, entry.is_plain and name[0] not in "_." and ":" not in name)
-        for name, size in opener(entry.file_path).sizes().items()
-        if not _MARKER.fullmatch(name)
-    ]
-
-
-def _files_in(entries: Iterable[_Entry], opener: Opener) -> Iterator[_Entry]:
-    for entry in entries:
-        if entry.size_bytes is None:
-            yield from _files_in(_opened(entry, opener), opener)
-        elif entry.size_bytes and opener(entry.file_path).first_bytes(3) == _BYTE_ORDER_MARK:
-            yield entry._replace(is_plain=False)
-        else:
-            yield entry
-
-
-def _walk(batches: Batches) -> Iterator[Columns]:
-    for files in batched(_files_in(map(_Entry._make, tuples(batches)), ArrowPath), 10_000):
-        yield list(zip(*files, strict=True))
+def _descend(entries: Iterable[_Entry], opener: Opener, enough_folders: float = inf) -> Iterator[_Entry]:
+    """The files in or among some entries, level by level. Once a level has enough folders, those stay closed."""
+
+    def opened(folder: _Entry) -> list[_Entry]:
+        return [
+            _Entry(f"{folder.file_path}/{name}", size, folder.is_plain and name[0] not in "_." and ":" not in name)
+            for name, size in opener(folder.file_path).sizes().items()
+            if not _MARKER.fullmatch(name)
+        ]
+
+    with ThreadPoolExecutor(THREADS) as pool:
+        while True:
+            folders = []
+            for entry in entries:
+                if entry.size_bytes is None:
+                    folders.append(entry)
+                else:
+                    yield entry
+            if not 0 < len(folders) < enough_folders:
+                yield from folders
+                return
+            entries = chain.from_iterable(pool.map(opened, folders))
+
+
+def _walk(batches: Batches, enough_folders: float = inf) -> Iterator[Columns]:
+    for entries in batched(_descend(map(_Entry._make, tuples(batches)), ArrowPath, enough_folders), 10_000):
+        yield list(zip(*entries, strict=True))
 
 
 def _as_frame(spark: SparkSession, entries: Iterable[_Entry]) -> DataFrame:

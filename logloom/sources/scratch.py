@@ -8,6 +8,7 @@ a later join broadcasts it only if it really is small.
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 
@@ -21,6 +22,8 @@ Measured = tuple[DataFrame, dict[str, Any]]
 _PREFIX = "logloom-"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_scope: ContextVar["Workspace | None"] = ContextVar("scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder that every executor can reach."""
@@ -31,11 +34,15 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return them with their lineage cut."""
+    if scope := _scope.get():
+        return scope.table(rows)
     return _write_and_read(rows, scratch_folder(rows.sparkSession))
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: str) -> Measured:
     """:func:`materialize` rows, and compute some aggregates over them in the same pass."""
+    if scope := _scope.get():
+        return scope.measured_table(rows, **aggregates)
     return _write_and_measure(rows, scratch_folder(rows.sparkSession), aggregates)
 
 
@@ -56,6 +63,14 @@ class Workspace(ExitStack):
         return str(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Whatever this thread materializes within the block is gone after it."""
+    with Workspace() as work:
+        work.callback(_scope.reset, _scope.set(work))
+        yield
+
+
 @contextmanager
 def temporary_table(rows: DataFrame, **aggregates: str) -> Iterator[Measured]:
     """As :func:`materialize_and_measure`, but gone after the block: for jobs that never end."""

@@ -5,6 +5,6 @@ watermark would drop them, and state without one would grow on the executors for
 keep their state in the partitioned tables that they maintain: each delivery writes only its own
 changes, and commits them together with its batch number.
 
-Every job takes a streaming DataFrame and a store of its own, and returns the running query. By default
-it handles what has arrived and stops; with ``interval="1 minute"`` it keeps going.
+Every job takes a streaming DataFrame or a folder of logs, and a store of its own, and returns the running
+query. By default it handles what has arrived and stops; with ``interval="1 minute"`` it keeps going.
 """

@@ -18,9 +18,15 @@ DAILY_CLIENTS = KeyedTable(
     measures={"unique_ips": "sum", "new_ips": "sum"},
 )
 _CLIENT_DAYS = KeyedTable(
-    name="client_days", schema="utc_day DATE, ip STRING", partition="unix_date(utc_day)", measures={}
+    name="client_days",
+    schema="utc_day DATE, ip STRING",
+    partition="unix_date(utc_day)",
+    sort_key="xxhash64(ip)",
+    measures={},
+)
+_FIRST_DAYS = KeyedTable(
+    name="first_days", schema="ip STRING, utc_day DATE", sort_key="xxhash64(ip)", measures={"utc_day": "min"}
 )
-_FIRST_DAYS = KeyedTable(name="first_days", schema="ip STRING, utc_day DATE", measures={"utc_day": "min"})
 
 # A visit is stored under the day it began, unless it lasts a day or more. The few that do share one
 # partition, so a request can only touch that one and those of the days next to its own.
@@ -45,7 +51,7 @@ def stream_daily_clients(
 
     def apply(tables: Snapshot, batch: DataFrame) -> None:
         with staged(batch.distinct(), _CLIENT_DAYS.partition) as (seen, [days]):
-            unknown = seen.join(tables.read_layers(_CLIENT_DAYS, days), ["utc_day", "ip"], "left_anti")
+            unknown = seen.join(tables.read_near(_CLIENT_DAYS, seen, days), ["utc_day", "ip"], "left_anti")
             active = tables.append(_CLIENT_DAYS, unknown).rows
         known = look_up(tables, _FIRST_DAYS, active.select("ip")).toDF("ip", "known_day")
         earlier = _FIRST_DAYS.merged(active).join(known, "ip", "left").where("(known_day < utc_day) IS NOT TRUE")

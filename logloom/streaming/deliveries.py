@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.sources.filesystem import Location, StoragePath
+from logloom.sources.scratch import scratch_folder, scratch_scope
 from logloom.sources.table_store import Snapshot, TableStore
 from logloom.sources.tables import SCHEMAS
 
+# Changes some tables by a batch of rows, within the transaction that also records the batch as done.
+Update = Callable[[Snapshot, DataFrame], object]
+
 
 def read_deliveries(
     spark: SparkSession, inbox: Location, table: str, max_files: int | None = None
@@ -39,7 +43,7 @@ def for_each_delivery(
 def keep_current(
     stream: DataFrame,
     store: TableStore,
-    apply: Callable[[Snapshot, DataFrame], object],
+    apply: Update,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Apply every batch to a store in one transaction, and skip a batch that it already holds."""
@@ -56,5 +60,16 @@ def keep_current(
     return for_each_delivery(stream, store.root, apply_once, interval)
 
 
+def on_every_trigger(spark: SparkSession, catch_up: Callable[[], object], interval: str | None) -> StreamingQuery:
+    """Run a step that keeps its own progress: once, or at every interval. Its scratch tables do not pile up."""
+
+    def run(_ticks: DataFrame, _number: int) -> None:
+        with scratch_scope():
+            catch_up()
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return for_each_delivery(ticks, scratch_folder(spark), run, interval)
+
+
 def _checkpoint(folder: Location) -> str:
     return f"{fspath(folder)}/checkpoint"

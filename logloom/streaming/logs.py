@@ -17,7 +17,7 @@ from logloom.operators.upserts import KeyedTable, look_up, upsert_once
 from logloom.sources.filesystem import Location
 from logloom.sources.scratch import temporary_table
 from logloom.sources.table_store import Snapshot, Table, TableStore
-from logloom.streaming.deliveries import for_each_delivery, keep_current
+from logloom.streaming.deliveries import Update, for_each_delivery, keep_current
 
 REPORT = Table(name="report", schema=REPORT_SCHEMA)
 HOURLY_TRAFFIC = KeyedTable(
@@ -46,7 +46,12 @@ def stream_report(
     dates_by: str = "hour",
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Replace :data:`REPORT` after every delivery. Repeated lines count, as they do in a log file.
+    """Replace :data:`REPORT` after every delivery. Repeated lines count, as they do in a log file."""
+    return keep_current(lines.select("raw_line"), store, report_updater(top, descending, dates_by), interval)
+
+
+def report_updater(top: int = 10, descending: bool = True, dates_by: str = "hour") -> Update:
+    """The step that counts a batch of ``raw_line`` into :data:`REPORT`, for any source of batches.
 
     The report comes from a running summary with uncut counts, so it is exact even for a key that
     leads in no single delivery. Only lists of the rarest keys need all of it ranked again.
@@ -62,7 +67,7 @@ def stream_report(
             tables.replace(REPORT, build_report(tables.read(SUMMARY), top, descending))
         tables.notes["leaders"] = top if descending else 0
 
-    return keep_current(lines.select("raw_line"), store, apply, interval)
+    return apply
 
 
 def stream_hourly_traffic(

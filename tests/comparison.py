@@ -2,11 +2,12 @@
 
 import math
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -38,6 +39,22 @@ def executed_plan(result: DataFrame) -> str:
     return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(?:\1 .*\n)*", "", text)
 
 
+def rows_scanned(spark: SparkSession) -> dict[int, int]:
+    """For each recent stage, the rows that its tasks have read from files."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(300)
+    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+
+def count_rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all scans of an action deliver together. Pages that a filter skips do not count."""
+    before = max(rows_scanned(spark), default=-1)
+    action()
+    return sum(rows for stage, rows in rows_scanned(spark).items() if stage > before)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         return "instant" if getattr(data_type, "tz", None) else str(data_type)

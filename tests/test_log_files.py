@@ -2,29 +2,48 @@
 
 import bz2
 import gzip
+import re
+import zlib
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from logloom import analyze_logs, read_log_lines
 from logloom.jobs.inventory import take_inventory
-from logloom.sources import arrow_files, log_files, log_listing
 from logloom.sources.arrow_files import ArrowPath
-from logloom.sources.log_files import log_file_sizes, watch_log_files
+from logloom.sources.filesystem import StoragePath
+from logloom.sources.log_files import LogFiles, log_file_sizes
 from tests.builders import at, log_line, tuples
+from tests.comparison import executed_plan
 
 NAMES = (
     "a.log", "_.access.log", "_default.log", ".hidden", "access-10:00.log", "b [a]%20+é.log", "_x=1.log",
-    "_old/inner.log", "10:00/inner.log", "deep/er/{c,d}*.log",
+    "_old/inner.log", "10:00/inner.log", "deep/er/{c,d}*.log", "_Default.log", "_7@${user.name}~41#?.log",
 )
 MARKERS = ("_SUCCESS", ".gone.log.crc", "_temporary/0/part-0", "c.log._COPYING_", ".logloom-draft-1/part-0")
 
 
+def hadoop_block(codec: str, text: bytes) -> bytes:
+    """Hadoop's framing of LZ4 and Snappy: the plain length, the packed length and the packed bytes."""
+    packed = pa.compress(text, codec, asbytes=True)
+    return len(text).to_bytes(4) + (len(packed).to_bytes(4) + packed) * bool(text)
+
+
+PACKERS = {
+    "log": bytes,
+    "gz": gzip.compress,
+    "bz2": bz2.compress,
+    "zst": lambda text: pa.compress(text, "zstd", asbytes=True),
+    "deflate": zlib.compress,
+    "lz4": lambda text: hadoop_block("lz4_raw", text),
+    "snappy": lambda text: hadoop_block("snappy", text),
+}
+
+
 @pytest.fixture
 def folder(tmp_path) -> Path:
     """Files with awkward names, and markers that are no logs. Each holds its own name."""
@@ -38,30 +57,30 @@ def lines_of(spark, paths) -> list[str]:
     return [line for (line,) in tuples(read_log_lines(spark, paths).select("raw_line"))]
 
 
-def test_every_log_is_read_once_under_its_exact_name_however_it_is_reached(spark, folder, monkeypatch):
+def test_every_log_is_read_once_under_its_exact_name_however_it_is_reached(spark, folder):
     expected = sorted((f"file:{folder}/{name}", name) for name in NAMES)
     each = [folder / name for name in NAMES]
     for paths in (folder, each, [folder / "*", folder, *each]):
         assert tuples(read_log_lines(spark, paths)) == expected
     assert tuples(log_file_sizes(spark, folder)) == [(path, len(name.encode()) + 1) for path, name in expected]
-    monkeypatch.setattr(log_files, "_MAX_EXCLUDED_FILES", 2)
-    assert tuples(read_log_lines(spark, folder)) == expected
-
-
-@pytest.mark.parametrize("few", [0, 20, 60])
-def test_tasks_list_many_files_as_the_application_lists_a_few(spark, folder, monkeypatch, few):
-    for day in range(40):
-        (folder / f"day{day}").mkdir()
-        (folder / f"day{day}/a.log").write_bytes(("\ufeff" * (day % 2) + "text").encode())
-        (folder / f"day{day}/empty.log").touch()
-    roots = log_listing.resolve_paths(spark, folder)
-    by_application = log_listing.list_log_files(spark, roots)
-    monkeypatch.setattr(log_listing, "_FEW_ENTRIES", few)
-    by_tasks = log_listing.list_log_files(spark, roots)
-    assert tuples(by_tasks) == tuples(by_application)
-    assert by_tasks.count() == len(NAMES) + 80
-    plans = [listing._jdf.queryExecution().toString() for listing in (by_application, by_tasks)]
-    assert ["MapInArrow" in plan for plan in plans] == [False, True]
+
+
+def test_any_number_of_awkward_names_are_read_beside_any_codec_without_python(spark, tmp_path):
+    for number in range(1_001):
+        (tmp_path / f"_{number}.log").write_text(f"{number}\n")
+    (tmp_path / "a.log.deflate").write_bytes(zlib.compress(b"packed\n"))
+    lines = read_log_lines(spark, tmp_path).select("raw_line")
+    assert sorted(row.raw_line for row in lines.collect()) == sorted([*map(str, range(1_001)), "packed"])
+    assert not re.search("Python|InArrow", executed_plan(lines))
+
+
+def test_a_wide_and_deep_tree_is_listed_whole(spark, tmp_path):
+    names = [f"only/day{day}/{'_' * (day % 2)}host/{name}" for day in range(40) for name in ("a.log", "empty.log")]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("text" * name.endswith("a.log"))
+    expected = sorted((f"file:{tmp_path}/{name}", 4 * name.endswith("a.log")) for name in names)
+    assert tuples(log_file_sizes(spark, tmp_path)) == expected
 
 
 def test_patterns_match_awkward_names_and_a_named_marker_is_read(spark, folder):
@@ -79,18 +98,6 @@ def test_a_byte_order_mark_that_opens_a_file_stays_and_makes_a_parse_error(spark
     assert (report.totalRequests, report.processingStats.parseErrors) == (3, 6)
 
 
-@settings(deadline=None)
-@given(st.text("a\r\n", max_size=30), st.integers(1, 12), st.integers(1, 9))
-def test_ranges_of_bytes_give_each_line_once(tmp_path_factory, text, step, block):
-    path = tmp_path_factory.mktemp("ranges") / "a.log"
-    path.write_bytes(text.encode())
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(arrow_files, "_BLOCK_BYTES", block)
-        blocks = [part for at in range(0, len(text), step) for part in ArrowPath(f"file:{path}").lines(at, at + step)]
-    assert b"".join(blocks) == text.encode()
-    assert all(part.endswith(b"\n") for part in blocks[:-1])
-
-
 def test_a_large_awkward_file_is_split_between_tasks(spark, tmp_path, configure):
     lines = [f"{n}\r é" * (n % 7) for n in range(3_000)]
     (tmp_path / "_big.log").write_bytes("\n".join(lines).encode())
@@ -100,17 +107,37 @@ def test_a_large_awkward_file_is_split_between_tasks(spark, tmp_path, configure)
     assert len({row.task for row in read}) > 1
 
 
-def test_on_a_file_system_that_only_hadoop_reaches_an_awkward_file_is_an_error(spark, folder):
-    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.logs.link./all", folder.as_uri())
-    assert lines_of(spark, "viewfs://logs/all/deep") == [NAMES[-1]]
-    with pytest.raises((PySparkException, Py4JJavaError), match="_default.log"):
-        lines_of(spark, "viewfs://logs/all/_default.log")
-
-
-def test_a_stream_refuses_a_file_that_it_would_skip(spark, tmp_path):
-    (tmp_path / "_default.log").write_text(log_line())
-    with pytest.raises(ValueError, match="_default.log"):
-        watch_log_files(spark, tmp_path)
+def test_lines_are_numbered_through_splits_and_files_in_order_of_their_names(spark, tmp_path, configure):
+    lines = ["\ufeff" * (n % 1_000 == 0) + f"{n}\r é" * (n % 7) for n in range(2_000)]
+    for part, name in enumerate(["A.log", "_b.log", "c.gz", "d.log"]):
+        text = "".join(f"{line}\n" for line in lines[500 * part :][:500])
+        (tmp_path / name).write_bytes(PACKERS[name.partition(".")[2]](text.encode()))
+    configure("spark.sql.files.maxPartitionBytes", 2_000)
+    numbered = LogFiles.under(spark, tmp_path).numbered_lines()
+    assert tuples(numbered.select("line_no", "raw_line")) == list(enumerate(lines, 1))
+
+
+@pytest.mark.parametrize("root", ["file:{}", "viewfs://logs/all"])
+def test_the_application_opens_no_log_even_where_only_hadoop_reaches(spark, tmp_path, monkeypatch, root):
+    # The view stands in for a remote file system that Arrow has no client for.
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.logs.link./all", tmp_path.as_uri())
+    texts = {"a.log": "plain", "_B [a].log": "awkward", "marked.log": "\ufeffmarked"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    monkeypatch.delattr(ArrowPath, "content")
+    monkeypatch.delattr(StoragePath, "read_bytes")
+    assert lines_of(spark, root.format(tmp_path)) == sorted(texts.values())
+
+
+def test_every_codec_gives_exact_lines_and_sizes_however_a_file_begins_and_ends(spark, tmp_path):
+    texts = ["", "\n", "a b", "a b\n", "a\nb ", "\ufeff", "\ufeff\n\ufeffb c\r\n"]
+    files = {f"{'_' * (n % 2)}{n}.{ending}": text for n, text in enumerate(texts) for ending in PACKERS}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(PACKERS[name.partition(".")[2]](text.encode()))
+    lines = {name: text.removesuffix("\n").split("\n") if text else [] for name, text in files.items()}
+    assert lines_of(spark, tmp_path) == sorted(line for own in lines.values() for line in own)
+    inventory = take_inventory(spark, tmp_path).select("file_name", "text_bytes", "parse_errors")
+    assert tuples(inventory) == sorted((name, len(text.encode()), len(lines[name])) for name, text in files.items())
 
 
 def test_the_inventory_measures_uncompressed_text_and_names_a_damaged_file(spark, tmp_path):

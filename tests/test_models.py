@@ -105,6 +105,15 @@ def test_silent_weeks_count_as_zeros_in_the_forecast(spark):
     assert forecast == pytest.approx([10 * 0.85**2 / (1 + 0.85 + 0.85**2)] * WEEK)
 
 
+def test_a_stray_request_matters_less_the_older_it_is_and_nowhere_by_a_jump(spark):
+    ages = (10, 52, 53, 54, 55)
+    ten_an_hour = f"timestamp_seconds({int(START.timestamp())} + id * 360) AS ts"
+    busy_weeks = spark.range(-WEEK * 10, 0).selectExpr(f"explode(array{ages}) AS site", ten_an_hour)
+    strays = frame(spark, "site INT, ts TIMESTAMP", [(age, at(-age * WEEK * 3_600)) for age in ages])
+    forecast = [row[3] for row in tuples(seasonality.traffic_forecast(busy_weeks.union(strays), START))[::WEEK]]
+    assert 9 < forecast[0] < 10 and forecast[1:] == pytest.approx([10] * 4, rel=1e-3)
+
+
 def test_a_sharp_nightly_peak_is_forecast_in_full(spark):
     nightly = [("a", at(-day * 86_400 + 3 * 3_600)) for day in range(1, 15)] * 40
     requests = frame(spark, "site STRING, ts TIMESTAMP", nightly)
@@ -147,6 +156,13 @@ def test_a_served_route_keeps_its_name_however_busy_the_others_are(spark):
     }
 
 
+def test_equally_busy_fixed_pages_stay_apart_however_many_there_are(spark):
+    words = [first + second + third for first in "ghijklm" for second in "nopqrst" for third in "uvwxyz"]
+    rows = [(str(pages), f"/{word}", 200, 1) for pages in (30, 31, 290) for word in words[:pages]] * 3
+    requests = frame(spark, "site STRING, uri STRING, status INT, resp_bytes BIGINT", rows)
+    assert tuples(templates.route_templates(requests).groupBy("site").count()) == [("290", 290), ("30", 30), ("31", 31)]
+
+
 def test_every_request_lies_in_one_route(spark, any_dir):
     routes = content.route_templates(spark, any_dir).groupBy("site").agg(F.sum("hits").alias("hits"))
     assert tuples(routes) == tuples(site_requests(spark, any_dir).groupBy("site").count())

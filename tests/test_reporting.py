@@ -214,11 +214,29 @@ def test_command_line_adds_only_new_files_to_a_watched_report(spark, tmp_path):
     logs, output = tmp_path / "logs", tmp_path / "report.json"
     logs.mkdir()
     for number in (1, 2):
-        (logs / f"access.log.{number}").write_text("\n".join(MORNING))
+        (logs / f"{'_' * (number - 1)}access.log.{number}").write_text("\n".join(MORNING))
         assert main(["watch", str(logs), str(tmp_path / "store"), "-o", str(output)]) == 0
         assert json.loads(output.read_text())["totalRequests"] == 4 * number
 
 
+def test_command_line_follows_searches_merges_and_pseudonymizes(spark, awkward_dir, tmp_path, capsys, monkeypatch):
+    monkeypatch.delenv("LOGLOOM_SECRET", raising=False)
+    assert main(["pseudonymize", awkward_dir, str(tmp_path / "refused")]) == 1
+    # A secret made up for this test.
+    monkeypatch.setenv("LOGLOOM_SECRET", "made-up")
+    for job in ("index", "timeline", "pseudonymize"):
+        assert main([job, awkward_dir, str(tmp_path / job)]) == 0
+        assert any((tmp_path / job).rglob("part-*"))
+    commands = {
+        "10.0.0.1 ": ["search", str(tmp_path / "index"), "10.0.0.1", "get"],
+        "Malformed lines  0": ["follow", str(tmp_path / "timeline"), str(tmp_path / "store")],
+        "conversion": ["funnel", awkward_dir, "/", "/*", "--within", "60"],
+    }
+    for expected, arguments in commands.items():
+        assert main(arguments) == 0
+        assert expected in capsys.readouterr().out
+
+
 def test_command_line_runs_a_ready_made_query(spark, awkward_dir, tmp_path, capsys):
     assert main(["query", "top_ips", awkward_dir]) == 0
     assert "10.0.0.1" in capsys.readouterr().out

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from logloom.operators.upserts import KeyedTable, upsert
+from logloom.operators.upserts import KeyedTable, look_up, upsert
 from logloom.sources import table_store
 from logloom.sources.log_files import read_log_lines, write_log_lines
 from logloom.sources.outputs import replace_output
@@ -47,6 +47,18 @@ def test_small_layers_are_merged_among_themselves_and_leave_a_large_one_alone(sp
     assert tuples(tables.read(table).groupBy("hits").count()) == [(1, 499_900), (7, 100)]
 
 
+def test_a_lookup_by_sort_key_misses_nothing_even_in_layers_that_were_written_without_one(spark, tmp_path):
+    plain = replace(COUNTS, partition="0")
+    keyed = replace(plain, sort_key="xxhash64(key)")
+    with TableStore(spark, tmp_path).transaction() as tables:
+        for table, size in ((plain, 1_000), (keyed, 400_000), (keyed, 50_000)):
+            upsert(tables, table, spark.range(size).selectExpr("id AS key", "1L AS hits"))
+    for step in (1_000_000, 9_973, 101):
+        found = look_up(tables, keyed, spark.range(0, 500_000, step).toDF("key"))
+        assert tuples(found) == [(key, 1 + (key < 50_000) + (key < 1_000)) for key in range(0, 400_000, step)]
+    assert tuples(look_up(tables, keyed, spark.range(0).toDF("key"))) == []
+
+
 def test_a_failed_transaction_changes_nothing(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     add(spark, store, (1, 5))
