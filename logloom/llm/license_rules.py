@@ -1,129 +1,129 @@
-"""The sentences that licence notices are made of, and the order in which each licence has them.
+"""The names of licences, the sentences that their notices are made of, and the order in which each has them.
 
-Patterns are regular expressions over normalized sentences (see ``licenses.normalized``): lower case,
-with single spaces for all punctuation, ``license`` for ``licence``, and versions as bare numbers, so
-that "Version 2.0" and "v2" both read ``2``. They match whole words.
+Phrases are written as normalized text (see ``license_sentences.normalized``): lower case, with a space for
+all punctuation and ``license`` for ``licence``. ``(one|other)`` gives alternatives, which may be empty.
 """
 
 from typing import NamedTuple
 
+# From the freest to the most restricted use.
+FAMILIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted", "proprietary")
+
+
+class Name(NamedTuple):
+    """A licence that notices call by a ``phrase``, perhaps with one of its ``versions``."""
+
+    stem: str
+    family: str
+    phrase: str
+    versions: str = ""
+
+    def identifier(self, version: str | None, or_later: bool = False) -> str:
+        """The SPDX identifier, or just the stem for a notice without a version."""
+        if version is None:
+            return self.stem
+        is_gnu = self.stem.endswith(("GPL", "GFDL"))
+        return f"{self.stem}-{version}" + ("-or-later" if or_later else "-only") * is_gnu
+
 
 class Rule(NamedTuple):
-    """A licence and its sentence identifiers in order; one that ends in ``?`` may be missing."""
+    """A licence and its sentence identifiers in order.
+
+    One that ends in ``?`` may be missing, and ``...`` stands for any sentences but another licence's title.
+    """
 
     license: str
     family: str
     sentences: str
 
 
-# From the freest to the most restricted use. A document takes the last family among its licences.
-FAMILIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted", "proprietary")
+_COMMONS = "(creative commons|cc) (attribution|by)"
+_COMMONS_VERSIONS = "1.0 2.0 2.5 3.0 4.0"
+_NON_COMMERCIAL = "(nc|noncommercial|non commercial)"
+_SHARE_ALIKE = "(sa|sharealike|share alike)"
+_NO_DERIVATIVES = "(nd|noderivs|no derivs|noderivatives|no derivatives|no derivative works)"
 
-# Every known sentence contains one of these, in any case.
-CUE_WORDS = (
-    "licen", "copyright", "©", "rights", "permission", "warrant", "redistribut", "liable", "endorse",
-    "advertising", "domain", "commons", "gpl", "released", "distributed", "available", "provided",
-    "published", "cc by", "cc-by", "cc0",
+NAMES = (
+    Name("public-domain", "public_domain", "public domain"),
+    Name("CC0-1.0", "public_domain", "(cc0|cc zero|creative commons zero|creative commons cc0)(| 1 0)"),
+    Name("Unlicense", "public_domain", "unlicense"),
+    Name("MIT", "permissive", "(mit|expat)"),
+    Name("MIT-0", "permissive", "mit (0|no attribution)"),
+    Name("ISC", "permissive", "isc"),
+    Name("Zlib", "permissive", "zlib"),
+    Name("BSD", "permissive", "bsd"),
+    Name("0BSD", "permissive", "(0bsd|zero clause bsd|bsd zero clause)"),
+    Name("BSD-2-Clause", "permissive", "(bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd)"),
+    Name("BSD-3-Clause", "permissive", "(bsd 3 clause|(3 clause|three clause|new|modified|revised) bsd)"),
+    Name("BSD-4-Clause", "permissive", "(bsd 4 clause|4 clause bsd|original bsd)"),
+    Name("Apache", "permissive", "apache(| software)", "2.0"),
+    Name("BSL", "permissive", "(bsl|boost software)", "1.0"),
+    Name("Artistic", "weak_copyleft", "artistic", "1.0 2.0"),
+    Name("MPL", "weak_copyleft", "(mpl|mozilla public)", "1.0 1.1 2.0"),
+    Name("EPL", "weak_copyleft", "(epl|eclipse public)", "1.0 2.0"),
+    Name("CDDL", "weak_copyleft", "(cddl|common development and distribution)", "1.0 1.1"),
+    Name("LGPL", "weak_copyleft", "(|gnu )(lgpl|(lesser|library) (gpl|general public))", "2.0 2.1 3.0"),
+    Name("GPL", "copyleft", "(|gnu )(gpl|general public)", "1.0 2.0 3.0"),
+    Name("AGPL", "copyleft", "(|gnu )(agpl|affero (gpl|general public))", "1.0 3.0"),
+    Name("GFDL", "copyleft", "(|gnu )(gfdl|free documentation)", "1.1 1.2 1.3"),
+    Name("EUPL", "copyleft", "(eupl|european union public)", "1.1 1.2"),
+    Name("ODbL", "copyleft", "(odbl|open database)", "1.0"),
+    Name("CC-BY", "permissive", _COMMONS, _COMMONS_VERSIONS),
+    Name("CC-BY-SA", "copyleft", f"{_COMMONS} {_SHARE_ALIKE}", _COMMONS_VERSIONS),
+    Name("CC-BY-ND", "restricted", f"{_COMMONS} {_NO_DERIVATIVES}", _COMMONS_VERSIONS),
+    Name("CC-BY-NC", "restricted", f"{_COMMONS} {_NON_COMMERCIAL}", _COMMONS_VERSIONS),
+    Name("CC-BY-NC-SA", "restricted", f"{_COMMONS} {_NON_COMMERCIAL} {_SHARE_ALIKE}", _COMMONS_VERSIONS),
+    Name("CC-BY-NC-ND", "restricted", f"{_COMMONS} {_NON_COMMERCIAL} {_NO_DERIVATIVES}", _COMMONS_VERSIONS),
+    Name("BUSL", "restricted", "(busl|business source)", "1.1"),
+    Name("SSPL", "restricted", "(sspl|server side public)", "1.0"),
 )
 
-# The ways in which a notice leads up to the name of a licence, unless it denies that licence.
-_GRANT = (
-    r"(?:(?<!not )(?<!never )(?<!longer )(?:licensed|released|distributed|available|provided|published)"
-    r"(?: to you)? under|licenses this file to you under|modify it under|subject to|governed by"
-    r"|spdx license identifier|^ license)(?: the terms of)?(?: the| an?)?"
-)
-_COMMONS = rf"(?:{_GRANT}|^)(?: creative commons| cc) (?:attribution|by)"
-_NON_COMMERCIAL = "(?:nc|non ?commercial)"
-_SHARE_ALIKE = "(?:sa|share ?alike)"
-_NO_DERIVATIVES = "(?:nd|no ?deriv(?:ative)?s)"
-_COMMONS_TERM = f"(?:{_NON_COMMERCIAL}|{_SHARE_ALIKE}|{_NO_DERIVATIVES})"
-_OR_LATER = "(?: of the license)? or(?: at your option)?(?: any)? later"
-
-
-def _gnu(name: str, version: str) -> str:
-    publisher = "(?: as published by the free software foundation)?(?: either)?"
-    return f"{_GRANT}(?: gnu)? (?:{name})(?: [al]?gpl)?(?: license)?{publisher} {version}"
-
+# The family of every licence that can be named.
+FAMILY_OF = {
+    name.identifier(version, or_later): name.family
+    for name in NAMES
+    for version in (None, *name.versions.split())
+    for or_later in (False, True)
+}
 
+# The telling words of each known sentence, by its identifier.
 SENTENCES = {
-    "Copyright": r"(?:copyright(?: c| ©)?|©) [0-9]{4}",
+    "Copyright": "copyright",
     "AllRightsReserved": "all rights reserved",
-    "PublicDomain": "(?:released|placed|dedicated|is) (?:in|into|to) the public domain",
+    "PublicDomain": "(released|placed|put|dedicated|is|are)(| it| this work) (in|into|to) the public domain",
     "Unencumbered": "this is free and unencumbered software",
-    "MitName": f"{_GRANT} mit",
     "MitPermission": "permission is hereby granted free of charge to any person obtaining a copy",
-    "MitNotice": "the above copyright notice and this permission notice shall be included in all copies",
+    "MitNotice": "the above copyright notice and this permission notice(| including the next paragraph) shall be",
     "MitAsIs": "the software is provided as is without warranty of any kind",
-    "IscName": f"{_GRANT} isc",
-    "IscPermission": "use copy modify and(?: or)? distribute this software for any purpose with or without fee",
-    "Bsd2Name": f"{_GRANT} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
-    "Bsd3Name": f"{_GRANT} (?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)",
+    "IscPermission": "use copy modify and(| or) distribute this software for any purpose with or without fee",
+    "ZlibPermission": "for any purpose including commercial applications and to alter it and redistribute it freely",
+    "ZlibOrigin": "the origin of this software must not be misrepresented",
     "BsdPermission": "redistribution and use in source and binary forms with or without modification are permitted",
-    "BsdSource": "redistributions of source code must retain the above copyright notice",
-    "BsdBinary": "redistributions in binary form must reproduce the above copyright notice",
+    "BsdSource": "redistributions of source code must retain the(| above) copyright notice",
+    "BsdBinary": "redistributions in binary form must reproduce the(| above) copyright notice",
     "BsdAdvertising": "all advertising materials mentioning features or use of this software",
     "BsdEndorsement": "be used to endorse or promote products derived from this software",
-    "BsdAsIs": "this software is provided by .{1,80} as is and any express or implied warranties",
-    "Apache2Name": f"{_GRANT} apache(?: software)?(?: license)? 2",
-    "ApacheCopy": "you may obtain a copy of the license at",
-    "ApacheAsIs": "distributed under the license is distributed on an as is basis",
-    "Mpl2Name": f"{_GRANT} (?:mozilla public license|mpl) 2",
-    "Epl2Name": f"{_GRANT} (?:eclipse public license|epl) 2",
-    "Gpl2Name": _gnu("general public license|gpl", "2"),
-    "Gpl3Name": _gnu("general public license|gpl", "3"),
-    "Lgpl21Name": _gnu("lesser general public license|lgpl", r"2\.1"),
-    "Lgpl3Name": _gnu("lesser general public license|lgpl", "3"),
-    "Agpl3Name": _gnu("affero general public license|agpl", "3"),
-    "OrLater": f"(?:[al]?gpl|license) .{{0,60}}[0-9]{_OR_LATER}",
-    "GnuNoWarranty": "distributed in the hope that it will be useful but without any warranty",
-    "Cc0Name": f"{_GRANT} (?:creative commons )?(?:cc0|zero 1)",
-    "CcByName": f"{_COMMONS}(?! {_COMMONS_TERM} )",
-    "CcBySaName": f"{_COMMONS} {_SHARE_ALIKE}",
-    "CcByNdName": f"{_COMMONS} {_NO_DERIVATIVES}",
-    "CcByNcName": f"{_COMMONS} {_NON_COMMERCIAL}(?! (?:{_SHARE_ALIKE}|{_NO_DERIVATIVES}) )",
-    "CcByNcSaName": f"{_COMMONS} {_NON_COMMERCIAL} {_SHARE_ALIKE}",
-    "CcByNcNdName": f"{_COMMONS} {_NON_COMMERCIAL} {_NO_DERIVATIVES}",
-    "CcVersion4": f"(?:commons attribution|cc by)(?: {_COMMONS_TERM}){{0,2}} 4",
+    "BsdAsIs": "as is and any express or implied warranties",
+    "TextEnd": """(end of terms and conditions|that s all there is to it|limitations under the license
+        |instead of this license|to choose that version for the library
+        |how to apply and follow the gnu agpl|to permit their use in free software
+        |with secondary licenses as defined by|source code for your modifications|this cc0 or use of the work)""",
 }
 
-_COMMONS_LICENSES = (
-    Rule("CC-BY", "permissive", "CcByName"),
-    Rule("CC-BY-SA", "copyleft", "CcBySaName"),
-    Rule("CC-BY-ND", "restricted", "CcByNdName"),
-    Rule("CC-BY-NC", "restricted", "CcByNcName"),
-    Rule("CC-BY-NC-SA", "restricted", "CcByNcSaName"),
-    Rule("CC-BY-NC-ND", "restricted", "CcByNcNdName"),
-)
-_GNU_LICENSES = (
-    Rule("GPL-2.0", "copyleft", "Gpl2Name"),
-    Rule("GPL-3.0", "copyleft", "Gpl3Name"),
-    Rule("AGPL-3.0", "copyleft", "Agpl3Name"),
-    Rule("LGPL-2.1", "weak_copyleft", "Lgpl21Name"),
-    Rule("LGPL-3.0", "weak_copyleft", "Lgpl3Name"),
-)
-
-# Tried in this order, and a rule uses up its sentences, so longer notices come before their parts.
-# Names are SPDX identifiers where the notice gives enough for one.
+# Tried in this order, and a rule uses up its sentences, so whole texts come before the notices that they
+# quote, and longer notices before their parts. ``Title:`` marks a sentence that is just a licence's name,
+# and ``Under:`` one that puts something under it.
 RULES = (
+    *(Rule(name, family, f"Title:{name} ... TextEnd") for name, family in FAMILY_OF.items()),
     Rule("BSD-4-Clause", "permissive", "BsdPermission BsdSource BsdBinary BsdAdvertising BsdEndorsement BsdAsIs?"),
     Rule("BSD-3-Clause", "permissive", "BsdPermission BsdSource BsdBinary BsdEndorsement BsdAsIs?"),
     Rule("BSD-2-Clause", "permissive", "BsdPermission BsdSource BsdBinary BsdAsIs?"),
-    Rule("BSD-3-Clause", "permissive", "Bsd3Name"),
-    Rule("BSD-2-Clause", "permissive", "Bsd2Name"),
     Rule("MIT", "permissive", "MitPermission MitNotice MitAsIs?"),
     Rule("MIT-0", "permissive", "MitPermission MitAsIs"),
-    Rule("MIT", "permissive", "MitName"),
     Rule("ISC", "permissive", "IscPermission"),
-    Rule("ISC", "permissive", "IscName"),
-    Rule("Apache-2.0", "permissive", "Apache2Name ApacheCopy? ApacheAsIs?"),
-    Rule("MPL-2.0", "weak_copyleft", "Mpl2Name"),
-    Rule("EPL-2.0", "weak_copyleft", "Epl2Name"),
-    *(Rule(f"{name}-or-later", family, f"{own} OrLater GnuNoWarranty?") for name, family, own in _GNU_LICENSES),
-    *(Rule(f"{name}-only", family, f"{own} GnuNoWarranty?") for name, family, own in _GNU_LICENSES),
-    *(Rule(f"{name}-4.0", family, f"{own} CcVersion4") for name, family, own in _COMMONS_LICENSES),
-    *_COMMONS_LICENSES,
-    Rule("CC0-1.0", "public_domain", "Cc0Name"),
+    Rule("Zlib", "permissive", "ZlibPermission ZlibOrigin"),
     Rule("Unlicense", "public_domain", "Unencumbered PublicDomain"),
     Rule("public-domain", "public_domain", "PublicDomain"),
+    *(Rule(name, family, f"{kind}:{name}") for kind in ("Under", "Title") for name, family in FAMILY_OF.items()),
     Rule("all-rights-reserved", "proprietary", "AllRightsReserved"),
 )

@@ -1,106 +1,92 @@
 """Licence scans by sentence rules.
 
 A text is split into sentences, each normalized sentence is mapped to the identifiers of the known
-licence sentences in it, and the sequence of identifiers is matched against ordered rules. Wrapping,
-comment markers, case and punctuation do not matter; the order of a licence's clauses does.
+licence sentences in it (see ``license_sentences``), and the sequence of identifiers is matched against
+ordered rules. Wrapping, comment markers, case and punctuation do not matter; the order of a licence's
+clauses does.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Sequence
+from functools import cache, lru_cache
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from logloom.functions.sql import extend, literal, literals
 from logloom.llm.batches import spread
-from logloom.llm.columns import computed_once, restored, set_aside
-from logloom.llm.license_rules import CUE_WORDS, FAMILIES, RULES, SENTENCES, Rule
+from logloom.llm.columns import restored, set_aside
+from logloom.llm.license_rules import FAMILIES, RULES, Rule
+from logloom.llm.license_sentences import identify_sentences
+from logloom.tasks import ship_package
 
-# Stands for a sentence that speaks of a licence but is none of the known ones.
-UNKNOWN = "Unknown"
+# More other sentences than this between two known ones are a gap, which only a whole text bridges.
+_NOTICE_REACH = 5
+# Beside a licence, the customary line of the holder reserves no rights that the licence grants.
+_HOLDERS = "(?:<Copyright>|<AllRightsReserved>|<Unknown>)*+"
 
-# A sentence ends at . ! ? before white space (but not in "v. 2.0"), or at a line without words.
-# A line that starts with "License:" begins one.
-_SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s+|\n[^\p{L}\p{N}\n]*+(?:\n|(?=(?i)licen[cs]e:))"
-# The customary opening of a notice belongs to the licence that follows, and reserves no rights.
-_OPENING = "(?:<Copyright><AllRightsReserved>(?:<Unknown>)?)?"
 
+class Findings(NamedTuple):
+    """What :func:`scan_licenses` adds to a row."""
 
-def scan_licenses(
-    docs: DataFrame,
-    sentences: Mapping[str, str] = SENTENCES,
-    rules: Sequence[Rule] = RULES,
-    cue_words: Sequence[str] = CUE_WORDS,
-) -> DataFrame:
+    sentence_ids: list[str]
+    licenses: list[str]
+    license_family: str
+
+
+def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``sentence_ids`` in text order, the distinct sorted ``licenses``, and ``license_family``.
 
-    The family is the most restricted among the licences. Without a licence it is ``unknown`` if some
-    sentence is about licensing, and otherwise ``none``, as for a null or empty text. The whole text is
-    scanned, with built-in expressions and no shuffle. Text without any of ``cue_words`` is passed over.
+    The family is the most restricted among the licences, except that of a choice ("MIT or GPL") only the
+    freest counts. Without a licence it is ``unknown`` if some sentence is about copyright or licensing, and
+    otherwise ``none``, as for a null or empty text. Every sentence of a text of any length is looked at,
+    each row by itself, with no shuffle.
     """
-
-    def has_cue(lowered: str) -> str:
-        return " OR ".join(f"contains({lowered}, {literal(word)})" for word in cue_words)
-
-    rows = computed_once(set_aside(spread(docs), text="text"), lowered="lower(text)")
-    legal = f"filter(split(lowered, {literal(_SENTENCE_END)}), part -> {has_cue('part')})"
-    rows = computed_once(
-        rows, parts=f"IF({has_cue('lowered')}, transform({legal}, part -> {normalized('part')}), array())"
-    )
-    rows = computed_once(rows, sentence_ids=f"flatten(transform(parts, part -> {_identify('part', sentences)}))")
-    rows = computed_once(rows, matched=_apply_rules("sentence_ids", rules))
-    strictest = f"get(array({literals(FAMILIES)}), array_max(matched.strictness))"
-    rows = extend(
-        rows,
-        licenses="array_sort(array_distinct(matched.license))",
-        license_family=f"coalesce({strictest}, IF(size(sentence_ids) > 0, 'unknown', 'none'))",
-    )
-    return restored(rows, "sentence_ids", "licenses", "license_family")
-
-
-def normalized(lowered: str) -> str:
-    """A lower-case sentence as its words between single spaces, with one spelling for versions."""
-    steps = (
-        (r"(?<=\d)\+", " or later"),
-        (r"[^\p{L}\p{N}©.]+|(?<!\d)\.|\.(?!\d)", " "),
-        (r"(?:\bversion|\bv|(?<=gpl)v?) *(?=\d)|(?<=\d)\.0\b", " "),
-        ("licenc", "licens"),
-        (" +", " "),
-    )
-    sentence = f"concat(' ', {lowered}, ' ')"
-    for pattern, replacement in steps:
-        sentence = f"regexp_replace({sentence}, {literal(pattern)}, {literal(replacement)})"
-    return sentence
-
-
-def _identify(sentence: str, known: Mapping[str, str]) -> str:
-    """The identifiers of the known sentences found in a normalized one, from left to right."""
-    searches = ", ".join(
-        f"struct(regexp_instr({sentence}, {literal(f'(?:^|(?<= ))(?:{pattern})(?= )')}) AS at, {literal(name)} AS id)"
-        for name, pattern in known.items()
-    )
-    found = f"sort_array(filter(array({searches}), hit -> hit.at > 0)).id"
-    otherwise = f"IF(contains({sentence}, ' licens'), array({literal(UNKNOWN)}), array())"
-    return f"transform(array({found}), ids -> IF(size(ids) > 0, ids, {otherwise}))[0]"
-
-
-def _apply_rules(sentence_ids: str, rules: Sequence[Rule]) -> str:
-    """The rules that match. Each replaces its sentences by a gap that no later rule can bridge."""
-
-    def pattern(rule: Rule) -> str:
-        steps = (f"(?:<{name.rstrip('?')}>){'?' * name.endswith('?')}" for name in rule.sentences.split())
-        return _OPENING + "".join(steps)
-
-    table = ", ".join(
-        f"struct({literal(rule.license)} AS license, {FAMILIES.index(rule.family)} AS strictness,"
-        f" {literal(pattern(rule))} AS pattern)"
-        for rule in rules
-    )
-    no_rules = "CAST(array() AS ARRAY<STRUCT<license: STRING, strictness: INT, pattern: STRING>>)"
-    return f"""aggregate(
-        IF(size({sentence_ids}) > 0, array({table}), {no_rules}),
-        struct(concat('<', array_join({sentence_ids}, '><'), '>') AS rest, {no_rules} AS found),
-        (state, rule) -> IF(
-            state.rest RLIKE rule.pattern,
-            struct(regexp_replace(state.rest, rule.pattern, '-') AS rest, array_append(state.found, rule) AS found),
-            state
-        )
-    ).found"""
+    ship_package(docs.sparkSession)
+    schema = StructType.fromDDL("sentence_ids ARRAY<STRING>, licenses ARRAY<STRING>, license_family STRING")
+
+    @F.arrow_udf(schema)
+    def scan(texts: pa.Array) -> pa.Array:
+        decoded = ((text.as_py() or b"").decode(errors="replace") for text in texts)
+        return pa.array([scan_text(text, rules) for text in decoded], to_arrow_type(schema))
+
+    # Unless it is told otherwise, Spark scans again for a later filter.
+    found = set_aside(spread(docs), text="binary(text)").withColumn("found", scan.asNondeterministic()("text"))
+    return restored(found.select("*", "found.*"), *Findings._fields)
+
+
+def scan_text(text: str, rules: Sequence[Rule] = RULES) -> Findings:
+    """:func:`scan_licenses` for one text."""
+    sentence_ids, sequence, last = [], [], None
+    for number, identifiers in identify_sentences(text):
+        sequence += ["<Gap>"] * (last is not None and number - last > _NOTICE_REACH + 1)
+        sequence += map("<{}>".format, identifiers)
+        sentence_ids += identifiers
+        last = number
+    return Findings(sentence_ids, *_apply_rules("".join(sequence), tuple(rules))) if sequence else Findings([], [], "none")
+
+
+@lru_cache(maxsize=1024)
+def _apply_rules(sequence: str, rules: tuple[Rule, ...]) -> tuple[list[str], str]:
+    """The licences and their family. A rule replaces its sentences by a mark that no later rule can bridge."""
+    matched = []
+    for rule in rules:
+        sequence, uses = _pattern(rule).subn("-", sequence)
+        if uses:
+            matched.append(rule)
+            sequence = re.sub(f"{_HOLDERS}(-{_HOLDERS})?", lambda near: "-" if near[1] else near[0], sequence)
+    licenses = sorted({*(rule.license for rule in matched), *re.findall("<Or:([^>]+)>", sequence)})
+    return licenses, max((rule.family for rule in matched), key=FAMILIES.index, default="unknown")
+
+
+@cache
+def _pattern(rule: Rule) -> re.Pattern:
+    def step(name: str) -> str:
+        if name == "...":
+            return f"(?:<(?!Title:(?!{re.escape(rule.license.partition('-')[0])}))[^>]+>)*"
+        return f"(?:<{re.escape(name.rstrip('?'))}>){'?' * name.endswith('?')}"
+
+    return re.compile("".join(map(step, rule.sentences.split())))

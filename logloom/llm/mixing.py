@@ -57,22 +57,20 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Repeat each row a Poisson number of times, with the ``rate`` of its ``source`` as the mean.
 
     Adds ``copy``, from 0 for each input row, and ``position``, the gapless place from 0 in one global
-    shuffle. Rows of equal ``doc_id``, null included, draw the same numbers. A source without a rate
-    gives no rows.
+    shuffle. The draws hash ``doc_id`` and the whole ``text``, so only rows that are equal in both, nulls
+    included, draw the same numbers. A source without a rate gives no rows.
     """
-    drawn = set_aside(
-        docs,
-        doc_id="doc_id",
-        source="source",
-        uniform=f"shiftrightunsigned({random_bits('doc_id', 'copies', seed)}, 11) / {2**53}D",
+    drawn = extend(
+        set_aside(docs, source="source", identity="xxhash64(string(doc_id), text)"),
+        uniform=f"shiftrightunsigned({random_bits('identity', 'copies', seed)}, 11) / {2**53}D",
     )
     counted = extend(
         join_on(drawn, materialize(_poisson_tables(rates)), ["source"]),
         copies="fewest + size(filter(cumulative, below -> below <= uniform))",
     )
     copies = counted.where("copies > 0").selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
-    shuffled = extend(copies, order_hash=random_bits("doc_id, copy", "order", seed))
-    positioned = numbered(shuffled, "position", [], ["order_hash", "doc_id", "copy"])
+    shuffled = extend(copies, order_hash=random_bits("identity, copy", "order", seed))
+    positioned = numbered(shuffled, "position", [], ["order_hash", "identity", "copy"])
     return restored(positioned, "copy", "position")
 
 

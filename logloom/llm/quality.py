@@ -4,8 +4,8 @@ Each text gets two histograms, over character classes and over its language's mo
 are compared with the language's reference histograms by Jensen-Shannon distance, which runs from 0
 for equal shares to 1 for shares with nothing in common. Everything here is a built-in Spark expression.
 
-Only :func:`measure_texts` reads the texts. References and verdicts both come from its much smaller
-result, so store that if a corpus is to be judged by its own references.
+Only :func:`measure_texts` reads the texts. References and verdicts both come from its result, so store
+that without ``text`` if a corpus is to be judged by its own references.
 """
 
 from dataclasses import dataclass
@@ -17,14 +17,15 @@ from logloom.llm.batches import spread
 from logloom.llm.columns import computed_once, restored, set_aside
 from logloom.operators.joins import join_on
 from logloom.operators.ranking import top_per_group
-from logloom.sources.scratch import materialize
+from logloom.sources.scratch import Workspace, materialize
 
 _SPACE = r"\x20\x09-\x0D"
 # Beside white space and the letters that are not capitals; all other characters form a last class.
 _MARKED_CLASSES = (r"\p{Lu}", r"\p{N}", r".,;:\x27\x22()\-", "!?", "#*$%&|<>")
 _CLASS_COUNT = len(_MARKED_CLASSES) + 3
-# The words that mark running prose (articles, prepositions, pronouns) are short.
-_COMMON_WORD_CHARS = 5
+# Longer words are many and mostly rare, so they are first counted in buckets. The lists are the same anyway.
+_SHORT_WORD_CHARS = 5
+_LONG_WORD_BUCKETS = 1 << 13
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -40,11 +41,11 @@ class QualityLimits:
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
-    """Add :data:`MEASURES`, the ``char_counts`` per class and the lower-case ``short_words``.
+    """Add :data:`MEASURES`, the ``char_counts`` per class and ``lower_words``, joined by single spaces.
 
     Words lie between ASCII white space; a null text has none. ``n_dup_lines`` counts lines with a word
     that equal an earlier line, and ``n_repeat_words`` the words in three-word windows that occur twice
-    or more. There is no shuffle.
+    or more. A text of any length is measured whole, and there is no shuffle.
     """
     rows = computed_once(
         set_aside(spread(docs), text="coalesce(text, '')"),
@@ -55,31 +56,43 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         _with_characters(rows),
         n_words="bigint(size(words))",
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
-        short_words=f"lower(concat_ws(' ', filter(words, word -> length(word) <= {_COMMON_WORD_CHARS})))",
+        lower_words="lower(concat_ws(' ', words))",
     )
-    return restored(_with_repeats(rows), *MEASURES, "char_counts", "short_words")
+    return restored(_with_repeats(rows), *MEASURES, "char_counts", "lower_words")
 
 
-def language_references(measured: DataFrame, common_words: int = 24) -> DataFrame:
+def language_references(measured: DataFrame, common_words: int = 24, min_documents: int = 20) -> DataFrame:
     """``(lang, common, word_counts, char_counts)``, counted over all rows of :func:`measure_texts`.
 
-    ``common`` lists a language's most frequent short words, ties in code-point order, and
-    ``word_counts`` starts with all other words. The null language is one like any other, and a language
-    without words has no row. Trusted texts give the sharpest references, but any corpus that is mostly
-    prose will do.
+    ``common`` lists a language's most frequent words of any length, ties in code-point order, and
+    ``word_counts`` starts with all other words. The null language is one like any other. Trusted texts give
+    the sharpest references, but any corpus that is mostly prose will do.
+
+    A few texts would only be compared with themselves. So a language with fewer than ``min_documents`` that
+    have words gets the character classes of all languages together and no word counts, and a whole corpus
+    that small gives no references.
     """
-    uses = measured.where("short_words != ''").selectExpr("lang", "explode(split(short_words, ' ')) AS word")
-    leaders = top_per_group(uses.groupBy("lang", "word").count(), common_words, ["lang"], ["-count", "word"])
-    lists = leaders.groupBy("lang").agg(*named(listed="sort_array(collect_list(struct(rank, word, count)))"))
-    class_sums = ", ".join(f"sum(char_counts[{at}])" for at in range(_CLASS_COUNT))
-    totals = measured.groupBy("lang").agg(*named(words="sum(n_words)", char_counts=f"array({class_sums})"))
-    references = extend(
-        join_on(totals.where("words > 0"), lists, ["lang"], "left"),
-        common="coalesce(listed.word, array())",
-        _counts="coalesce(listed.count, array())",
-        word_counts="array_prepend(_counts, aggregate(_counts, words, (rest, count) -> rest - count))",
-    )
-    return materialize(references.select("lang", "common", "word_counts", "char_counts"))
+    class_sums = f"array({', '.join(f'sum(char_counts[{at}])' for at in range(_CLASS_COUNT))})"
+    sums = named(documents="count(*)", words="sum(n_words)", char_counts=class_sums)
+    with Workspace() as work:
+        totals, pooled = work.measured_table(
+            measured.where("n_words > 0").groupBy("lang").agg(*sums),
+            documents="coalesce(sum(documents), 0)",
+            char_counts=f"array_join({class_sums}, ', ', '0')",
+        )
+        known = totals.where(f"{pooled['documents']} >= {min_documents}")
+        leaders = _most_frequent(measured, common_words, work)
+        lists = leaders.groupBy("lang").agg(*named(listed="sort_array(collect_list(struct(rank, word, count)))"))
+        others = "aggregate(listed.count, words, (rest, count) -> rest - count)"
+        references = join_on(known, lists, ["lang"]).select(
+            "lang",
+            *named(
+                common="listed.word",
+                word_counts=f"IF(documents >= {min_documents}, array_prepend(listed.count, {others}), NULL)",
+                char_counts=f"IF(documents >= {min_documents}, char_counts, array({pooled['char_counts']}))",
+            ),
+        )
+        return materialize(references)
 
 
 def judge_quality(measured: DataFrame, references: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -89,7 +102,7 @@ def judge_quality(measured: DataFrame, references: DataFrame, limits: QualityLim
     ``base_failed`` and is never kept. Below the minimum length a histogram says little, so the distances
     are null. They are also null if ``lang`` has no reference, and then the base rules alone decide.
     """
-    inputs = ("lang", "n_words", "n_repeat_words", "char_counts", "short_words")
+    inputs = ("lang", "n_words", "n_repeat_words", "char_counts", "lower_words")
     wanted = references.selectExpr("lang", "common", "word_counts AS usual_words", "char_counts AS usual_chars")
     rows = join_on(set_aside(measured, **{name: name for name in inputs}), wanted, ["lang"], "left")
     long_enough = f"n_words >= {max(limits.min_words, 1)}"
@@ -118,6 +131,25 @@ def jensen_shannon(left: str, right: str) -> str:
     return f"sqrt(abs({_total(f'zip_with({shares(left)}, {shares(right)}, (p, q) -> {terms})')}) / 2)"
 
 
+def _most_frequent(measured: DataFrame, count: int, work: Workspace) -> DataFrame:
+    """``(lang, word, count, rank)``: each language's exact top list, without a shuffle of its whole vocabulary.
+
+    No word is more frequent than its bucket. So only the buckets that reach the last of the leading short
+    words are counted again, word by word.
+    """
+    uses = measured.where("n_words > 0").selectExpr("lang", "explode(split(lower_words, ' ')) AS word")
+    uses = extend(uses, bucket=f"IF(length(word) > {_SHORT_WORD_CHARS}, pmod(hash(word), {_LONG_WORD_BUCKETS}), NULL)")
+    tallies = work.table(uses.groupBy("lang", "bucket", *named(word="IF(bucket IS NULL, word, NULL)")).count())
+    short = top_per_group(tallies.where("bucket IS NULL").drop("bucket"), count, ["lang"], ["-count", "word"])
+    bars = short.where(f"rank = {count}").selectExpr("lang", "count AS bar")
+    full = join_on(tallies.where("bucket IS NOT NULL"), bars, ["lang"], "left").where("count >= coalesce(bar, 0)")
+    full, found = work.measured_table(full.select("lang", "bucket"), buckets="count(*)")
+    if not found["buckets"]:
+        return short
+    long = join_on(uses, full, ["lang", "bucket"], "left_semi").groupBy("lang", "word").count()
+    return top_per_group(short.drop("rank").union(long), count, ["lang"], ["-count", "word"])
+
+
 def _total(numbers: str, finish: str = "total -> total") -> str:
     return f"aggregate({numbers}, 0D, (sum, number) -> sum + number, {finish})"
 
@@ -186,7 +218,7 @@ def _with_common_words(rows: DataFrame) -> DataFrame:
     rows = computed_once(
         rows,
         listed=r"array_join(transform(common, word -> replace(word, ',', '\t')), ',')",
-        asked=r"split(replace(short_words, ',', '\t'), ' ')",
+        asked=r"split(replace(lower_words, ',', '\t'), ' ')",
     )
     found = "array_remove(transform(asked, word -> coalesce(find_in_set(word, listed), 0)), 0)"
     each_once = "sequence(1, size(common) + 1)"

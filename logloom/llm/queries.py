@@ -7,6 +7,7 @@ The folder holds ``documents (doc_id, text, lang, source, n_chars)``, ``labels (
 from os import fspath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.functions.sql import extend, named
 from logloom.llm.hamming_search import nearest_codes, sign_codes
@@ -16,8 +17,8 @@ from logloom.llm.mixing import mix_sources
 from logloom.llm.packing import cut_pieces, place_pieces
 from logloom.llm.permutation_index import build_index, search
 from logloom.llm.quality import MEASURES, judge_quality, language_references, measure_texts
-from logloom.llm.sharding import assign_shards, with_shard
-from logloom.llm.suffix_dedup import cut_repeats
+from logloom.llm.sharding import with_shard, with_slots
+from logloom.llm.suffix_dedup import find_repeats, without_spans
 from logloom.llm.token_counts import count_tokens
 from logloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity, training_sentences
 from logloom.llm.vocabulary import installed_tokenizer
@@ -27,6 +28,8 @@ from logloom.sources.scratch import materialize
 # A fifth of the documents never trains a model, so that it can judge one.
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 SHARDS = 16
+# Fifty words take more than this, even short ones.
+PASSAGE_BYTES = 200
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -100,7 +103,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
             law="'key'",
         ),
     )
-    return with_shard(assign_shards(digests, SHARDS), SHARDS + 1, name="grown_shard")
+    sharded = materialize(with_shard(with_shard(digests, SHARDS), SHARDS + 1, name="grown_shard"))
+    return with_slots(sharded).select(*digests.columns, "shard", "slot", "grown_shard")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,15 +141,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses and keeps when all repeated passages of 400 bytes or more are cut."""
-    return cut_repeats(read_table(spark, data_dir), min_length=400).select(
+    """What every document loses and keeps when all repeated passages of 400 bytes or more are cut.
+
+    That leaves many passages of fifty to seventy words. So ``n_removed_strict`` and ``text`` give the loss
+    and the remaining text when they are cut from :data:`PASSAGE_BYTES` on.
+    """
+
+    def total(spans: str) -> str:
+        return f"aggregate({spans}, 0L, (sum, span) -> sum + span.stop - span.start)"
+
+    found = find_repeats(read_table(spark, data_dir), {"spans": 400, "strict_spans": PASSAGE_BYTES})
+    return found.select(
         "doc_id",
-        *named(
-            n_bytes="bigint(coalesce(octet_length(text), 0))",
-            n_removed="aggregate(spans, 0L, (sum, span) -> sum + span.stop - span.start)",
-            n_spans="bigint(size(spans))",
-            kept_sha256="sha2(kept, 256)",
-        ),
+        *named(n_bytes="bigint(coalesce(octet_length(text), 0))", n_removed=total("spans")),
+        *named(n_spans="bigint(size(spans))"),
+        F.sha2(without_spans("spans", whole_characters=False), 256).alias("kept_sha256"),
+        *named(n_removed_strict=total("strict_spans")),
+        without_spans("strict_spans", whole_characters=True).cast("string").alias("text"),
     )
 
 

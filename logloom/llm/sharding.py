@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from logloom.functions.draws import random_bits
 from logloom.functions.sql import quoted
@@ -35,9 +36,21 @@ def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def with_shard(rows: DataFrame, shards: int, key: str = "doc_id", name: str = "shard") -> DataFrame:
-    """Add each row's shard, from 0, without a shuffle. Equal keys share one, and so do null keys."""
+    """Add each row's shard, from 0, without a shuffle.
+
+    Equal keys share one, also integers of different widths, and so do null keys.
+    """
     ship_package(rows.sparkSession)
-    return rows.withColumn(name, _shard_of(F.xxhash64(quoted(key)), shards))
+    value = F.col(quoted(key))
+    if isinstance(rows.select(value).schema[0].dataType, IntegralType):
+        value = value.cast("long")
+    return rows.withColumn(name, _shard_of(F.xxhash64(value), shards))
+
+
+def with_slots(sharded: DataFrame) -> DataFrame:
+    """Add the ``slot`` of :func:`assign_shards` to rows that have their ``shard`` already."""
+    keyed = set_aside(sharded, shard="shard", doc_id="doc_id", order_hash=random_bits("string(doc_id)", "slot", 0))
+    return restored(numbered(keyed, "slot", ["shard"], ["order_hash", "doc_id"]), "slot")
 
 
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
@@ -47,9 +60,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     such as a source, is numbered by many tasks. Rows of equal id, null included, take neighbouring
     slots in any order. No other column is looked at.
     """
-    keyed = set_aside(rows, key=quoted(key), doc_id="doc_id", order_hash=random_bits("doc_id", "slot", 0))
-    slotted = numbered(with_shard(keyed, shards, "key"), "slot", ["shard"], ["order_hash", "doc_id"])
-    return restored(slotted, "shard", "slot")
+    return with_slots(with_shard(rows, shards, key))
 
 
 def write_shards(rows: DataFrame, shards: int, output: Location, key: str = "doc_id") -> None:

@@ -13,7 +13,7 @@ matches have to be sorted. They are found in three steps:
 Hashes only choose which suffixes to sort. What is removed is decided on the bytes themselves.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from logloom.functions.sql import extend, named
+from logloom.functions.sql import extend, literals, named
 from logloom.llm.batches import slice_bounds, small_batches, spread
 from logloom.llm.columns import restored, set_aside
 from logloom.llm.suffix_sort import shared_prefixes
@@ -37,18 +37,20 @@ _DIGEST = "unhex(sha2(coalesce(text, ''), 256))"
 _SPANS = "collect_list(struct(start, stop))"
 
 
-def repeated_spans(docs: DataFrame, min_length: int = 400, task_suffixes: int = 50_000) -> DataFrame:
-    """``(digest, spans)`` for each text with repeated bytes: its SHA-256, and their maximal runs in order.
+def repeated_spans(docs: DataFrame, lengths: Mapping[str, int], task_suffixes: int = 50_000) -> DataFrame:
+    """For each text with repeated bytes, its SHA-256 as ``digest`` and one column of spans per entry of ``lengths``.
 
-    A span ``(start, stop)`` counts UTF-8 bytes from 0 and excludes ``stop``.
+    A column holds, in order, the maximal runs of bytes that lie in a repeated window of its length. A span
+    ``(start, stop)`` counts UTF-8 bytes from 0 and excludes ``stop``. One suffix array serves all lengths.
     """
+    min_length, max_length = min(lengths.values()), max(lengths.values())
     if min_length < 1:
         raise ValueError(f"a passage must be at least one byte long, not {min_length}")
     anchor_length = max(1, min_length // 4)
     texts = spread(docs).where(f"octet_length(text) >= {min_length}")
     texts = texts.select(*named(doc_id="bigint(doc_id)", digest=_DIGEST, data="binary(text)"))
     with Workspace() as work:
-        anchors = _repeated_anchors(texts, min_length, anchor_length, work)
+        anchors = _repeated_anchors(texts, min_length, max_length, anchor_length, work)
         # Two copies of a text match all that any number of them would.
         fetched = join_on(texts, anchors, ["doc_id", "digest"]).selectExpr(
             "digest", "data", "spans", "explode(sequence(1, least(copies, 2)))"
@@ -60,27 +62,33 @@ def repeated_spans(docs: DataFrame, min_length: int = 400, task_suffixes: int =
             partings.repartition("row")
             .selectExpr("row", "stop", "explode(lengths) AS shared")
             .groupBy("row", *named(start="stop - shared"))
-            .agg(*named(stop=f"max(stop) + {min_length - anchor_length}"))
+            .agg(*named(stop=f"max(stop) + {max_length - anchor_length}"))
             .groupBy("row")
             .agg(*named(spans=_SPANS))
         )
         suffixes = work.table(suspects.select("row", "data").join(starts, "row"))
         matches = shared_prefixes(suffixes, min_length, task_suffixes=task_suffixes)
-        runs = _merged(matches.selectExpr("row", "start", "start + array_max(lengths) AS stop"))
+        runs = _merged(matches.selectExpr("row", "start", "start + array_max(lengths) AS stop"), lengths)
         first_rows = suspects.groupBy("digest").agg(*named(row="min(row)"))
         return materialize(first_rows.join(runs, "row").drop("row"))
 
 
+def find_repeats(docs: DataFrame, lengths: Mapping[str, int], task_suffixes: int = 50_000) -> DataFrame:
+    """Add the columns of :func:`repeated_spans` to every row; they are empty where nothing repeats."""
+    return restored(_with_spans(docs, lengths, task_suffixes), *lengths)
+
+
 def cut_repeats(docs: DataFrame, min_length: int = 400, task_suffixes: int = 50_000) -> DataFrame:
     """Add ``spans``, the removed runs of bytes, and ``kept``, the remaining bytes end to end.
 
     Every occurrence of a repeated passage goes, also within one document and where occurrences
     overlap; so equal rows of at least ``min_length`` bytes lose everything. Matches never cross
     documents and are judged on the input. A null, empty or shorter text has no spans and keeps its
-    bytes, if any. A span may begin or end inside a character.
+    bytes, if any. A span may begin or end inside a character. A very long text is judged in full: one
+    task holds it, while its suffixes are sorted with all others.
     """
-    cut = _with_spans(docs, min_length, task_suffixes)
-    return restored(cut.withColumn("kept", _without_spans(whole_characters=False)), "spans", "kept")
+    cut = _with_spans(docs, {"spans": min_length}, task_suffixes)
+    return restored(cut.withColumn("kept", without_spans("spans", whole_characters=False)), "spans", "kept")
 
 
 def drop_repeated_passages(docs: DataFrame, min_length: int = 400) -> DataFrame:
@@ -90,12 +98,31 @@ def drop_repeated_passages(docs: DataFrame, min_length: int = 400) -> DataFrame:
     ones included.
     """
     is_emptied = "array_contains(spans, struct(0 AS start, octet_length(text) AS stop))"
-    cut = _with_spans(docs, min_length).where(f"NOT {is_emptied}")
-    cut = cut.withColumn("kept", _without_spans(whole_characters=True))
+    cut = _with_spans(docs, {"spans": min_length}).where(f"NOT {is_emptied}")
+    cut = cut.withColumn("kept", without_spans("spans", whole_characters=True))
     shortened = cut.withColumn("text", F.expr("IF(size(spans) = 0, text, string(kept))"))
     return restored(shortened, "text")
 
 
+def without_spans(spans: str, whole_characters: bool) -> F.Column:
+    """The bytes of ``text`` outside a column of spans. Only texts that have spans are sent to Python."""
+
+    def remainder(data: bytes | None, removed: list[dict]) -> bytes | None:
+        if data is None:
+            return None
+        edges = [0, *(span[edge] for span in removed for edge in ("start", "stop")), len(data)]
+        parts = (data[start:stop] for start, stop in zip(edges[::2], edges[1::2], strict=True))
+        return b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)
+
+    @F.arrow_udf("binary")
+    def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        kept = (map(remainder, texts[rows].to_pylist(), removed[rows].to_pylist()) for rows in slice_bounds(texts))
+        return pa.concat_arrays([pa.array(part, pa.binary()) for part in kept])
+
+    affected = cut(F.expr(f"IF(size({spans}) > 0, binary(text), NULL)"), spans)
+    return F.coalesce(affected, F.expr("binary(coalesce(text, ''))"))
+
+
 def pick_anchors(data: bytes, min_length: int, anchor_length: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions that the windows of a text pick, and for each the first window that picks it.
 
@@ -120,14 +147,16 @@ def pick_anchors(data: bytes, min_length: int, anchor_length: int) -> tuple[np.n
     return np.concatenate(anchors), np.concatenate(firsts)
 
 
-def _repeated_anchors(texts: DataFrame, min_length: int, anchor_length: int, work: Workspace) -> DataFrame:
+def _repeated_anchors(
+    texts: DataFrame, min_length: int, max_length: int, anchor_length: int, work: Workspace
+) -> DataFrame:
     """``(doc_id, digest, copies, spans)`` for one document of each text with anchors that occur twice or more.
 
     An anchor's span runs from the first window that picks it to its own end.
     """
     picked = map_partitions(
         texts,
-        partial(_fingerprint_anchors, min_length=min_length, anchor_length=anchor_length),
+        partial(_fingerprint_anchors, min_length=min_length, max_length=max_length, anchor_length=anchor_length),
         "doc_id BIGINT, digest BINARY, start ARRAY<INT>, stop ARRAY<INT>, fingerprint ARRAY<BIGINT>",
     )
     picked = work.table(picked.withColumn("number", F.monotonically_increasing_id()))
@@ -142,18 +171,18 @@ def _repeated_anchors(texts: DataFrame, min_length: int, anchor_length: int, wor
     return picked.select("doc_id", "digest", "number").join(spans, "number")
 
 
-def _fingerprint_anchors(batches: Batches, min_length: int, anchor_length: int) -> Iterator[Columns]:
+def _fingerprint_anchors(batches: Batches, min_length: int, max_length: int, anchor_length: int) -> Iterator[Columns]:
     for batch in small_batches(batches, "data"):
         found = []
         for data in batch["data"].to_pylist():
-            anchors, firsts = _thinned(data, *pick_anchors(data, min_length, anchor_length), min_length)
+            anchors, firsts = _thinned(data, *pick_anchors(data, min_length, anchor_length), min_length, max_length)
             hashes = [xxh3_64_intdigest(data[at : at + anchor_length]) >> 1 for at in anchors.tolist()]
             found.append((firsts.tolist(), (anchors + anchor_length).tolist(), hashes))
         yield batch["doc_id"], batch["digest"], *zip(*found, strict=True)
 
 
 def _thinned(
-    data: bytes, anchors: np.ndarray, firsts: np.ndarray, min_length: int
+    data: bytes, anchors: np.ndarray, firsts: np.ndarray, min_length: int, max_length: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Drop most anchors inside periodic text, where every period has one with the very same windows.
 
@@ -166,44 +195,27 @@ def _thinned(
     dropped = [
         index + 1
         for index, start, period in zip(candidates, firsts[candidates].tolist(), steps[candidates].tolist())
-        if data.startswith(data[start : start + 2 * period + min_length - 1], start + period)
+        if data.startswith(data[start : start + 2 * period + max_length - 1], start + period)
     ]
     return (np.delete(anchors, dropped), np.delete(firsts, dropped)) if dropped else (anchors, firsts)
 
 
-def _merged(matches: DataFrame) -> DataFrame:
-    """``(row, spans)`` with matches that overlap or touch joined."""
-    in_order = "PARTITION BY row ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    opening = extend(matches, opens=f"start > max(stop) OVER ({in_order} 1 PRECEDING)")
+def _merged(matches: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
+    """``row`` and, for each length, the matches that reach it, with those that overlap or touch joined."""
+    in_order = "PARTITION BY row, length ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    each = extend(matches.repartition("row"), length=f"explode(array({literals(set(lengths.values()))}))")
+    opening = extend(each.where("stop - start >= length"), opens=f"start > max(stop) OVER ({in_order} 1 PRECEDING)")
+    lists = {name: f"sort_array({_SPANS} FILTER (WHERE length = {length}))" for name, length in lengths.items()}
     return (
         extend(opening, run=f"count_if(opens) OVER ({in_order} CURRENT ROW)")
-        .groupBy("row", "run")
+        .groupBy("row", "length", "run")
         .agg(*named(start="min(start)", stop="max(stop)"))
         .groupBy("row")
-        .agg(*named(spans=f"sort_array({_SPANS})"))
+        .agg(*named(**lists))
     )
 
 
-def _with_spans(docs: DataFrame, min_length: int, task_suffixes: int = 50_000) -> DataFrame:
-    spans = repeated_spans(docs, min_length, task_suffixes)
+def _with_spans(docs: DataFrame, lengths: Mapping[str, int], task_suffixes: int = 50_000) -> DataFrame:
+    spans = repeated_spans(docs, lengths, task_suffixes)
     found = set_aside(docs, text="text", digest=_DIGEST).join(spans, "digest", "left")
-    return found.withColumn("spans", F.expr("coalesce(spans, array())"))
-
-
-def _without_spans(whole_characters: bool) -> F.Column:
-    """The bytes of ``text`` outside ``spans``. Only texts that have spans are sent to Python."""
-
-    def remainder(data: bytes | None, spans: list[dict]) -> bytes | None:
-        if data is None:
-            return None
-        edges = [0, *(span[edge] for span in spans for edge in ("start", "stop")), len(data)]
-        parts = (data[start:stop] for start, stop in zip(edges[::2], edges[1::2], strict=True))
-        return b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)
-
-    @F.arrow_udf("binary")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kept = (map(remainder, texts[rows].to_pylist(), spans[rows].to_pylist()) for rows in slice_bounds(texts))
-        return pa.concat_arrays([pa.array(part, pa.binary()) for part in kept])
-
-    affected = cut(F.expr("IF(size(spans) > 0, binary(text), NULL)"), "spans")
-    return F.coalesce(affected, F.expr("binary(coalesce(text, ''))"))
+    return found.withColumns({name: F.expr(f"coalesce({name}, array())") for name in lengths})

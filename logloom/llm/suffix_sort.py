@@ -8,12 +8,17 @@ with its array of longest common prefixes (LCP).
 
 Splitters include a suffix's position, so even equal suffixes spread over many receivers. Beyond a
 fixed number of splitters, the ranges between them are dealt into lanes by a hash of the leading bytes.
+
+A run is cut into a few hundred pieces at most, or they would be too short to gain from front coding. With
+more receivers than that, the exchange has several levels: a piece goes to any task of a group of receivers,
+which merges what it gets into a new run and cuts that more finely.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, pairwise
 from math import ceil
 
@@ -33,8 +38,10 @@ Suffix = tuple[bytes, int, int, int]
 Entry = tuple[bytes, int, Sequence[int]]
 
 _MAX_RANGES = 8192
+_FAN_OUT = 512
 _SAMPLES_PER_RANGE = 16
 _EXHAUSTED = -1
+_MESSAGES = "bucket INT, piece BINARY, below ARRAY<INT>, above ARRAY<INT>"
 
 
 def shared_prefixes(
@@ -57,16 +64,14 @@ def shared_prefixes(
         backward=backward,
         run_length=task_suffixes,
     )
-    pieces = map_partitions(
-        texts.select("row", "data", "spans.start", "spans.stop"),
-        sorter.send_runs,
-        "bucket INT, piece BINARY, below ARRAY<INT>, above ARRAY<INT>",
-    )
-    return map_partitions(
-        pieces.repartitionById((len(splitters) + 1) * sorter.lanes, F.col("bucket")),
-        sorter.merge_bucket,
-        "row BIGINT, start INT, stop INT, lengths ARRAY<INT>",
-    )
+    groups = [1]
+    while groups[-1] * _FAN_OUT < sorter.buckets:
+        groups.append(groups[-1] * _FAN_OUT)
+    rows, step = texts.select("row", "data", "spans.start", "spans.stop"), sorter.send_runs
+    for group in reversed(groups):
+        messages = map_partitions(rows, partial(step, group=group), _MESSAGES)
+        rows, step = messages.repartitionById(sorter.buckets, F.col("bucket")), sorter.pass_on
+    return map_partitions(rows, sorter.merge_bucket, "row BIGINT, start INT, stop INT, lengths ARRAY<INT>")
 
 
 def common_prefix(left: bytes, right: bytes, known: int = 0) -> int:
@@ -153,7 +158,12 @@ class _Sorter:
     backward: bool
     run_length: int
 
-    def send_runs(self, batches: Batches) -> Iterator[Columns]:
+    @property
+    def buckets(self) -> int:
+        return (len(self.splitters.value) + 1) * self.lanes
+
+    def send_runs(self, batches: Batches, group: int) -> Iterator[Columns]:
+        """Sort runs and cut them into one piece per ``group`` consecutive buckets."""
         direction = -1 if self.backward else 1
         suffixes = (
             (data[start:stop][::direction], row, start, stop)
@@ -161,7 +171,14 @@ class _Sorter:
             for start, stop in zip(starts, stops, strict=True)
         )
         for unsorted in batched(suffixes, self.run_length):
-            yield list(zip(*self._messages(sorted(unsorted)), strict=True))
+            yield list(zip(*self._messages(sorted(unsorted), group), strict=True))
+
+    def pass_on(self, batches: Batches, group: int) -> Iterator[Columns]:
+        """Merge the pieces of an upper level into one run, and cut it for smaller groups."""
+        if runs := [front_decode(piece) for _, piece, *_ in tuples(batches)]:
+            # The merge leaves only equal suffixes to be put in order of their places.
+            run = sorted((suffix, *place) for suffix, _, place in merge_runs(runs))
+            yield list(zip(*self._messages(run, group), strict=True))
 
     def merge_bucket(self, batches: Batches) -> Iterator[Columns]:
         messages = list(tuples(batches))
@@ -185,15 +202,18 @@ class _Sorter:
         for rows in batched(found, 10_000):
             yield list(zip(*rows, strict=True))
 
-    def _messages(self, run: list[Suffix]) -> Iterator[tuple]:
+    def _messages(self, run: list[Suffix], group: int) -> Iterator[tuple]:
         splitters = self.splitters.value
         cuts = [bisect_left(run, splitter) for splitter in splitters]
+        dealt = defaultdict(list)
         for index, (first, stop) in enumerate(pairwise([0, *cuts, len(run)])):
-            dealt = defaultdict(list)
             for suffix in run[first:stop]:
-                dealt[self._bucket(index, suffix[0])].append(suffix)
-            for bucket, piece in dealt.items():
-                yield bucket, front_code(piece), [], []
+                dealt[self._bucket(index, suffix[0]) // group * group].append(suffix)
+        for first, piece in dealt.items():
+            coded = front_code(piece)
+            yield first + xxh3_64_intdigest(coded) % min(group, self.buckets - first), coded, [], []
+        if group > 1:
+            return
         for index, ((fence, *_), cut) in enumerate(zip(splitters, cuts, strict=True)):
             if below := list(self._lengths_beside(fence, run, cut - 1, downward=True)):
                 yield self._bucket(index + 1, fence), None, below, []

@@ -1,10 +1,19 @@
 """Licence notices in their usual forms. The holders named in them are made up."""
 
 import textwrap
+from itertools import compress, product
+from random import Random
 
-from logloom.llm.licenses import scan_licenses
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+
+from logloom.llm.license_expressions import freest_choice
+from logloom.llm.license_rules import FAMILIES, SENTENCES
+from logloom.llm.license_sentences import identify, normalized, spellings, split_sentences
+from logloom.llm.licenses import scan_licenses, scan_text
 from tests.builders import tuples
-from tests.llm.corpora import assert_extras_pass_through, documents, odd_documents, records
+from tests.llm.corpora import assert_extras_pass_through, documents, odd_documents, prose, records
 
 OPENING = "Copyright (c) 2020 Example Widgets. All rights reserved.\n\n"
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software,
@@ -19,6 +28,9 @@ BSD = (
 GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your
 option) any later version."""
+# The title and the last words of a licence, around a notice like those that licences quote as examples.
+WHOLE_TEXT = f"""GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n{"A term. " * 20}{OPENING}
+{GNU.format("General", 3)} It is for you to choose that version for the Library."""
 
 NOTICES = {
     "Released under the MIT License.": (["MIT"], "permissive"),
@@ -33,6 +45,7 @@ NOTICES = {
     "This file is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
     GNU.format("General", 3): (["GPL-3.0-or-later"], "copyleft"),
     GNU.format("Lesser General", 2.1): (["LGPL-2.1-or-later"], "weak_copyleft"),
+    MIT: (["MIT"], "permissive"),
     textwrap.indent(textwrap.fill(MIT, 30), " * "): (["MIT"], "permissive"),
     OPENING + "\n".join(BSD): (["BSD-3-Clause"], "permissive"),
     OPENING + "\n".join(BSD[:3]): (["BSD-2-Clause"], "permissive"),
@@ -42,6 +55,37 @@ NOTICES = {
     "Licensed under the Apache License, Version 1.1.": ([], "unknown"),
     "Sie kam mit dem Zug. An Apache helicopter was available.": ([], "none"),
     "Tickets are available by 4 or later.": ([], "none"),
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": (["GPL-3.0-only", "MIT"], "copyleft"),
+    "/* SPDX-License-Identifier: (GPL-2.0 WITH Linux-syscall-note OR MIT) AND MPL-2.0 */\nint gpl;": (
+        ["GPL-2.0-only", "MIT", "MPL-2.0"],
+        "weak_copyleft",
+    ),
+    "SPDX-License-Identifier: LicenseRef-Widgets": ([], "unknown"),
+    "It is licensed under the MIT License and the GNU General Public License, version 3.": (
+        ["GPL-3.0-only", "MIT"],
+        "copyleft",
+    ),
+    "Dual-licensed under GPLv2 or, at your option, the ISC licence.": (["GPL-2.0-only", "ISC"], "permissive"),
+    "Distributed under version 3 or later of the GNU Affero GPL.": (["AGPL-3.0-or-later"], "copyleft"),
+    "This library is MIT-licensed.": (["MIT"], "permissive"),
+    "This file is governed by the MPL 2.0.": (["MPL-2.0"], "weak_copyleft"),
+    "CC\nBY-NC 4.0": (["CC-BY-NC-4.0"], "restricted"),
+    "Copyright (c) The Example Trust.\nAll rights reserved.\n\n" + "\n".join(BSD): (["BSD-3-Clause"], "permissive"),
+    "Copyright (c) Example Corporation. All rights reserved.\nLicensed under the MIT License.": (["MIT"], "permissive"),
+    f"All rights reserved. {'Other words. ' * 9} Code is released under MIT.": (
+        ["MIT", "all-rights-reserved"],
+        "proprietary",
+    ),
+    "This project isn\u2019t licensed under the MIT License.": ([], "unknown"),
+    "This file is not subject to the MIT License or the GPL.": ([], "unknown"),
+    "Nothing on this site is in the public domain.": ([], "unknown"),
+    "It is not released under the GPL but under the MIT License.": (["MIT"], "permissive"),
+    "It is released under the MIT License, not the GPL.": (["MIT"], "permissive"),
+    "If not stated otherwise, texts are available under CC BY-SA 3.0.": (["CC-BY-SA-3.0"], "copyleft"),
+    "It has no dependencies and is licensed under the zlib license.": (["Zlib"], "permissive"),
+    "The study was published under MIT supervision.": ([], "none"),
+    "We compare the MIT License with the GPL.": ([], "unknown"),
+    WHOLE_TEXT: (["LGPL-3.0-only"], "weak_copyleft"),
     "word " * 200_000 + "Released under the MIT License.": (["MIT"], "permissive"),
 }
 
@@ -51,6 +95,57 @@ def test_notices_are_recognized_by_their_sentences_in_order(spark):
     assert [row[1:] for row in tuples(scanned)] == list(NOTICES.values())
 
 
+@pytest.mark.parametrize("marker", ["", "# ", " * ", "// ", "-- "])
+def test_rewrapped_commented_and_combined_notices_agree_with_a_reading_of_every_sentence(marker):
+    random = Random(marker)
+    line_bound = ("SPDX", "License:", " * ")
+    usable = [text for text in NOTICES if len(text) < 2_000 and not any(tag in text for tag in line_bound)]
+    for _ in range(150):
+        chosen = random.sample(usable, random.randint(1, 3))
+        paragraphs = f"\n\n{prose(random, 120)}\n\n".join(chosen).split("\n\n")
+        wrapped = (textwrap.fill(part, random.randint(1, 70), break_long_words=False) for part in paragraphs)
+        text = textwrap.indent("\n\n".join(wrapped), marker, lambda _: True)
+        found = scan_text(random.choice([text, text.upper()]))
+        families = [NOTICES[notice][1] for notice in chosen]
+        assert found.licenses == sorted({name for notice in chosen for name in NOTICES[notice][0]})
+        assert found.license_family == max(families, key=["none", "unknown", *FAMILIES].index)
+
+        sentences = split_sentences(text)
+        assert found.sentence_ids == [name for sentence in sentences for name in identify(sentence)]
+        clauses = {name: spellings(phrase) for name, phrase in SENTENCES.items() if name.startswith(("Mit", "Bsd"))}
+        words = "|".join(map(normalized, sentences))
+        assert clauses.keys() & found.sentence_ids == {name for name in clauses if any(map(words.count, clauses[name]))}
+
+
+@given(
+    st.recursive(
+        st.sampled_from("0123"),
+        lambda part: st.tuples(st.sampled_from(["and", "or"]), part, part),
+    )
+)
+def test_the_freest_choice_is_the_best_of_all_sets_that_satisfy_an_expression(tree):
+    def tokens(part: str | tuple, within: str = "or") -> list[str]:
+        if isinstance(part, str):
+            return [part]
+        written = [*tokens(part[1], part[0]), part[0], *tokens(part[2], part[0])]
+        return ["(", *written, ")"] if (part[0], within) == ("or", "and") else written
+
+    def holds(part: str | tuple, accepted: list[str]) -> bool:
+        if isinstance(part, str):
+            return part in accepted
+        return {"and": all, "or": any}[part[0]](holds(side, accepted) for side in part[1:])
+
+    chosen = freest_choice(tokens(tree), int)
+    subsets = (list(compress("0123", picks)) for picks in product((0, 1), repeat=4))
+    assert holds(tree, chosen) and max(chosen) == min(max(subset) for subset in subsets if holds(tree, subset))
+
+
+@pytest.mark.parametrize("unit", ["mit ", "licensed under MIT or ", "(", "Copyright 2020. ", "the of ", "\n- ", "is "])
+def test_long_repetitive_texts_are_scanned_to_their_end(unit):
+    text = f"Released under the ISC License and {unit * 20_000} GPL x.\nSPDX-License-Identifier: {'(' * 5_000} Zlib"
+    assert {"ISC", "Zlib"} <= set(scan_text(text).licenses)
+
+
 def test_sentence_identifiers_come_in_text_order(spark):
     [row] = records(scan_licenses(documents(spark, [f"{OPENING}{MIT} Ask us for another licence."])))
     assert row["sentence_ids"] == ["Copyright", "AllRightsReserved", "MitPermission", "MitNotice", "MitAsIs", "Unknown"]

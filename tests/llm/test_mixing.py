@@ -6,6 +6,7 @@ from math import exp, factorial
 import numpy as np
 import pytest
 
+from logloom.functions.draws import random_bits
 from logloom.llm.mixing import mix_sources, repetition_rates, replicate
 from tests.builders import frame, tuples
 from tests.llm.corpora import assert_extras_pass_through, documents, odd_documents, records
@@ -51,6 +52,21 @@ def test_counts_follow_the_poisson_distribution(spark, uneven):
         assert found[count] == pytest.approx(16_000 * exp(-1.5) * 1.5**count / factorial(count), rel=0.1)
 
 
+def test_each_count_inverts_the_distribution_at_the_rows_own_hash_and_the_order_follows_the_hashes(spark):
+    docs = spark.range(600).selectExpr("IF(id < 300, id, NULL) AS doc_id", "string(id % 2) AS source", "hex(id) AS text")
+    rates, identity = {"0": 0.4, "1": 3.0}, "xxhash64(string(doc_id), text)"
+    places = f"transform(sequence(0, 30), copy -> {random_bits(f'{identity}, copy', 'order', 5)})"
+    expected = []
+    for source, text, bits, order in docs.selectExpr("source", "text", random_bits(identity, "copies", 5), places).collect():
+        rate, left, copy = rates[source], (bits % 2**64 >> 11) / 2**53, 0
+        while (left := left - exp(-rate) * rate**copy / factorial(copy)) >= 0:
+            expected.append((order[copy], text, copy))
+            copy += 1
+    mixed = replicate(docs, frame(spark, "source STRING, rate DOUBLE", rates.items()), seed=5)
+    assert tuples(mixed.select("position", "text", "copy")) == [(n, *row[1:]) for n, row in enumerate(sorted(expected))]
+    assert len(expected) == pytest.approx(300 * 3.4, rel=0.1)
+
+
 def test_a_rate_too_high_for_the_plain_formula_keeps_its_mean_and_variance(spark, uneven):
     copies = replicate(uneven.limit(200), frame(spark, "source STRING, rate DOUBLE", [("web", 900.0)]))
     counts = np.array([count for _, count in tuples(copies.groupBy("doc_id").count())])

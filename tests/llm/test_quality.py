@@ -1,11 +1,13 @@
 """Quality measures against plain Python, and verdicts on prose and junk."""
 
 import re
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logloom.llm.quality import MEASURES, judge_quality, language_references, measure_texts
 from tests.builders import tuples
@@ -49,9 +51,9 @@ def test_base_measures_are_exact(spark, references):
 def test_references_and_distances_match_a_count_by_hand(spark):
     texts = ["The the of, 12 #! " * 10, "the Of elsewhere é € " * 20]
     docs = measured(spark, texts)
-    references = language_references(docs, common_words=2)
+    references = language_references(docs, common_words=2, min_documents=2)
     [reference] = records(references)
-    assert (reference["common"], reference["word_counts"]) == (["the", "of"], [90, 40, 20])
+    assert (reference["common"], reference["word_counts"]) == (["the", "elsewhere"], [90, 40, 20])
     assert reference["char_counts"] == [150, 350, 30, 20, 10, 10, 10, 20]
     first = judge_quality(docs, references).orderBy("doc_id").first()
     assert first.word_distance == pytest.approx(distance([30, 20, 0], reference["word_counts"]))
@@ -61,7 +63,48 @@ def test_references_and_distances_match_a_count_by_hand(spark):
 @pytest.mark.parametrize("text", ["a, a, a,b c ", "lengthy wording "])
 def test_a_text_is_at_no_distance_from_its_own_reference(spark, text):
     docs = measured(spark, [text * 30])
-    assert tuples(judge_quality(docs, language_references(docs)).select("char_distance", "word_distance")) == [(0, 0)]
+    judged = judge_quality(docs, language_references(docs, min_documents=1))
+    assert tuples(judged.select("char_distance", "word_distance")) == [(0, 0)]
+
+
+def test_common_words_may_have_any_length(spark):
+    texts = [f"{prose(Random(n), 60)} {'werden through ' * 5} durch durch {'x' * 40} {'x' * 40}" for n in range(25)]
+    counts = Counter(" ".join(texts).lower().split())
+    [reference] = records(language_references(measured(spark, texts), 12))
+    assert reference["common"] == sorted(counts, key=lambda word: (-counts[word], word))[:12]
+    assert {"durch", "werden", "through", "x" * 40} <= set(reference["common"])
+
+
+def test_verdicts_equal_a_count_in_plain_python_and_a_rare_language_is_not_its_own_reference(spark):
+    random = Random(3)
+
+    def spoiled(share: float) -> str:
+        damage = random.choice([str.upper, "{}##".format, "{}ness".format])
+        return " ".join(damage(word) if random.random() < share else word for word in prose(random, 120).split())
+
+    def classes(text: str) -> list[int]:
+        counts = [len(re.findall(f"[{own}]", text)) for own in (" ", "a-zé", "A-ZÉ", "0-9", ".", "!?", "#")]
+        return [*counts, len(text) - sum(counts)]
+
+    def near(counts: list[int], usual: list[int], limit: float) -> bool:
+        return distance(counts, usual) ** 2 - (len(counts) - 1) / (8 * np.log(2) * sum(counts)) <= limit**2
+
+    # Deliberately corrupted to every degree. The last two texts are alone in their language.
+    texts = [prose(random, 150) for _ in range(150)] + [spoiled(n / 40) for n in range(41)]
+    rare = [" ".join(f"##{n}##" for n in range(80)), prose(random, 80)]
+    uses = Counter(" ".join(texts).lower().split())
+    common = sorted(uses, key=lambda word: (-uses[word], word))[:7]
+
+    def words(text: str) -> list[int]:
+        own = [text.lower().split().count(word) for word in common]
+        return [len(text.split()) - sum(own), *own]
+
+    usual_classes, usual_words = classes("".join(texts)), words(" ".join(texts))
+    expected = [near(classes(text), usual_classes, 0.28) and near(words(text), usual_words, 0.38) for text in texts]
+    docs = measure_texts(documents(spark, texts + rare).withColumn("lang", F.expr(f"string(doc_id < {len(texts)})")))
+    judged = judge_quality(docs, language_references(docs, 7)).select("doc_id", "kept")
+    assert [kept for _, kept in tuples(judged)] == [*expected, False, True]
+    assert 5 < expected.count(False) < 35
 
 
 def test_prose_of_any_length_stays_and_junk_goes(spark, references):

@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 from hashlib import sha256
+from itertools import batched
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -88,7 +89,13 @@ def test_repeated_passages_match_a_comparison_of_all_windows(spark, small_dir):
         (number, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
         for (number, text), (spans, kept) in zip(texts.items(), compare_all_windows(list(texts.values()), 400))
     ]
-    assert tuples(queries.repeated_passages(spark, small_dir)) == expected
+    rows = tuples(queries.repeated_passages(spark, small_dir))
+    assert [row[:5] for row in rows] == expected
+    strict = compare_all_windows(list(texts.values()), queries.PASSAGE_BYTES)
+    for row, text, (spans, kept) in zip(rows, texts.values(), strict, strict=True):
+        edges = [0, *(edge for span in spans for edge in span), None]
+        parts = (text.encode()[start:stop].decode(errors="ignore") for start, stop in batched(edges, 2))
+        assert row[5:] == (len(text.encode()) - len(kept), "".join(parts))
 
 
 def test_the_mixture_is_about_one_epoch_of_unchanged_texts(spark, sample_dir, texts):

@@ -39,6 +39,11 @@ def test_shards_are_even_and_slots_do_not_depend_on_partitions(spark, configure)
     assert tuples(assign_shards(docs.repartition(5), 4)) == placed
 
 
+def test_the_width_of_an_integer_key_does_not_matter(spark):
+    wide, narrow = (spark.range(-500, 500).selectExpr(f"{kind}(id) AS doc_id") for kind in ("bigint", "int"))
+    assert tuples(assign_shards(wide, 16)) == tuples(assign_shards(narrow, 16))
+
+
 def test_a_hot_key_stays_in_one_shard_but_is_numbered_by_many_tasks(spark, configure, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     docs = spark.range(3_000).selectExpr("id AS doc_id", "'web' AS source")

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from logloom.llm import suffix_dedup, suffix_sort
-from logloom.llm.suffix_dedup import cut_repeats, drop_repeated_passages, pick_anchors
+from logloom.llm.suffix_dedup import cut_repeats, drop_repeated_passages, find_repeats, pick_anchors
 from logloom.llm.suffix_sort import common_prefix, front_code, front_decode, merge_runs, shared_prefixes
 from tests.builders import frame, tuples
 from tests.llm.brute_force import compare_all_windows
@@ -45,8 +45,9 @@ def test_the_loser_tree_never_compares_a_known_prefix_again(monkeypatch):
     assert sum(matched) <= 7 * 1000 + 400 * 3
 
 
-@pytest.mark.parametrize(("backward", "ranges"), [(False, 100), (True, 5)])
-def test_shared_lengths_are_complete_across_splitters_and_lanes(spark, monkeypatch, backward, ranges):
+@pytest.mark.parametrize(("backward", "ranges", "fan_out"), [(False, 100, 512), (True, 5, 512), (False, 8, 3)])
+def test_shared_lengths_are_complete_across_splitters_lanes_and_levels(spark, monkeypatch, backward, ranges, fan_out):
+    monkeypatch.setattr(suffix_sort, "_FAN_OUT", fan_out)
     monkeypatch.setattr(suffix_sort, "_MAX_RANGES", ranges)
     random = Random(1)
     texts = ["".join(random.choices("aaab", k=40)).encode() for _ in range(8)] + [b"a" * 40] * 2
@@ -93,6 +94,12 @@ def test_removed_bytes_are_exactly_the_repeated_windows(spark, length):
     cut = cut_repeats(documents(spark, texts), length, task_suffixes=1_500).orderBy("doc_id")
     assert list(map(outcome, records(cut))) == compare_all_windows(texts, length)
 
+    lengths = {"short": length, "longer": length + 3, "longest": 2 * length + 5}
+    found = records(find_repeats(documents(spark, texts), lengths, task_suffixes=1_500).orderBy("doc_id"))
+    for name, own in lengths.items():
+        spans = [[tuple(span.values()) for span in row[name]] for row in found]
+        assert spans == [expected for expected, _ in compare_all_windows(texts, own)]
+
 
 def test_a_passage_goes_from_400_bytes_on_and_never_across_documents(spark):
     long, short, split = (Random(seed).randbytes(250).hex() for seed in range(3))
