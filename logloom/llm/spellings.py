@@ -1,91 +1,65 @@
-"""The words of texts, read through the usual ways of disguising an insult."""
+"""Texts as one byte per letter, read through the ways of disguising an insult that insert nothing."""
 
-import re
-from collections.abc import Iterator
+import unicodedata
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from logloom.llm.batches import slice_bounds
+from logloom.llm.string_kernel import NOTHING, REACH, WINDOW
 
-# The kernel's cost is cubic in a word's length, so longer words are read as overlapping windows.
-MAX_WORD_CHARS = 20
+SPACE = ord(" ")
 
-_WINDOW_CHARS = 10
-_EDGE_PUNCTUATION = ".,;:!?\"'()"
-# Digits and signs that stand in for letters of similar shape.
-_LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi")
-_LETTERS = re.compile(r"[^\W\d_]+")
-_STRETCHED = re.compile(r"(.)\1{2,}")
+# Digits and signs that stand in for letters of similar shape. The signs do so only before a letter.
+_LOOK_ALIKES = dict(zip("013457@$!", "oieastasi", strict=True))
+_SIGNS = "@$!"
+_SHORTEST_SPELLING = 4
 
 
-class Words(NamedTuple):
-    """Distinct words, and for each occurrence the number of its word and of its text."""
+class Letters(NamedTuple):
+    """Texts end to end, and where each starts: with a window of nothing, so that no stretch spans two."""
 
-    distinct: pa.Array
-    word: np.ndarray
-    text: np.ndarray
+    letters: np.ndarray
+    starts: np.ndarray
 
-    def best_per_text(self, values: np.ndarray, texts: int, default: float) -> np.ndarray:
-        """The greatest value among each text's words, given one value per distinct word."""
-        best = np.full(texts, default, values.dtype)
-        np.maximum.at(best, self.text, values[self.word])
-        return best
 
+def read_letters(texts: pa.Array) -> Letters:
+    """The lower-case letters of some texts, with one space for whatever else stands between them.
 
-def read_words(texts: pa.Array) -> Words:
-    """The lower-case words of some texts.
-
-    A token with digits or signs in it also counts without them, with look-alikes as letters, and as
-    its separate parts. Three or more single characters in a row also count as one token.
+    More than two equal letters count as two, and four or more single letters in a row as one word.
+    """
+    decoded = ((text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist())
+    joined = "".join(f"{'\0' * WINDOW} {text.replace('\0', ' ')} " for text in decoded) + "\0" * REACH
+    letters = _alphabet()[np.frombuffer(joined.encode("utf-16-le"), "<u2")]
+    for sign in _SIGNS:
+        at = np.flatnonzero(letters == ord(sign))
+        letters[at] = np.where(letters[at + 1] > ord("@"), ord(_LOOK_ALIKES[sign]), SPACE)
+
+    again = letters == np.roll(letters, 1)
+    letters = letters[~(again & (letters != NOTHING) & ((letters == SPACE) | np.roll(again, 1)))]
+    is_space = letters == SPACE
+    singles = np.flatnonzero(is_space[:-2] & is_space[2:]) + 1
+    last = _SHORTEST_SPELLING - 1
+    spelled = singles[:-last][singles[last:] - singles[:-last] == 2 * last]
+    letters = np.delete(letters, np.add.outer(spelled, np.arange(1, 2 * last, 2)).ravel())
+    return Letters(letters, np.flatnonzero((letters != NOTHING) & (np.roll(letters, 1) == NOTHING)) - WINDOW)
+
+
+@cache
+def _alphabet() -> np.ndarray:
+    """The byte for each UTF-16 unit.
+
+    A letter beyond ASCII counts by the last seven bits of its code point. That keeps the letters of an
+    alphabet apart, and bounds the size of a model whatever the script.
     """
-    parts = [(rows.start, _read_slice(texts[rows])) for rows in [*slice_bounds(texts)] or [slice(0, 0)]]
-    united = pa.concat_arrays([part.distinct for _, part in parts]).dictionary_encode()
-    numbers = np.split(united.indices.to_numpy(), np.cumsum([len(part.distinct) for _, part in parts]))
-    return Words(
-        united.dictionary,
-        np.concatenate([own[part.word] for own, (_, part) in zip(numbers, parts)]),
-        np.concatenate([first + part.text for first, part in parts]),
-    )
-
-
-def _read_slice(texts: pa.Array) -> Words:
-    split = pc.utf8_split_whitespace(pc.utf8_lower(texts.cast(pa.large_string()).fill_null("")))
-    tokens = pc.ascii_trim(split.flatten(), _EDGE_PUNCTUATION).dictionary_encode()
-    distinct, token = tokens.dictionary, tokens.indices.to_numpy()
-    text = pc.list_parent_indices(split).to_numpy().astype(np.int32)
-
-    single = (pc.utf8_length(distinct).to_numpy() == 1)[token]
-    joined = single[1:] & single[:-1] & (text[1:] == text[:-1])
-    runs = np.flatnonzero(np.diff(joined, prepend=False, append=False)).reshape(-1, 2)
-    runs = runs[runs[:, 1] - runs[:, 0] >= 2]
-    spelled = ["".join(distinct.take(token[first : last + 1]).to_pylist()) for first, last in runs]
-    token = np.concatenate([token, len(distinct) + np.arange(len(runs), dtype=token.dtype)])
-    text = np.concatenate([text, text[runs[:, 0]]])
-    distinct = pa.concat_arrays([distinct, pa.array(spelled, distinct.type)])
-
-    plain = pc.and_(pc.utf8_is_alpha(distinct), pc.less_equal(pc.utf8_length(distinct), MAX_WORD_CHARS))
-    odd = [sorted(set(_readings(token))) for token in distinct.filter(pc.invert(plain)).to_pylist()]
-    readings = pa.array(odd, pa.list_(distinct.type))
-    words = pa.concat_arrays([distinct.filter(plain), readings.flatten()]).dictionary_encode()
-    plain_count = len(distinct) - len(odd)
-    offsets = np.concatenate([np.arange(plain_count), plain_count + readings.offsets.to_numpy()])
-    place = np.argsort(np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable"))
-    occurrences = pa.LargeListArray.from_arrays(offsets, words.indices).take(place[token])
-    owners = np.repeat(text, np.diff(occurrences.offsets.to_numpy()))
-    return Words(words.dictionary, occurrences.flatten().to_numpy(), owners)
-
-
-def _readings(token: str) -> Iterator[str]:
-    parts = _LETTERS.findall(token)
-    wholes = {"".join(parts), "".join(_LETTERS.findall(token.translate(_LOOK_ALIKES)))} if parts else ()
-    for word in {*parts, *wholes}:
-        if len(word) > MAX_WORD_CHARS:
-            word = _STRETCHED.sub(r"\1\1", word)
-        if len(word) <= MAX_WORD_CHARS:
-            yield word
-        else:
-            starts = range(0, len(word) - _WINDOW_CHARS + 2, 2)
-            yield from (word[start : start + _WINDOW_CHARS] for start in starts)
+
+    def byte(character: str) -> int:
+        if character in _SIGNS or ord(character) == NOTHING:
+            return ord(character)
+        letter = _LOOK_ALIKES.get(character, character).lower()[0]
+        if unicodedata.category(letter)[0] not in "LM":
+            return SPACE
+        return ord(letter) if letter.isascii() else ord(letter) & 0x7F | 0x80
+
+    return np.array([byte(chr(unit)) for unit in range(1 << 16)], np.uint8)

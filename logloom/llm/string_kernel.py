@@ -1,150 +1,143 @@
 """The gap-weighted subsequence kernel (Lodhi and others, 2002), and a support vector machine on it.
 
-Two words are alike if they contain the same letters in the same order, adjacent or not; each skipped
-position only multiplies a match by :data:`DECAY`. The machine is linear in the Nyström features that
-some landmark words span (Williams and Seeger, 2001).
+Two stretches of text are alike if they contain the same characters in the same order, adjacent or not.
+A space is a character like any other. A subsequence has :data:`ORDER` characters and may skip one between
+any two of them, and each skip only multiplies its weight by :data:`DECAY`. A *stretch* holds the
+subsequences that begin at :data:`WINDOW` consecutive places. The machine is linear in the Nyström features
+that some landmark stretches span (Williams and Seeger, 2001).
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
-from itertools import combinations
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
 
-from logloom.llm.batches import utf8_bytes
+from logloom.llm.batches import ranges
 
-ORDER = 3
-DECAY = 0.75
+ORDER = 4
+DECAY = 0.8
+WINDOW = 8
+# The characters that the subsequences of one stretch can touch.
+REACH = WINDOW + 2 * (ORDER - 1)
+# Fills the room between texts, and is part of no subsequence.
+NOTHING = 0
 
-_WORDS_PER_BLOCK = 512
+_STEPS = np.array(list(product((1, 2), repeat=ORDER - 1)))
+_PICKS = np.concatenate([np.insert(_STEPS, 0, first, axis=1).cumsum(axis=1) for first in range(WINDOW)])
+_WEIGHTS = DECAY ** (_PICKS[:, -1] - _PICKS[:, 0] - ORDER + 1)
+_BLOCK_LETTERS = 1 << 15
+_BLOCK_STRETCHES = 1 << 10
 
 
 @dataclass(frozen=True)
-class WordScorer:
-    """A weighted sum of kernels with the landmarks, folded into one weight per subsequence.
+class Scorer:
+    """A weighted sum of kernels with the ``landmarks``, also folded into one weight per subsequence.
 
-    So the cost of a word does not depend on the number of landmarks.
+    So the cost of a text does not depend on the number of landmarks. ``symbols`` numbers the landmarks'
+    characters, and ``beginnings`` says where in ``weights`` the subsequences lie that begin with three of them.
     """
 
+    landmarks: np.ndarray
+    coefficients: np.ndarray
+    bias: float
     symbols: np.ndarray
+    beginnings: np.ndarray
     weights: np.ndarray
-    bias: float
 
-    def margins(self, words: pa.Array) -> np.ndarray:
-        """The decision value of each word, but no less than ``bias``, which is that of no word at all."""
-        margins = np.full(len(words), self.bias)
-        for rows, letters in _by_length(words):
-            sums = _choices(len(letters))[1] @ self.weights[_subsequences(letters, self.symbols)]
-            above = sums > 0
-            margins[rows[above]] += sums[above] / _norms(letters[:, above])
+    def margins(self, letters: np.ndarray) -> np.ndarray:
+        """The decision value of the stretch at every place of some letters that end in :data:`REACH` of nothing."""
+        margins, base = np.full(len(letters), self.bias, np.float32), self.symbols.max() + 1
+        for first in range(0, len(letters) - REACH, _BLOCK_LETTERS):
+            digits = self.symbols.take(letters[first : first + _BLOCK_LETTERS + REACH - 1])
+            count = len(digits) - REACH + WINDOW
+            by_skips = np.zeros((ORDER, count), np.float32)
+            for second in (1, 2):
+                pairs = (digits[:count] * base + digits[second:][:count]) * base
+                for third in (second + 1, second + 2):
+                    rows = self.beginnings.take(pairs + digits[third:][:count])
+                    for last in (third + 1, third + 2):
+                        by_skips[last - ORDER + 1] += self.weights.take(rows + digits[last:][:count])
+            sums = np.float32(DECAY) ** np.arange(ORDER, dtype=np.float32) @ by_skips
+            for shift in range(WINDOW):
+                margins[first:][: count - WINDOW + 1] += sums[shift:][: count - WINDOW + 1]
         return margins
 
 
+def stretches_at(letters: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """One row of :data:`REACH` characters for each place."""
+    return letters.take(places[:, None] + np.arange(REACH), mode="clip")
+
+
+def common_fragments(stretches: np.ndarray, count: int) -> np.ndarray:
+    """The subsequences that some stretches have most often with few skips, each as a stretch of its own."""
+    owners, picks = np.nonzero((stretches[:, _PICKS] != NOTHING).all(axis=2))
+    codes, numbers = np.unique(_subsequences(stretches)[owners, picks], return_inverse=True)
+    leading = codes[np.argsort(-np.bincount(numbers, _WEIGHTS[picks] ** ORDER), kind="stable")[:count]]
+    return np.pad(leading.view(np.uint8).reshape(-1, ORDER), ((0, 0), (0, REACH - ORDER)))
+
+
 class Landmarks:
-    """Words whose kernels span the feature space."""
-
-    def __init__(self, words: pa.Array) -> None:
-        alphabet = np.union1d(_letters(words)[0], [ord(" ")])
-        self._symbols = np.zeros(256, np.int32)
-        self._symbols[alphabet] = np.arange(1, len(alphabet) + 1)
-        blocks = [(rows, letters, _subsequences(letters, self._symbols)) for rows, letters in _by_length(words)]
-        known = np.unique(np.concatenate([codes.ravel() for *_, codes in blocks]))
-        # Row 0 of the features stands for all subsequences that no landmark has.
-        self._feature_of = np.zeros((len(alphabet) + 1) ** ORDER, np.int32)
-        self._feature_of[known] = np.arange(1, len(known) + 1)
-        self._features = np.zeros((len(known) + 1, len(words)), np.float32)
-        for rows, letters, codes in blocks:
-            values = np.outer(_choices(len(letters))[1], 1 / _norms(letters))
-            np.add.at(self._features, (self._feature_of[codes], rows), values)
-        strengths, directions = np.linalg.eigh(self.kernel(words).astype(np.float64))
-        useful = strengths > 1e-4
-        self._whitening = directions[:, useful] / np.sqrt(strengths[useful])
-
-    def kernel(self, words: pa.Array) -> np.ndarray:
-        """The normalized kernel of each word with each landmark: 1 for equal words, 0 for unrelated."""
-        values = np.zeros((len(words), self._features.shape[1]), np.float32)
-        for rows, letters in _by_length(words):
-            features = self._feature_of[_subsequences(letters, self._symbols)]
-            terms = zip(_choices(len(letters))[1], features, strict=True)
-            values[rows] = sum(weight * self._features[own] for weight, own in terms) / _norms(letters)[:, None]
+    """Stretches whose kernels span the feature space, as a list of their subsequences in order."""
+
+    def __init__(self, stretches: np.ndarray) -> None:
+        self._stretches = stretches
+        owners, picks = np.nonzero((stretches[:, _PICKS] != NOTHING).all(axis=2))
+        codes = _subsequences(stretches)[owners, picks]
+        order = np.argsort(codes)
+        self._known, self._firsts, self._uses = np.unique(codes[order], return_index=True, return_counts=True)
+        self._owners, self._weights = owners[order], _WEIGHTS[picks[order]]
+
+    def kernel(self, stretches: np.ndarray) -> np.ndarray:
+        """The kernel of each stretch with each landmark: the summed weights of their common subsequences."""
+        values = np.empty((len(stretches), len(self._stretches)), np.float32)
+        for first in range(0, len(stretches), _BLOCK_STRETCHES):
+            codes, block = _subsequences(stretches[first:][:_BLOCK_STRETCHES]), values[first:][:_BLOCK_STRETCHES]
+            found = np.searchsorted(self._known, codes).clip(max=len(self._known) - 1)
+            rows, picks = np.nonzero(self._known[found] == codes)
+            uses = self._uses[found[rows, picks]]
+            entries = ranges(self._firsts[found[rows, picks]], uses)
+            cells = np.repeat(rows * block.shape[1], uses) + self._owners[entries]
+            block.flat = np.bincount(cells, np.repeat(_WEIGHTS[picks], uses) * self._weights[entries], block.size)
         return values
 
-    def fit(self, words: pa.Array, signs: np.ndarray, costs: np.ndarray) -> WordScorer:
-        """The machine that separates words of sign +1 from those of sign -1, at a cost per error."""
-        solution = _solve_svm(self.kernel(words) @ self._whitening, signs, costs)
-        per_feature = self._features @ (self._whitening @ solution[:-1]).astype(np.float32)
-        return WordScorer(self._symbols, per_feature[self._feature_of], float(solution[-1]))
+    def fit(self, stretches: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> Scorer:
+        """The machine that separates stretches of sign +1 from those of sign -1, at a cost per error."""
+        among = self.kernel(self._stretches) + 1e-2 * np.eye(len(self._stretches))
+        whitening = np.linalg.inv(np.linalg.cholesky(among)).T.astype(np.float32)
+        solution = _solve_svm(self.kernel(stretches) @ whitening, signs, costs)
+        coefficients = whitening @ solution[:-1]
 
+        spelled = self._known.view(np.uint8).reshape(-1, ORDER)
+        symbols = np.zeros(256, np.intp)
+        symbols[np.unique(spelled)] = 1 + np.arange(len(np.unique(spelled)))
+        base = symbols.max() + 1
+        starts, numbers = np.unique(symbols[spelled[:, :-1]] @ [base * base, base, 1], return_inverse=True)
+        beginnings, weights = np.zeros(base**3, np.int32), np.zeros((len(starts) + 1) * base, np.float32)
+        beginnings[starts] = base * (1 + np.arange(len(starts)))
+        totals = np.add.reduceat(self._weights * coefficients[self._owners], self._firsts)
+        weights[base * (1 + numbers) + symbols[spelled[:, -1]]] = totals
+        return Scorer(self._stretches, coefficients, float(solution[-1]), symbols, beginnings, weights)
 
-def _solve_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Weights and bias that minimize the squared hinge loss, by Newton steps on the support vectors."""
-    signed = np.column_stack([features, np.ones(len(features))]) * signs[:, None]
 
-    def objective(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ np.maximum(1 - signed @ weights, 0) ** 2
+def _subsequences(stretches: np.ndarray) -> np.ndarray:
+    """For each stretch, the characters of each choice of places as one number."""
+    return np.ascontiguousarray(stretches[:, _PICKS]).view(np.uint32)[:, :, 0]
 
-    solution = np.zeros(signed.shape[1])
+
+def _solve_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Weights and bias that minimize the squared hinge loss, by Newton steps on the support vectors."""
+    signed = np.column_stack([features, np.ones(len(features), np.float32)])
+    signed *= signs[:, None]
+    costs, penalties = costs.astype(np.float32), np.append(np.ones(features.shape[1]), 1e-2)
+    solution, values = np.zeros(signed.shape[1], np.float32), np.zeros(len(signed))
     for _ in range(50):
-        supports = signed @ solution < 1
-        scaled = signed[supports] * np.sqrt(costs[supports])[:, None]
-        target = np.linalg.solve(scaled.T @ scaled + np.eye(len(solution)), costs[supports] @ signed[supports])
-        better = min((solution + 0.7**k * (target - solution) for k in range(16)), key=objective)
-        if objective(better) > 0.999 * objective(solution):
-            return better
-        solution = better
+        roots = np.sqrt(costs[values < 1])
+        scaled = signed[values < 1] * roots[:, None]
+        step = (np.linalg.solve(scaled.T @ scaled + np.diag(penalties), roots @ scaled) - solution).astype(np.float32)
+        change, lengths = signed @ step, np.append(0, 0.8 ** np.arange(24, dtype=np.float32))[:, None]
+        losses = (solution + lengths * step) ** 2 @ penalties + np.maximum(1 - values - lengths * change, 0) ** 2 @ costs
+        length = lengths[losses.argmin()].astype(np.float32)
+        solution, values = solution + length * step, values + length * change
+        if losses.min() > 0.995 * losses[0]:
+            break
     return solution
-
-
-def _letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One byte per character, and the offsets between the words.
-
-    A character beyond ASCII counts by the last seven bits of its code point. That keeps the letters of
-    an alphabet apart, and bounds the size of a model whatever the script.
-    """
-    content, bounds = utf8_bytes(words)
-    ends = np.flatnonzero(np.append(content[1:] & 0xC0 != 0x80, len(content) > 0))
-    last = content[ends]
-    return np.where(last < 0x80, last, last | (content[ends - 1] & 1) << 6), np.searchsorted(ends, bounds)
-
-
-def _by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of equally long, non-empty words: their rows, and their letters as columns between spaces."""
-    content, bounds = _letters(words)
-    lengths = np.diff(bounds)
-    for length in np.unique(lengths[lengths > 0]):
-        matching = np.flatnonzero(lengths == length)
-        for first in range(0, len(matching), _WORDS_PER_BLOCK):
-            rows = matching[first : first + _WORDS_PER_BLOCK]
-            letters = np.full((length + 2, len(rows)), ord(" "), np.uint8)
-            letters[1:-1] = content[np.arange(length)[:, None] + bounds[rows]]
-            yield rows, letters
-
-
-@cache
-def _choices(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every way to pick :data:`ORDER` positions, and the weight that its gaps leave it."""
-    picks = np.array(list(combinations(range(length), ORDER))).T
-    return picks, (DECAY ** (picks[-1] - picks[0] - ORDER + 1)).astype(np.float32)
-
-
-def _subsequences(letters: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """The number of the subsequence that each choice of positions spells in each word."""
-    digits, base = symbols[letters], symbols.max() + 1
-    picks = _choices(len(letters))[0]
-    codes = digits[picks[0]]
-    for place in range(1, ORDER):
-        codes += (digits * base**place)[picks[place]]
-    return codes
-
-
-def _norms(letters: np.ndarray) -> np.ndarray:
-    """The square root of each word's kernel with itself, by dynamic programming over match ends."""
-    same = (letters.T[:, :, None] == letters.T[:, None, :]).astype(np.float32)
-    distance = np.arange(len(letters))[:, None] - np.arange(len(letters))
-    step = np.where(distance > 0, DECAY ** (distance - 1.0), 0).astype(np.float32)
-    matches = same
-    for _ in range(ORDER - 1):
-        matches = same * (step @ matches @ step.T)
-    return np.sqrt(matches.sum(axis=(1, 2)))

@@ -1,49 +1,23 @@
 """Toxicity scores from a string-kernel support vector machine.
 
-The machine learns from labelled sentences, each represented by its worst words. It compares words by
-their subsequences (see ``string_kernel``), so it recognizes an insult with characters inserted or
-doubled. A text is judged by the insults in all its sentences, which no amount of clean text dilutes.
+The machine learns from labelled sentences (see ``toxicity_model``). It compares text by its subsequences,
+spaces included (see ``string_kernel``), so it recognizes an insult that is split, or has characters inserted
+or doubled. A text is judged by the insults in all its sentences, which no amount of clean text dilutes.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.sql import extend, named
 from logloom.llm.batches import slice_bounds, spread
 from logloom.llm.columns import restored, set_aside
-from logloom.llm.spellings import Words, read_words
-from logloom.llm.string_kernel import Landmarks, WordScorer
+from logloom.llm.toxicity_model import ToxicityModel, fit_model
 from logloom.tasks import ship_package
 
 # A sentence ends at a line feed or after . ! ? before a space; an endless one goes on in the next row.
 _SENTENCE = r"\S(?:[^\n]{0,400}?(?:[.!?](?=\s)|(?=\n)|\z)|[^\n]{0,400}(?=\s)|\S{0,400})"
-_STEM_CHARS = (5, 6, 7)
-_ERROR_COST = 5.0
-_ROUNDS = 4
-_NEGATIVES_PER_ROUND = 1000
-_THRESHOLDS = np.linspace(0, 0.9, 10)
-_SCORING_BYTES = 8 << 20
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """Scores a text by the logistic function of its margin beyond ``threshold``; 0 without a ``scorer``."""
-
-    scorer: WordScorer | None
-    threshold: float = 0.0
-    steepness: float = 3.0
-
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        if self.scorer is None:
-            return np.zeros(len(texts))
-        words = read_words(texts)
-        margins = _text_margins(words, self.scorer.margins(words.distinct), len(texts), self.scorer.bias)
-        return 1 / (1 + np.exp(self.steepness * (self.threshold - margins)))
 
 
 def training_sentences(docs: DataFrame, labels: DataFrame, max_documents: int = 2500) -> DataFrame:
@@ -63,12 +37,12 @@ def training_sentences(docs: DataFrame, labels: DataFrame, max_documents: int =
     return sample.select("doc_id", "toxic", sentences.alias("sentence"))
 
 
-def train_toxicity(sentences: DataFrame, landmarks: int = 512, max_sentences: int = 250_000) -> ToxicityModel:
+def train_toxicity(sentences: DataFrame, landmarks: int = 800, max_sentences: int = 250_000) -> ToxicityModel:
     """Fit a model to at most ``max_sentences`` distinct rows ``(doc_id, toxic, sentence)``.
 
     A label may belong to one sentence, given an id of its own, or to a whole document. All sentences
     of a clean document are clean. Which sentences make a document toxic is inferred, and revised as the
-    model improves. Without words of both labels the model calls everything clean.
+    model improves. Without letters of both labels the model calls everything clean.
     """
     sample = (
         sentences.select("doc_id", "toxic", "sentence")
@@ -76,15 +50,10 @@ def train_toxicity(sentences: DataFrame, landmarks: int = 512, max_sentences: in
         .distinct()
         .orderBy(F.hash("doc_id"), "doc_id", "toxic", "sentence")
         .limit(max_sentences)
-        .groupBy("doc_id", "toxic")
-        .agg(*named(sentences=r"array_join(sort_array(collect_list(sentence)), '\n')"))
-        .orderBy("doc_id", "toxic")
         .toArrow()
     )
-    words, is_toxic = read_words(sample["sentences"].combine_chunks()), sample["toxic"].to_numpy() == 1
-    del sample
-    pa.default_memory_pool().release_unused()
-    return _fit(*_copies_merged(words, is_toxic), landmarks)
+    texts = sample["sentence"].combine_chunks()
+    return fit_model(texts, sample["doc_id"].to_numpy(), sample["toxic"].to_numpy() == 1, landmarks)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -97,7 +66,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.scores(texts[rows]) for rows in slice_bounds(texts, _SCORING_BYTES)]
+        parts = [shared.value.scores(texts[rows]) for rows in slice_bounds(texts)]
         return pa.array(np.concatenate([np.empty(0), *parts]))
 
     # Unless it is told otherwise, Spark scores again for a later filter.
@@ -108,83 +77,3 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that :func:`score_toxicity` predicts to be clean, with their columns unchanged."""
     return restored(score_toxicity(set_aside(docs, doc_id="doc_id", text="text"), model).where("predicted = 0"))
-
-
-def _text_margins(words: Words, margins: np.ndarray, texts: int, bias: float) -> np.ndarray:
-    """The sum of each text's positive word margins, or its highest margin if none is positive."""
-    worst, insults = words.best_per_text(margins, texts, bias), (margins > 0)[words.word]
-    return np.minimum(worst, 0) + np.bincount(words.text[insults], margins[words.word[insults]], texts)
-
-
-def _copies_merged(words: Words, is_toxic: np.ndarray) -> tuple[Words, np.ndarray]:
-    """Make one document of those with the same label and the same least hash of a word pair.
-
-    Otherwise every rare word of a much-copied toxic document would look like an insult.
-    """
-    first, second = np.random.default_rng(0).integers(2**32, size=(2, len(words.distinct)), dtype=np.uint32)
-    pairs = first[words.word] ^ np.where(words.text != np.roll(words.text, 1), 0, np.roll(second[words.word], 1))
-    least = np.full(len(is_toxic), 2**32 - 1, np.uint32)
-    np.minimum.at(least, words.text, pairs)
-    merged, group_of = np.unique(np.column_stack([least, is_toxic]), axis=0, return_inverse=True)
-    return words._replace(text=group_of.astype(np.int32)[words.text]), merged[:, 1] == 1
-
-
-def _fit(words: Words, is_toxic: np.ndarray, landmarks: int) -> ToxicityModel:
-    """A multiple-instance machine (Andrews and others, 2002), where ``words.text`` numbers documents.
-
-    The toxic sentences are those with a document's worst word so far, or with a word that goes with
-    the label beyond all chance. Each round learns those words against the words of clean sentences
-    that earlier rounds scored highest.
-    """
-    clean_uses, toxic_uses = _document_counts(words.word, words.text, is_toxic, len(words.distinct))
-    if not clean_uses.any() or not toxic_uses.any():
-        return ToxicityModel(None)
-    prior = toxic_uses.sum() / (toxic_uses.sum() + clean_uses.sum())
-    evidence = _evidence(clean_uses, toxic_uses, prior)
-    certain_uses = np.where(evidence > np.log(len(evidence)), toxic_uses, 0)
-    suspicion = evidence + np.max([_stem_evidence(words, is_toxic, n, prior) for n in _STEM_CHARS], 0).clip(0)
-
-    random = np.random.default_rng(0)
-    negatives = random.permutation(np.flatnonzero(clean_uses))[:_NEGATIVES_PER_ROUND]
-    for _ in range(_ROUNDS):
-        order = np.argsort(suspicion, kind="stable")
-        worst = words.best_per_text(np.argsort(order), len(is_toxic), -1)[is_toxic]
-        uses = np.maximum(certain_uses, np.bincount(order[worst[worst >= 0]], minlength=len(order)))
-        positives = np.argsort(-uses, kind="stable")[: np.count_nonzero(uses)]
-        negatives = np.union1d(negatives, order[clean_uses[order] > 0][-_NEGATIVES_PER_ROUND:])
-
-        leading = positives[: landmarks // 2]
-        chosen = np.union1d(leading, random.permutation(negatives)[: landmarks - len(leading)])
-        # The last example is the absence of any word, which has to be clean.
-        examples = words.distinct.take(pa.array([*positives, *negatives, None], pa.int64()))
-        signs = np.repeat([1.0, -1.0], [len(positives), len(negatives) + 1])
-        costs = _ERROR_COST * np.concatenate([uses[positives], clean_uses[negatives], [len(is_toxic)]])
-        scorer = Landmarks(words.distinct.take(chosen)).fit(examples, signs, costs)
-        suspicion = scorer.margins(words.distinct)
-
-    # Where clean texts use some of the insults too, it takes more than one doubtful word.
-    margins = _text_margins(words, suspicion, len(is_toxic), scorer.bias)
-    errors = np.array([np.sum((margins >= threshold) != is_toxic) for threshold in _THRESHOLDS])
-    return ToxicityModel(scorer, float(_THRESHOLDS[errors <= errors.min() + 2 * np.sqrt(errors.min() + 1)][0]))
-
-
-def _evidence(clean: np.ndarray, toxic: np.ndarray, prior: float) -> np.ndarray:
-    """The log-likelihood ratio of "nearly all its documents are toxic" to "it is a word like any other"."""
-    return toxic * np.log(1 / prior) + clean * np.log(0.02)
-
-
-def _stem_evidence(words: Words, is_toxic: np.ndarray, chars: int, prior: float) -> np.ndarray:
-    """The :func:`_evidence` of each word's beginning: a first guess at insults that occur in many forms."""
-    stems = pc.utf8_slice_codeunits(words.distinct, 0, chars).dictionary_encode()
-    stem_of = stems.indices.to_numpy()
-    counts = _document_counts(stem_of[words.word], words.text, is_toxic, len(stems.dictionary))
-    return _evidence(*counts, prior)[stem_of]
-
-
-def _document_counts(
-    items: np.ndarray, documents: np.ndarray, is_toxic: np.ndarray, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """In how many clean and in how many toxic documents each of ``size`` items occurs."""
-    item, document = np.divmod(np.unique(items.astype(np.int64) * len(is_toxic) + documents), len(is_toxic))
-    toxic = is_toxic[document]
-    return np.bincount(item[~toxic], minlength=size), np.bincount(item[toxic], minlength=size)

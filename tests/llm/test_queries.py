@@ -1,11 +1,13 @@
 """The ready-made queries over the sample tables, against SQL, plain Python or held-out labels."""
 
+import re
 import zlib
 from collections import Counter
 from hashlib import sha256
-from itertools import batched
+from itertools import batched, compress
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -42,6 +44,19 @@ def test_toxicity_is_predicted_for_held_out_documents(spark, large_dir):
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[0, 1])
 
 
+def test_learned_insults_survive_an_inserted_letter_a_doubled_one_and_a_space(spark, large_dir):
+    model, labels = queries.toxicity_model(spark, large_dir), column_by_id(large_dir, "labels", "toxic")
+    texts, lead = column_by_id(large_dir, "documents", "text"), Counter()
+    for number, is_toxic in labels.items():
+        lead.update(dict.fromkeys(re.findall(r"\w+", texts[number].lower()), 1 if is_toxic else -2))
+    telling = [word for word, _ in lead.most_common(40)]
+    learned = list(compress(telling, model.scores(pa.array(telling)) >= 0.5))
+    assert len(learned) >= 26
+    for slipped in ("x", "{}", " "):
+        changed = [word[:at] + slipped.format(word[at]) + word[at:] for word in learned for at in range(1, len(word))]
+        assert np.mean(model.scores(pa.array(changed)) >= 0.5) >= 0.9
+
+
 def test_near_copy_classes_match_sql(spark, sample_dir):
     assert_matches_sql(queries.near_copy_classes(spark, sample_dir), queries.NEAR_COPY_CLASSES_SQL, sample_dir)
 

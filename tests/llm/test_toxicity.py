@@ -1,15 +1,17 @@
 """The string kernel against its definition, and the classifier on insults that it has not seen written so."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby, pairwise
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from logloom.llm.string_kernel import DECAY, ORDER, Landmarks
+from logloom.llm.spellings import read_letters
+from logloom.llm.string_kernel import DECAY, ORDER, REACH, WINDOW, Landmarks
 from logloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity, training_sentences
+from logloom.llm.toxicity_model import DOUBT, HALF_ALLOWANCE_LETTERS
 from tests.builders import frame, tuples
 from tests.llm.corpora import assert_extras_pass_through, documents, odd_documents, odd_rows, prose, records
 
@@ -19,18 +21,21 @@ SENTENCES = "doc_id BIGINT, toxic INT, sentence STRING"
 LABELS = "doc_id BIGINT, toxic INT"
 
 
-def kernel_by_definition(left: str, right: str) -> float:
-    def features(word: str) -> Counter:
-        letters, weights = f" {word} ", Counter()
-        for picks in combinations(range(len(letters)), ORDER):
-            weights[tuple(letters[at] for at in picks)] += DECAY ** (picks[-1] - picks[0])
-        return weights
+def subsequences(stretch: bytes) -> Counter:
+    weights = Counter()
+    for picks in combinations(range(len(stretch)), ORDER):
+        if picks[0] < WINDOW and all(after - before <= 2 for before, after in pairwise(picks)):
+            spelled = bytes(stretch[at] for at in picks)
+            weights[spelled] += DECAY ** (picks[-1] - picks[0] + 1 - ORDER) * all(spelled)
+    return weights
 
-    def product(one: Counter, other: Counter) -> float:
-        return sum(weight * other[subsequence] for subsequence, weight in one.items())
 
-    one, other = features(left), features(right)
-    return product(one, other) / np.sqrt(product(one, one) * product(other, other))
+def kernel_by_definition(one: Counter, other: Counter) -> float:
+    return sum(weight * other[spelled] for spelled, weight in one.items())
+
+
+def stretches(*texts: bytes) -> np.ndarray:
+    return np.array([list(text.ljust(REACH, b"\0")) for text in texts], np.uint8)
 
 
 @pytest.fixture(scope="module")
@@ -44,17 +49,41 @@ def model(spark):
 
 
 def test_the_kernel_counts_common_subsequences_by_their_gaps():
-    landmarks, words = ["banana", "é", "cart", "кот"], ["banana", "bandana", "cat", "a", "éé", "крот", "漢"]
-    expected = [[kernel_by_definition(word, landmark) for landmark in landmarks] for word in words]
-    assert Landmarks(pa.array(landmarks)).kernel(pa.array(words)) == pytest.approx(np.array(expected), abs=1e-5)
+    landmarks, texts = [b"a banana band", b"cart", b"\xe9t\xe9 "], [b"ban ana", b"bandana", b"c a r t", b"a", b"\xe9t\xe9s "]
+    expected = [[kernel_by_definition(subsequences(text), subsequences(own)) for own in landmarks] for text in texts]
+    assert Landmarks(stretches(*landmarks)).kernel(stretches(*texts)) == pytest.approx(np.array(expected), abs=1e-5)
+
+
+def test_a_machine_that_allows_no_errors_puts_its_support_vectors_on_the_margin():
+    examples, signs = stretches(b"grump", b"grumble", b"table", b"stable"), np.array([1, -1, 1, -1])
+    scorer = Landmarks(examples).fit(examples, signs, np.full(4, 1e4))
+    assert scorer.margins(np.append(examples, stretches(b"")))[:-REACH:REACH] == pytest.approx(signs, abs=0.01)
+
+
+def test_a_score_is_an_explicit_sum_of_kernels_with_the_landmarks_over_every_stretch(model):
+    scorer, texts = model.scorer, ["a snot wick and a blockwit", "the dormil fe", "", "grump"]
+    landmarks = [subsequences(bytes(landmark)) for landmark in scorer.landmarks]
+    expected = []
+    for text in texts:
+        letters = bytes(WINDOW) + " ".join(["", *text.split(), ""]).encode()
+        own = [subsequences(letters[at : at + REACH]) for at in range(len(letters))]
+        margins = np.array([[kernel_by_definition(one, other) for other in landmarks] for one in own])
+        excess = margins @ scorer.coefficients + scorer.bias - DOUBT
+        insults = [max(run) for doubtful, run in groupby(excess, lambda value: value > 0) if doubtful]
+        allowed = model.allowance * (len(text) + 2) / (len(text) + 2 + HALF_ALLOWANCE_LETTERS)
+        expected.append(1 / (1 + np.exp(-model.steepness * (sum(insults) - allowed if insults else max(excess)))))
+    assert model.scores(pa.array(texts)) == pytest.approx(expected, abs=1e-4)
+
+
+def test_letters_are_read_through_case_signs_repeats_and_spelling():
+    letters, starts = read_letters(pa.array(["Sn0t...W!ck!!\0 b-l-o-c-k, a b sooo", None, "\U0001f600"]))
+    texts = [bytes(own).strip(b"\0") for own in np.split(letters, starts[1:])]
+    assert texts == [b" snot wick blockab soo ", b" ", b" "]
 
 
-def test_a_machine_that_allows_no_errors_puts_its_support_words_on_the_margin():
-    words = pa.array(["grump", "grumble", "table", "stable"])
-    signs = np.array([1.0, -1.0, 1.0, -1.0])
-    examples = pa.concat_arrays([words, pa.array([""])])
-    scorer = Landmarks(words).fit(examples, np.append(signs, -1), np.full(5, 1e5))
-    assert scorer.margins(words) == pytest.approx(signs, abs=0.01)
+def test_an_insult_inside_a_token_of_any_length_gets_one_verdict(model):
+    tokens = [f"snotwick{('zq' * 50)[: length - 8]}" for length in (19, 20, 21, 22, 100)]
+    assert (model.scores(pa.array(tokens)) >= 0.5).all()
 
 
 def test_disguised_insults_are_caught_even_at_the_end_of_a_long_text(spark, model):
