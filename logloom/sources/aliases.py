@@ -53,6 +53,6 @@ def _mount_point(number: int, path: str) -> str:
 
     Capitals are escaped too, because Spark lower-cases the names of options.
     """
-    escaped = re.sub(rb"[^a-z0-9/._-]", lambda sign: b"~%02x" % sign[0][0], path.encode())
+    escaped = re.sub(rb"[^a-z0-9/._-]|/(?=/)", lambda sign: b"~%02x" % sign[0][0], path.encode())
     folder, _, name = escaped.decode().rpartition("/")
     return f"/{folder}/{number}@{name}"
