@@ -3,6 +3,9 @@
 Toxic documents go, one of each group of near copies stays, repeated passages are cut, the sources are
 mixed to their target weights, and the result is packed. Each stage is written as Parquet to the shared
 checkpoint folder before the next reads it, so a lost executor costs part of one stage at most.
+
+Every stage reads texts of any length in full and gives no rows for a table without any. All but the last
+pass extra columns through unchanged, whatever they are called, and accept nulls in every column.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,32 +21,47 @@ from logloom.llm.toxicity import drop_toxic
 from logloom.llm.vocabulary import installed_tokenizer
 from logloom.sources.scratch import Workspace, materialize
 
-# Fifty words take more than this, even short ones.
-PASSAGE_BYTES = 200
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model fitted to the folder's labelled documents rejects; null and empty texts stay."""
+    """Drop what a model fitted to the folder's labelled documents rejects.
+
+    Null and empty texts stay. Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that is 80% alike in five-word shingles; wordless texts stay."""
+    """Keep the smallest id of each group that is 80% alike in five-word shingles.
+
+    Null, empty and blank texts are like no other and stay, but of rows equal in id and text only one does.
+    """
     return drop_near_copies(docs, words=5, threshold=0.8)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage that occurs twice, drop documents that lose everything and recount ``n_chars``."""
-    return drop_repeated_passages(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut every passage that occurs twice, drop documents that lose everything and recount ``n_chars``.
+
+    Null, empty and short texts stay as they are, a null one with a null count. Repeated rows that are long
+    enough repeat each other, and all go.
+    """
+    cut = drop_repeated_passages(docs, queries.PASSAGE_BYTES)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle documents so that small sources weigh more; a copy keeps its ``doc_id``."""
+    """Repeat and shuffle documents so that small sources weigh more; a copy keeps its ``doc_id``.
+
+    The null source is one like any other. Null and empty texts weigh nothing but are repeated with their
+    source, and repeated rows get equally many copies.
+    """
     return restored(mix_sources(set_aside(docs, doc_id="doc_id", source="source", text="text")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per sequence, with its token ids; a null or empty text takes the end-of-document id alone."""
+    """One row per sequence, with its token ids; a null or empty text takes the end-of-document id alone.
+
+    Repeated rows are each packed, a long text is cut over several sequences, and other columns are left behind.
+    """
     tokenizer = installed_tokenizer(queries.PACKING_TOKENIZER)
     pieces = cut_pieces(docs, tokenizer, queries.END_OF_DOCUMENT, queries.SEQUENCE_TOKENS)
     return assemble_sequences(place_pieces(pieces, queries.SEQUENCE_TOKENS))

@@ -37,6 +37,7 @@ _WORD_COUNTS = KeyedTable(
 _SEPARATORS = r"[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+"
 # A word in this many times more lines than a search's rarest costs more to read than it saves.
 _USEFUL_RATIO = 100
+_MAX_TERMS = 4
 
 
 def index_lines(lines: DataFrame, store: TableStore) -> int:
@@ -78,8 +79,10 @@ def search_lines(store: TableStore, searches: Sequence[Sequence[str]]) -> DataFr
     words = asked.selectExpr("search_no", "explode(array_distinct(split(array_join(phrases, ' '), ' '))) AS word")
     words = words.selectExpr("search_no", "xxhash64(word) AS word_hash")
     counted = words.join(look_up(tables, _WORD_COUNTS, words.select("word_hash")), "word_hash", "left").fillna(0)
-    rarest = extend(top_per_group(counted, 4, ["search_no"], ["lines"]), least="min(lines) OVER (PARTITION BY search_no)")
-    useful = rarest.where(f"lines <= {_USEFUL_RATIO} * least")
+    rarest = top_per_group(counted, _MAX_TERMS, ["search_no"], ["lines"])
+    useful = extend(rarest, least="min(lines) OVER (PARTITION BY search_no)").where(
+        f"lines <= {_USEFUL_RATIO} * least"
+    )
     terms = materialize(useful.selectExpr("search_no", "word_hash", "count(*) OVER (PARTITION BY search_no) AS terms"))
 
     shared = (

@@ -2,7 +2,8 @@
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -39,20 +40,27 @@ def executed_plan(result: DataFrame) -> str:
     return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(?:\1 .*\n)*", "", text)
 
 
-def rows_scanned(spark: SparkSession) -> dict[int, int]:
-    """For each recent stage, the rows that its tasks have read from files."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(300)
-    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
-
-
 def count_rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """The rows that all scans of an action deliver together. Pages that a filter skips do not count."""
-    before = max(rows_scanned(spark), default=-1)
+    return _stage_total(spark, action, "inputRecords")
+
+
+def count_rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all shuffles of an action write together."""
+    return _stage_total(spark, action, "shuffleWriteRecords")
+
+
+def _stage_total(spark: SparkSession, action: Callable[[], object], metric: str) -> int:
+    def newest_stages() -> Iterator:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return map(stages.apply, range(stages.size()))
+
+    before = next((stage.stageId() for stage in newest_stages()), -1)
     action()
-    return sum(rows for stage, rows in rows_scanned(spark).items() if stage > before)
+    return sum(getattr(stage, metric)() for stage in takewhile(lambda stage: stage.stageId() > before, newest_stages()))
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -18,6 +18,9 @@ from logloom.streaming.folders import COLLECTED_LINES, follow_logs, watch_folder
 from logloom.streaming.logs import REPORT, report_updater
 from tests.builders import log_line, tuples
 
+# What a server writes between two catch-ups, and whether its log was rotated before that.
+WRITES = st.lists(st.tuples(st.text("a\r\n", max_size=9), st.booleans()), max_size=8)
+
 
 @pytest.fixture
 def logs(tmp_path) -> Path:
@@ -45,7 +48,7 @@ def listed(*paths: Path) -> list[tuple[str, int]]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.text("a\r\n", max_size=9), st.booleans()), max_size=8), st.integers(1, 9), st.integers(1, 5))
+@given(WRITES, st.integers(1, 9), st.integers(1, 5))
 def test_any_growth_and_rotation_gives_each_finished_line_once(tmp_path_factory, writes, step, block):
     folder, generation, parts, collected = tmp_path_factory.mktemp("live"), 0, [], b""
     with pytest.MonkeyPatch.context() as patch:

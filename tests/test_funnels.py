@@ -13,11 +13,11 @@ STEPS = [Step("/"), Step("/a", is_prefix=True), Step("/a/b"), Step("/a/b")]
 
 
 def reaches(views: list[tuple], count: int, within: int) -> bool:
-    return any(
-        chosen[-1][0] - chosen[0][0] <= within
-        and all(view[2].startswith(path) if is_prefix else view[2] == path for view, (path, is_prefix) in zip(chosen, STEPS))
-        for chosen in combinations(sorted(views), count)
-    )
+    def fits(view: tuple, step: Step) -> bool:
+        return view[2].startswith(step.path) if step.is_prefix else view[2] == step.path
+
+    attempts = combinations(sorted(views), count)
+    return any(chosen[-1][0] - chosen[0][0] <= within and all(map(fits, chosen, STEPS)) for chosen in attempts)
 
 
 @pytest.mark.parametrize("hot_rows", [100, 5])
@@ -31,7 +31,11 @@ def test_every_attempt_counts_for_ordinary_and_hot_visitors(spark, hot_rows):
         ]
         for n in range(120)
     }
-    rows = [(n, "s", *visitor, at(second), f"{path}?q", None) for visitor, own in visitors.items() for second, n, path in own]
+    rows = [
+        (number, "s", *visitor, at(second), f"{path}?q", None)
+        for visitor, own in visitors.items()
+        for second, number, path in own
+    ]
     counts = [sum(reaches(own, count, 30) for own in visitors.values()) for count in (1, 2, 3, 4)]
     shares = [None, *(counts[n] / counts[n - 1] for n in (1, 2, 3))]
     assert counts[-1] > 0
@@ -41,8 +45,8 @@ def test_every_attempt_counts_for_ordinary_and_hot_visitors(spark, hot_rows):
 
 
 def test_a_site_that_nobody_enters_has_zeros_and_one_without_page_views_no_rows(spark):
-    rows = [(n, site, "10.0.0.1", None, at(0), uri, None) for n, (site, uri) in enumerate([("s", "/c"), ("t", "/static/x"), (None, "/")])]
-    views = frame(spark, VIEWS, rows)
+    asked = [(1, "s", "/c"), (2, "t", "/static/x"), (3, None, "/")]
+    views = frame(spark, VIEWS, [(number, site, "10.0.0.1", None, at(0), uri, None) for number, site, uri in asked])
     assert tuples(visit_funnel(views, STEPS[:2])) == [("s", 1, 0, None), ("s", 2, 0, None)]
     assert tuples(visit_funnel(views, [Step("/c")], within=0)) == [("s", 1, 1, None)]
     with pytest.raises(ValueError, match="at least one step"):

@@ -43,7 +43,10 @@ def test_addresses_keep_their_kind_and_zone_and_follow_the_definition(spark, sec
 def test_common_prefixes_keep_their_length_and_no_single_mask_undoes_the_pseudonyms(spark):
     random = Random(0)
     starts = {"10.0.0.0": 24, "::ffff:10.0.0.0": 24, "2001:db8::": 96}
-    kinds = [[ip_address(start) + random.getrandbits(random.randint(6, bits)) for _ in range(100)] for start, bits in starts.items()]
+    kinds = [
+        [ip_address(start) + random.getrandbits(random.randint(6, bits)) for _ in range(100)]
+        for start, bits in starts.items()
+    ]
     hidden = iter(pseudonyms(spark, [str(address) for kind in kinds for address in kind], "made-up"))
     for kind in kinds:
         pairs = [(int(address), int(ip_address(next(hidden)))) for address in kind]
@@ -53,7 +56,10 @@ def test_common_prefixes_keep_their_length_and_no_single_mask_undoes_the_pseudon
 
 def test_the_stored_copy_hides_logins_and_queries_and_keeps_everything_else(spark, tmp_path):
     logins = [None, "", "-", "annelise", "Annelise", " annelise"]
-    rows = [request_row(n, remote_user=name, uri="/a#b?token=1", referrer=name and "x?y") for n, name in enumerate(logins)]
+    rows = [
+        request_row(number, remote_user=login, uri="/a#b?token=1", referrer=login and "x?y")
+        for number, login in enumerate(logins)
+    ]
     requests = frame(spark, "request_archive", rows)
     copy = write_pseudonymized(requests, "made-up", tmp_path)
     digests = [hmac.digest(b"made-up", f"login {name}".encode(), "sha256").hex()[:32] for name in logins[3:]]
