@@ -1,27 +1,24 @@
 """An exact Jaccard join of word n-gram sets, by prefix trees spread over the cluster.
 
 1. Documents with equal sets become one *node*, however many they are.
-2. In the global order, similar sets share several shingles of their short prefixes. A node whose
-   prefix is almost all its own is done.
-3. Every other node is stored in one *home*, named by its most widely shared prefix shingle. It probes
-   that home, and visits each earlier home with which it shares enough of its prefix. So any two
-   similar nodes meet in exactly one home.
-4. A home's sets are put in a trie, which its probes walk down (see ``prefix_tree``). A crowded home
-   is cut into a grid of bounded cells: blocks of stored sets times lanes of probes.
-
-Sets are defined in ``shingles``. Two shingles count as equal if 56 bits of their hashes are.
+2. Similar sets share several shingles of their short prefixes (see ``jaccard_homes``). A node whose prefix
+   is almost all its own is done, which is most of a corpus.
+3. The shingles of the other nodes are counted exactly, and their prefixes are taken again with the rarest
+   first. So a template or boilerplate brings no sets together unless they are nearly all template.
+4. Nodes are stored in *homes* and visit others. A home's sets are put in a trie, which its probes walk
+   down (see ``prefix_tree``). A crowded home is cut into a grid of bounded *cells*: blocks of stored sets
+   times lanes of probes.
+
+Sets are defined in ``shingles``. Hashes choose which sets meet; every link is decided on their words.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby
-from math import ceil
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -29,15 +26,19 @@ from xxhash import xxh3_128_digest
 from logloom.functions.sql import extend, named
 from logloom.llm.batches import small_batches, spread
 from logloom.llm.columns import IDENTITY, restored, with_identity
+from logloom.llm.jaccard_homes import PrefixFilter, frequent_shingles
 from logloom.llm.prefix_tree import similar_sets
-from logloom.llm.shingles import measure_commonness, shingle_sets
+from logloom.llm.shingles import exact_sets, shingle_sets
 from logloom.operators.graphs import connected_components
 from logloom.operators.joins import join_on
+from logloom.operators.ranking import top_per_group
 from logloom.sources.scratch import Workspace, materialize
 from logloom.tasks import Batches, Columns, map_partitions, tuples
 
-# A prefix grows by one shingle per this many of the set, and similar prefixes share as many more.
-_SHINGLES_PER_WITNESS = 20
+_ANCHORS = 8
+# A block or lane holds a partition's share of all seats, within these bounds, unless its sets are large.
+_FEWEST_SETS, _MOST_SETS = 32, 1000
+_CELL = ("home", "block", "lane")
 
 
 def jaccard_pairs(
@@ -51,7 +52,7 @@ def jaccard_pairs(
     """
     with Workspace() as work:
         join = _Join(docs, words, threshold, cell_shingles, work)
-        found = join.run(_grid(join.seats, cell_shingles), join.tasks.list_links, "overlap BIGINT")
+        found = join.run(_all_cells(join.grid(join.seats)), join.tasks.list_links, "overlap BIGINT")
         links = found.distinct()
         for end in ("src", "dst"):
             sets = join.nodes.select("node", "first_id", "size").toDF(end, f"{end}_id", f"{end}_size")
@@ -77,18 +78,21 @@ def jaccard_classes(
     Documents are linked if the Jaccard similarity of their sets is at least ``threshold``, and
     ``component_id`` is the smallest id that links lead to. A null or empty text, or one of white space
     only, has no shingles and is linked with nothing. A null id never names a class that has another.
+    A very long text is compared in full, in cells with fewer others.
 
-    In a crowded home, one lane of probes runs first. That joins nearly all of a large group of near
-    copies, and pairs within that class are then skipped, which keeps the work linear in its size.
+    In a crowded home, all sets are first compared with a few anchors. That joins nearly all of a large
+    group of near copies, and pairs within that class are then skipped, which keeps the work linear in it.
     """
     with Workspace() as work:
         join = _Join(docs, words, threshold, cell_shingles, work)
-        grid, widest = work.measured_table(_grid(join.seats, cell_shingles), lanes="max(lanes)")
-        first_lane = grid.withColumns({"probes": F.expr("lane = 0"), "lanes": F.lit(1)})
-        classes = connected_components(join.run(first_lane, join.tasks.span_links))
+        grid, widest = work.measured_table(join.grid(join.seats), lanes="max(lanes)")
+        span = join.tasks.span_links, "home BIGINT", "settled BOOLEAN"
+        links = join.run(_anchored_cells(grid), *span)
         if (widest["lanes"] or 0) > 1:
-            rest = _grid(work.table(_unsettled(grid.where("lanes > 1"), classes)), cell_shingles)
-            classes = _united(classes, join.run(rest, join.tasks.span_links))
+            links = work.table(links)
+            rest = work.table(_unsettled(grid.where("lanes > 1"), links))
+            links = links.union(join.run(_all_cells(join.grid(rest)), *span))
+        classes = connected_components(links)
 
         sets = join.nodes.join(classes, "node", "left").selectExpr(
             "digest", "first_id", "coalesce(component, node) AS component"
@@ -119,68 +123,69 @@ class _Tasks:
     """What the executors do. A cell's rows are ``(home, block, lane, node, stored, probes, text)``."""
 
     words: int
-    threshold: Fraction
-    commonness: Broadcast
+    prefixes: PrefixFilter
 
     def sign(self, batches: Batches) -> Iterator[Columns]:
         """The size, digest and prefix of each document's set."""
         for batch in small_batches(batches):
-            sets = shingle_sets(batch["text"], self.words, self.commonness.value)
+            sets = shingle_sets(batch["text"], self.words)
             yield (
                 batch["doc_id"],
                 batch["text_hash"],
                 [len(own) for own in sets],
                 [xxh3_128_digest(own) if len(own) else None for own in sets],
-                [own[: self._prefix_length(len(own))].view(np.int64) for own in sets],
+                [own[: self.prefixes.length(len(own))] for own in sets],
             )
 
+    def list_shingles(self, batches: Batches) -> Iterator[Columns]:
+        """Each node's whole set."""
+        for batch in small_batches(batches):
+            yield batch["node"], shingle_sets(batch["text"], self.words)
+
     def list_links(self, batches: Batches) -> Iterator[Columns]:
         """Every link in each cell, with its overlap."""
-        for nodes, matches in self._join_cells(batches):
+        for _, nodes, matches in self._join_cells(batches):
             for member, partners, overlaps in matches:
                 ends = nodes[member], nodes[partners]
                 yield np.minimum(*ends), np.maximum(*ends), overlaps
 
     def span_links(self, batches: Batches) -> Iterator[Columns]:
-        """At most one link per node and cell, which connect the same nodes as all links do."""
-        links = []
-        for nodes, matches in self._join_cells(batches):
+        """At most one link per node and cell, which connect the same nodes as all links do.
+
+        A link is ``settled`` if it leads to the cell's first node.
+        """
+
+        def spanned(home: int, nodes: np.ndarray, matches: Iterator) -> np.ndarray:
             leaders = np.arange(len(nodes))
             for member, partners, _ in matches:
                 merging = np.zeros(len(nodes), bool)
                 merging[leaders[partners]] = merging[leaders[member]] = True
                 leaders[merging[leaders]] = merging.argmax()
-            links.append(np.stack([nodes, nodes[leaders]])[:, nodes != nodes[leaders]])
-            if len(links) == 1000:
-                yield np.hstack(links)
-                links = []
-        if links:
-            yield np.hstack(links)
-
-    def _prefix_length(self, size: int) -> int:
-        return size - ceil(size * self.threshold) + ceil(size / _SHINGLES_PER_WITNESS)
-
-    def _join_cells(self, batches: Batches) -> Iterator[tuple[np.ndarray, Iterator]]:
-        for _, cell in groupby(tuples(small_batches(batches)), itemgetter(0, 1, 2)):
-            # Input rows that are equal in id and text all supply their node's text.
-            *_, nodes, stored, probes, texts = zip(*dict.fromkeys(cell), strict=True)
+            links = np.stack([nodes, nodes[leaders], np.full(len(nodes), home), leaders == 0])
+            return links[:, leaders != np.arange(len(nodes))]
+
+        for cells in batched((spanned(*cell) for cell in self._join_cells(batches)), 1000):
+            *columns, settled = np.hstack(cells)
+            yield *columns, settled == 1
+
+    def _join_cells(self, batches: Batches) -> Iterator[tuple[int, np.ndarray, Iterator]]:
+        for (home, *_), cell in groupby(tuples(small_batches(batches)), itemgetter(0, 1, 2)):
+            *_, nodes, stored, probes, texts = zip(*cell, strict=True)
             if any(stored) and any(probes):
-                sets = shingle_sets(pa.array(texts, pa.large_binary()), self.words, self.commonness.value)
-                matches = similar_sets(sets, np.flatnonzero(stored), np.flatnonzero(probes), self.threshold)
-                yield np.array(nodes), matches
+                sets = exact_sets(list(texts), self.words)
+                matches = similar_sets(sets, np.flatnonzero(stored), np.flatnonzero(probes), self.prefixes.threshold)
+                yield home, np.array(nodes), matches
 
 
 class _Join:
     """The tables that lead up to the cells. A *seat* is a node's place in a home."""
 
-    def __init__(
-        self, docs: DataFrame, words: int, threshold: float, cell_shingles: int, work: Workspace
-    ) -> None:
+    def __init__(self, docs: DataFrame, words: int, threshold: float, cell_shingles: int, work: Workspace) -> None:
         if words < 1 or cell_shingles < 1 or not 0 < threshold <= 1:
             raise ValueError("words and cell_shingles must be positive, and the threshold within (0, 1]")
         texts = with_identity(spread(docs)).select(*IDENTITY, "text")
-        commonness = docs.sparkSession.sparkContext.broadcast(measure_commonness(texts, words))
-        self.tasks = _Tasks(words, Fraction(threshold).limit_denominator(1_000_000), commonness)
+        prefixes = PrefixFilter(Fraction(threshold).limit_denominator(1_000_000))
+        self.tasks = _Tasks(words, prefixes)
         schema = "doc_id BIGINT, text_hash BIGINT, size BIGINT, digest BINARY, prefix ARRAY<BIGINT>"
         self.signatures = work.table(
             map_partitions(texts, self.tasks.sign, schema).withColumn("row", F.monotonically_increasing_id())
@@ -190,106 +195,70 @@ class _Join:
             .groupBy("digest")
             .agg(*named(node="min(row)", first_id="min(doc_id)", size="min(size)", prefix="first(prefix)"))
         )
-        candidates = work.table(self._candidates())
-        self.seats = self._seats(candidates)
-        wanted = self.signatures.selectExpr(*IDENTITY, "row AS node").join(candidates, "node", "left_semi")
-        self._texts = work.table(join_on(texts, wanted, IDENTITY).selectExpr("node", "binary(text) AS text"))
-
-    def run(self, grid: DataFrame, task: Callable, *more_columns: str) -> DataFrame:
-        """Send a stored set along its block and a probe along its lane, and join each cell."""
-        along_block = "transform(sequence(0, lanes - 1), other -> struct(block, other AS lane))"
-        other_blocks = "array_remove(sequence(0, blocks - 1), IF(stored, block, -1))"
-        along_lane = f"transform({other_blocks}, other -> struct(other AS block, lane))"
-        cells = f"concat(IF(stored, {along_block}, array()), IF(probes, {along_lane}, array()))"
-        dealt = (
-            grid.join(self._texts, "node")
-            .selectExpr("*", f"explode({cells}) AS cell")
-            .selectExpr(
-                "home",
-                "cell.*",
-                "node",
-                "stored AND cell.block = block AS stored",
-                "probes AND cell.lane = lane AS probes",
-                "text",
+        hopeful = prefixes.hopeful(self.nodes.selectExpr("node", "size", "explode(prefix) AS shingle"))
+        wanted = work.table(self.signatures.selectExpr(*IDENTITY, "row AS node").join(hopeful, "node", "left_semi"))
+        # Input rows that are equal in id and text all supply their node's text.
+        self._texts = work.table(join_on(texts, wanted, IDENTITY).selectExpr("node", "binary(text) AS text").distinct())
+
+        sets = map_partitions(self._texts, self.tasks.list_shingles, "node BIGINT, shingles ARRAY<BIGINT>")
+        shingles = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+        postings = work.table(prefixes.rarest_first(shingles, work.table(frequent_shingles(shingles))))
+        seats = prefixes.seats(work.table(prefixes.with_homes(postings)))
+        self.seats, total = work.measured_table(seats, seats="count(*)")
+
+        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sets_per_block = min(max(total["seats"] // partitions, _FEWEST_SETS), _MOST_SETS)
+        self._load = f"least(size / {cell_shingles} + 1 / {sets_per_block}, 0.25D)"
+
+    def grid(self, seats: DataFrame) -> DataFrame:
+        """Add each seat's ``block`` and ``lane``, and how many ``blocks`` and ``lanes`` its home has."""
+        shapes = seats.groupBy("home").agg(
+            *named(
+                blocks=f"int(ceil(sum({self._load}) FILTER (WHERE stored)))",
+                lanes=f"int(ceil(sum({self._load}) FILTER (WHERE probes)))",
+                seated="count(*)",
             )
-            .repartition("home", "block", "lane")
-            .sortWithinPartitions("home", "block", "lane", "node")
-        )
-        return map_partitions(dealt, task, ", ".join(["src BIGINT", "dst BIGINT", *more_columns]))
-
-    def _candidates(self) -> DataFrame:
-        """``(node, size, shingles, home)`` for nodes that share enough of their prefix with others."""
-        postings = self.nodes.selectExpr("node", "size", "explode(prefix) AS shingle")
-        # Counting by all columns lets both uses of the postings share one shuffle of the prefixes.
-        shared = postings.groupBy("shingle").agg(*named(count="count(node, size)")).where("count > 1")
-        return (
-            join_on(postings, shared, ["shingle"])
-            .groupBy("node", "size")
-            .agg(*named(shingles="collect_list(shingle)", home="min(struct(-count AS rank, shingle))"))
-            .where(self._enough("size(shingles)"))
         )
+        shaped = join_on(seats, shapes.where("seated > 1 AND blocks > 0 AND lanes > 0"), ["home"])
+        return extend(shaped, block="pmod(hash(node, 0), blocks)", lane="pmod(hash(node, 1), lanes)")
 
-    def _seats(self, candidates: DataFrame) -> DataFrame:
-        """``(home, node, size, stored, probes)``: each node at home and on its visits."""
-        share, whole = self.tasks.threshold.as_integer_ratio()
-        postings = candidates.selectExpr("node", "size", "home", "explode(shingles) AS shingle")
-        hosts = postings.groupBy("shingle", *named(host="home")).agg(
-            *named(smallest="min(size)", largest="max(size)")
-        )
-        sizes_fit = f"size * {share} <= largest * {whole} AND smallest * {share} <= size * {whole}"
-        visits = (
-            join_on(postings, hosts, ["shingle"])
-            .where(f"host < home AND {sizes_fit}")
-            .groupBy(*named(home="host.shingle"), "node", "size")
-            .count()
-            .where(self._enough("count"))
-            .selectExpr("home", "node", "size", "false AS stored", "true AS probes")
-        )
-        return visits.union(candidates.selectExpr("home.shingle", "node", "size", "true", "true"))
+    def run(self, cells: DataFrame, task: Callable, *more_columns: str) -> DataFrame:
+        """Bring the texts to rows ``(home, block, lane, rank, node, stored, probes)``, and join each cell."""
+        dealt = cells.join(self._texts, "node").repartition(*_CELL).sortWithinPartitions(*_CELL, "rank", "node")
+        rows = dealt.select(*_CELL, "node", "stored", "probes", "text")
+        return map_partitions(rows, task, ", ".join(["src BIGINT", "dst BIGINT", *more_columns]))
 
-    def _enough(self, shared: str) -> str:
-        """Whether so many shared prefix shingles allow a set of this ``size`` to have a partner."""
-        share, whole = self.tasks.threshold.as_integer_ratio()
-        return f"bigint({shared}) * {_SHINGLES_PER_WITNESS * whole} >= size * {share}"
 
+def _all_cells(grid: DataFrame) -> DataFrame:
+    """Send every stored set along its block and every probe along its lane."""
+    along_block = "transform(sequence(0, lanes - 1), other -> struct(block, other AS lane))"
+    other_blocks = "array_remove(sequence(0, blocks - 1), IF(stored, block, -1))"
+    along_lane = f"transform({other_blocks}, other -> struct(other AS block, lane))"
+    cells = f"concat(IF(stored, {along_block}, array()), IF(probes, {along_lane}, array()))"
+    roles = {"stored": "stored AND cell.block = block", "probes": "probes AND cell.lane = lane"}
+    return extend(grid, cell=f"explode({cells})").select("home", "cell.*", "node", *named(rank="0", **roles))
 
-def _grid(seats: DataFrame, cell_shingles: int) -> DataFrame:
-    """Add each seat's ``block`` and ``lane``, and how many ``blocks`` and ``lanes`` its home has.
 
-    Whatever the size of the sets, a block or lane holds between 4 and 1,000 of them on average.
+def _anchored_cells(grid: DataFrame) -> DataFrame:
+    """Each small home whole, and each lane of a crowded one together with the home's anchors, which come first.
+
+    Anchors are the sets with the least of their own, such as the original among its edited copies.
     """
-    load = f"least(size / {cell_shingles} + 0.001D, 0.25D)"
-    shapes = seats.groupBy("home").agg(
-        *named(
-            blocks=f"int(ceil(sum({load}) FILTER (WHERE stored)))",
-            lanes=f"int(ceil(sum({load}) FILTER (WHERE probes)))",
-            seated="count(*)",
-        )
-    )
-    shaped = join_on(seats, shapes.where("seated > 1 AND blocks > 0 AND lanes > 0"), ["home"])
-    return extend(shaped, block="pmod(hash(node, 0), blocks)", lane="pmod(hash(node, 1), lanes)")
+    anchors = top_per_group(grid.where("lanes > 1"), _ANCHORS, ["home"], ["-reach / size", "hash(node)"])
+    cells = {"block": "0", "lane": "explode(sequence(0, lanes - 1))", "rank": "rank"}
+    roles = {"rank": f"{_ANCHORS + 1}", "stored": "stored OR lanes > 1", "probes": "lanes = 1"}
+    others = grid.select("home", "node", *named(block="0", lane="lane", **roles))
+    return others.unionByName(anchors.select("home", "node", *named(**cells, stored="false", probes="true")))
 
 
-def _unsettled(grid: DataFrame, classes: DataFrame) -> DataFrame:
-    """Seats for the pairs beyond the first lane in which some node is outside its home's main class.
+def _unsettled(grid: DataFrame, links: DataFrame) -> DataFrame:
+    """Seats for the pairs in which some node is not yet linked with its home's first anchor.
 
-    A home becomes two: outsiders probe all stored sets, and the main class probes stored outsiders.
+    A home becomes two: those outsiders probe all stored sets, and the others probe the stored outsiders.
     """
-    seats = grid.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = seats.groupBy("home", "component").count()
-    main = sizes.groupBy("home").agg(*named(main="max(struct(count, component)).component"))
+    settled = links.where("settled").selectExpr("home", "src AS node", "settled").distinct()
     halves = """stack(2,
-        xxhash64(home, 0), stored, lane > 0 AND component != main,
-        xxhash64(home, 1), stored AND component != main, lane > 0 AND component = main
+        xxhash64(home, 0), stored, settled IS NULL,
+        xxhash64(home, 1), stored AND settled IS NULL, settled IS NOT NULL
     ) AS (home, stored, probes)"""
-    return join_on(seats, main, ["home"]).selectExpr("node", "size", halves).where("stored OR probes")
-
-
-def _united(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """``(node, component)`` after further links. Only links between different classes are followed."""
-    for end in ("src", "dst"):
-        links = links.join(classes.toDF(end, f"{end}_class"), end, "left")
-    merged = connected_components(links.select(*named(src="nvl(src_class, src)", dst="nvl(dst_class, dst)")))
-    renamed = classes.join(merged.toDF("component", "merged"), "component", "left")
-    newcomers = merged.join(classes, "node", "left_anti")
-    return newcomers.union(renamed.selectExpr("node", "coalesce(merged, component)"))
+    return grid.join(settled, ["home", "node"], "left").selectExpr("node", "size", halves).where("stored OR probes")

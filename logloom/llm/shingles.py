@@ -1,53 +1,37 @@
-"""Texts as sets of word n-grams, in one global order that puts rare n-grams first.
+"""Texts as sets of word n-grams, or *shingles*, in one global order.
 
-A shingle is a 64-bit number: four bits for how common it is, four for how short it is, and 56 bits of
-hash. Both leading parts follow from the shingle's words alone, so sorting the numbers orders every
-set in the same way.
+Words lie between ASCII white space, with A to Z lower-cased. A text with fewer words than a shingle has
+them all as its one shingle, and a text without words has none. A shingle's *key* is a 63-bit number: four
+bits for how short it is, which puts the rarer long ones first, and a hash of its words.
 """
 
-from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from logloom.llm.batches import small_batches, utf8_bytes
-from logloom.tasks import Batches, Columns, map_partitions, tuples
+from logloom.llm.batches import ranges, utf8_bytes
 
-_COUNTERS = 1 << 20
-_COUNTER_SLICES = 64
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def measure_commonness(texts: DataFrame, words: int) -> np.ndarray:
-    """For each of 2**20 hash buckets, the doublings by which its shingles outnumber the usual bucket's.
+def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
+    """The distinct keys of each text's shingles, ascending."""
+    keys, _, bounds = _shingles(texts, words)
+    return _distinct(keys, bounds)
 
-    All of ``text`` is counted. Each task fills one table, and the tables are added up slice by slice.
-    """
-    schema = "slice INT, counts BINARY"
-    tables = map_partitions(texts.select("text"), partial(_count_shingles, words=words), schema)
-    counts = np.zeros((_COUNTER_SLICES, _COUNTERS // _COUNTER_SLICES), np.float32)
-    adders = min(_COUNTER_SLICES, texts.sparkSession.sparkContext.defaultParallelism)
-    for index, part in map_partitions(tables.repartitionById(adders, tables.slice), _add_slices, schema).collect():
-        counts[index] = np.frombuffer(part, np.float32)
-    excess = np.maximum(counts.ravel() / max(1, np.median(counts)), 1)
-    return np.minimum(np.log2(excess), 15).astype(np.uint8)
 
+def exact_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
+    """Each text's shingles as ascending numbers in the order of their keys, equal only for equal words."""
+    keys, members, bounds = _shingles(pa.array(texts, pa.large_binary()), words)
+    numbers = pa.array([*b" ".join(texts).lower().split(), b""]).dictionary_encode().indices.to_numpy()
+    spelled = np.column_stack([keys >> 32, keys, numbers[members].T]).astype(">u4", order="C")
+    return _distinct(np.unique(spelled.view(f"V{4 * words + 8}")[:, 0], return_inverse=True)[1], bounds)
 
-def shingle_sets(texts: pa.Array, words: int, commonness: np.ndarray) -> list[np.ndarray]:
-    """Each text's distinct shingles, ascending.
 
-    Words lie between ASCII white space, with A to Z lower-cased. A text with fewer words than a
-    shingle has them all as its one shingle, and a text without words has none.
-    """
-    hashes, letters, bounds = _shingles(texts, words)
-    shortness = 15 - np.minimum(letters * 3 // (2 * words), 15)
-    rank = commonness[_counter(hashes)] * np.uint64(16) + shortness.astype(np.uint64)
-    shingles = rank << np.uint64(56) | hashes >> np.uint64(8)
+def _distinct(shingles: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     sets = []
     for start, stop in pairwise(bounds.tolist()):
         ordered = np.sort(shingles[start:stop])
@@ -56,22 +40,21 @@ def shingle_sets(texts: pa.Array, words: int, commonness: np.ndarray) -> list[np
 
 
 def _shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash and byte count of every shingle in text order, and the offsets between the texts."""
+    """Every shingle's key and the places of its words, in text order, and the offsets between the texts.
+
+    Place -1 is the blank word that completes the shingle of a text that is too short.
+    """
     word_hashes, word_sizes, word_bounds = _words(texts)
     word_counts = np.diff(word_bounds)
     counts = np.where(word_counts > 0, np.maximum(word_counts - words + 1, 1), 0)
-    bounds = np.concatenate([[0], np.cumsum(counts)])
-    # Blank words after each text complete the shingle of a text that is too short.
-    gaps = np.repeat(word_bounds[1:], words)
-    word_hashes, word_sizes = np.insert(word_hashes, gaps, 0), np.insert(word_sizes, gaps, 0)
-    windows = len(word_hashes) - words + 1
-    hashes, sizes = np.zeros(windows, np.uint64), np.zeros(windows, np.int64)
-    for offset in range(words):
-        hashes = hashes * _ODD_MULTIPLIER + word_hashes[offset : offset + windows]
-        sizes += word_sizes[offset : offset + windows]
-    first_words = word_bounds[:-1] + words * np.arange(len(texts))
-    starts = np.repeat(first_words - bounds[:-1], counts) + np.arange(bounds[-1])
-    return _mixed(hashes[starts]), sizes[starts], bounds
+    members = ranges(word_bounds[:-1], counts) + np.arange(words)[:, None]
+    members[members >= np.repeat(word_bounds[1:], counts)] = -1
+    hashes = np.zeros(members.shape[1], np.uint64)
+    for following in np.append(word_hashes, np.uint64(0))[members]:
+        hashes = hashes * _ODD_MULTIPLIER + following
+    shortness = 15 - np.minimum(np.append(word_sizes, 0)[members].sum(axis=0) * 3 // (2 * words), 15)
+    keys = shortness << 59 | (_mixed(hashes) >> np.uint64(5)).astype(np.int64)
+    return keys, members, np.concatenate([[0], np.cumsum(counts)])
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,23 +80,3 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
     return values ^ values >> np.uint64(31)
-
-
-def _counter(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64(_COUNTERS - 1)).astype(np.intp)
-
-
-def _count_shingles(batches: Batches, words: int) -> Iterator[Columns]:
-    counts = np.zeros(_COUNTERS, np.int32)
-    for batch in small_batches(batches):
-        np.add.at(counts, _counter(_shingles(batch["text"], words)[0]), np.int32(1))
-    if counts.any():
-        parts = np.split(counts.astype(np.float32), _COUNTER_SLICES)
-        yield range(_COUNTER_SLICES), [part.tobytes() for part in parts]
-
-
-def _add_slices(batches: Batches) -> Iterator[Columns]:
-    sums: dict[int, np.ndarray] = {}
-    for index, part in tuples(small_batches(batches, "counts")):
-        sums[index] = sums.get(index, 0) + np.frombuffer(part, np.float32).astype(np.float64)
-    yield list(sums), [total.astype(np.float32).tobytes() for total in sums.values()]

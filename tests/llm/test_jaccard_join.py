@@ -11,10 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from logloom.llm import shingles
 from logloom.llm.jaccard_join import drop_near_copies, jaccard_classes, jaccard_pairs
 from logloom.llm.prefix_tree import similar_sets
-from logloom.llm.shingles import shingle_sets
+from logloom.llm.shingles import exact_sets, shingle_sets
 from tests.builders import tuples
+from tests.comparison import count_rows_shuffled
 from tests.llm.corpora import assert_extras_pass_through, documents, odd_documents, odd_rows, prose, records
 
 TEXTS = st.none() | st.text("aAbÉé \n\x0b\x1c\xa0\0", max_size=30)
@@ -58,12 +60,23 @@ def drifting_copies(seed: int) -> list[str]:
 @settings(deadline=None)
 @given(st.lists(TEXTS, min_size=2, max_size=4), st.integers(1, 3))
 def test_hashed_shingles_have_the_sizes_and_overlaps_of_the_real_ones(texts, size):
-    hashed = shingle_sets(pa.array(texts, pa.string()), size, np.zeros(2**20, np.uint8))
+    hashed = shingle_sets(pa.array(texts, pa.string()), size)
     real = [shingles_of(text, size) for text in texts]
     assert list(map(len, hashed)) == list(map(len, real))
     assert len(np.intersect1d(*hashed[:2])) == len(real[0] & real[1])
 
 
+@settings(deadline=None)
+@given(st.lists(TEXTS, min_size=2, max_size=4), st.integers(1, 3))
+def test_the_sets_that_decide_a_link_are_exact_even_if_all_hashes_collide(texts, size):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(shingles, "_mixed", np.zeros_like)
+        exact = exact_sets([(text or "").encode() for text in texts], size)
+    real = [shingles_of(text, size) for text in texts]
+    assert list(map(len, exact)) == list(map(len, real))
+    assert len(np.intersect1d(*exact[:2])) == len(real[0] & real[1])
+
+
 @settings(deadline=None)
 @given(st.lists(st.frozensets(st.integers(0, 9), min_size=1), min_size=1, max_size=12), st.sampled_from([0.3, 0.8, 1]))
 def test_the_trie_finds_every_similar_pair_with_its_overlap(sets, threshold):
@@ -96,6 +109,20 @@ def test_pairs_lose_no_link_between_different_sets(spark):
     assert tuples(links.drop("similarity")) == expected
 
 
+@pytest.mark.parametrize("own_words", [[20], range(4, 31)])
+def test_four_times_the_templated_documents_shuffle_about_four_times_the_rows(spark, own_words):
+    template, shuffled = " ".join(f"t{n}" for n in range(104)), []
+    for count in (1_000, 4_000):
+        own = [own_words[number % len(own_words)] for number in range(count)]
+        docs = documents(spark, [" ".join([template, *(f"{n}-{at}" for at in range(own[n]))]) for n in range(count)])
+        found = []
+        shuffled.append(count_rows_shuffled(spark, lambda: found.append(jaccard_classes(docs, cell_shingles=5_000))))
+        # The template has 100 shingles, so two texts link if they have at most 25 of their own together.
+        expected = [(number, 0 if own[number] + own[0] <= 25 else number) for number in range(count)]
+        assert tuples(found[0].select("doc_id", "component_id")) == expected
+    assert shuffled[1] < 4.5 * shuffled[0]
+
+
 def test_exactly_the_threshold_links_and_just_below_does_not(spark):
     texts = [" ".join(f"{letter}{n}" for n in range(size)) for letter, size in zip("aAbb", (10, 9, 9, 8))]
     classes = jaccard_classes(documents(spark, texts), words=1, threshold=0.9)
