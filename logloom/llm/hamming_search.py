@@ -1,30 +1,35 @@
 """Exact nearest neighbours of binary codes by multi-index hashing (Norouzi and others, 2012).
 
-A code is cut into ``m`` segments of 16 bits, each with a table of its own. Once the first ``j + 1``
-tables were searched to radius ``r`` and the others to ``r - 1``, every code within ``m * r + j`` bits
-has been seen. The radii grow until that covers the k-th distance verified so far.
+A code is cut into ``m`` segments, each with a table of its own. A code within ``d`` bits of a query is within
+``d // m`` bits of it in some segment, so the tables are searched at growing radii until those cover the k-th
+distance verified so far (see ``segment_tables``).
 
-The codes are dealt into shards of bounded size by their id, which also spreads a very common code.
-Every block of queries visits every shard, and the shards' lists are merged. The tables hold each
-distinct code once, so a query verifies one distance for a code however many rows have it.
+Every table is spread over the cluster by value: a few bits of the segment pick a *cell*. In round ``i`` a
+query visits only the cells whose bits differ from its own in ``i`` places, and takes along its one bound,
+the k-th distance over all earlier rounds. It is finished as soon as ``m * (i + 1)`` exceeds that bound.
 """
 
 from collections.abc import Iterator
-from functools import cache, partial
-from itertools import batched, groupby
-from math import ceil
-from operator import itemgetter
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.sql import named
+from logloom.functions.sql import extend, named
+from logloom.llm.cells import blocks, visit_cells
+from logloom.llm.segment_tables import Segments, SegmentTable, flips
 from logloom.operators.ranking import check_limit, top_per_group
-from logloom.sources.scratch import materialize_and_measure
-from logloom.tasks import Batches, Columns, map_partitions, tuples
+from logloom.sources.scratch import Workspace, materialize
+from logloom.sources.tables import empty_table
+from logloom.tasks import Batches, Columns, map_partitions
 
-_SEGMENT_BITS = 16
+_PAIRS = "query_id BIGINT, id BIGINT, distance INT"
+# A pair that several tables have found gets one rank.
+_RANK = "dense_rank() OVER (PARTITION BY query_id ORDER BY distance, id)"
+_ROUTED = "id BIGINT, code BINARY, bound INT, segment INT, value BIGINT"
 
 
 def sign_codes(vectors: DataFrame, id_column: str = "vec_id", column: str = "embedding") -> DataFrame:
@@ -45,8 +50,9 @@ def nearest_codes(
     queries: DataFrame,
     k: int = 10,
     exclude_self: bool = False,
-    shard_rows: int = 500_000,
-    block_rows: int = 200_000,
+    cell_rows: int = 65_536,
+    block_rows: int = 20_000,
+    verified: Accumulator | None = None,
 ) -> DataFrame:
     """``(query_id, id, distance, rank)``: each query's ``k`` codes of least Hamming distance.
 
@@ -54,105 +60,75 @@ def nearest_codes(
     the smaller id, and a query gets fewer rows only if there are fewer codes. Rows with a null id or
     code take no part, and repeated rows count once. Shorter codes are filled with clear bits. A query
     id given with several codes gets one list. ``exclude_self`` passes over a query's own id.
+
+    A task holds about ``cell_rows`` codes and ``block_rows`` queries at a time; a crowded cell is cut into
+    lanes. The number of distances that were computed is added to ``verified``.
     """
     check_limit(k)
-    (codes, stored), (queries, asked) = _usable(codes), _usable(queries)
-    segments = max(1, ceil(max(stored["width"] or 0, asked["width"] or 0) * 8 / _SEGMENT_BITS))
-    shards = max(1, ceil(stored["count"] / shard_rows))
-    cores = codes.sparkSession.sparkContext.defaultParallelism
-    blocks = max(ceil(asked["count"] / block_rows), ceil(cores / shards))
-
-    shard_start = f"pmod(xxhash64(id), {shards}) * {blocks}"
-    cells = {
-        "false": (codes, f"sequence({shard_start}, {shard_start} + {blocks - 1})"),
-        "true": (queries, f"sequence(pmod(xxhash64(id), {blocks}), {shards * blocks - 1}, {blocks})"),
-    }
-    indexed, probing = (
-        rows.selectExpr(f"explode({targets}) AS cell", f"{is_query} AS is_query", "id", "code")
-        for is_query, (rows, targets) in cells.items()
-    )
-    dealt = indexed.union(probing).repartitionById(shards * blocks, F.col("cell").cast("int"))
-    found = map_partitions(
-        dealt.sortWithinPartitions("cell", "is_query", "id"),
-        partial(_search_cell, k=k, exclude_self=exclude_self, segments=segments),
-        "query_id BIGINT, id BIGINT, distance INT",
-    )
-    return top_per_group(found, k, ["query_id"], ["distance", "id"])
-
-
-class MultiIndex:
-    """One shard's codes, as rows of 16-bit segments, with a lookup table per segment."""
-
-    def __init__(self, codes: np.ndarray) -> None:
-        self._rows = np.lexsort(codes.T)
-        ordered = codes[self._rows]
-        self._firsts = np.flatnonzero(np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1)))
-        self._copies = np.diff(self._firsts, append=len(codes))
-        self._distinct = ordered[self._firsts]
-        self._tables = [np.argsort(segment, kind="stable") for segment in self._distinct.T]
-        self._sizes = [np.bincount(segment, minlength=1 << _SEGMENT_BITS) for segment in self._distinct.T]
-        self._starts = [np.cumsum(sizes) - sizes for sizes in self._sizes]
-
-    def nearest(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The row numbers and distances of the ``k`` nearest codes, by distance and then row."""
-        count, segments = len(self._rows), len(query)
-        best = np.empty(0, np.int64)
-        for covered in range(segments * _SEGMENT_BITS + 1):
-            radius, segment = divmod(covered, segments)
-            found = self._lookup(segment, query[segment] ^ _flips(radius))
-            distances = np.bitwise_count(self._distinct[found] ^ query).sum(axis=1, dtype=np.int64)
-            if len(best) == k:
-                close = distances <= best[-1] // count
-                found, distances = found[close], distances[close]
-            if len(found):
-                # Ties go to the earlier row, so only the first k rows of a code can be among the best.
-                copies = np.minimum(self._copies[found], k)
-                rows = self._rows[_ranges(self._firsts[found], copies)]
-                best = np.union1d(best, np.repeat(distances, copies) * count + rows)[:k]
-            if len(best) == min(k, count) and best[-1] // count <= covered:
+    shape = {"count": "count(*)", "width": "coalesce(max(length(code)), 0)"}
+    with Workspace() as work:
+        # Ties go to the smaller id, so only the first few rows of a code can be in anyone's list.
+        leading = top_per_group(_usable(codes), k + exclude_self, ["code"], ["id"]).drop("rank")
+        codes, stored = work.measured_table(leading, **shape)
+        queries, asked = work.measured_table(_usable(queries), **shape)
+        segments = Segments.for_table(8 * max(stored["width"], asked["width"], 1), stored["count"], cell_rows)
+
+        entries = work.table(_routed(extend(codes, bound="0"), segments, 0))
+        lanes = work.table(entries.groupBy("segment", "value").agg(*named(lanes=f"ceil(count(*) / {2 * cell_rows})")))
+        tables = _in_cells(entries, lanes, "pmod(xxhash64(id, code), lanes)")
+        search = partial(_search_cell, segments=segments, k=k, exclude_self=exclude_self, verified=verified)
+        best, pending = empty_table(codes.sparkSession, _PAIRS), extend(queries, bound=str(segments.bits))
+        for spent in range(segments.cell_bits + 1):
+            routed = work.table(_routed(pending, segments, spent))
+            visits = _in_cells(routed, lanes, "explode(sequence(0L, lanes - 1))")
+            found = visit_cells(tables, visits, block_rows, partial(search, spent=spent), _PAIRS)
+            best = extend(found.union(best.drop("rank")), rank=_RANK).where(f"rank <= {k}").distinct()
+            if spent == segments.cell_bits:
                 break
-        return best % count, best // count
-
-    def _lookup(self, segment: int, values: np.ndarray) -> np.ndarray:
-        """The numbers of the distinct codes that have one of some values in a segment."""
-        return self._tables[segment][_ranges(self._starts[segment][values], self._sizes[segment][values])]
+            best = work.table(best)
+            bounds = best.where(f"rank = {k}").selectExpr("query_id AS id", "distance AS bound")
+            pending = queries.join(bounds, "id", "left").fillna({"bound": segments.bits})
+            pending, left = work.measured_table(pending.where(f"bound >= {segments.count * (spent + 1)}"), **shape)
+            if not left["count"]:
+                break
+        return materialize(best)
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers of several ranges, end to end."""
-    shifts = np.repeat(starts + lengths - np.cumsum(lengths), lengths)
-    return shifts + np.arange(len(shifts))
+def _usable(rows: DataFrame) -> DataFrame:
+    return rows.select(*named(id="bigint(id)", code="code")).dropna().distinct()
 
 
-@cache
-def _flips(radius: int) -> np.ndarray:
-    """Every segment value with exactly ``radius`` bits set."""
-    return np.flatnonzero(np.bitwise_count(np.arange(1 << _SEGMENT_BITS)) == radius)
+def _routed(rows: DataFrame, segments: Segments, radius: int) -> DataFrame:
+    """Each row once for every ``segment`` and every ``value`` of its cell bits at some distance from its own."""
 
+    def route(batches: Batches) -> Iterator[Columns]:
+        masks = flips(segments.cell_bits, radius)
+        for batch in batches:
+            for some in blocks(len(batch), segments.bits * len(masks)):
+                own = segments.values(batch["code"][some]).astype(np.int64) & (1 << segments.cell_bits) - 1
+                row, segment, mask = np.indices((*own.shape, len(masks))).reshape(3, -1)
+                yield *batch[some].take(row).columns, segment, own[row, segment] ^ masks[mask]
 
-def _usable(rows: DataFrame) -> tuple[DataFrame, dict]:
-    usable = rows.select(*named(id="bigint(id)", code="code")).dropna().distinct()
-    return materialize_and_measure(usable, count="count(*)", width="max(length(code))")
+    return map_partitions(rows.select("id", "code", "bound"), route, _ROUTED)
 
 
-def _search_cell(batches: Batches, k: int, exclude_self: bool, segments: int) -> Iterator[Columns]:
-    """Index a shard, whose rows come first and by id, then answer the queries as they stream by."""
+def _in_cells(routed: DataFrame, lanes: DataFrame, lane: str) -> DataFrame:
+    laned = extend(routed.join(lanes, ["segment", "value"]), lane=lane)
+    return laned.select("id", "code", "bound", "segment", *named(cell="concat_ws(' ', segment, value, lane)"))
 
-    def as_segments(codes: list[bytes]) -> np.ndarray:
-        padded = b"".join(code.ljust(2 * segments, b"\0") for code in codes)
-        return np.frombuffer(padded, np.uint16).reshape(-1, segments)
 
-    index = None
-    for is_query, rows in groupby(tuples(batches), itemgetter(1)):
-        if not is_query:
-            _, _, ids, codes = zip(*rows, strict=True)
-            ids, index = np.array(ids), MultiIndex(as_segments(codes))
-        elif index is not None:
-            for block in batched(rows, 1000):
-                found = []
-                for _, _, query_id, code in block:
-                    own = np.searchsorted(ids, query_id, "right") - np.searchsorted(ids, query_id)
-                    nearest, distances = index.nearest(as_segments([code])[0], k + own * exclude_self)
-                    wanted = (ids[nearest] != query_id) | (not exclude_self)
-                    found.append((np.full(wanted.sum(), query_id), ids[nearest][wanted], distances[wanted]))
-                yield [np.concatenate(column) for column in zip(*found, strict=True)]
+def _search_cell(
+    cell: pa.Table,
+    block: pa.Table,
+    segments: Segments,
+    spent: int,
+    k: int,
+    exclude_self: bool,
+    verified: Accumulator | None,
+) -> pa.Table:
+    table = SegmentTable(segments, block["segment"][0].as_py(), cell["id"].to_numpy(), segments.values(cell["code"]))
+    ids, bounds = block["id"].to_numpy(), block["bound"].to_numpy()
+    best = table.nearest(segments.values(block["code"]), bounds, spent, k, ids if exclude_self else None)
+    if verified is not None:
+        verified.add(table.verified)
+    return pa.table({"query_id": ids[best.query], "id": best.id, "distance": -best.score.astype(np.int32)})

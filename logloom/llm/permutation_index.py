@@ -27,17 +27,8 @@ from pyspark.sql import functions as F
 
 from logloom.functions.sql import extend, named
 from logloom.llm.batches import ranges, utf8_bytes
-from logloom.llm.pivots import (
-    Pairs,
-    as_matrix,
-    best_pairs,
-    blocks,
-    choose_pivots,
-    footrule,
-    inner_products,
-    nearest_pivots,
-    pivot_ranks,
-)
+from logloom.llm.cells import Pairs, best_pairs, blocks, visit_cells
+from logloom.llm.pivots import as_matrix, choose_pivots, footrule, inner_products, nearest_pivots, pivot_ranks
 from logloom.operators.joins import union_all
 from logloom.operators.ranking import check_limit
 from logloom.sources.scratch import Workspace, materialize, materialize_and_measure
@@ -146,7 +137,8 @@ def search(
                 queries="count(*)",
             )
             rank_cell = partial(_search_cell, pivots=index.pivots, effort=effort, k=k, exclude_self=exclude_self)
-            pairs = _meet(postings, routed.selectExpr("id", "vector", "explode(cells) AS cell"), cell_rows, rank_cell)
+            visits = routed.selectExpr("id", "vector", "explode(cells) AS cell")
+            pairs = visit_cells(postings, visits, cell_rows, rank_cell, _PAIRS)
             found, full = materialize_and_measure(_leading(pairs, k), lists=f"count_if(rank = {k})")
         if full["lists"] == asked["queries"] or (effort.probes >= pivots and effort.radius == _ANY_DISTANCE):
             return union_all([*answers, found])
@@ -192,20 +184,11 @@ def _inverted_files(index: PermutationIndex, copies: int, cell_rows: int) -> tup
     sizes = np.zeros(len(index.pivots.value), np.int64)
     sizes[counted["file"].to_numpy()] = counted["count"].to_numpy()
     starts, cell_rows = np.cumsum(sizes) - sizes, min(cell_rows, ceil(sizes.sum() / _MIN_CELLS))
-    layout = postings.sparkSession.createDataFrame(pa.table({"file": range(len(sizes)), "start": starts, "size": sizes}))
+    layout = pa.table({"file": range(len(sizes)), "start": starts, "size": sizes})
     cell = f"(start + pmod(xxhash64(id), size)) div {cell_rows} AS cell"
     spans = np.where(sizes > 0, (starts + sizes - 1) // cell_rows - starts // cell_rows + 1, 0)
-    placed = postings.join(F.broadcast(layout), "file").selectExpr(*postings.columns, cell)
-    return placed, np.array([starts // cell_rows, spans])
-
-
-def _meet(postings: DataFrame, visits: DataFrame, block_rows: int, rank_cell: partial) -> DataFrame:
-    """Bring every visited cell together with each block of its visitors."""
-    crowds = visits.groupBy("cell").agg(*named(blocks=f"ceil(count(*) / {block_rows})"))
-    hosts = extend(postings.join(crowds, "cell"), block="explode(sequence(0L, blocks - 1))")
-    guests = extend(visits.join(crowds, "cell"), block="pmod(xxhash64(id, vector), blocks)")
-    grouped = (rows.toDF(*rows.columns).groupBy("cell", "block") for rows in (hosts, guests))
-    return next(grouped).cogroup(next(grouped)).applyInArrow(lambda cell, block: rank_cell(cell, block), _PAIRS)
+    placed = postings.join(F.broadcast(postings.sparkSession.createDataFrame(layout)), "file")
+    return placed.selectExpr(*postings.columns, cell), np.array([starts // cell_rows, spans])
 
 
 def _represent(batches: Batches, pivots: Broadcast, prefix: int, postings: int) -> Iterator[Columns]:

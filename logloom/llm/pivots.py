@@ -1,29 +1,12 @@
 """Vectors as permutations of pivots, and the arithmetic that compares them, on arrays in memory."""
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# No step holds a matrix of many more elements than this.
-_BLOCK_ELEMENTS = 1 << 21
-_REFINEMENTS = 4
-
-
-class Pairs(NamedTuple):
-    """Queries, each with the id of a candidate and their inner product."""
-
-    query: np.ndarray
-    id: np.ndarray
-    score: np.ndarray
+from logloom.llm.cells import blocks
 
-
-def blocks(rows: int, row_elements: int) -> Iterator[slice]:
-    """Consecutive ranges of rows, few enough for a matrix with so many elements per row."""
-    step = max(1, _BLOCK_ELEMENTS // max(1, row_elements))
-    return (slice(first, first + step) for first in range(0, rows, step))
+_REFINEMENTS = 4
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -83,27 +66,6 @@ def inner_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, r
     return products
 
 
-def best_pairs(parts: Iterable[Pairs], k: int) -> Pairs:
-    """Each query's ``k`` distinct pairs of greatest score and then least id, cut down as the parts come in."""
-
-    def leaders(gathered: list[Pairs]) -> Pairs:
-        query, ids, score = map(np.concatenate, zip(*gathered, strict=True))
-        order = np.lexsort((ids, -score, query))
-        is_new = np.ones(len(order), bool)
-        is_new[1:] = np.any([column[order[1:]] != column[order[:-1]] for column in (query, ids, score)], axis=0)
-        order = order[is_new]
-        order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-        return Pairs(query[order], ids[order], score[order])
-
-    held, waiting = [Pairs(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
-    for part in parts:
-        held.append(part)
-        waiting += len(part.id)
-        if waiting > _BLOCK_ELEMENTS // 4:
-            held, waiting = [leaders(held)], 0
-    return leaders(held)
-
-
 def _directions(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.maximum(np.abs(vectors).max(axis=1, keepdims=True), np.finfo(vectors.dtype).tiny)
     return (scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)).astype(np.float32)

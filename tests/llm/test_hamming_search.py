@@ -7,8 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logloom.llm.hamming_search import MultiIndex, nearest_codes, sign_codes
+from logloom.llm.cells import best_pairs
+from logloom.llm.hamming_search import nearest_codes, sign_codes
+from logloom.llm.segment_tables import Segments, SegmentTable
 from tests.builders import frame, tuples
+from tests.comparison import count_rows_shuffled
 
 CODES = "id BIGINT, code BINARY"
 # So few segment values that most codes have copies and most distances tie.
@@ -28,12 +31,12 @@ def scan_everything(codes: list[tuple], queries: list[tuple], k: int, exclude_se
 
 
 @pytest.mark.parametrize(("width", "exclude_self"), [(1, True), (8, True), (13, False)])
-def test_neighbours_are_exact_across_shards_blocks_and_a_hot_code(spark, width, exclude_self):
+def test_neighbours_are_exact_across_cells_blocks_and_a_hot_code(spark, width, exclude_self):
     random = Random(width)
     codes = [(n, bytes(width) if n % 3 == 0 else random.randbytes(width)) for n in range(-20, 700)]
     queries = codes[::20]
     tables = frame(spark, CODES, codes), frame(spark, CODES, queries)
-    found = nearest_codes(*tables, 7, exclude_self, shard_rows=300, block_rows=20)
+    found = nearest_codes(*tables, 7, exclude_self, cell_rows=128, block_rows=20)
     assert tuples(found) == scan_everything(codes, queries, 7, exclude_self)
 
 
@@ -41,13 +44,35 @@ def test_neighbours_are_exact_across_shards_blocks_and_a_hot_code(spark, width,
 @given(st.lists(CROWDED_CODES, min_size=1, max_size=60), CROWDED_CODES, st.integers(1, 8))
 def test_copies_of_a_code_and_equally_distant_codes_rank_by_row(codes, query, k):
     codes, query = np.array(codes, np.uint16), np.array(query, np.uint16)
-    rows, distances = MultiIndex(codes).nearest(query, k)
+    tables = (SegmentTable(Segments(32, 2, 0), segment, np.arange(len(codes)), codes) for segment in (0, 1))
+    best = best_pairs((table.nearest(query[None], np.array([32]), 0, k) for table in tables), k)
+    rows, distances = best.id, -best.score
     expected = scan_everything(list(enumerate(map(bytes, codes))), [(0, bytes(query))], k, False)
     assert [(0, *pair, rank) for rank, pair in enumerate(zip(rows, distances), 1)] == sorted(
         expected, key=lambda row: row[-1]
     )
 
 
+def test_a_cell_that_holds_nearly_all_codes_is_cut_into_lanes(spark):
+    random = Random(0)
+    codes = [(n, bytes(4) + random.randbytes(4)) for n in range(1_000)]
+    found = nearest_codes(frame(spark, CODES, codes), frame(spark, CODES, codes[:30]), 3, cell_rows=64)
+    assert tuples(found) == scan_everything(codes, codes[:30], 3, False)
+
+
+def test_a_query_with_near_neighbours_visits_few_cells_and_verifies_few_codes(spark):
+    random, found, verified = Random(0), [], spark.sparkContext.accumulator(0)
+    centres = [random.getrandbits(64) for _ in range(2_000)]
+    codes = [(n, (centres[n % 2_000] ^ 1 << n // 2_000).to_bytes(8)) for n in range(20_000)]
+    tables = frame(spark, CODES, codes), frame(spark, CODES, codes[:2_000])
+    shuffled = count_rows_shuffled(
+        spark, lambda: found.extend(tuples(nearest_codes(*tables, 5, cell_rows=256, verified=verified)))
+    )
+    assert found[:100] == scan_everything(codes, codes[:20], 5, False)
+    # There are 1,024 cells, so visiting them all would take two million rows.
+    assert shuffled < 300_000 and verified.value < 100 * 2_000
+
+
 def test_nulls_take_no_part_repeats_count_once_and_few_codes_give_a_short_list(spark):
     usable = [(1, b"\xff\xff"), (2, b"\x01"), (3, b"")]
     codes = frame(spark, CODES, [*usable, usable[0], (None, b"\0"), (4, None)]).selectExpr("*", "1 AS cell")
