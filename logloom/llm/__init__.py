@@ -6,6 +6,9 @@
 * ``jaccard_join``: find near copies with a prefix-tree join of word n-gram sets
 * ``suffix_dedup``: cut out repeated passages, found by sorting suffixes
 * ``hamming_search``: exact nearest neighbours of binary codes
+* ``permutation_index``: approximate largest inner products, by the order in which vectors see some pivots
+* ``periodic_runs``: find and collapse stretches of looping words
+* ``manifest``: commit to a corpus with one digest, and prove or check single documents against it
 * ``token_counts``: count tokens, with huge documents spread over many tasks
 * ``mixing``: repeat documents until sources have their target weights
 * ``packing``: fill fixed-length token sequences with almost no padding

@@ -35,8 +35,8 @@ _FILLER = r"(?: (?:the|an?|terms|and conditions|of|either|both|following|license
 _VERSION_FIRST = re.compile(rf"{_NUMBER}{_OR_LATER} of the$")
 _GRANT = re.compile(
     r"(?: (?:licensed|licenses|released|distributed|available|provided|published|offered|shared|used|falls?|is|are)"
-    rf"(?: \w+){{0,5}}? under| (?:it|document|file|software|code|work|except) under| subject to| (?:governed|covered) by"
-    rf"|^ license(?: is)?| (?:the|its) license is){_FILLER}$"
+    rf"(?: \w+){{0,5}}? under| (?:it|document|file|software|code|work|except) under| subject to"
+    rf"| (?:governed|covered) by|^ license(?: is)?| (?:the|its) license is){_FILLER}$"
 )
 _CONJUNCTION = re.compile(rf"{_FILLER}(?: (?:and|n?or|but|not|as well as|rather than|instead of|under)\b{_FILLER})*+")
 _EXCLUSION = re.compile(r" (?:not|nor|rather|instead)\b")

@@ -66,7 +66,9 @@ def scan_text(text: str, rules: Sequence[Rule] = RULES) -> Findings:
         sequence += map("<{}>".format, identifiers)
         sentence_ids += identifiers
         last = number
-    return Findings(sentence_ids, *_apply_rules("".join(sequence), tuple(rules))) if sequence else Findings([], [], "none")
+    if not sentence_ids:
+        return Findings([], [], "none")
+    return Findings(sentence_ids, *_apply_rules("".join(sequence), tuple(rules)))
 
 
 @lru_cache(maxsize=1024)

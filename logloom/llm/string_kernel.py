@@ -135,7 +135,8 @@ def _solve_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np
         scaled = signed[values < 1] * roots[:, None]
         step = (np.linalg.solve(scaled.T @ scaled + np.diag(penalties), roots @ scaled) - solution).astype(np.float32)
         change, lengths = signed @ step, np.append(0, 0.8 ** np.arange(24, dtype=np.float32))[:, None]
-        losses = (solution + lengths * step) ** 2 @ penalties + np.maximum(1 - values - lengths * change, 0) ** 2 @ costs
+        hinges = np.maximum(1 - values - lengths * change, 0)
+        losses = (solution + lengths * step) ** 2 @ penalties + hinges**2 @ costs
         length = lengths[losses.argmin()].astype(np.float32)
         solution, values = solution + length * step, values + length * change
         if losses.min() > 0.995 * losses[0]:

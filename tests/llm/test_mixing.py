@@ -53,11 +53,14 @@ def test_counts_follow_the_poisson_distribution(spark, uneven):
 
 
 def test_each_count_inverts_the_distribution_at_the_rows_own_hash_and_the_order_follows_the_hashes(spark):
-    docs = spark.range(600).selectExpr("IF(id < 300, id, NULL) AS doc_id", "string(id % 2) AS source", "hex(id) AS text")
+    docs = frame(spark, "doc_id BIGINT, source STRING, text STRING", [
+        (n if n < 300 else None, str(n % 2), hex(n)) for n in range(600)
+    ])
     rates, identity = {"0": 0.4, "1": 3.0}, "xxhash64(string(doc_id), text)"
     places = f"transform(sequence(0, 30), copy -> {random_bits(f'{identity}, copy', 'order', 5)})"
     expected = []
-    for source, text, bits, order in docs.selectExpr("source", "text", random_bits(identity, "copies", 5), places).collect():
+    hashed = docs.selectExpr("source", "text", random_bits(identity, "copies", 5), places)
+    for source, text, bits, order in hashed.collect():
         rate, left, copy = rates[source], (bits % 2**64 >> 11) / 2**53, 0
         while (left := left - exp(-rate) * rate**copy / factorial(copy)) >= 0:
             expected.append((order[copy], text, copy))

@@ -66,7 +66,7 @@ def test_sequences_that_are_rich_in_runs(min_length):
 
 
 def test_runs_end_with_their_text_and_leave_one_period_behind():
-    texts = ["go " * 11, "go " * 12, " so a\tb\nc " + "a b c " * 3 + "a end", "Go go " * 6, "x " * 30, None]
+    texts = ["go " * 11, "go " * 12, " so a\tb\nc " + "a b c " * 3 + "a end", "Go go " * 6, "x\xa0" * 30, None]
     found = examine_texts(pa.array(texts), 12).to_pylist()
     assert [[tuple(run.values()) for run in row["runs"]] for row in found] == [
         [], [(0, 12, 1)], [(1, 13, 3)], [(0, 12, 2)], [], [],

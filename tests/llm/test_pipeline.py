@@ -59,6 +59,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, planted):
     assert sorted(packed) == sorted(token for row in mixed for token in [*token_ids(row["text"]), 1])
     assert max(row["n_tokens"] for row in sequences) <= 2048
 
+    whole = records(corpus_pipeline.run(spark, folder))
+    assert sorted(np.frombuffer(b"".join(row["ids"] for row in whole), "<u4")) == sorted(packed)
+    assert sorted(row["n_tokens"] for row in whole) == sorted(row["n_tokens"] for row in sequences)
+
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert records(corpus_pipeline.run(spark, write_corpus(tmp_path, documents(spark, []), []))) == []

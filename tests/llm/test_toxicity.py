@@ -49,7 +49,8 @@ def model(spark):
 
 
 def test_the_kernel_counts_common_subsequences_by_their_gaps():
-    landmarks, texts = [b"a banana band", b"cart", b"\xe9t\xe9 "], [b"ban ana", b"bandana", b"c a r t", b"a", b"\xe9t\xe9s "]
+    landmarks = [b"a banana band", b"cart", b"\xe9t\xe9 "]
+    texts = [b"ban ana", b"bandana", b"c a r t", b"a", b"\xe9t\xe9s "]
     expected = [[kernel_by_definition(subsequences(text), subsequences(own)) for own in landmarks] for text in texts]
     assert Landmarks(stretches(*landmarks)).kernel(stretches(*texts)) == pytest.approx(np.array(expected), abs=1e-5)
 
