@@ -37,7 +37,7 @@ class Rule(NamedTuple):
     sentences: str
 
 
-_COMMONS = "(creative commons|cc) (attribution|by)"
+_COMMONS = "(creative commons|cc|creativecommons org licenses) (attribution|by)"
 _COMMONS_VERSIONS = "1.0 2.0 2.5 3.0 4.0"
 _NON_COMMERCIAL = "(nc|noncommercial|non commercial)"
 _SHARE_ALIKE = "(sa|sharealike|share alike)"
@@ -58,6 +58,7 @@ NAMES = (
     Name("BSD-4-Clause", "permissive", "(bsd 4 clause|4 clause bsd|original bsd)"),
     Name("Apache", "permissive", "apache(| software)", "2.0"),
     Name("BSL", "permissive", "(bsl|boost software)", "1.0"),
+    Name("PSF", "permissive", "(psf|python software foundation)", "2.0"),
     Name("Artistic", "weak_copyleft", "artistic", "1.0 2.0"),
     Name("MPL", "weak_copyleft", "(mpl|mozilla public)", "1.0 1.1 2.0"),
     Name("EPL", "weak_copyleft", "(epl|eclipse public)", "1.0 2.0"),
@@ -90,6 +91,7 @@ FAMILY_OF = {
 SENTENCES = {
     "Copyright": "copyright",
     "AllRightsReserved": "all rights reserved",
+    "Confidential": "(proprietary and confidential|confidential and proprietary)",
     "PublicDomain": "(released|placed|put|dedicated|is|are)(| it| this work) (in|into|to) the public domain",
     "Unencumbered": "this is free and unencumbered software",
     "MitPermission": "permission is hereby granted free of charge to any person obtaining a copy",
@@ -107,7 +109,8 @@ SENTENCES = {
     "TextEnd": """(end of terms and conditions|that s all there is to it|limitations under the license
         |instead of this license|to choose that version for the library
         |how to apply and follow the gnu agpl|to permit their use in free software
-        |with secondary licenses as defined by|source code for your modifications|this cc0 or use of the work)""",
+        |with secondary licenses as defined by|source code for your modifications|this cc0 or use of the work
+        |bound by the terms and conditions of this license agreement)""",
 }
 
 # Tried in this order, and a rule uses up its sentences, so whole texts come before the notices that they
@@ -125,5 +128,6 @@ RULES = (
     Rule("Unlicense", "public_domain", "Unencumbered PublicDomain"),
     Rule("public-domain", "public_domain", "PublicDomain"),
     *(Rule(name, family, f"{kind}:{name}") for kind in ("Under", "Title") for name, family in FAMILY_OF.items()),
+    Rule("confidential", "proprietary", "Confidential"),
     Rule("all-rights-reserved", "proprietary", "AllRightsReserved"),
 )

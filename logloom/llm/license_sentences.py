@@ -36,11 +36,12 @@ _VERSION_FIRST = re.compile(rf"{_NUMBER}{_OR_LATER} of the$")
 _GRANT = re.compile(
     r"(?: (?:licensed|licenses|released|distributed|available|provided|published|offered|shared|used|falls?|is|are)"
     rf"(?: \w+){{0,5}}? under| (?:it|document|file|software|code|work|except) under| subject to"
-    rf"| (?:governed|covered) by|^ license(?: is)?| (?:the|its) license is){_FILLER}$"
+    rf"| (?:governed|covered) by|^ license(?: is)?| (?:the|its) license is"
+    rf"| https?(?: www)?(?: (?:opensource|gnu|spdx) org licenses?)?){_FILLER}$"
 )
 _CONJUNCTION = re.compile(rf"{_FILLER}(?: (?:and|n?or|but|not|as well as|rather than|instead of|under)\b{_FILLER})*+")
 _EXCLUSION = re.compile(r" (?:not|nor|rather|instead)\b")
-_NEGATION = re.compile(r" (?:not(?! only| just)|t|cannot|never|no(?! charge| cost)|none|nothing|neither|nor)\b")
+_NEGATION = re.compile(r" (?:not(?! only| just)|(?<=n )t|cannot|never|no(?! charge| cost)|none|nothing|neither|nor)\b")
 _NEW_CLAUSE = re.compile(r" (?:and|but|except|unless|although|though|while|which|so|because|instead)\b")
 _NAME_ENDING = (
     r"(?: (?:style|international|unported|generic|universal|public|licenses?|{stem}"
@@ -110,7 +111,8 @@ def identify(sentence: str) -> list[str]:
         elif (grant := _GRANT.search(lead)) and (is_spelled_out or _ends_a_name(words, end, openings)):
             granted = not is_denied(reached + grant.start(), start)
         else:
-            granted = not is_denied(start, start) if words.startswith(" licensed ", end) else None
+            is_field = lead.endswith(" license") and _opens_a_clause(start, openings) and _opens_a_clause(end, openings)
+            granted = not is_denied(start, start) if is_field or words.startswith(" licensed ", end) else None
             if is_spelled_out and words[: min(start, 5)] in ("", " the") and _TITLE_ENDING.fullmatch(words, end):
                 return [UNKNOWN if named == UNKNOWN else f"Title:{named}"]
         if granted and not (meaning == previous and named == meaning.stem):
@@ -140,7 +142,11 @@ def _versioned(name: Name, words: str, earliest: int, start: int, stop: int) ->
 
 def _ends_a_name(words: str, at: int, openings: list[int]) -> bool:
     """Whether a bare name is complete, unlike that in "under MIT supervision"."""
-    return openings[bisect_right(openings, at) - 1] == at or words.startswith((" and ", " or ", " but ", " see "), at)
+    return _opens_a_clause(at, openings) or words.startswith((" and ", " or ", " but ", " see "), at)
+
+
+def _opens_a_clause(at: int, openings: list[int]) -> bool:
+    return openings[bisect_right(openings, at) - 1] == at
 
 
 def _operand(token: str) -> str:

@@ -83,6 +83,9 @@ NOTICES = {
     "It is released under the MIT License, not the GPL.": (["MIT"], "permissive"),
     "If not stated otherwise, texts are available under CC BY-SA 3.0.": (["CC-BY-SA-3.0"], "copyleft"),
     "It has no dependencies and is licensed under the zlib license.": (["Zlib"], "permissive"),
+    "See https://creativecommons.org/licenses/by-nd/4.0/ or https://www.mit.example": (["CC-BY-ND-4.0"], "restricted"),
+    '{"name": "widget", "license": "ISC", "private": false}': (["ISC"], "permissive"),
+    "Copyright 2020 R&T. All rights reserved. R&T code is governed by a BSD-style license.": (["BSD"], "permissive"),
     "The study was published under MIT supervision.": ([], "none"),
     "We compare the MIT License with the GPL.": ([], "unknown"),
     WHOLE_TEXT: (["LGPL-3.0-only"], "weak_copyleft"),
