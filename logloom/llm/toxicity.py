@@ -52,8 +52,10 @@ def train_toxicity(sentences: DataFrame, landmarks: int = 800, max_sentences: in
         .limit(max_sentences)
         .toArrow()
     )
-    texts = sample["sentence"].combine_chunks()
-    return fit_model(texts, sample["doc_id"].to_numpy(), sample["toxic"].to_numpy() == 1, landmarks)
+    ids, labels, texts = (column.combine_chunks() for column in sample.columns)
+    del sample
+    pa.default_memory_pool().release_unused()
+    return fit_model(texts, ids.to_numpy(), labels.to_numpy(zero_copy_only=False) == 1, landmarks)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -8,6 +8,8 @@ from logloom.llm.spellings import SPACE, Letters
 from logloom.llm.string_kernel import stretches_at
 
 _STEM_LETTERS = (3, 4, 5, 6, 7)
+# Stems are counted in this many turns, by their first letter, to save memory.
+_TURNS = 16
 # Among the documents with an insult, clean ones are this rare compared with all documents.
 _RARITIES = {"certain": 0.05, "likely": 0.3}
 
@@ -29,25 +31,17 @@ def find_clues(parts: list[Letters], documents: np.ndarray, is_toxic: np.ndarray
     Documents with the same label and the same least hash of a word pair form one *group*. Otherwise every
     rare word of a much-copied toxic document would look like an insult.
     """
-    spaces, heads, counts = [], [], []
-    for letters, starts in parts:
-        spaces.append(np.flatnonzero(letters == SPACE))
-        heads.append(np.ndarray(len(letters) - 7, "<u8", letters, strides=1)[spaces[-1]])
-        counts.append(np.diff(np.searchsorted(spaces[-1], starts), append=len(spaces[-1])))
-    heads, counts = np.concatenate(heads), np.concatenate(counts)
-    firsts = np.cumsum(counts) - counts
-
+    spaces, heads, counts, least_pairs = map(np.concatenate, zip(*map(_word_heads, parts), strict=True))
     least = np.full(documents.max() + 1, 2**64 - 1, np.uint64)
-    pairs = (heads * 0x9E3779B97F4A7C15 ^ np.roll(heads, 1) >> 7) * 0xBF58476D1CE4E5B9
-    np.minimum.at(least, documents, np.minimum.reduceat(pairs, firsts))
+    np.minimum.at(least, documents, least_pairs)
     groups = np.unique(least[documents] << 1 | is_toxic, return_inverse=True)[1]
 
     owners, labels = np.repeat(groups.astype(np.int32), counts), np.bincount(groups, is_toxic) > 0
     evidence = np.full(len(heads), -np.inf, np.float32)
     for length in _STEM_LETTERS:
-        evidence = np.maximum(evidence, _evidence(heads << 56 - 8 * length, owners, labels))
-    strongest = peaks(evidence, firsts)
-    places = np.split(np.concatenate(spaces)[strongest], np.cumsum([len(part.starts) for part in parts])[:-1])
+        np.maximum(evidence, _evidence(heads, length, owners, labels), out=evidence)
+    strongest = peaks(evidence, np.cumsum(counts) - counts)
+    places = np.split(spaces[strongest], np.cumsum([len(part.starts) for part in parts])[:-1])
     witnesses = [stretches_at(part.letters, own) for part, own in zip(parts, places, strict=True)]
     return Clues(groups, evidence[strongest], np.concatenate(witnesses))
 
@@ -59,15 +53,28 @@ def peaks(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return places[np.searchsorted(places, starts)]
 
 
-def _evidence(stems: np.ndarray, groups: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """For each use of a stem, the log-likelihood ratio of "it is an insult" to "it is like any other".
+def _word_heads(part: Letters) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each space's place and the eight characters from it on; each sentence's spaces and least hash of a pair."""
+    spaces = np.flatnonzero(part.letters == SPACE).astype(np.int32)
+    heads = np.ndarray(len(part.letters) - 7, "<u8", part.letters, strides=1)[spaces]
+    pairs = (heads * 0x9E3779B97F4A7C15 ^ np.roll(heads, 1) >> 7) * 0xBF58476D1CE4E5B9
+    firsts = np.searchsorted(spaces, part.starts)
+    return spaces, heads, np.diff(firsts, append=len(spaces)), np.minimum.reduceat(pairs, firsts)
+
+
+def _evidence(heads: np.ndarray, length: int, groups: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each word's stem of some length, the log-likelihood ratio of "an insult" to "like any other".
 
     What the best of so many stems gains by chance is taken off. Those that fall short are ranked below zero.
     """
-    numbers = np.unique(stems, return_inverse=True)[1]
-    uses = np.sort(numbers * len(labels) + groups)
-    stem, group = np.divmod(uses[np.append(True, uses[1:] != uses[:-1])], len(labels))
-    toxic, total = np.bincount(stem, labels[group]), np.bincount(stem)
+    numbers, toxic, total = np.empty(len(heads), np.int32), np.empty(0), np.empty(0)
+    turns = heads.view(np.uint8)[1::8] % _TURNS
+    for rows in (np.flatnonzero(turns == turn) for turn in range(_TURNS)):
+        own = np.unique(heads[rows] << 56 - 8 * length, return_inverse=True)[1]
+        uses = np.sort(own * len(labels) + groups[rows])
+        stem, group = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(labels))
+        numbers[rows] = len(total) + own
+        toxic, total = np.append(toxic, np.bincount(stem, labels[group])), np.append(total, np.bincount(stem))
     prior = toxic.sum() / total.sum()
     certain, likely = (
         toxic * np.log((1 - rarity * (1 - prior)) / prior) + (total - toxic) * np.log(rarity) - np.log(len(total))

@@ -98,7 +98,7 @@ def _fit_machine(
     chosen = np.concatenate([alone[:each], clean[:each], common_fragments(alone, each), common_fragments(clean, each)])
     # The last example is the absence of any text, which has to be clean.
     examples = toxic, alone, disguised, clean, np.zeros_like(clean[:1])
-    sizes, shares = list(map(len, examples)), [0.3, 0.7, len(toxic) / len(disguised), 1, len(clean)]
+    sizes, shares = list(map(len, examples)), [0.3, 0.7, len(toxic) / len(disguised), 1, max(len(clean), 1000)]
     signs, costs = np.repeat([1, 1, 1, -1, -1], sizes), _ERROR_COST * np.repeat(shares, sizes)
     return Landmarks(np.unique(chosen, axis=0)).fit(np.concatenate(examples), signs, costs)
 
