@@ -30,6 +30,10 @@ _ANY_SEGMENT_MASK = {rf"(?s)\A(?!\{{id\}}).+?(?={_EXTENSION})": "{slug}"}
 _FAMILY = ("site", "section", "depth")
 # Among many slugs, a word that is served this many times as often as the typical one is no slug.
 _STANDS_OUT = 100
+# A word is rare if it was served once, or at most this share of the times of the typical one in its place.
+_RARE_SHARE = 0.75
+# Beside this many rare words, a word has to be as busy as the typical one.
+_TELLING_TAIL = 20
 
 # The variable parts of a line, masked in this order.
 _LINE_MASKS = {
@@ -64,11 +68,10 @@ def route_templates(requests: DataFrame, path_share: float = 0.2) -> DataFrame:
 
     Segments that look like ids become placeholders at once; the rest is learned from the site's own
     paths. A word is *served* if it was answered without an error twice or more, and more often than
-    not, which rules out what scanners make up. Words that were answered just once show that a place
-    keeps taking new values. A served word keeps its name if it was answered as often as all those
-    together, or if it stands out from them; so any number of fixed pages stay apart. So does a word
-    that ``path_share`` of the distinct paths of its section and depth have there. Every request lies
-    in one route.
+    not, which rules out what scanners make up. Slugs show by a long tail of rare words in their place.
+    The longer that tail, the busier a served word must be to keep its name, so any number of equally busy
+    pages stay apart. A word also keeps its name if ``path_share`` of the distinct paths of its section and
+    depth have it there. Every request lies in one route.
     """
     counted = requests.groupBy("site", *named(path=request_path("uri"))).agg(
         *named(hits="count(*)", errors=f"count_if({ANY_ERROR})", bytes="sum(resp_bytes)")
@@ -154,17 +157,13 @@ def _fixed_words(uses: DataFrame, place: Sequence[str], path_share: float) -> Da
         uses.groupBy(*place, "segment").agg(*named(paths="count(*)", good="sum(hits - errors)", bad="sum(errors)")),
         served="IF(good >= 2 AND good > bad, good, NULL)",
     )
-    crowds = words.groupBy(*place).agg(
-        *named(
-            all_paths="sum(paths)",
-            singles="count_if(good = 1)",
-            single_share="try_divide(count_if(good = 1), count_if(good > 0))",
-            typical="exp(avg(ln(nullif(good, 0))))",
-        )
-    )
-    is_named = f"served >= least(singles, {_STANDS_OUT} * typical * single_share)"
+    crowds = words.groupBy(*place).agg(*named(all_paths="sum(paths)", typical="exp(avg(ln(nullif(good, 0))))"))
+    compared = materialize(join_on(words, crowds, place))
+    is_rare = f"good = 1 OR good BETWEEN 1 AND {_RARE_SHARE} * typical"
+    tails = compared.groupBy(*place).agg(*named(rare_words=f"count_if({is_rare})"))
+    is_named = f"served >= typical * least(pow(rare_words / {_TELLING_TAIL}, 3), {_STANDS_OUT})"
     is_structural = f"paths >= {path_share} * all_paths AND (paths > 1 OR good > 0)"
-    return join_on(words, crowds, place).where(f"{is_named} OR {is_structural}").select(*place, "segment")
+    return join_on(compared, tails, place).where(f"{is_named} OR {is_structural}").select(*place, "segment")
 
 
 def _shared_text(texts: DataFrame, cluster: Sequence[str]) -> DataFrame:

@@ -49,7 +49,7 @@ def index_lines(lines: DataFrame, store: TableStore) -> int:
     offered = lines.select("line_id", "host_id", "raw_line")
     with Workspace() as work, store.transaction() as tables:
         known = tables.read_near(INDEXED_LINES, offered).select("line_id")
-        unknown = offered.repartition("line_id").distinct().join(known, "line_id", "left_anti")
+        unknown = offered.join(known, "line_id", "left_anti").distinct()
         new, added = work.measured_table(unknown, lines="count(*)")
         if added["lines"] or not tables.has(INDEXED_LINES):
             words = f"array_remove(split({ascii_lower('raw_line')}, {literal(_SEPARATORS)}), '')"

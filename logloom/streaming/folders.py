@@ -38,7 +38,10 @@ READ_FILES = Table(name="read_files", schema="file_path STRING, read_bytes BIGIN
 
 _PARTS = "ARRAY<STRUCT<path STRING, start BIGINT, size BIGINT, fingerprint BINARY>>"
 _POSITIONS = Table(name="log_positions", schema=f"log_name STRING, parts {_PARTS}, collected BIGINT")
-_ROTATION = literal(rf"\.(\d{{1,9}})(?:\.(?:{'|'.join(COMPRESSIONS)}))?\z")
+# Rotation adds a number that grows with a file's age, or a date with or without the hour.
+_ROTATION = literal(
+    r"(?:\.(\d{1,5})|[-._](\d{4}-?\d\d-?\d\d(?:-?\d\d)?))" + rf"(?:\.(?:{'|'.join(COMPRESSIONS)}))?\z"
+)
 
 
 def watch_folder(
@@ -83,8 +86,9 @@ def follow_logs(
     """Append every newly finished line to :data:`COLLECTED_LINES`, and hand the same rows to ``update``.
 
     A log is a file such as ``access.log`` together with the older ones that rotation has renamed to
-    ``access.log.1``, ``access.log.2.gz`` and so on. A line's identity is the ``log_name`` below the folder and
-    its ``byte_offset`` in all that the log has held. Only LF ends a line; an unfinished one waits for its rest.
+    ``access.log.1``, ``access.log.2.gz`` or ``access.log-20240304``. A line's identity is the ``log_name``
+    below the folder and its ``byte_offset`` in all that the log has held. Only LF ends a line; an unfinished
+    one waits for its rest.
 
     A catch-up reads the new bytes, in ranges spread over the executors, and the first few thousand of each
     file. If a rotation falls into it, it fails and can simply be repeated. Arrow must reach the file system.
@@ -124,7 +128,9 @@ def _present_logs(spark: SparkSession, folder: Location) -> DataFrame:
     files = extend(
         list_log_files(spark, roots).where("size_bytes > 0"),
         log_name=f"regexp_replace(substr(file_path, {len(roots[0]) + 2}), {_ROTATION}, '')",
-        age=f"coalesce(try_cast(regexp_extract(file_path, {_ROTATION}) AS INT), -1)",
+        _number=f"try_cast(regexp_extract(file_path, {_ROTATION}, 1) AS BIGINT)",
+        _date=f"try_cast(replace(regexp_extract(file_path, {_ROTATION}, 2), '-') AS BIGINT)",
+        age=f"coalesce(_number, {10**11} - _date, -1)",
     )
     single = files.groupBy("log_name", "age").agg(*named(file="min(struct(file_path, size_bytes))"))
     return single.groupBy("log_name").agg(*named(files="sort_array(collect_list(struct(age, file)), false).file"))

@@ -102,6 +102,17 @@ def test_followed_logs_keep_their_offsets_through_rotation_compression_and_delet
     assert collected() == collected() == late + [("a.log", *line) for line in with_offsets("".join(texts))]
 
 
+def test_a_log_that_is_rotated_by_date_is_not_collected_twice(spark, logs, store):
+    write(logs / "a.log", "one\n")
+    follow_logs(spark, logs, store).awaitTermination()
+    for day, text in (("20240304", "two\n"), ("20240305", "three\n")):
+        (logs / "a.log").rename(logs / f"a.log-{day}")
+        write(logs / "a.log", text)
+    follow_logs(spark, logs, store).awaitTermination()
+    expected = [("a.log", *line) for line in with_offsets("one\ntwo\nthree\n")]
+    assert tuples(store.read(COLLECTED_LINES).drop("collected_at")) == expected
+
+
 def test_a_catch_up_reads_only_the_head_and_the_new_bytes_of_a_log(logs):
     def bytes_read() -> int:
         return int(Path("/proc/self/io").read_text().split()[1])
