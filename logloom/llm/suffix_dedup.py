@@ -50,26 +50,27 @@ def repeated_spans(docs: DataFrame, lengths: Mapping[str, int], task_suffixes: i
     texts = spread(docs).where(f"octet_length(text) >= {min_length}")
     texts = texts.select(*named(doc_id="bigint(doc_id)", digest=_DIGEST, data="binary(text)"))
     with Workspace() as work:
-        anchors = _repeated_anchors(texts, min_length, max_length, anchor_length, work)
-        # Two copies of a text match all that any number of them would.
-        fetched = join_on(texts, anchors, ["doc_id", "digest"]).selectExpr(
-            "digest", "data", "spans", "explode(sequence(1, least(copies, 2)))"
-        )
-        suspects = work.table(fetched.withColumn("row", F.monotonically_increasing_id()))
-        partings = shared_prefixes(suspects, anchor_length, backward=True, task_suffixes=task_suffixes)
-        # A suffix is followed to the end of the last window that can have picked its anchor.
-        starts = (
-            partings.repartition("row")
-            .selectExpr("row", "stop", "explode(lengths) AS shared")
-            .groupBy("row", *named(start="stop - shared"))
-            .agg(*named(stop=f"max(stop) + {max_length - anchor_length}"))
-            .groupBy("row")
-            .agg(*named(spans=_SPANS))
-        )
-        suffixes = work.table(suspects.select("row", "data").join(starts, "row"))
+        with Workspace() as search:
+            anchors = _repeated_anchors(texts, min_length, max_length, anchor_length, search)
+            # Two copies of a text match all that any number of them would.
+            fetched = join_on(texts, anchors, ["doc_id", "digest"]).selectExpr(
+                "digest", "data", "spans", "explode(sequence(1, least(copies, 2)))"
+            )
+            suspects = search.table(fetched.withColumn("row", F.monotonically_increasing_id()))
+            partings = shared_prefixes(suspects, anchor_length, backward=True, task_suffixes=task_suffixes)
+            # A suffix is followed to the end of the last window that can have picked its anchor.
+            starts = search.table(
+                partings.repartition("row")
+                .selectExpr("row", "stop", "explode(lengths) AS shared")
+                .groupBy("row", *named(start="stop - shared"))
+                .agg(*named(stop=f"max(stop) + {max_length - anchor_length}"))
+                .groupBy("row")
+                .agg(*named(spans=_SPANS))
+            )
+            suffixes = work.table(suspects.drop("spans").join(starts, "row"))
         matches = shared_prefixes(suffixes, min_length, task_suffixes=task_suffixes)
         runs = _merged(matches.selectExpr("row", "start", "start + array_max(lengths) AS stop"), lengths)
-        first_rows = suspects.groupBy("digest").agg(*named(row="min(row)"))
+        first_rows = suffixes.groupBy("digest").agg(*named(row="min(row)"))
         return materialize(first_rows.join(runs, "row").drop("row"))
 
 
@@ -159,16 +160,17 @@ def _repeated_anchors(
         partial(_fingerprint_anchors, min_length=min_length, max_length=max_length, anchor_length=anchor_length),
         "doc_id BIGINT, digest BINARY, start ARRAY<INT>, stop ARRAY<INT>, fingerprint ARRAY<BIGINT>",
     )
-    picked = work.table(picked.withColumn("number", F.monotonically_increasing_id()))
-    lists = {name: f"first({name})" for name in ("start", "stop", "fingerprint")}
-    anchors = (
-        picked.groupBy("digest")
-        .agg(*named(number="min(number)", copies="count(*)", **lists))
-        .selectExpr("number", "copies", "inline(arrays_zip(start, stop, fingerprint))")
-    )
-    repeated = anchors.groupBy("fingerprint").agg(*named(uses="sum(copies)")).where("uses > 1")
-    spans = join_on(anchors, repeated, ["fingerprint"]).groupBy("number", "copies").agg(*named(spans=_SPANS))
-    return picked.select("doc_id", "digest", "number").join(spans, "number")
+    with Workspace() as picking:
+        picked = picking.table(picked.withColumn("number", F.monotonically_increasing_id()))
+        lists = {name: f"first({name})" for name in ("start", "stop", "fingerprint")}
+        anchors = (
+            picked.groupBy("digest")
+            .agg(*named(number="min(number)", copies="count(*)", **lists))
+            .selectExpr("number", "copies", "inline(arrays_zip(start, stop, fingerprint))")
+        )
+        repeated = anchors.groupBy("fingerprint").agg(*named(uses="sum(copies)")).where("uses > 1")
+        spans = join_on(anchors, repeated, ["fingerprint"]).groupBy("number", "copies").agg(*named(spans=_SPANS))
+        return work.table(picked.select("doc_id", "digest", "number").join(spans, "number"))
 
 
 def _fingerprint_anchors(batches: Batches, min_length: int, max_length: int, anchor_length: int) -> Iterator[Columns]:
