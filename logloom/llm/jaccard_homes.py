@@ -19,6 +19,7 @@ _SHINGLES_PER_WITNESS = 20
 _WITNESSES = f"((size + {_SHINGLES_PER_WITNESS - 1}) div {_SHINGLES_PER_WITNESS})"
 # A shingle of up to this many sets can crowd no trie, so those are not ordered among themselves.
 _FEW_HOLDERS = 16
+_SEATED = ("node", "size", "typical")
 
 
 @dataclass(frozen=True)
@@ -38,16 +39,17 @@ class PrefixFilter:
 
     def rarest_first(self, shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
         """Postings from all ``(node, size, shingle)``, in the order of their :func:`frequent_shingles`."""
-        share, whole = self.threshold.as_integer_ratio()
         order = "PARTITION BY node ORDER BY holders NULLS FIRST, shingle"
-        placed = extend(join_on(shingles, frequencies, ["shingle"], "left"), place=f"row_number() OVER ({order}) - 1")
-        return placed.where(f"place < size * {whole - share} div {whole} + {_WITNESSES}").drop("holders")
+        counted = join_on(shingles, frequencies.hint("merge"), ["shingle"], "left")
+        placed = extend(counted, place=f"row_number() OVER ({order}) - 1")
+        return placed.where(f"place < {self._length_of_size}").drop("holders")
 
     def with_homes(self, postings: DataFrame) -> DataFrame:
-        """``(node, size, shingles, reach, home)`` for the :meth:`hopeful` sets, with their shared prefix shingles.
+        """``(node, size, shingles, reach, typical, home)`` for the :meth:`hopeful` sets.
 
-        ``reach`` bounds a set's overlap with any partner. Its ``home`` is named by its most widely shared
-        prefix shingle. A set that cannot be the smaller one of a pair has none: it is only ever a visitor.
+        ``shingles`` are the shared ones of a set's prefix, ``typical`` says how widely, and ``reach`` bounds its
+        overlap with any partner. Its ``home`` is named by its most widely shared prefix shingle. A set that
+        cannot be the smaller one of a pair has none: it is only ever a visitor.
         """
         share, whole = self.threshold.as_integer_ratio()
         is_early = f"place < size * {whole - share} div {whole + share} + {_WITNESSES}"
@@ -56,33 +58,39 @@ class PrefixFilter:
             *named(
                 shingles="collect_list(shingle)",
                 reach="size - min(place)",
+                typical=f"sum(ln(count)) / {self._length_of_size}",
                 home=f"IF({may_be_smaller}, min(struct(-count AS rank, shingle)), NULL)",
             )
         )
         return described.where(self._enough("size(shingles)"))
 
     def seats(self, homed: DataFrame) -> DataFrame:
-        """``(home, node, size, reach, stored, probes)``: each set at home, and on its visits to other homes.
+        """``(home, node, size, typical, stored, probes)``: each set at home, and on its visits to other homes.
 
         A set visits the homes with which it shares enough and where some size fits, but only earlier ones
         than its own. So any two similar sets meet in one home.
         """
         share, whole = self.threshold.as_integer_ratio()
-        postings = homed.selectExpr("node", "size", "reach", "home", "explode(shingles) AS shingle")
+        postings = homed.selectExpr(*_SEATED, "reach", "home", "explode(shingles) AS shingle")
         hosts = postings.where("home IS NOT NULL").groupBy("shingle", *named(host="home"))
         hosts = hosts.agg(*named(smallest="min(size)", farthest="max(reach)"))
         sizes_fit = f"least(reach, farthest) * {whole + share} >= (size + smallest) * {share}"
         visits = (
             join_on(postings, hosts, ["shingle"])
             .where(f"(home IS NULL OR host < home) AND {sizes_fit}")
-            .groupBy(*named(home="host.shingle"), "node", "size", "reach")
+            .groupBy(*named(home="host.shingle"), *_SEATED)
             .count()
             .where(self._enough("count"))
-            .selectExpr("home", "node", "size", "reach", "false AS stored", "true AS probes")
+            .selectExpr("home", *_SEATED, "false AS stored", "true AS probes")
         )
-        residents = homed.where("home IS NOT NULL").selectExpr("home.shingle", "node", "size", "reach", "true", "true")
+        residents = homed.where("home IS NOT NULL").selectExpr("home.shingle", *_SEATED, "true", "true")
         return visits.union(residents)
 
+    @property
+    def _length_of_size(self) -> str:
+        share, whole = self.threshold.as_integer_ratio()
+        return f"(size * {whole - share} div {whole} + {_WITNESSES})"
+
     def _enough(self, shared: str) -> str:
         """Whether so many shared prefix shingles allow a set of this ``size`` to have a partner."""
         share, whole = self.threshold.as_integer_ratio()

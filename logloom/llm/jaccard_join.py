@@ -35,7 +35,7 @@ from logloom.operators.ranking import top_per_group
 from logloom.sources.scratch import Workspace, materialize
 from logloom.tasks import Batches, Columns, map_partitions, tuples
 
-_ANCHORS = 8
+_ANCHORS = 16
 # A block or lane holds a partition's share of all seats, within these bounds, unless its sets are large.
 _FEWEST_SETS, _MOST_SETS = 32, 1000
 _CELL = ("home", "block", "lane")
@@ -86,7 +86,7 @@ def jaccard_classes(
     with Workspace() as work:
         join = _Join(docs, words, threshold, cell_shingles, work)
         grid, widest = work.measured_table(join.grid(join.seats), lanes="max(lanes)")
-        span = join.tasks.span_links, "home BIGINT", "settled BOOLEAN"
+        span = join.tasks.span_links, "home BIGINT"
         links = join.run(_anchored_cells(grid), *span)
         if (widest["lanes"] or 0) > 1:
             links = work.table(links)
@@ -152,7 +152,7 @@ class _Tasks:
     def span_links(self, batches: Batches) -> Iterator[Columns]:
         """At most one link per node and cell, which connect the same nodes as all links do.
 
-        A link is ``settled`` if it leads to the cell's first node.
+        Each leads to the first node of its class in the cell, and names the cell's home.
         """
 
         def spanned(home: int, nodes: np.ndarray, matches: Iterator) -> np.ndarray:
@@ -161,12 +161,11 @@ class _Tasks:
                 merging = np.zeros(len(nodes), bool)
                 merging[leaders[partners]] = merging[leaders[member]] = True
                 leaders[merging[leaders]] = merging.argmax()
-            links = np.stack([nodes, nodes[leaders], np.full(len(nodes), home), leaders == 0])
+            links = np.stack([nodes, nodes[leaders], np.full(len(nodes), home)])
             return links[:, leaders != np.arange(len(nodes))]
 
         for cells in batched((spanned(*cell) for cell in self._join_cells(batches)), 1000):
-            *columns, settled = np.hstack(cells)
-            yield *columns, settled == 1
+            yield np.hstack(cells)
 
     def _join_cells(self, batches: Batches) -> Iterator[tuple[int, np.ndarray, Iterator]]:
         for (home, *_), cell in groupby(tuples(small_batches(batches)), itemgetter(0, 1, 2)):
@@ -198,7 +197,8 @@ class _Join:
         hopeful = prefixes.hopeful(self.nodes.selectExpr("node", "size", "explode(prefix) AS shingle"))
         wanted = work.table(self.signatures.selectExpr(*IDENTITY, "row AS node").join(hopeful, "node", "left_semi"))
         # Input rows that are equal in id and text all supply their node's text.
-        self._texts = work.table(join_on(texts, wanted, IDENTITY).selectExpr("node", "binary(text) AS text").distinct())
+        fetched = join_on(texts, wanted.hint("merge"), IDENTITY)
+        self._texts = work.table(fetched.selectExpr("node", "binary(text) AS text").distinct())
 
         sets = map_partitions(self._texts, self.tasks.list_shingles, "node BIGINT, shingles ARRAY<BIGINT>")
         shingles = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
@@ -242,9 +242,9 @@ def _all_cells(grid: DataFrame) -> DataFrame:
 def _anchored_cells(grid: DataFrame) -> DataFrame:
     """Each small home whole, and each lane of a crowded one together with the home's anchors, which come first.
 
-    Anchors are the sets with the least of their own, such as the original among its edited copies.
+    Anchors are the most typical sets, such as the original among its edited copies.
     """
-    anchors = top_per_group(grid.where("lanes > 1"), _ANCHORS, ["home"], ["-reach / size", "hash(node)"])
+    anchors = top_per_group(grid.where("lanes > 1"), _ANCHORS, ["home"], ["-typical", "hash(node)"])
     cells = {"block": "0", "lane": "explode(sequence(0, lanes - 1))", "rank": "rank"}
     roles = {"rank": f"{_ANCHORS + 1}", "stored": "stored OR lanes > 1", "probes": "lanes = 1"}
     others = grid.select("home", "node", *named(block="0", lane="lane", **roles))
@@ -252,11 +252,12 @@ def _anchored_cells(grid: DataFrame) -> DataFrame:
 
 
 def _unsettled(grid: DataFrame, links: DataFrame) -> DataFrame:
-    """Seats for the pairs in which some node is not yet linked with its home's first anchor.
+    """Seats for the pairs in which some node is not yet linked with the anchor that has the most links.
 
     A home becomes two: those outsiders probe all stored sets, and the others probe the stored outsiders.
     """
-    settled = links.where("settled").selectExpr("home", "src AS node", "settled").distinct()
+    centres = links.groupBy("home", "dst").count().groupBy("home").agg(*named(dst="max(struct(count, dst)).dst"))
+    settled = join_on(links, centres, ["home", "dst"]).selectExpr("home", "src AS node", "true AS settled").distinct()
     halves = """stack(2,
         xxhash64(home, 0), stored, settled IS NULL,
         xxhash64(home, 1), stored AND settled IS NULL, settled IS NOT NULL
