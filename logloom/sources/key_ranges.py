@@ -1,5 +1,7 @@
 """Parquet files that are sorted by an integer key, and filters that read only the pages of some keys."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ PAGE_ROWS = 1024
 # Roughly two pages of a narrow table. Finer ranges would skip nothing more.
 _BYTES_PER_RANGE = 32 << 10
 _MIN_RANGES = 16
-# Planning a filter with this many ranges takes about a second.
-_MAX_RANGES = 1024
+_MAX_RANGES = 4096
+# The generated code of a longer filter would be too large to compile.
+_RANGES_PER_FILTER = 128
 
 
 def sorted_writer(rows: DataFrame, partition: str, sort_key: str) -> DataFrameWriter:
@@ -23,23 +26,24 @@ def sorted_writer(rows: DataFrame, partition: str, sort_key: str) -> DataFrameWr
     return ordered.write.partitionBy(partition).option("parquet.page.row.count.limit", PAGE_ROWS)
 
 
-def covering_ranges(keys: DataFrame, sort_key: str, stored_bytes: int) -> str | None:
-    """A filter that lets the sort key of every row of ``keys`` pass; ``None`` if it would save too little.
+def covering_ranges(keys: DataFrame, sort_key: str, stored_bytes: int) -> list[str]:
+    """Disjoint filters that together let the sort key of every row of ``keys`` pass; none for a small table.
 
     The span of the keys is cut into equal stretches, and each that has keys gives the range from its least
-    to its greatest. So a few keys are asked for one by one, and the filter stays bounded for any number.
+    to its greatest. So a few keys are asked for one by one, and the filters stay bounded for any number.
     """
     stretches = min(stored_bytes // _BYTES_PER_RANGE, _MAX_RANGES)
     if stretches < _MIN_RANGES:
-        return None
+        return []
     values = keys.select(*named(value=f"bigint({sort_key})")).where("value IS NOT NULL")
     least, greatest = values.selectExpr("coalesce(min(value), 0)", "coalesce(max(value), 0)").first()
     by_stretch = values.groupBy(F.expr(f"value div {(greatest - least) // stretches + 1}"))
-    ranges = by_stretch.agg(*named(low="min(value)", high="max(value)")).collect()
-    if sum(found.high - found.low for found in ranges) > (greatest - least) // 2:
-        ranges = [(None, least, greatest)]
+    ranges = sorted(row[1:] for row in by_stretch.agg(F.min("value"), F.max("value")).collect())
+    if sum(high - low for low, high in ranges) > (greatest - least) // 2:
+        ranges = [(least, greatest)]
     # Files from before a table had a sort key lack the column.
-    return " OR ".join([f"{SORT_KEY} IS NULL", *(_between(low, high) for _, low, high in ranges)])
+    conditions = [f"{SORT_KEY} IS NULL", *(_between(low, high) for low, high in ranges)]
+    return [" OR ".join(some) for some in batched(conditions, _RANGES_PER_FILTER)]
 
 
 def _between(low: int, high: int) -> str:

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from logloom.operators.upserts import KeyedTable, look_up, upsert
-from logloom.sources import table_store
+from logloom.sources import key_ranges, table_store
 from logloom.sources.log_files import read_log_lines, write_log_lines
 from logloom.sources.outputs import replace_output
 from logloom.sources.scratch import Workspace, materialize, scratch_folder
@@ -47,7 +47,8 @@ def test_small_layers_are_merged_among_themselves_and_leave_a_large_one_alone(sp
     assert tuples(tables.read(table).groupBy("hits").count()) == [(1, 499_900), (7, 100)]
 
 
-def test_a_lookup_by_sort_key_misses_nothing_even_in_layers_that_were_written_without_one(spark, tmp_path):
+def test_a_lookup_by_sort_key_misses_nothing_even_in_layers_that_were_written_without_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_ranges, "_RANGES_PER_FILTER", 10)
     plain = replace(COUNTS, partition="0")
     keyed = replace(plain, sort_key="xxhash64(key)")
     with TableStore(spark, tmp_path).transaction() as tables:
