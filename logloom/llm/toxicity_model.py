@@ -26,6 +26,8 @@ _ROUNDS = 5
 _MAX_POSITIVES = 1500
 _NEGATIVES_PER_ROUND = 1200
 _DISGUISES = 3000
+# All disguised copies together cost this many times as much as the toxic sentences.
+_DISGUISE_WEIGHT = 3
 # A sentence of a toxic document is toxic if its margin is this near the worst, and above this share of clean ones.
 _NEAR_THE_WORST = 0.8
 _ABOVE_THE_CLEAN = 0.999
@@ -98,7 +100,8 @@ def _fit_machine(
     chosen = np.concatenate([alone[:each], clean[:each], common_fragments(alone, each), common_fragments(clean, each)])
     # The last example is the absence of any text, which has to be clean.
     examples = toxic, alone, disguised, clean, np.zeros_like(clean[:1])
-    sizes, shares = list(map(len, examples)), [0.3, 0.7, len(toxic) / len(disguised), 1, max(len(clean), 1000)]
+    sizes = list(map(len, examples))
+    shares = [0.3, 0.7, _DISGUISE_WEIGHT * len(toxic) / len(disguised), 1, max(len(clean), 1000)]
     signs, costs = np.repeat([1, 1, 1, -1, -1], sizes), _ERROR_COST * np.repeat(shares, sizes)
     return Landmarks(np.unique(chosen, axis=0)).fit(np.concatenate(examples), signs, costs)
 
