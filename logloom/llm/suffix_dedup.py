@@ -52,10 +52,10 @@ def repeated_spans(docs: DataFrame, lengths: Mapping[str, int], task_suffixes: i
     with Workspace() as work:
         with Workspace() as search:
             anchors = _repeated_anchors(texts, min_length, max_length, anchor_length, search)
-            # Two copies of a text match all that any number of them would.
-            fetched = join_on(texts, anchors, ["doc_id", "digest"]).selectExpr(
-                "digest", "data", "spans", "explode(sequence(1, least(copies, 2)))"
-            )
+            # A text with a copy is repeated as a whole. It is sorted once, and only for what other texts share.
+            copied = work.table(anchors.where("copies > 1").select("digest", "size"))
+            shared = anchors.select("doc_id", "digest", "spans").where("spans IS NOT NULL")
+            fetched = join_on(texts, shared.hint("merge"), ["doc_id", "digest"]).select("digest", "data", "spans")
             suspects = search.table(fetched.withColumn("row", F.monotonically_increasing_id()))
             partings = shared_prefixes(suspects, anchor_length, backward=True, task_suffixes=task_suffixes)
             # A suffix is followed to the end of the last window that can have picked its anchor.
@@ -71,7 +71,10 @@ def repeated_spans(docs: DataFrame, lengths: Mapping[str, int], task_suffixes: i
         matches = shared_prefixes(suffixes, min_length, task_suffixes=task_suffixes)
         runs = _merged(matches.selectExpr("row", "start", "start + array_max(lengths) AS stop"), lengths)
         first_rows = suffixes.groupBy("digest").agg(*named(row="min(row)"))
-        return materialize(first_rows.join(runs, "row").drop("row"))
+        found = first_rows.join(runs, "row").join(copied, "digest", "full")
+        whole = "array(struct(0 AS start, size AS stop))"
+        spans = {name: f"IF(size >= {length}, {whole}, coalesce({name}, array()))" for name, length in lengths.items()}
+        return materialize(found.select("digest", *named(**spans)))
 
 
 def find_repeats(docs: DataFrame, lengths: Mapping[str, int], task_suffixes: int = 50_000) -> DataFrame:
@@ -151,26 +154,29 @@ def pick_anchors(data: bytes, min_length: int, anchor_length: int) -> tuple[np.n
 def _repeated_anchors(
     texts: DataFrame, min_length: int, max_length: int, anchor_length: int, work: Workspace
 ) -> DataFrame:
-    """``(doc_id, digest, copies, spans)`` for one document of each text with anchors that occur twice or more.
+    """``(doc_id, digest, size, copies, spans)`` for one document of each text that has copies or repeated anchors.
 
-    An anchor's span runs from the first window that picks it to its own end.
+    An anchor's span runs from the first window that picks it to its own end. Copies do not repeat an anchor.
     """
     picked = map_partitions(
         texts,
         partial(_fingerprint_anchors, min_length=min_length, max_length=max_length, anchor_length=anchor_length),
-        "doc_id BIGINT, digest BINARY, start ARRAY<INT>, stop ARRAY<INT>, fingerprint ARRAY<BIGINT>",
+        "doc_id BIGINT, digest BINARY, size INT, start ARRAY<INT>, stop ARRAY<INT>, fingerprint ARRAY<BIGINT>",
     )
     with Workspace() as picking:
         picked = picking.table(picked.withColumn("number", F.monotonically_increasing_id()))
         lists = {name: f"first({name})" for name in ("start", "stop", "fingerprint")}
         anchors = (
             picked.groupBy("digest")
-            .agg(*named(number="min(number)", copies="count(*)", **lists))
-            .selectExpr("number", "copies", "inline(arrays_zip(start, stop, fingerprint))")
+            .agg(*named(number="min(number)", **lists))
+            .selectExpr("number", "inline(arrays_zip(start, stop, fingerprint))")
+        )
+        repeated = anchors.groupBy("fingerprint").agg(*named(uses="count(*)")).where("uses > 1")
+        spans = join_on(anchors, repeated, ["fingerprint"]).groupBy("number").agg(*named(spans=_SPANS))
+        firsts = picked.groupBy("digest", "size").agg(
+            *named(number="min(number)", doc_id="min(doc_id)", copies="count(*)")
         )
-        repeated = anchors.groupBy("fingerprint").agg(*named(uses="sum(copies)")).where("uses > 1")
-        spans = join_on(anchors, repeated, ["fingerprint"]).groupBy("number", "copies").agg(*named(spans=_SPANS))
-        return work.table(picked.select("doc_id", "digest", "number").join(spans, "number"))
+        return work.table(firsts.join(spans, "number", "left").where("copies > 1 OR spans IS NOT NULL"))
 
 
 def _fingerprint_anchors(batches: Batches, min_length: int, max_length: int, anchor_length: int) -> Iterator[Columns]:
@@ -179,7 +185,7 @@ def _fingerprint_anchors(batches: Batches, min_length: int, max_length: int, anc
         for data in batch["data"].to_pylist():
             anchors, firsts = _thinned(data, *pick_anchors(data, min_length, anchor_length), min_length, max_length)
             hashes = [xxh3_64_intdigest(data[at : at + anchor_length]) >> 1 for at in anchors.tolist()]
-            found.append((firsts.tolist(), (anchors + anchor_length).tolist(), hashes))
+            found.append((len(data), firsts.tolist(), (anchors + anchor_length).tolist(), hashes))
         yield batch["doc_id"], batch["digest"], *zip(*found, strict=True)
 
 

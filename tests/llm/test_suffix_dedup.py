@@ -89,6 +89,7 @@ def test_removed_bytes_are_exactly_the_repeated_windows(spark, length):
         start, at = random.randint(0, len(source)), random.randint(0, len(texts[target]))
         passage = source[start : start + random.randint(length // 2, length)]
         texts[target] = texts[target][:at] + passage + texts[target][at:]
+    texts += texts[:6] + texts[:2]
     texts += ["z" * length, "y" * (length + 1), "wx" * 2 * length + "v"]
     texts += ["".join(random.choice(["p", "pq", "qpr"]) * random.randint(1, 3 * length) for _ in range(12))]
     cut = cut_repeats(documents(spark, texts), length, task_suffixes=1_500).orderBy("doc_id")
