@@ -7,6 +7,9 @@ A *phrase* is found where its words follow each other, whatever stands between t
 The store holds the lines in order of their id, and for every word a bitmap of the ids of its lines and
 their number. A search intersects the bitmaps of its rarest words and checks the phrases on those lines
 alone. Words are filed by hash, which can only add lines to check.
+
+Logs compress so well that a file split or a shuffle partition says little about the memory that its lines
+and words take. They are measured instead, so that a larger load gets more tasks rather than larger ones.
 """
 
 import re
@@ -19,9 +22,10 @@ from pyspark.sql import functions as F
 from logloom.functions.sql import extend, literal, named
 from logloom.functions.text import ascii_lower
 from logloom.operators.ranking import top_per_group
+from logloom.operators.sizing import ROW_BYTES, held_bytes, task_count, tasks_to_hold
 from logloom.operators.upserts import KeyedTable, look_up, upsert
-from logloom.sources.scratch import Workspace, materialize
-from logloom.sources.table_store import Table, TableStore
+from logloom.sources.scratch import Workspace, materialize, materialize_and_measure
+from logloom.sources.table_store import Snapshot, Table, TableStore
 
 INDEXED_LINES = Table(name="lines", schema="line_id BIGINT, host_id BIGINT, raw_line STRING", sort_key="line_id")
 
@@ -38,6 +42,9 @@ _SEPARATORS = r"[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+"
 # A word in this many times more lines than a search's rarest costs more to read than it saves.
 _USEFUL_RATIO = 100
 _MAX_TERMS = 4
+_MAX_BROADCAST_CANDIDATES = 1_000_000
+# Building the bitmaps of some lines takes about this many times the memory of the lines.
+_BITMAP_RATIO = 2
 
 
 def index_lines(lines: DataFrame, store: TableStore) -> int:
@@ -49,17 +56,11 @@ def index_lines(lines: DataFrame, store: TableStore) -> int:
     offered = lines.select("line_id", "host_id", "raw_line")
     with Workspace() as work, store.transaction() as tables:
         known = tables.read_near(INDEXED_LINES, offered).select("line_id")
-        unknown = offered.join(known, "line_id", "left_anti").distinct()
-        new, added = work.measured_table(unknown, lines="count(*)")
+        new, added = work.measured_table(_unknown_lines(offered, known), lines="count(*)", held=held_bytes(offered))
         if added["lines"] or not tables.has(INDEXED_LINES):
-            words = f"array_remove(split({ascii_lower('raw_line')}, {literal(_SEPARATORS)}), '')"
-            uses = new.selectExpr("line_id", f"explode({words}) AS word").selectExpr(
-                "xxhash64(word) AS word_hash",
-                "shiftright(line_id, 6) AS id_block",
-                "shiftleft(1L, int(line_id & 63)) AS id_bits",
-            )
-            tables.append(INDEXED_LINES, new)
-            postings = upsert(tables, _POSTINGS, uses).rows
+            tables.append(INDEXED_LINES, new, task_count(store.spark, added["held"]))
+            bitmaps, built = work.measured_table(_word_bitmaps(new, added["held"]), count="count(*)")
+            postings = tables.append(_POSTINGS, bitmaps, task_count(store.spark, ROW_BYTES * built["count"])).rows
             upsert(tables, _WORD_COUNTS, extend(postings, lines="bigint(bit_count(id_bits))"))
     return added["lines"]
 
@@ -93,8 +94,7 @@ def search_lines(store: TableStore, searches: Sequence[Sequence[str]]) -> DataFr
         .where("id_bits != 0")
     )
     bits = shared.selectExpr("*", "explode(sequence(0, 63)) AS place").where("bit_get(id_bits, place) = 1")
-    candidates = materialize(bits.selectExpr("search_no", "shiftleft(id_block, 6) | place AS line_id"))
-    fetched = tables.read_near(INDEXED_LINES, candidates).join(candidates, "line_id")
+    fetched = _with_lines(tables, bits.selectExpr("search_no", "shiftleft(id_block, 6) | place AS line_id"))
     spaced = f"regexp_replace(concat(' ', {ascii_lower('raw_line')}, ' '), {literal(_SEPARATORS)}, ' ')"
     matches = fetched.join(F.broadcast(asked), "search_no").where(
         f"forall(phrases, phrase -> contains({spaced}, concat(' ', phrase, ' ')))"
@@ -102,6 +102,34 @@ def search_lines(store: TableStore, searches: Sequence[Sequence[str]]) -> DataFr
     return matches.select("search_no", "line_id", "host_id", "raw_line")
 
 
+def _unknown_lines(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct offered rows whose id is not among the known ones."""
+    tasks = tasks_to_hold(offered)
+    # Copies are first dropped split by split, so that those of one line never all meet in one task.
+    by_split = extend(offered, split="spark_partition_id()").repartition(tasks, "line_id", "split")
+    unknown = by_split.distinct().drop("split").join(known.repartition(tasks, "line_id"), "line_id", "left_anti")
+    return unknown.repartition(tasks, "line_id").distinct()
+
+
+def _word_bitmaps(lines: DataFrame, line_bytes: int) -> DataFrame:
+    """One bitmap per word and block of 64 ids. A task gets whole blocks, so no word needs to be shuffled."""
+    tasks = task_count(lines.sparkSession, _BITMAP_RATIO * line_bytes)
+    blocks = extend(lines, id_block="shiftright(line_id, 6)").repartition(tasks, "id_block")
+    words = f"array_remove(split({ascii_lower('raw_line')}, {literal(_SEPARATORS)}), '')"
+    uses = blocks.selectExpr("id_block", "shiftleft(1L, int(line_id & 63)) AS id_bits", f"explode({words}) AS word")
+    return _POSTINGS.merged(extend(uses, word_hash="xxhash64(word)"))
+
+
+def _with_lines(tables: Snapshot, candidates: DataFrame) -> DataFrame:
+    """Add its stored line to each ``line_id``. Only the candidates are held; the lines pass by unsorted."""
+    candidates, found = materialize_and_measure(candidates, count="count(*)")
+    lines = tables.read_near(INDEXED_LINES, candidates)
+    if found["count"] <= _MAX_BROADCAST_CANDIDATES:
+        return lines.join(F.broadcast(candidates), "line_id")
+    tasks = task_count(candidates.sparkSession, ROW_BYTES * found["count"])
+    return lines.join(candidates.repartition(tasks, "line_id").hint("shuffle_hash"), "line_id")
+
+
 def _phrases_of(search: Sequence[str]) -> list[str]:
     """Each phrase as its words with single spaces between them."""
     if isinstance(search, str) or not search:

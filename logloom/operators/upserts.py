@@ -38,7 +38,9 @@ class KeyedTable(Table):
     def aggregates(self) -> dict[str, str]:
         return {column: f"{merge}({column})" for column, merge in self.measures.items()}
 
-    def merged(self, rows: DataFrame) -> DataFrame:
+    def merged(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        if tasks:
+            rows = rows.repartition(tasks, *self.keys)
         if not self.measures:
             return rows.select(*self.columns).distinct()
         return rows.groupBy(*self.keys).agg(*named(**self.aggregates)).where(self.is_live).select(*self.columns)

@@ -18,10 +18,11 @@ _MAX_RANGES = 4096
 _RANGES_PER_FILTER = 128
 
 
-def sorted_writer(rows: DataFrame, partition: str, sort_key: str) -> DataFrameWriter:
+def sorted_writer(rows: DataFrame, partition: str, sort_key: str, tasks: int | None = None) -> DataFrameWriter:
     """A writer whose files each hold one range of keys of one partition. A very common key spans several."""
     keyed = extend(rows, **{SORT_KEY: f"bigint({sort_key})"})
-    ranges = keyed.repartitionByRange(partition, SORT_KEY, F.xxhash64(*rows.columns))
+    order = partition, SORT_KEY, F.xxhash64(*rows.columns)
+    ranges = keyed.repartitionByRange(tasks, *order) if tasks else keyed.repartitionByRange(*order)
     ordered = ranges.sortWithinPartitions(partition, SORT_KEY)
     return ordered.write.partitionBy(partition).option("parquet.page.row.count.limit", PAGE_ROWS)
 

@@ -50,7 +50,21 @@ def count_rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> in
     return _stage_total(spark, action, "shuffleWriteRecords")
 
 
+def most_rows_dealt(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that a single task of an action gets from shuffles."""
+    status = spark.sparkContext._jsc.sc().statusStore()
+    greatest = spark.sparkContext._gateway.new_array(spark._jvm.double, 1)
+    greatest[0] = 1.0
+    stages = [stage for stage in _stages_of(spark, action) if stage.shuffleReadRecords()]
+    summaries = (status.taskSummary(stage.stageId(), stage.attemptId(), greatest).get() for stage in stages)
+    return int(max(summary.shuffleReadMetrics().readRecords().apply(0) for summary in summaries))
+
+
 def _stage_total(spark: SparkSession, action: Callable[[], object], metric: str) -> int:
+    return sum(getattr(stage, metric)() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> Iterator:
     def newest_stages() -> Iterator:
         context = spark.sparkContext._jsc.sc()
         context.listenerBus().waitUntilEmpty()
@@ -60,7 +74,7 @@ def _stage_total(spark: SparkSession, action: Callable[[], object], metric: str)
 
     before = next((stage.stageId() for stage in newest_stages()), -1)
     action()
-    return sum(getattr(stage, metric)() for stage in takewhile(lambda stage: stage.stageId() > before, newest_stages()))
+    return takewhile(lambda stage: stage.stageId() > before, newest_stages())
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
