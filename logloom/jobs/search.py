@@ -16,7 +16,7 @@ import re
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logloom.functions.sql import extend, literal, named
@@ -24,8 +24,9 @@ from logloom.functions.text import ascii_lower
 from logloom.operators.ranking import top_per_group
 from logloom.operators.sizing import ROW_BYTES, held_bytes, task_count, tasks_to_hold
 from logloom.operators.upserts import KeyedTable, look_up, upsert
+from logloom.sources.key_ranges import hash_histogram, key_span
 from logloom.sources.scratch import Workspace, materialize, materialize_and_measure
-from logloom.sources.table_store import Snapshot, Table, TableStore
+from logloom.sources.table_store import Layer, Snapshot, Table, TableStore
 
 INDEXED_LINES = Table(name="lines", schema="line_id BIGINT, host_id BIGINT, raw_line STRING", sort_key="line_id")
 
@@ -45,6 +46,9 @@ _MAX_TERMS = 4
 _MAX_BROADCAST_CANDIDATES = 1_000_000
 # Building the bitmaps of some lines takes about this many times the memory of the lines.
 _BITMAP_RATIO = 2
+# One block of ids in this many shows how a load's bitmaps are best divided among files.
+_PREVIEW_STEP = 64
+_STRETCHES_PER_TASK = 32
 
 
 def index_lines(lines: DataFrame, store: TableStore) -> int:
@@ -55,12 +59,10 @@ def index_lines(lines: DataFrame, store: TableStore) -> int:
     """
     offered = lines.select("line_id", "host_id", "raw_line")
     with Workspace() as work, store.transaction() as tables:
-        known = tables.read_near(INDEXED_LINES, offered).select("line_id")
-        new, added = work.measured_table(_unknown_lines(offered, known), lines="count(*)", held=held_bytes(offered))
+        new, added = work.measured_table(_unknown_lines(tables, offered), lines="count(*)", held=held_bytes(offered))
         if added["lines"] or not tables.has(INDEXED_LINES):
             tables.append(INDEXED_LINES, new, task_count(store.spark, added["held"]))
-            bitmaps, built = work.measured_table(_word_bitmaps(new, added["held"]), count="count(*)")
-            postings = tables.append(_POSTINGS, bitmaps, task_count(store.spark, ROW_BYTES * built["count"])).rows
+            postings = _append_postings(tables, new, added["held"]).rows
             upsert(tables, _WORD_COUNTS, extend(postings, lines="bigint(bit_count(id_bits))"))
     return added["lines"]
 
@@ -102,15 +104,28 @@ def search_lines(store: TableStore, searches: Sequence[Sequence[str]]) -> DataFr
     return matches.select("search_no", "line_id", "host_id", "raw_line")
 
 
-def _unknown_lines(offered: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct offered rows whose id is not among the known ones."""
-    tasks = tasks_to_hold(offered)
+def _unknown_lines(tables: Snapshot, offered: DataFrame) -> DataFrame:
+    """The distinct offered rows whose id is not indexed yet."""
+    ids = Observation()
+    tasks = tasks_to_hold(offered.observe(ids, *named(span=key_span("line_id"))))
+    known = tables.read_near(INDEXED_LINES, offered, span=ids.get["span"]).select("line_id")
     # Copies are first dropped split by split, so that those of one line never all meet in one task.
     by_split = extend(offered, split="spark_partition_id()").repartition(tasks, "line_id", "split")
     unknown = by_split.distinct().drop("split").join(known.repartition(tasks, "line_id"), "line_id", "left_anti")
     return unknown.repartition(tasks, "line_id").distinct()
 
 
+def _append_postings(tables: Snapshot, lines: DataFrame, line_bytes: int) -> Layer:
+    """Store the bitmaps of all lines. A preview chooses the ranges of words, so they go straight to their files."""
+    spark = lines.sparkSession
+    some_blocks = lines.where(f"pmod(xxhash64(shiftright(line_id, 6)), {_PREVIEW_STEP}) = 0")
+    preview = _word_bitmaps(some_blocks, line_bytes // _PREVIEW_STEP)
+    histogram = hash_histogram(preview, "word_hash", _STRETCHES_PER_TASK * task_count(spark, line_bytes))
+    # The preview may miss a few very long lines; the size of all lines does not.
+    tasks = task_count(spark, max(ROW_BYTES * _PREVIEW_STEP * sum(histogram), _BITMAP_RATIO * line_bytes))
+    return tables.append(_POSTINGS, _word_bitmaps(lines, line_bytes), tasks, histogram)
+
+
 def _word_bitmaps(lines: DataFrame, line_bytes: int) -> DataFrame:
     """One bitmap per word and block of 64 ids. A task gets whole blocks, so no word needs to be shuffled."""
     tasks = task_count(lines.sparkSession, _BITMAP_RATIO * line_bytes)
@@ -122,8 +137,8 @@ def _word_bitmaps(lines: DataFrame, line_bytes: int) -> DataFrame:
 
 def _with_lines(tables: Snapshot, candidates: DataFrame) -> DataFrame:
     """Add its stored line to each ``line_id``. Only the candidates are held; the lines pass by unsorted."""
-    candidates, found = materialize_and_measure(candidates, count="count(*)")
-    lines = tables.read_near(INDEXED_LINES, candidates)
+    candidates, found = materialize_and_measure(candidates, count="count(*)", span=key_span("line_id"))
+    lines = tables.read_near(INDEXED_LINES, candidates, span=found["span"])
     if found["count"] <= _MAX_BROADCAST_CANDIDATES:
         return lines.join(F.broadcast(candidates), "line_id")
     tasks = task_count(candidates.sparkSession, ROW_BYTES * found["count"])

@@ -1,11 +1,12 @@
 """Parquet files that are sorted by an integer key, and filters that read only the pages of some keys."""
 
-from itertools import batched
+from collections.abc import Sequence
+from itertools import accumulate, batched
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from logloom.functions.sql import extend, named
+from logloom.functions.sql import extend, literals, named, quoted
 
 SORT_KEY = "sort_key"
 PAGE_ROWS = 1024
@@ -18,34 +19,72 @@ _MAX_RANGES = 4096
 _RANGES_PER_FILTER = 128
 
 
-def sorted_writer(rows: DataFrame, partition: str, sort_key: str, tasks: int | None = None) -> DataFrameWriter:
-    """A writer whose files each hold one range of keys of one partition. A very common key spans several."""
+def sorted_writer(
+    rows: DataFrame, partition: str, sort_key: str, tasks: int | None = None, histogram: Sequence[int] | None = None
+) -> DataFrameWriter:
+    """A writer whose files each hold one range of keys of one partition. A very common key spans several.
+
+    Spark computes the rows once more to choose the ranges. Given ``tasks`` and a :func:`hash_histogram` of rows
+    that are spread like these, it need not.
+    """
     keyed = extend(rows, **{SORT_KEY: f"bigint({sort_key})"})
-    order = partition, SORT_KEY, F.xxhash64(*rows.columns)
-    ranges = keyed.repartitionByRange(tasks, *order) if tasks else keyed.repartitionByRange(*order)
+    row_hash = f"xxhash64({quoted(*rows.columns)})"
+    if tasks and histogram:
+        ranges = keyed.repartitionById(tasks, F.expr(_range_number(histogram, tasks, row_hash)))
+    else:
+        order = partition, SORT_KEY, F.expr(row_hash)
+        ranges = keyed.repartitionByRange(tasks, *order) if tasks else keyed.repartitionByRange(*order)
     ordered = ranges.sortWithinPartitions(partition, SORT_KEY)
     return ordered.write.partitionBy(partition).option("parquet.page.row.count.limit", PAGE_ROWS)
 
 
-def covering_ranges(keys: DataFrame, sort_key: str, stored_bytes: int) -> list[str]:
+def hash_histogram(rows: DataFrame, sort_key: str, stretches: int) -> list[int]:
+    """The number of rows in each of so many equal stretches of a sort key that is a 64-bit hash."""
+    counts = dict(rows.groupBy(F.expr(_hash_stretch(sort_key, stretches))).count().collect())
+    return [counts.get(stretch, 0) for stretch in range(stretches)]
+
+
+def key_span(sort_key: str) -> str:
+    """An aggregate for the least key, the greatest, and the number of rows that have one."""
+    key = f"bigint({sort_key})"
+    return f"array(coalesce(min({key}), 0), coalesce(max({key}), 0), count({key}))"
+
+
+def covering_ranges(keys: DataFrame, sort_key: str, stored_bytes: int, span: Sequence[int] | None = None) -> list[str]:
     """Disjoint filters that together let the sort key of every row of ``keys`` pass; none for a small table.
 
     The span of the keys is cut into equal stretches, and each that has keys gives the range from its least
     to its greatest. So a few keys are asked for one by one, and the filters stay bounded for any number.
+    A caller who has measured the :func:`key_span` saves a pass over the keys.
     """
     stretches = min(stored_bytes // _BYTES_PER_RANGE, _MAX_RANGES)
     if stretches < _MIN_RANGES:
         return []
-    values = keys.select(*named(value=f"bigint({sort_key})")).where("value IS NOT NULL")
-    least, greatest = values.selectExpr("coalesce(min(value), 0)", "coalesce(max(value), 0)").first()
-    by_stretch = values.groupBy(F.expr(f"value div {(greatest - least) // stretches + 1}"))
-    ranges = sorted(row[1:] for row in by_stretch.agg(F.min("value"), F.max("value")).collect())
-    if sum(high - low for low, high in ranges) > (greatest - least) // 2:
-        ranges = [(least, greatest)]
+    least, greatest, count = span or keys.selectExpr(key_span(sort_key)).first()[0]
+    ranges, half = [(least, greatest)], (greatest - least) // 2
+    # With more keys than that, looking for gaps would read more rows than it could skip keys.
+    if count <= half:
+        values = keys.select(*named(value=f"bigint({sort_key})")).where("value IS NOT NULL")
+        by_stretch = values.groupBy(F.expr(f"value div {(greatest - least) // stretches + 1}"))
+        narrow = sorted(row[1:] for row in by_stretch.agg(F.min("value"), F.max("value")).collect())
+        if sum(high - low for low, high in narrow) <= half:
+            ranges = narrow
     # Files from before a table had a sort key lack the column.
     conditions = [f"{SORT_KEY} IS NULL", *(_between(low, high) for low, high in ranges)]
     return [" OR ".join(some) for some in batched(conditions, _RANGES_PER_FILTER)]
 
 
+def _hash_stretch(key: str, stretches: int) -> str:
+    return f"int((shiftright({key}, 32) + {2**31}L) * {stretches} div {2**32}L)"
+
+
+def _range_number(histogram: Sequence[int], tasks: int, row_hash: str) -> str:
+    """Line the stretches up by their sizes and cut them into equal ranges. A row takes any place in its stretch."""
+    sizes = [count + 1 for count in histogram]
+    starts, stretch = accumulate(sizes, initial=0), _hash_stretch(SORT_KEY, len(sizes))
+    place = f"array({literals(starts)})[{stretch}] + pmod({row_hash}, array({literals(sizes)})[{stretch}])"
+    return f"int(({place}) * {tasks} div {sum(sizes)})"
+
+
 def _between(low: int, high: int) -> str:
     return f"{SORT_KEY} = {low}L" if low == high else f"{SORT_KEY} >= {low}L AND {SORT_KEY} <= {high}L"
