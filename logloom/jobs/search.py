log_search: choose file ranges without rereading the load

Symptom: Every load read its new lines four times, twice only to decide which ids and words go into which file.
Evidence: On 1,812,150 lines, the range sampling and the word preview each read 1,800,000 rows, of 28,834,886 in all.
Fix: Sample the ids while the new lines are written, and keep the previewed blocks together so that Parquet skips the other files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1371 -> 1640 s, shuffle 10.96 -> 10.87 GB, spill 0.00 -> 0.00 GB, read 9.46 -> 6.41 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7902 -> 6250 s, shuffle 73.20 -> 75.60 GB, spill 0.00 -> 0.00 GB, read 57.45 -> 38.76 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 1260 -> 1293 s, shuffle 10.97 -> 10.87 GB, spill 0.00 -> 0.00 GB, read 9.46 -> 6.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from logloom.functions.sql import extend, literal, named
 from logloom.functions.text import ascii_lower
+from logloom.operators.ranges import sampled_share, shuffle_place
 from logloom.operators.ranking import top_per_group
 from logloom.operators.sizing import ROW_BYTES, held_bytes, task_count, tasks_to_hold
 from logloom.operators.upserts import KeyedTable, look_up, upsert
-from logloom.sources.key_ranges import hash_histogram, key_span
+from logloom.sources.key_ranges import hash_histogram, key_sample, key_span
 from logloom.sources.scratch import Workspace, materialize, materialize_and_measure
 from logloom.sources.table_store import Layer, Snapshot, Table, TableStore
 
@@ -59,9 +60,17 @@ def index_lines(lines: DataFrame, store: TableStore) -> int:
     """
     offered = lines.select("line_id", "host_id", "raw_line")
     with Workspace() as work, store.transaction() as tables:
-        new, added = work.measured_table(_unknown_lines(tables, offered), lines="count(*)", held=held_bytes(offered))
+        load = Observation()
+        tasks = tasks_to_hold(offered.observe(load, *named(lines="count(*)", span=key_span("line_id"))))
+        new, added = work.measured_table(
+            _unknown_lines(tables, offered, tasks, load.get["span"]),
+            lines="count(*)",
+            held=held_bytes(offered),
+            ids=key_sample(offered, "line_id", sampled_share(load.get["lines"], tasks)),
+        )
         if added["lines"] or not tables.has(INDEXED_LINES):
-            tables.append(INDEXED_LINES, new, task_count(store.spark, added["held"]))
+            files = task_count(store.spark, added["held"])
+            tables.append(INDEXED_LINES, new.select(*offered.columns), files, sample=added["ids"])
             postings = _append_postings(tables, new, added["held"]).rows
             upsert(tables, _WORD_COUNTS, extend(postings, lines="bigint(bit_count(id_bits))"))
     return added["lines"]
@@ -104,21 +113,21 @@ def search_lines(store: TableStore, searches: Sequence[Sequence[str]]) -> DataFr
     return matches.select("search_no", "line_id", "host_id", "raw_line")
 
 
-def _unknown_lines(tables: Snapshot, offered: DataFrame) -> DataFrame:
-    """The distinct offered rows whose id is not indexed yet."""
-    ids = Observation()
-    tasks = tasks_to_hold(offered.observe(ids, *named(span=key_span("line_id"))))
-    known = tables.read_near(INDEXED_LINES, offered, span=ids.get["span"]).select("line_id")
+def _unknown_lines(tables: Snapshot, offered: DataFrame, tasks: int, span: Sequence[int]) -> DataFrame:
+    """The distinct offered rows whose id is not indexed yet, with a ``block_place`` to sample whole blocks by."""
+    known = tables.read_near(INDEXED_LINES, offered, span=span).select("line_id")
     # Copies are first dropped split by split, so that those of one line never all meet in one task.
     by_split = extend(offered, split="spark_partition_id()").repartition(tasks, "line_id", "split")
     unknown = by_split.distinct().drop("split").join(known.repartition(tasks, "line_id"), "line_id", "left_anti")
-    return unknown.repartition(tasks, "line_id").distinct()
+    # Blocks are dealt by their last id here and by their number for the bitmaps, so one file's blocks spread again.
+    by_block = extend(unknown, block_end="line_id | 63").repartition(tasks, "block_end").distinct()
+    return extend(by_block, block_place=shuffle_place(tasks, "block_end")).drop("block_end")
 
 
 def _append_postings(tables: Snapshot, lines: DataFrame, line_bytes: int) -> Layer:
     """Store the bitmaps of all lines. A preview chooses the ranges of words, so they go straight to their files."""
     spark = lines.sparkSession
-    some_blocks = lines.where(f"pmod(xxhash64(shiftright(line_id, 6)), {_PREVIEW_STEP}) = 0")
+    some_blocks = lines.where(F.col("block_place") < 1 / _PREVIEW_STEP)
     preview = _word_bitmaps(some_blocks, line_bytes // _PREVIEW_STEP)
     histogram = hash_histogram(preview, "word_hash", _STRETCHES_PER_TASK * task_count(spark, line_bytes))
     # The preview may miss a few very long lines; the size of all lines does not.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from logloom.functions.sql import extend, literals, named, quoted
+from logloom.operators.ranges import Keys, repartition_by_sample
 
 SORT_KEY = "sort_key"
 PAGE_ROWS = 1024
@@ -20,17 +21,24 @@ _RANGES_PER_FILTER = 128
 
 
 def sorted_writer(
-    rows: DataFrame, partition: str, sort_key: str, tasks: int | None = None, histogram: Sequence[int] | None = None
+    rows: DataFrame,
+    partition: str,
+    sort_key: str,
+    tasks: int | None = None,
+    histogram: Sequence[int] | None = None,
+    sample: Keys | None = None,
 ) -> DataFrameWriter:
     """A writer whose files each hold one range of keys of one partition. A very common key spans several.
 
     Spark computes the rows once more to choose the ranges. Given ``tasks`` and a :func:`hash_histogram` of rows
-    that are spread like these, it need not.
+    that are spread like these, or a :func:`key_sample` of these, it need not.
     """
     keyed = extend(rows, **{SORT_KEY: f"bigint({sort_key})"})
-    row_hash = f"xxhash64({quoted(*rows.columns)})"
+    row_hash = _row_hash(rows)
     if tasks and histogram:
         ranges = keyed.repartitionById(tasks, F.expr(_range_number(histogram, tasks, row_hash)))
+    elif tasks and sample:
+        ranges = repartition_by_sample(keyed, tasks, f"array({SORT_KEY}, {row_hash})", sample)
     else:
         order = partition, SORT_KEY, F.expr(row_hash)
         ranges = keyed.repartitionByRange(tasks, *order) if tasks else keyed.repartitionByRange(*order)
@@ -44,6 +52,13 @@ def hash_histogram(rows: DataFrame, sort_key: str, stretches: int) -> list[int]:
     return [counts.get(stretch, 0) for stretch in range(stretches)]
 
 
+def key_sample(rows: DataFrame, sort_key: str, share: float) -> str:
+    """An aggregate for the sort keys of a share of the rows with these columns, each with a hash that breaks ties."""
+    row_hash = _row_hash(rows)
+    is_drawn = f"pmod({row_hash}, {2**40}) < {int(share * 2**40)}"
+    return f"collect_list(IF({is_drawn}, array(bigint({sort_key}), {row_hash}), NULL))"
+
+
 def key_span(sort_key: str) -> str:
     """An aggregate for the least key, the greatest, and the number of rows that have one."""
     key = f"bigint({sort_key})"
@@ -74,6 +89,10 @@ def covering_ranges(keys: DataFrame, sort_key: str, stored_bytes: int, span: Seq
     return [" OR ".join(some) for some in batched(conditions, _RANGES_PER_FILTER)]
 
 
+def _row_hash(rows: DataFrame) -> str:
+    return f"xxhash64({quoted(*rows.columns)})"
+
+
 def _hash_stretch(key: str, stretches: int) -> str:
     return f"int((shiftright({key}, 32) + {2**31}L) * {stretches} div {2**32}L)"
 
