@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logloom.analytics.traffic import ERROR_WINDOW, IS_BAD_WINDOW
 from logloom.functions.numbers import CLIENT_ERROR, SERVER_ERROR
-from logloom.functions.sql import named
-from logloom.functions.times import DAY, period, period_start
+from logloom.functions.sql import extend, named
+from logloom.functions.times import DAY, HOUR, period, period_start
 from logloom.operators.joins import with_site
 from logloom.operators.parsing import valid_requests
 from logloom.operators.upserts import KeyedTable, look_up, upsert, upsert_once
@@ -16,6 +16,7 @@ from logloom.streaming.deliveries import keep_current
 # A burst window lasts three panes of 20 seconds, and one starts with every pane.
 _PANE_SECONDS = 20
 _PANES_PER_WINDOW = 3
+_PANES_PER_HOUR = HOUR // _PANE_SECONDS
 _PANES_PER_DAY = DAY // _PANE_SECONDS
 
 _BY_WEEK = period("window_start", 7 * DAY)
@@ -64,7 +65,8 @@ def stream_rate_alerts(
     )
 
     def apply(tables: Snapshot, batch: DataFrame) -> None:
-        upsert(tables, RATE_ALERTS, _bursts(tables, upsert_once(tables, _CLIENT_PANES, batch), limit))
+        earlier = store.latest()
+        upsert(tables, RATE_ALERTS, _bursts(earlier, upsert_once(tables, _CLIENT_PANES, batch), limit))
 
     return keep_current(events, store, apply, interval)
 
@@ -95,18 +97,34 @@ def stream_error_alerts(
     return keep_current(events, store, apply, interval)
 
 
-def _bursts(tables: Snapshot, changed: Layer, limit: int) -> DataFrame:
-    """The windows over the limit among those with a changed pane. They may reach across midnight."""
+def _bursts(earlier: Snapshot, changed: Layer, limit: int) -> DataFrame:
+    """The windows over the limit among those with a changed pane. They may reach across midnight.
+
+    ``earlier`` does not hold the changes yet, so only what other deliveries counted is looked up.
+    """
     later = _PANES_PER_WINDOW - 1
-    windows = changed.rows.selectExpr("ip", f"explode(sequence(pane - {later}, pane)) AS first_pane")
-    nearby = changed.rows.selectExpr("ip", f"explode(sequence(pane - {later}, pane + {later})) AS pane")
-    days = {(day + step) % MAX_PARTITIONS for day in changed.partitions for step in (-1, 0, 1)}
+    panes = extend(changed.rows, is_changed="true")
+    if earlier.has(_CLIENT_PANES):
+        nearby = changed.rows.selectExpr("ip", f"explode(sequence(pane - {later}, pane + {later})) AS pane")
+        days = {(day + step) % MAX_PARTITIONS for day in changed.partitions for step in (-1, 0, 1)}
+        panes = panes.unionByName(extend(look_up(earlier, _CLIENT_PANES, nearby, days), is_changed="false"))
     return (
-        look_up(tables, _CLIENT_PANES, nearby, days)
+        _busy_panes(panes, limit)
         .selectExpr("*", f"explode(sequence(pane - {later}, pane)) AS first_pane")
-        .groupBy("ip", "first_pane")
-        .agg(*named(hits="sum(hits)", client_errors="sum(client_errors)"))
-        .where(f"hits > {limit}")
-        .join(windows, ["ip", "first_pane"], "left_semi")
-        .select("ip", *named(window_start=period_start("first_pane", _PANE_SECONDS)), "hits", "client_errors")
+        .groupBy("ip", *named(window_start=period_start("first_pane", _PANE_SECONDS)))
+        .agg(*named(hits="sum(hits)", client_errors="sum(client_errors)", is_changed="any(is_changed)"))
+        .where(f"is_changed AND hits > {limit}")
+        .drop("is_changed")
     )
+
+
+def _busy_panes(panes: DataFrame, limit: int) -> DataFrame:
+    """Drop the panes that are in no burst, because all panes in reach of their windows stay within the limit.
+
+    Each hour of a client is judged alone, which spreads a busy client. So the panes at an hour's edges all stay.
+    """
+    reach = _PANES_PER_WINDOW - 1
+    by_hour = f"PARTITION BY ip, floor(pane / {_PANES_PER_HOUR}) ORDER BY pane"
+    in_reach = f"sum(hits) OVER ({by_hour} RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
+    at_edge = f"pmod(pane, {_PANES_PER_HOUR}) NOT BETWEEN {reach} AND {_PANES_PER_HOUR - 1 - reach}"
+    return extend(panes, is_busy=f"{in_reach} > {limit} OR {at_edge}").where("is_busy").drop("is_busy")
