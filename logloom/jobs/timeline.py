@@ -3,14 +3,18 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logloom.functions.sql import named
 from logloom.operators.parsing import parse_lines
+from logloom.operators.ranges import repartition_by_sample, sampled_share, shuffle_place
 from logloom.sources.filesystem import Location
 from logloom.sources.log_files import LogFiles, write_log_lines
 from logloom.sources.scratch import temporary_table
 
 # Spark numbers its files with five digits, and a sixth would upset the order of their names.
 _MAX_FILES = 100_000
+_RANGE_KEY = "array(unix_micros(ts), host_id, line_id)"
 
 
 class MergeCounts(NamedTuple):
@@ -27,13 +31,17 @@ def merge_logs(lines: DataFrame, output: Location) -> MergeCounts:
     then by host and id. Each task sorts and writes one range of that order, so even a second that holds a
     third of all lines is spread out.
     """
-    timed = parse_lines(lines.select("line_id", "host_id", "raw_line").distinct())
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    once = lines.select("line_id", "host_id", "raw_line").distinct()
     order = ["ts", "host_id", "line_id"]
+    timed = parse_lines(once).select(*order, "raw_line", *named(place=shuffle_place(partitions, *once.columns)))
     counts = {"merged": "count(ts)", "invalid": "count_if(ts IS NULL)"}
-    # Stored first, since choosing the ranges takes a pass of its own.
-    with temporary_table(timed.select(*order, "raw_line"), **counts) as (stored, found):
-        files = min(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_FILES)
-        ranges = stored.where("ts IS NOT NULL").repartitionByRange(files, *order)
+    # Stored first, since the ranges are chosen from a sample. It lies in the first few of the stored files.
+    with temporary_table(timed, **counts) as (stored, found):
+        valid, files = stored.where("ts IS NOT NULL"), min(partitions, _MAX_FILES)
+        sample = valid.where(F.col("place") < sampled_share(found["merged"], files))
+        keys = sample.selectExpr(_RANGE_KEY).toArrow().column(0).to_pylist()
+        ranges = repartition_by_sample(valid.drop("place"), files, _RANGE_KEY, keys)
         write_log_lines(ranges.sortWithinPartitions(*order), output)
     return MergeCounts(**found)
 

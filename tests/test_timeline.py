@@ -2,8 +2,12 @@
 
 from datetime import timedelta, timezone
 
+import pytest
+
+from logloom.functions.sql import literal
 from logloom.jobs.timeline import merge_logs, read_timeline
-from tests.builders import at, frame, line_row, log_line, tuples
+from tests.builders import at, frame, line_row, lines_frame, log_line, tuples
+from tests.comparison import count_rows_read
 
 
 def test_files_in_name_order_hold_the_lines_by_instant_even_if_most_share_a_second(spark, tmp_path):
@@ -21,3 +25,34 @@ def test_files_in_name_order_hold_the_lines_by_instant_even_if_most_share_a_seco
     assert b"".join(files).decode() == "".join(f"{text}\n" for *_, text in sorted(lines))
     assert max(content.count(b"\n") for content in files) < 250
     assert tuples(read_timeline(spark, tmp_path)) == [(n, row[0], row[3]) for n, row in enumerate(sorted(lines), 1)]
+
+
+def test_even_ranges_of_one_second_are_chosen_without_another_pass_over_all_lines(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 6)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    text = f"{literal(log_line())} || ' ' || id AS raw_line"
+    lines = spark.range(60_000).selectExpr("id * id AS line_id", "1L AS host_id", text)
+    assert count_rows_read(spark, lambda: merge_logs(lines, tmp_path)) < 2.25 * 60_000
+
+    files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("part-*"))]
+    assert [int(line.split()[-1]) for file in files for line in file] == list(range(60_000))
+    assert max(map(len, files)) < 11_500
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 300])
+def test_null_keys_come_first_and_differing_rows_of_one_id_all_stay(spark, tmp_path, configure, partitions):
+    configure("spark.sql.shuffle.partitions", partitions)
+    ids = [None, -(2**63), 0, 2**63 - 1]
+    keys = [(second, host, number) for second in (-2e9, 0) for host in ids for number in ids]
+    rows = [
+        line_row(number, log_line(time=at(second), size=size), host_id=host)
+        for size, (second, host, number) in enumerate(keys)
+    ]
+    assert merge_logs(frame(spark, "access_lines", rows[::-1] * 2), tmp_path) == (32, 0)
+    assert [text for *_, text in tuples(read_timeline(spark, tmp_path))] == [row["raw_line"] for row in rows]
+
+
+@pytest.mark.parametrize("lines", [[], [None, "", "junk"]])
+def test_without_valid_lines_the_merged_log_is_empty(spark, tmp_path, lines):
+    assert merge_logs(lines_frame(spark, lines), tmp_path) == (0, len(lines))
+    assert tuples(read_timeline(spark, tmp_path)) == []
