log_search: size a small load's files from what was previewed

Symptom: A small load's word bitmaps could be split into too many or too few files.
Evidence: The preview was always multiplied by 64, whether it caught several blocks of ids or none, and the test of growing loads failed.
Fix: Preview at least one block, and scale the preview by the share of lines that it holds.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1371 -> 1640 s, shuffle 10.96 -> 10.87 GB, spill 0.00 -> 0.00 GB, read 9.46 -> 6.41 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7902 -> 6250 s, shuffle 73.20 -> 75.60 GB, spill 0.00 -> 0.00 GB, read 57.45 -> 38.76 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 1260 -> 1293 s, shuffle 10.97 -> 10.87 GB, spill 0.00 -> 0.00 GB, read 9.46 -> 6.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -47,7 +47,7 @@ _MAX_TERMS = 4
 _MAX_BROADCAST_CANDIDATES = 1_000_000
 # Building the bitmaps of some lines takes about this many times the memory of the lines.
 _BITMAP_RATIO = 2
-# One block of ids in this many shows how a load's bitmaps are best divided among files.
+# One block of ids in this many, and at least one, shows how a load's bitmaps are best divided among files.
 _PREVIEW_STEP = 64
 _STRETCHES_PER_TASK = 32
 
@@ -66,12 +66,14 @@ def index_lines(lines: DataFrame, store: TableStore) -> int:
             _unknown_lines(tables, offered, tasks, load.get["span"]),
             lines="count(*)",
             held=held_bytes(offered),
+            previewed=f"count_if(block_place <= 1 / {_PREVIEW_STEP})",
+            preview_end=f"greatest(min(block_place), 1 / {_PREVIEW_STEP})",
             ids=key_sample(offered, "line_id", sampled_share(load.get["lines"], tasks)),
         )
         if added["lines"] or not tables.has(INDEXED_LINES):
             files = task_count(store.spark, added["held"])
             tables.append(INDEXED_LINES, new.select(*offered.columns), files, sample=added["ids"])
-            postings = _append_postings(tables, new, added["held"]).rows
+            postings = _append_postings(tables, new, added).rows
             upsert(tables, _WORD_COUNTS, extend(postings, lines="bigint(bit_count(id_bits))"))
     return added["lines"]
 
@@ -124,14 +126,16 @@ def _unknown_lines(tables: Snapshot, offered: DataFrame, tasks: int, span: Seque
     return extend(by_block, block_place=shuffle_place(tasks, "block_end")).drop("block_end")
 
 
-def _append_postings(tables: Snapshot, lines: DataFrame, line_bytes: int) -> Layer:
+def _append_postings(tables: Snapshot, lines: DataFrame, measured: dict) -> Layer:
     """Store the bitmaps of all lines. A preview chooses the ranges of words, so they go straight to their files."""
-    spark = lines.sparkSession
-    some_blocks = lines.where(F.col("block_place") < 1 / _PREVIEW_STEP)
+    spark, line_bytes = lines.sparkSession, measured["held"]
+    some_blocks = lines.where(F.col("block_place") <= measured["preview_end"])
+    # If no block fell into the usual share, the preview is one block of up to 64 lines.
+    preview_scale = measured["lines"] / (measured["previewed"] or 64)
     preview = _word_bitmaps(some_blocks, line_bytes // _PREVIEW_STEP)
     histogram = hash_histogram(preview, "word_hash", _STRETCHES_PER_TASK * task_count(spark, line_bytes))
     # The preview may miss a few very long lines; the size of all lines does not.
-    tasks = task_count(spark, max(ROW_BYTES * _PREVIEW_STEP * sum(histogram), _BITMAP_RATIO * line_bytes))
+    tasks = task_count(spark, max(ROW_BYTES * round(preview_scale * sum(histogram)), _BITMAP_RATIO * line_bytes))
     return tables.append(_POSTINGS, _word_bitmaps(lines, line_bytes), tasks, histogram)
 
 
